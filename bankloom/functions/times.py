@@ -29,6 +29,7 @@ _FRACTION = r"(?:(?<=:\d\d:\d\d)\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)?"
 _ISO_CLOCK = rf"(?:(?:T|{SPACE}+)(?<clock>\d\d:\d\d(?::\d\d)?){_FRACTION}{_OFFSET})?"
 
+_USUAL = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d\z"
 _ISO = rf"{_YEAR}-(?<month>\d\d)-(?<day>\d\d){_ISO_CLOCK}"
 _MONTH_FIRST = rf"{_MONTH}(?<mark>[/-]){_DAY}\k<mark>{_YEAR}{_CLOCK}"
 _DAY_FIRST = rf"{_DAY}(?<mark>[/-]){_MONTH}\k<mark>{_YEAR}{_CLOCK}"
@@ -65,6 +66,7 @@ def parse_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
     abbreviation = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
     named_month = F.find_in_set(abbreviation, F.lit(",".join(MONTH_ABBREVIATIONS))).cast("string")
     return F.coalesce(
+        F.when(as_column(text).rlike(_USUAL), as_column(text).try_cast("timestamp_ntz")),
         *[_read_form(text, form) for form in (_ISO, _MONTH_FIRST, _DAY_FIRST, _YEAR_FIRST, _COMPACT)],
         *[_read_form(text, form, named_month) for form in (_NAME_IN_MIDDLE, _NAME_FIRST)],
         *[F.try_to_timestamp(collapse_whitespace(text), F.lit(form)).cast("timestamp_ntz") for form in formats],

@@ -26,13 +26,8 @@ def clean_values(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every raw row with its lineage, its typed columns, and the text they came from in the struct ``raw``."""
     require_columns(raw, [*LINEAGE, *entity.columns], f"The raw {entity.name} table")
     text = raw.select(*LINEAGE, *[null_if_empty(name).alias(name) for name in entity.columns])
-    values = {field.name: field.clean(F.col(field.name)) for field in entity.fields}
-    checked = [field.name for field in entity.fields if field.has_rules and field.clean is not as_column]
-    return compute_once(text, **{f"clean_{name}": values[name] for name in checked}).select(
-        *LINEAGE,
-        *[(F.col(f"clean_{name}") if name in checked else value).alias(name) for name, value in values.items()],
-        F.struct(*entity.columns).alias("raw"),
-    )
+    values = [field.clean(F.col(field.name)).alias(field.name) for field in entity.fields]
+    return text.select(*LINEAGE, *values, F.struct(*entity.columns).alias("raw"))
 
 
 def _broken_rule(field: Field) -> Column:
@@ -58,9 +53,13 @@ def violations(fields: Sequence[Field]) -> Column:
     return F.filter(F.array(*checks), lambda check: check["rule"].isNotNull())
 
 
+def _where_valid(rows: DataFrame, fields: Sequence[Field], valid: bool = True) -> DataFrame:
+    return compute_once(rows, is_bad=breaks_a_rule(fields)).where(F.col("is_bad") != valid).drop("is_bad")
+
+
 def _rejects(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     reasons = F.transform(violations(fields), lambda bad: F.concat_ws(":", bad["column_name"], bad["rule"]))
-    return rows.where(breaks_a_rule(fields)).select(*LINEAGE, "raw.*", reasons.alias("reasons"))
+    return _where_valid(rows, fields, valid=False).select(*LINEAGE, "raw.*", reasons.alias("reasons"))
 
 
 class Cleaning:
@@ -120,7 +119,7 @@ class Cleaning:
 
     @cached_property
     def _valid_rows(self) -> DataFrame:
-        return self.rows.where(~breaks_a_rule(self._row_checks))
+        return _where_valid(self.rows, self._row_checks)
 
     @cached_property
     def _parent_keys(self) -> DataFrame:
