@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
@@ -44,6 +44,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def literal_map(entries: Mapping[str, object]) -> Column:
+    """A constant map, for looking values up without a join."""
+    return F.create_map(*[F.lit(part) for entry in entries.items() for part in entry])
+
+
+def literal_values(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A one-column table of constants, such as the names a report must list even if they have no data."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias(name))
+
+
 def trim_headers(df: DataFrame) -> DataFrame:
     """Remove the padding from column names."""
     return df.toDF(*[name.strip(WHITE_SPACE) for name in df.columns])

@@ -49,13 +49,21 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _all(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _add(within: Column, carry: Column) -> Column:
+    return F.coalesce(within, F.lit(0)) + F.coalesce(carry, F.lit(0))
+
+
 def running_sum(value: Column | str) -> Running:
     """The sum up to and including this row; nulls count 0."""
     return Running(
         within=lambda window: F.sum(value).over(_so_far(window)),
         summary=lambda _: F.sum(value),
         carry=lambda summary, window: F.sum(summary).over(_before(window)),
-        combine=lambda within, carry: F.coalesce(within, F.lit(0)) + F.coalesce(carry, F.lit(0)),
+        combine=_add,
     )
 
 
@@ -64,6 +72,16 @@ def row_number() -> Running:
     return running_sum(F.lit(1))
 
 
+def key_total(value: Column | str) -> Running:
+    """The sum over all rows of the key; nulls count 0."""
+    return Running(
+        within=lambda window: F.sum(value).over(_all(window)),
+        summary=lambda _: F.coalesce(F.sum(value), F.lit(0)),
+        carry=lambda summary, window: F.sum(summary).over(_all(window)) - summary,
+        combine=_add,
+    )
+
+
 def last_filled(value: Column | str) -> Running:
     """The latest non-null value up to and including this row."""
     return Running(
@@ -127,6 +145,16 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     )
 
 
+def weighted_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """The row of each key that holds the exact median of ``value``, where a row stands for ``weight`` values.
+
+    Of two middle values, the lower one is the median. ``overall`` is the key's total weight.
+    """
+    ranked = scan_in_order(counts, keys, [value], reached=running_sum(weight), overall=key_total(weight))
+    middle = F.ceil(F.col("overall") / 2)
+    return ranked.where(middle.between(F.col("reached") - F.col(weight) + 1, F.col("reached"))).drop("reached", weight)
+
+
 def _find_cuts(df: DataFrame, position: Column) -> list[Row]:
     """Positions, as text and in ascending order, that cut the large keys into blocks of similar size."""
     conf = df.sparkSession.conf

@@ -53,13 +53,14 @@ def violations(fields: Sequence[Field]) -> Column:
     return F.filter(F.array(*checks), lambda check: check["rule"].isNotNull())
 
 
-def _where_valid(rows: DataFrame, fields: Sequence[Field], valid: bool = True) -> DataFrame:
+def where_valid(rows: DataFrame, fields: Sequence[Field], valid: bool = True) -> DataFrame:
+    """The rows of ``clean_values`` that keep all rules of ``fields``, or with ``valid`` false, the others."""
     return compute_once(rows, is_bad=breaks_a_rule(fields)).where(F.col("is_bad") != valid).drop("is_bad")
 
 
 def _rejects(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     reasons = F.transform(violations(fields), lambda bad: F.concat_ws(":", bad["column_name"], bad["rule"]))
-    return _where_valid(rows, fields, valid=False).select(*LINEAGE, "raw.*", reasons.alias("reasons"))
+    return where_valid(rows, fields, valid=False).select(*LINEAGE, "raw.*", reasons.alias("reasons"))
 
 
 class Cleaning:
@@ -119,7 +120,7 @@ class Cleaning:
 
     @cached_property
     def _valid_rows(self) -> DataFrame:
-        return _where_valid(self.rows, self._row_checks)
+        return where_valid(self.rows, self._row_checks)
 
     @cached_property
     def _parent_keys(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bankloom.entities import FILE_COLUMNS
 from bankloom.functions.numbers import is_number, strict_integer
 from bankloom.functions.text import trimmed
+from bankloom.operators.columns import literal_map
 from bankloom.sources.delimited import DELIVERY, file_stem, read_headers, read_records
 
 _INTEGER, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8
@@ -23,7 +24,7 @@ def audit_deliveries(lines: DataFrame) -> DataFrame:
     }
     counted = read_records(lines, headers).groupBy(*DELIVERY).agg(*[n.alias(name) for name, n in counts.items()])
     entity = F.regexp_replace(file_stem("source_file"), r"_raw\z", "")
-    expected = F.create_map(*[F.lit(part) for entry in FILE_COLUMNS.items() for part in entry])[entity]
+    expected = literal_map(FILE_COLUMNS)[entity]
     found = F.coalesce(F.transform("header", trimmed), F.array())
     return headers.join(counted, list(DELIVERY), "left").select(
         "source_file",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.text import REPLACEMENT_CHARACTER, decode_lossy, is_utf8
 from bankloom.functions.times import epoch, time_literal
-from bankloom.operators.columns import compute_once, named, union_all
+from bankloom.operators.columns import compute_once, literal_map, named, union_all
 from bankloom.sources.folders import materialize
 
 DELIVERY = ("delivered_at", "source_file")
@@ -104,7 +104,7 @@ def read_manifest(spark: SparkSession, manifest: Mapping[str, str], archive: Dat
     if archive is None:
         files = {entity: with_file_details(spark.read.text(path)) for entity, path in manifest.items()}
         return as_lines(union_all(text.withColumn("entity", F.lit(entity)) for entity, text in files.items()))
-    entities = F.create_map(*[F.lit(text) for entity, path in manifest.items() for text in (path, entity)])
+    entities = literal_map({path: entity for entity, path in manifest.items()})
     entity = F.coalesce(entities[F.col("source_file")], entities[file_stem("source_file")])
     return compute_once(archive, entity=entity).where(F.col("entity").isNotNull())
 
