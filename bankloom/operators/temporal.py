@@ -38,13 +38,14 @@ def as_of_join(
         key,
         F.col(right_time).alias("_time"),
         F.lit(False).alias("_asks"),
-        F.struct(*ties, _spread(right)).alias("_ties"),
+        *[F.col(tie).alias(f"_tie_{tie}") for tie in ties],
+        _spread(right),
         F.struct(*right.drop(key).columns).alias("_offer"),
     )
     asks = left.select(
         key, F.col(left_time).alias("_time"), F.lit(True).alias("_asks"), _spread(left), F.struct("*").alias("_row")
     )
-    order = ["_time", "_asks", "_ties", "_spread"]
+    order = ["_time", "_asks", *[f"_tie_{tie}" for tie in ties], "_spread"]
     answered = scan_in_order(union_all([offers, asks]), [key], order, latest=last_filled("_offer"))
     return answered.where("_asks").select("_row.*", F.col("latest").alias(name))
 

@@ -21,18 +21,16 @@ ROW = ("row_key", "table_name")
 
 def write_snapshot(rows: DataFrame, key: Sequence[str], table_name: str, ts_ms: int, log: Table) -> None:
     """Start ``log`` with one snapshot event per row. A log that has its snapshot is left alone."""
-    if not log.has_label("snapshot"):
-        source = changes.change_source(SOURCE_SCHEMA, table_name, ts_ms)
-        log.append(changes.snapshot_events(rows, key, source), "snapshot")
+    source = changes.change_source(SOURCE_SCHEMA, table_name, ts_ms)
+    log.append_once(changes.snapshot_events(rows, key, source), "snapshot")
 
 
 def write_changes(old: DataFrame, new: DataFrame, key: Sequence[str], table_name: str, ts_ms: int, log: Table) -> None:
     """Add the changes from one version of a table to the next to ``log``, once per ``ts_ms``."""
     if not log.has_label("snapshot"):
         raise ValueError(f"{log.path} needs a snapshot before it can take changes")
-    if not log.has_label(f"changes-{ts_ms}"):
-        source = changes.change_source(SOURCE_SCHEMA, table_name, ts_ms)
-        log.append(changes.capture_changes(old, new, key, source), f"changes-{ts_ms}")
+    source = changes.change_source(SOURCE_SCHEMA, table_name, ts_ms)
+    log.append_once(changes.capture_changes(old, new, key, source), f"changes-{ts_ms}")
 
 
 def _captured(events: DataFrame, tables: Sequence[str] = CAPTURED_TABLES) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from bankloom.sources.folders import Folder, materialize
@@ -32,20 +33,25 @@ PARTITION = ("topic", "partition_no")
 KAFKA_SCHEME = "kafka://"
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes new files however old their timestamps are.
+
+    A batch holds at most ``files_per_batch`` files or, by default, one full split for every core.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * (128 << 20))
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read Parquet files as a stream, picking up new ones as they appear.
-
-    A batch holds at most ``files_per_batch`` files or, by default, what all cores can read in one go.
-    """
+    """Read Parquet files as a stream, picking up new ones as they appear."""
     if Folder(spark, path).is_file():
         # The file source only accepts a single file in the form of a pattern.
         path = re.sub(r"([^/]+)\Z", r"{\1}", path)
-    if files_per_batch:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    batch_bytes = spark.sparkContext.defaultParallelism * (128 << 20)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ class Table:
         return all(_kind(commit) == _CREATE for commit in self._markers.names())
 
     def has_label(self, label: str) -> bool:
-        return any(commit.split(".", 3)[3] == _as_file_name(label) for commit in self._markers.names())
+        return bool(self._labelled(label))
 
     def ensure(self, schema: StructType) -> None:
         """Create the table, empty, if it is absent. An existing table keeps its schema."""
@@ -84,6 +84,15 @@ class Table:
         self.ensure(rows.schema)
         self._write(self._fit(rows, self.schema()), _APPEND, label)
 
+    def append_once(self, rows: DataFrame, label: str) -> DataFrame:
+        """Append unless a write with this label has been made, and return that write's rows as stored."""
+        if not self.has_label(label):
+            self.append(rows, label)
+        return self._scan(self._labelled(label), self.schema()).drop(_COMMIT)
+
+    def _labelled(self, label: str) -> list[str]:
+        return [commit for commit in self._markers.names() if commit.split(".", 3)[3] == _as_file_name(label)]
+
     def _folder(self, commit: str) -> str:
         return f"{self.path}/{_COMMIT}={commit}"
 
