@@ -50,7 +50,8 @@ def violations(fields: Sequence[Field]) -> Column:
         for field in fields
         if field.has_rules
     ]
-    return F.filter(F.array(*checks), lambda check: check["rule"].isNotNull())
+    listed = F.array(*checks).cast("array<struct<column_name: string, raw_value: string, rule: string>>")
+    return F.filter(listed, lambda check: check["rule"].isNotNull())
 
 
 def where_valid(rows: DataFrame, fields: Sequence[Field], valid: bool = True) -> DataFrame:

@@ -54,6 +54,11 @@ def stream_table(
     return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
+def kafka_options(address: str) -> dict[str, str]:
+    """The connector options for ``kafka://host:port``."""
+    return {"kafka.bootstrap.servers": address.removeprefix(KAFKA_SCHEME)}
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka source records as messages."""
     return records.selectExpr(
@@ -71,6 +76,13 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("topic", "partition_no AS partition", "msg_key AS key", "msg_value AS value")
 
 
+def read_feed(spark: SparkSession, source: str) -> DataFrame:
+    """All messages that are in a feed now."""
+    if source.startswith(KAFKA_SCHEME):
+        return from_kafka(spark.read.format("kafka").load(subscribePattern=".*", **kafka_options(source)))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(source)
+
+
 def end_positions(messages: DataFrame) -> DataFrame:
     """The greatest offset in each partition, as ``position``, fixed now."""
     return materialize(messages.groupBy(*PARTITION).agg(F.max("offset_no").alias("position")))
@@ -96,9 +108,9 @@ def subscribe_changes(
     if start not in ("earliest", "latest"):
         raise ValueError(f"start must be earliest or latest, not {start}")
     if source.startswith(KAFKA_SCHEME):
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", source.removeprefix(KAFKA_SCHEME))
+        reader = spark.readStream.format("kafka").options(**kafka_options(source))
         return from_kafka(reader.load(subscribe=",".join(topics), startingOffsets=start))
     messages = stream_table(spark, source, MESSAGE_SCHEMA, files_per_batch).where(F.col("topic").isin(*topics))
     if start == "earliest":
         return messages
-    return after_positions(messages, end_positions(spark.read.schema(MESSAGE_SCHEMA).parquet(source)))
+    return after_positions(messages, end_positions(read_feed(spark, source)))

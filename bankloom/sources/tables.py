@@ -58,10 +58,11 @@ class Table:
     def has_label(self, label: str) -> bool:
         return bool(self._labelled(label))
 
-    def ensure(self, schema: StructType) -> None:
+    def ensure(self, schema: StructType | str) -> None:
         """Create the table, empty, if it is absent. An existing table keeps its schema."""
         if not self.exists():
-            self._publish(self._next_commit(_CREATE, ""), schema)
+            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._publish(self._next_commit(_CREATE, ""), declared)
 
     def schema(self) -> StructType:
         return self._schema_of(self._live_commits())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,10 @@ class Warehouse:
         """Where a stream stores its progress."""
         return f"{self.root}/checkpoints/{name}"
 
+    def new_model(self, name: str) -> str:
+        """Where to save the next version of a model. Versions sort by the time they were made."""
+        return f"{self.root}/models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace an output table with ``rows`` and return it as stored."""
         table = self.output(name, partition_by)
