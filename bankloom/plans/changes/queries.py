@@ -20,7 +20,8 @@ from bankloom.sources.warehouse import Warehouse
 THIRD_QUARTER = "2024-07-01"
 
 
-def _epoch_millis(day: str) -> int:
+def midnight_millis(day: str) -> int:
+    """The start of a day, in epoch milliseconds."""
     return int(datetime.fromisoformat(day).replace(tzinfo=UTC).timestamp() * 1000)
 
 
@@ -33,8 +34,8 @@ def snapshot_then_follow_accounts(
     customers = materialize(Cleaning(raw_customers, CUSTOMERS).typed)
     old = materialize(Cleaning(raw_accounts, ACCOUNTS, customers).typed)
     log = Warehouse.temporary(spark).output("account_changes")
-    change_log.write_snapshot(old, [ACCOUNTS.key], "ACCOUNTS", _epoch_millis(snapshot_at), log)
-    change_log.write_changes(old, bank.typed(ACCOUNTS), [ACCOUNTS.key], "ACCOUNTS", _epoch_millis(changes_at), log)
+    change_log.write_snapshot(old, [ACCOUNTS.key], "ACCOUNTS", midnight_millis(snapshot_at), log)
+    change_log.write_changes(old, bank.typed(ACCOUNTS), [ACCOUNTS.key], "ACCOUNTS", midnight_millis(changes_at), log)
     return log.read().selectExpr(ACCOUNTS.key, "op", "source.ts_ms AS source_ts_ms", "row_before", "row_after")
 
 

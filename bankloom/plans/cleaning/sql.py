@@ -175,9 +175,13 @@ def typed_accounts(where: str = "true", customers_where: str = "true") -> str:
     return _last_row("accounts", account_versions(where, customers_where))
 
 
+def typed_merchants(where: str = "true") -> str:
+    return _last_row("merchants", cleaned_rows("merchants", where))
+
+
 CLEAN_CUSTOMERS = typed_customers()
 CLEAN_ACCOUNTS = typed_accounts()
-CLEAN_MERCHANTS = _last_row("merchants", cleaned_rows("merchants"))
+CLEAN_MERCHANTS = typed_merchants()
 CLEAN_BRANCHES = _last_row("branches", cleaned_rows("branches"))
 CLEAN_TRANSACTIONS = _last_distinct("transactions")
 CLEAN_LOGINS = _last_distinct("logins")

@@ -47,10 +47,10 @@ LAND_RAW_FILES = f"""
     WHERE entity <> 'alerts' AND NOT is_malformed AND list_has_all(own, header) AND list_unique(header) = len(header)"""
 
 
-def landed(entity: str) -> str:
+def landed(entity: str, records: str = LAND_RAW_FILES) -> str:
     """The rows that landing appends to one raw table."""
     own = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(FILE_COLUMNS[entity], start=1))
-    return f"SELECT {LINEAGE}, {own} FROM ({LAND_RAW_FILES}) WHERE entity = '{entity}'"
+    return f"SELECT {LINEAGE}, {own} FROM ({records}) WHERE entity = '{entity}'"
 
 
 REFRESH_STAGING_TABLES = f"""

@@ -11,19 +11,31 @@ from bankloom.plans.monitoring.alerts import alerted_customers
 from bankloom.sources.warehouse import Warehouse
 
 
-def predict_customer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's learned chance of being alerted, for ordering reviews."""
+def _model_path(spark: SparkSession, out: str | None, name: str) -> str:
+    return (Warehouse(spark, out) if out else Warehouse.temporary(spark)).new_model(name)
+
+
+def predict_customer_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each customer's learned chance of being alerted, for ordering reviews.
+
+    The model is saved in the warehouse ``out``.
+    """
     bank = Bank(spark, data_dir)
     features = risk.customer_features(*bank.all_stored(CUSTOMERS, ACCOUNTS, TRANSACTIONS, LOGINS, SANCTIONS))
-    model_path = Warehouse.temporary(spark).new_model("customer_alerts")
+    model_path = _model_path(spark, out, "customer_alerts")
     return risk.score_alert_risk(features, alerted_customers(bank.change_events()), model_path)
 
 
-def predict_declined_transactions(spark: SparkSession, data_dir: str, cutoff: str = "2024-05-01") -> DataFrame:
-    """The chance that each transaction from ``cutoff`` on is declined, learned from the earlier ones."""
+def predict_declined_transactions(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-05-01", out: str | None = None
+) -> DataFrame:
+    """The chance that each transaction from ``cutoff`` on is declined, learned from the earlier ones.
+
+    The model is saved in the warehouse ``out``.
+    """
     bank = Bank(spark, data_dir)
     features = risk.transaction_features(bank.typed(TRANSACTIONS), *bank.all_stored(ACCOUNTS, MERCHANTS))
-    return risk.score_decline_risk(features, cutoff, Warehouse.temporary(spark).new_model("declined_transactions"))
+    return risk.score_decline_risk(features, cutoff, _model_path(spark, out, "declined_transactions"))
 
 
 def fill_merchant_categories(spark: SparkSession, data_dir: str) -> DataFrame:

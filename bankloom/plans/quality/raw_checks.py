@@ -12,7 +12,7 @@ from bankloom.entities import ENTITIES, LINEAGE, LOAD, Entity
 from bankloom.functions.text import code_or_none, normalize_code, null_if_empty, trimmed
 from bankloom.functions.times import is_ambiguous_date, parse_time
 from bankloom.operators.columns import compute_once, literal_values
-from bankloom.operators.rules import check_primary_key
+from bankloom.operators.rules import MISSING, check_primary_key
 from bankloom.plans.cleaning.rows import Cleaning, breaks_a_rule, clean_values, violations, where_valid
 from bankloom.sources.folders import materialize
 
@@ -23,6 +23,16 @@ def rule_violations(raw: DataFrame, entity: Entity) -> DataFrame:
     return offenders.select(*LINEAGE, F.inline(violations(entity.fields)))
 
 
+def check_not_null(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The required values and keys that are missing."""
+    return rule_violations(raw, entity).where(F.col("rule") == MISSING)
+
+
+def check_bounds(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The texts that are too long, and the numbers that overflow or do not convert."""
+    return rule_violations(raw, entity).where(F.col("rule") != MISSING)
+
+
 def find_orphan_accounts(raw_accounts: DataFrame, raw_customers: DataFrame, customers: DataFrame) -> DataFrame:
     """The raw account rows without a typed customer, and whether that customer was rejected or never sent."""
     sent = raw_customers.select(normalize_code("customer_id").alias("customer_id"), F.lit(False).alias("is_typed"))

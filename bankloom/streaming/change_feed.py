@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,13 +51,23 @@ def publish_changes(events: DataFrame, streams: Streams, sink: str) -> StreamJob
     return StreamJob([streams.start("publish", writer), quarantine], lambda: feed.read_feed(events.sparkSession, sink))
 
 
-def check_feed(spark: SparkSession, source: str, expected: Sequence[str] = feed.EXPECTED_TOPICS) -> DataFrame:
-    """Read a feed from its start to its end, and report on each expected topic with its first message.
+def check_feed(
+    spark: SparkSession,
+    source: str,
+    expected: Sequence[str] = feed.EXPECTED_TOPICS,
+    start: str = "earliest",
+    wait_seconds: float = 0,
+) -> DataFrame:
+    """Read a feed from ``start`` to its end, and report on each expected topic with its first message.
 
-    ``check_passed`` is true if any of them has data. No position is kept, so every check starts afresh.
+    ``check_passed`` is true if any of them has data. From ``latest``, only messages that arrive within
+    ``wait_seconds`` count. No position is kept, so every check starts afresh.
     """
     streams = Streams(Warehouse.temporary(spark))
-    summary = summarize_topics(feed.subscribe_changes(spark, source, expected))
+    summary = summarize_topics(feed.subscribe_changes(spark, source, expected, start))
+    if wait_seconds:
+        streams.maintain("topic_summary", summary, ["topic"]).wait()
+        time.sleep(wait_seconds)
     return feed_liveness(streams.maintain("topic_summary", summary, ["topic"]).result(), expected)
 
 
