@@ -28,12 +28,15 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
 
+def _is_tidy(text: Column) -> Column:
+    """Whether text starts and ends in visible ASCII, as most does. That is three times cheaper to see than to trim."""
+    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+
+
 def trimmed(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` only removes plain spaces."""
     text = as_column(text)
-    # Most values start and end in visible ASCII, which is three times cheaper to see than to trim.
-    is_tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(_is_tidy(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def collapse_whitespace(text: Column | str) -> Column:
@@ -43,7 +46,8 @@ def collapse_whitespace(text: Column | str) -> Column:
 
 def normalize_code(text: Column | str) -> Column:
     """Trim and upper-case an id or code. Blank text gives null."""
-    return null_if_empty(F.upper(trimmed(text)))
+    text = as_column(text)
+    return F.upper(F.when(_is_tidy(text), text).otherwise(null_if_empty(F.btrim(text, F.lit(WHITE_SPACE)))))
 
 
 def fill_null_token(text: Column | str, token: str = "None") -> Column:

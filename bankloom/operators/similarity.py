@@ -13,10 +13,9 @@ from bankloom.sources.folders import materialize
 
 # The chance of missing a pair whose similarity is exactly the threshold; closer pairs are missed far less.
 MISS_RATE = 0.02
-# Roughly how many times fewer unrelated texts meet in a bucket for each further gram in its signature.
-SELECTIVITY_PER_GRAM = 12
-# Texts with fewer grams than this many per signature gram are matched on single grams instead.
-MIN_GRAMS_PER_SIGNATURE_GRAM = 4
+# The similarity of two unrelated texts is taken to be about this. It decides cost, not results.
+CHANCE_SIMILARITY = 0.12
+MIN_BAND_WIDTH = 4
 
 
 def edit_distance_join(
@@ -42,11 +41,11 @@ def edit_distance_join(
         for shift in shifts
         if abs(shift) <= number and abs(growth - shift) <= max_distance - number
     ]
-    probes = F.transform(F.lit(places), lambda p: segment(left_text, F.length(left_text) - p[0], p[1], p[2]))
-    segments = F.transform(F.lit(list(range(count))), lambda number: segment(right_text, F.length(right_text), number, 0))
-    candidates = left.withColumn("_segment", F.explode(probes)).join(
-        right.withColumn("_segment", F.explode(segments)), [*on, "_segment"]
-    )
+    growth, number, shift = (F.col("_place")[i] for i in range(3))
+    probes = left.withColumn("_place", F.explode(F.lit(places)))
+    probes = probes.withColumn("_segment", segment(left_text, F.length(left_text) - growth, number, shift))
+    segments = F.array(*[segment(right_text, F.length(right_text), F.lit(i), 0) for i in range(count)])
+    candidates = probes.drop("_place").join(right.withColumn("_segment", F.explode(segments)), [*on, "_segment"])
     measured = candidates.drop("_segment").withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
     return measured.where(F.col("distance") >= 0).distinct()
 
@@ -57,40 +56,34 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
-def _signatures(width: int, union_size: int, threshold: float) -> Column:
-    """Enough signatures of ``grams`` that two sets at the threshold, with so large a union, share one.
+def _buckets(grams: DataFrame, threshold: float) -> DataFrame:
+    """``id, size, bucket``: one bucket per band of min-hashes, with enough bands to meet ``MISS_RATE``.
 
-    A signature is the ``width`` least grams under one hash function. Two sets agree in it when the least
-    grams of their union all lie in both.
+    Bands widen with the number of texts, which keeps the chance meetings of a text level as the table grows.
     """
-    agreement = math.prod((threshold * union_size - i) / (union_size - i) for i in range(width))
-    count = math.ceil(math.log(MISS_RATE) / math.log(1 - agreement)) if agreement < 1 else 1
-
-    def signature(seed: Column) -> Column:
-        least = F.slice(F.sort_array(F.transform("grams", lambda gram: F.xxhash64(gram, seed))), 1, width)
-        return F.xxhash64(least)
-
-    return F.transform(F.sequence(F.lit(1), F.lit(count)), signature)
+    width = max(MIN_BAND_WIDTH, math.ceil(math.log(grams.count() + 1, 1 / CHANCE_SIMILARITY)))
+    bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**width)) if threshold < 1 else 1
+    min_hashes = [F.min(F.xxhash64("seeded", F.lit(place))) for place in range(width)]
+    return (
+        # Partitioning by id first lets the many rows per text be aggregated where they are made.
+        grams.repartition(int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+        .select("id", F.size("grams").alias("size"), "grams", F.explode(F.lit(list(range(bands)))).alias("band"))
+        .select("id", "size", "band", F.explode("grams").alias("gram"))
+        .withColumn("seeded", F.xxhash64("gram", "band"))
+        .groupBy("id", "size", "band")
+        .agg(F.xxhash64(*min_hashes).alias("bucket"))
+        .drop("band")
+    )
 
 
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``id_a < id_b`` of distinct ``id, text`` rows whose trigram Jaccard ``similarity`` reaches the threshold.
+    """The pairs ``id_a < id_b`` among distinct ``id, text`` rows whose trigram Jaccard ``similarity`` is high enough.
 
-    Only texts that share a min-hash signature are compared, exactly, so no pair is false and about
-    ``MISS_RATE`` of the least similar are missed. Signatures widen with the number of texts, which keeps
-    chance meetings per text level as the table grows.
+    Only texts that share a bucket are compared, and exactly. So no pair is false, and about ``MISS_RATE`` of
+    those right at the threshold are missed.
     """
-    grams = materialize(texts.select("id", trigrams("text").alias("grams"))).where(F.size("grams") > 0)
-    width = max(4, math.ceil(math.log(grams.count() + 1, SELECTIVITY_PER_GRAM)) + 1)
-    enough, size = width * MIN_GRAMS_PER_SIGNATURE_GRAM, F.size("grams")
-    # A short text's partners are short too, and each shares one of its first few grams in any fixed order.
-    first_grams = F.slice(F.sort_array("grams"), 1, (size - F.floor(size * threshold) + 1).cast("int"))
-    signatures = F.concat(
-        F.when(size >= enough, _signatures(width, enough, threshold)).otherwise(F.array()),
-        F.when(size * threshold < enough, first_grams).otherwise(F.array()),
-    )
-    spread = grams.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-    buckets = materialize(spread.select("id", size.alias("size"), F.explode(signatures).alias("bucket")))
+    grams = materialize(texts.select("id", trigrams("text").alias("grams")))
+    buckets = materialize(_buckets(grams, threshold))
     a, b = buckets.toDF("id_a", "size_a", "bucket"), buckets.toDF("id_b", "size_b", "bucket")
     could_match = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
     candidates = a.join(b, "bucket").where((F.col("id_a") < F.col("id_b")) & could_match).select("id_a", "id_b").distinct()

@@ -50,16 +50,17 @@ def clean_entity(
     """Clean raw rows, quarantine the rejected ones, upsert the rest, and return the typed table.
 
     The entity's parent must have been cleaned into the same warehouse. A ``strict`` run writes nothing if
-    any row is rejected. Running again on the same rows changes nothing.
+    any row is rejected. Running again on the same rows changes nothing, and under the same ``run_id`` it
+    skips what was already written.
     """
     cleaning = _start_cleaning(raw, entity, warehouse)
     if strict:
         require_no_rejects(cleaning)
-    else:
-        warehouse.rejected(entity).upsert(cleaning.rejected)
     table = warehouse.typed(entity)
     table.ensure(entity.schema)
-    table.upsert(cleaning.typed, run_id)
+    outputs = {table: cleaning.typed, warehouse.rejected(entity): cleaning.rejected}
+    pending = [output for output in outputs if not (run_id and output.has_label(run_id))]
+    in_parallel(warehouse.spark, lambda output: output.upsert(outputs[output], run_id), pending)
     return table.read()
 
 
@@ -105,10 +106,8 @@ def clean_all(spark: SparkSession, raw_dir: str, typed_dir: str, strict: bool =
     reports = {}
 
     def clean(entity: Entity) -> None:
-        raw, table = data.raw(entity), warehouse.typed(entity)
-        if not (run_id and table.has_label(run_id)):
-            clean_entity(raw, entity, warehouse, strict, run_id)
-        reports[entity.name] = _count_keys(raw, table.read(), entity)
+        raw = data.raw(entity)
+        reports[entity.name] = _count_keys(raw, clean_entity(raw, entity, warehouse, strict, run_id), entity)
 
     if strict:
         for entity in ENTITIES.values():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bankloom import entities
 from bankloom.entities import ACCOUNTS, CUSTOMERS, MERCHANTS, Entity
 from bankloom.functions.times import time_literal
+from bankloom.plans.bank import Bank
 from bankloom.plans.cleaning import jobs
 from bankloom.sources.database import open_database
 from bankloom.sources.dataset import Dataset
@@ -23,12 +24,18 @@ def split_loads(raw: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return raw.where(is_earlier), raw.where(~is_earlier)
 
 
-def _clean(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+def _warehouse_for(bank: Bank, entity: Entity) -> Warehouse:
+    """An empty warehouse, apart from the typed table of the entity's parent."""
+    warehouse = Warehouse.temporary(bank.spark)
     if entity.parent:
         parent = entities.ENTITIES[entity.parent]
-        jobs.clean_entity(data.raw(parent), parent, warehouse)
-    return jobs.clean_entity(data.raw(entity), entity, warehouse)
+        warehouse.typed(parent).replace(bank.typed(parent))
+    return warehouse
+
+
+def _clean(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    bank = Bank(spark, data_dir)
+    return jobs.clean_entity(bank.raw(entity), entity, _warehouse_for(bank, entity))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +90,9 @@ def clean_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_accounts_increment(spark: SparkSession, data_dir: str, cutoff: str = SECOND_QUARTER) -> DataFrame:
     """Merge the accounts loaded since ``cutoff`` into the table as it stood then, and say what changed."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    earlier, later = split_loads(data.raw(ACCOUNTS), cutoff)
-    jobs.clean_entity(data.raw(CUSTOMERS), CUSTOMERS, warehouse)
+    bank = Bank(spark, data_dir)
+    warehouse = _warehouse_for(bank, ACCOUNTS)
+    earlier, later = split_loads(bank.raw(ACCOUNTS), cutoff)
     jobs.clean_entity(earlier, ACCOUNTS, warehouse)
     return jobs.merge_increment(later, ACCOUNTS, warehouse)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +22,22 @@ def drop_lineage(df: DataFrame) -> DataFrame:
     return df.drop(*LINEAGE)
 
 
+@cache
+def _projections(entity: Entity) -> tuple[list[Column], list[Column]]:
+    """The two selects from raw to typed. Building them takes thousands of JVM calls, so they are kept."""
+    text = [null_if_empty(name).alias(name) for name in entity.columns]
+    values = [field.clean(F.col(field.name)).alias(field.name) for field in entity.fields]
+    return text, [*values, F.struct(*entity.columns).alias("raw")]
+
+
 def clean_values(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every raw row with its lineage, its typed columns, and the text they came from in the struct ``raw``."""
     require_columns(raw, [*LINEAGE, *entity.columns], f"The raw {entity.name} table")
-    text = raw.select(*LINEAGE, *[null_if_empty(name).alias(name) for name in entity.columns])
-    values = [field.clean(F.col(field.name)).alias(field.name) for field in entity.fields]
-    return text.select(*LINEAGE, *values, F.struct(*entity.columns).alias("raw"))
+    text, values = _projections(entity)
+    return raw.select(*LINEAGE, *text).select(*LINEAGE, *values)
 
 
+@cache
 def _broken_rule(field: Field) -> Column:
     return field.broken_by(F.col(field.name), F.col(f"raw.{field.name}"))
 
