@@ -61,30 +61,44 @@ def json_field(image: Column | str, name: str, dtype: DataType = StringType()) -
     return parse_time(text).cast(dtype) if isinstance(dtype, (TimestampNTZType, DateType)) else text
 
 
-def _comparable(value: Column) -> Column:
-    """Text that is equal for equal JSON values, so that ``5``, ``5.00`` and ``0.5e1`` agree."""
-    number = F.concat_ws(
-        "|", *[value.try_cast(dtype).cast("string") for dtype in ("decimal(38,18)", "decimal(38,0)")],
-        (value.try_cast("double") + 0.0).cast("string"),
-    )
-    return F.when(json_type(value) == "number", number).otherwise(F.to_json(value))
+def object_fields(data: Column | str) -> Column:
+    """The fields of a JSON object as a map of variants; null if the text or bytes are no object."""
+    return parse_object(data).cast("map<string,variant>")
 
 
-def comparable_fields(image: Column | str) -> Column:
-    """An object's non-null fields as a map whose values are equal exactly when the JSON values are."""
-    fields = F.transform_values(as_column(image).cast("map<string,variant>"), lambda _, value: _comparable(value))
-    return F.map_filter(fields, lambda _, value: value != "null")
+def _values_differ(left: Column, right: Column) -> Column:
+    """Compare two variants, where an absent one equals JSON null and ``5``, ``5.00`` and ``0.5e1`` agree."""
+
+    def spelling(value: Column) -> Column:
+        return F.coalesce(F.to_json(value), F.lit("null"))
+
+    def amount(value: Column) -> Column:
+        readings = [value.try_cast(dtype) for dtype in ("double", "decimal(38,18)", "decimal(38,0)")]
+        return F.when(json_type(value) == "number", F.struct(*readings))
+
+    return (spelling(left) != spelling(right)) & F.coalesce(amount(left) != amount(right), F.lit(True))
+
+
+def differing_fields(left: Column | str, right: Column | str) -> Column:
+    """The names of the fields whose values differ between two JSON objects; null unless both are objects."""
+
+    def compare(old: Column, new: Column) -> Column:
+        names = F.array_union(F.map_keys(old), F.map_keys(new))
+        return F.filter(names, lambda name: _values_differ(old[name], new[name]))
+
+    # Passing the objects as arguments has each parsed once rather than once per field.
+    return F.zip_with(F.array(object_fields(left)), F.array(object_fields(right)), compare)[0]
 
 
 def objects_differ(left: Column | str, right: Column | str) -> Column:
     """Whether two texts are both JSON objects and differ in more than order, spelling and null fields."""
-    left_fields, right_fields = (
-        F.array_sort(F.map_entries(comparable_fields(parse_object(text)))) for text in (left, right)
-    )
-    return F.coalesce(F.when(as_column(left) != as_column(right), left_fields != right_fields), F.lit(False))
+    differences = F.when(as_column(left) != as_column(right), F.array_size(differing_fields(left, right)))
+    return F.coalesce(differences, F.lit(0)) > 0
 
 
-def fields_as_written(text: Column | str) -> Column:
-    """A valid object's fields as text: strings unescaped, and numbers with the digits they were sent in."""
+def field_as_written(text: Column | str, name: Column) -> Column:
+    """One field of a valid object as text: a string unescaped, and a number with the digits it was sent in."""
+    value = F.from_json(text, "map<string,string>")[name]
+    # Spark would respell 100.50 as 100.5, so numbers are read again with quotes around them.
     numbers_quoted = F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
-    return F.from_json(numbers_quoted, "map<string,string>")
+    return F.when(value.rlike(r"\A-?\d"), F.from_json(numbers_quoted, "map<string,string>")[name]).otherwise(value)

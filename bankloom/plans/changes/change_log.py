@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.functions.json_values import comparable_fields, fields_as_written, objects_differ, parse_object
+from bankloom.functions.json_values import differing_fields, field_as_written, objects_differ, parse_object
 from bankloom.operators import changes
 from bankloom.operators.changes import DELETE, INSERT, OPS, UPDATE
 from bankloom.operators.columns import compute_once
@@ -55,20 +55,11 @@ def replay(events: DataFrame, tables: Sequence[str] = CAPTURED_TABLES) -> DataFr
 def field_changes(events: DataFrame) -> DataFrame:
     """One row per field that an update changed, with its old and new value as they were written."""
     details = ["table_name", "row_key", "source_ts_ms"]
-    updates = _captured(events).where(F.col("op") == UPDATE).select("change_id", *details, "row_before", "row_after")
-    parsed = compute_once(
-        updates.distinct(),
-        old=comparable_fields(parse_object("row_before")),
-        new=comparable_fields(parse_object("row_after")),
-        old_texts=fields_as_written("row_before"),
-        new_texts=fields_as_written("row_after"),
-    )
-    names = F.array_union(F.map_keys("old"), F.map_keys("new"))
-    changed = F.filter(names, lambda name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]))
+    updates = _captured(events).where(F.col("op") == UPDATE)
     name = F.col("field_name")
-    return parsed.withColumn("field_name", F.explode(changed)).select(
-        "change_id", name, *details, F.col("old_texts")[name].alias("old_value"), F.col("new_texts")[name].alias("new_value")
-    )
+    changed = updates.withColumn("field_name", F.explode(differing_fields("row_before", "row_after")))
+    old, new = field_as_written("row_before", name), field_as_written("row_after", name)
+    return changed.select("change_id", name, *details, old.alias("old_value"), new.alias("new_value")).distinct()
 
 
 def chain_breaks(events: DataFrame) -> DataFrame:

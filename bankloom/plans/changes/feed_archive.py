@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.entities import ACCOUNTS
-from bankloom.functions.json_values import json_type, parse_object
+from bankloom.functions.json_values import json_type, object_fields
 from bankloom.functions.text import normalize_code
 from bankloom.operators.changes import DELETE
 from bankloom.operators.dedupe import last_row_by_key
@@ -64,7 +64,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def observed_fields(messages: DataFrame) -> DataFrame:
     """Every field and JSON type in each topic's objects: how often, and from when to when."""
-    fields = F.map_entries(parse_object("msg_value").cast("map<string,variant>"))
+    fields = F.map_entries(object_fields("msg_value"))
     # Every object yields one extra null entry, so the pass that counts fields also counts objects.
     entries = messages.select("topic", "sent_at", F.inline(F.array_append(fields, None)))
     counts = entries.groupBy("topic", F.col("key").alias("field_name"), json_type("value").alias("json_type")).agg(

@@ -43,5 +43,11 @@ def with_risk_score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 def cross_predict(rows: DataFrame, key: str, predict: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Deal stored rows into folds by key, and stack ``predict(other folds, this fold)`` over the folds."""
-    fold = F.pmod(F.xxhash64(key), FOLDS)
-    return union_all(in_parallel(rows.sparkSession, lambda n: predict(rows.where(fold != n), rows.where(fold == n)), range(FOLDS)))
+    first, last = rows.agg(F.min(key), F.max(key)).first()
+    # Keeping two known rows apart leaves every fold something to learn from, however few rows there are.
+    fold = F.when(F.col(key) == first, 0).when(F.col(key) == last, 1).otherwise(F.pmod(F.xxhash64(key), FOLDS))
+
+    def predict_fold(number: int) -> DataFrame:
+        return predict(rows.where(fold != number), rows.where(fold == number))
+
+    return union_all(in_parallel(rows.sparkSession, predict_fold, range(FOLDS)))
