@@ -224,8 +224,18 @@ ENTITIES = {
     for entity in (CUSTOMERS, ACCOUNTS, MERCHANTS, BRANCHES, GEOS, TRANSACTIONS, LOGINS, DEVICES, SANCTIONS)
 }
 
-# The columns that files are expected to carry. Alerts are exported and captured, but never cleaned.
-FILE_COLUMNS = {
-    **{name: entity.raw_columns for name, entity in ENTITIES.items()},
-    "alerts": ["alert_id", "case_id", "entity_type", "entity_id", "reason_code", "risk_score", "created_ts"],
-}
+# Alerts are exported and captured like the other entities, but never cleaned.
+ALERT_SCHEMA = (
+    StructType()
+    .add("alert_id", "string")
+    .add("case_id", "string")
+    .add("entity_type", "string")
+    .add("entity_id", "string")
+    .add("reason_code", "string")
+    .add("risk_score", "double")
+    .add("created_ts", "timestamp_ntz")
+)
+
+# For all ten entities: the columns in the source database, and those that files are expected to carry.
+SOURCE_SCHEMAS = {name: entity.schema for name, entity in ENTITIES.items()} | {"alerts": ALERT_SCHEMA}
+FILE_COLUMNS = {name: entity.raw_columns for name, entity in ENTITIES.items()} | {"alerts": ALERT_SCHEMA.names}

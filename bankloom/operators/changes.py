@@ -88,11 +88,16 @@ def add_change_metadata(events: DataFrame) -> DataFrame:
     )
 
 
+def image_columns(image: str, schema: StructType) -> dict[str, Column]:
+    """The columns of ``schema``, uncleaned, from the upper-case fields of a parsed image."""
+    return {field.name: json_field(image, field.name.upper(), field.dataType) for field in schema}
+
+
 def unwrap_changes(events: DataFrame, schema: StructType) -> DataFrame:
     """Replace the envelope around one table's JSON ``row`` by the typed columns of ``schema``."""
     parsed = compute_once(events, image=parse_object("row")).where(F.col("image").isNotNull())
-    columns = {field.name: json_field("image", field.name.upper(), field.dataType) for field in schema}
-    return parsed.withColumns(columns).drop("op", "source", "row_key", "row_before", "row_after", "row", "image")
+    flat = parsed.withColumns(image_columns("image", schema))
+    return flat.drop("op", "source", "row_key", "row_before", "row_after", "row", "image")
 
 
 def flat_value() -> Column:

@@ -7,9 +7,11 @@ sort a key's rows from first to last; the result keeps them, from the row that d
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import Enum
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,17 @@ def last_distinct_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str]
     return last_row_by_key(distinct_rows(df, order), key, order)
 
 
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Let only the first row with each value of ``key`` through a stream, however late its copies come."""
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    # Streaming deduplication has no partial step, and would send a flood of copies to one task unreduced.
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def resolve(df: DataFrame, key: Sequence[str], order: Sequence[str], policy: Policy) -> DataFrame:
     """One row per key under ``policy``."""
     resolvers = {

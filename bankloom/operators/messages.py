@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructType
 
 from bankloom.functions.json_values import json_field, json_type, parse_json, parse_object
 from bankloom.functions.text import decode_lossy
-from bankloom.operators.changes import OPS
+from bankloom.operators.changes import OPS, image_columns
 from bankloom.operators.columns import compute_once, literal_values
 from bankloom.operators.dedupe import first_row_by_key
 from bankloom.operators.ordered import row_number, scan_in_order
@@ -53,12 +53,11 @@ def read_changes(messages: DataFrame, schema: StructType = StructType()) -> Data
 
     A column comes from the field with its name in upper case, and is null if that has another type.
     """
-    columns = {field.name: json_field("image", field.name.upper(), field.dataType) for field in schema}
     changes = compute_once(
         compute_once(messages, image=parse_object("msg_value")),
         op=json_field("image", "__op"),
         source_ts_ms=json_field("image", "__source_ts_ms", LongType()),
-        **columns,
+        **image_columns("image", schema),
     )
     return changes.where(F.col("op").isin(*OPS)).drop("image")
 

@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.entities import SOURCE_SCHEMAS
 from bankloom.functions.json_values import differing_fields, field_as_written, objects_differ, parse_object
 from bankloom.operators import changes
 from bankloom.operators.changes import DELETE, INSERT, OPS, UPDATE
 from bankloom.operators.columns import compute_once
 from bankloom.operators.ordered import previous, scan_in_order
+from bankloom.session import in_parallel
 from bankloom.sources.feed import CAPTURED_TABLES, SOURCE_SCHEMA
 from bankloom.sources.folders import materialize
 from bankloom.sources.tables import Table
+from bankloom.sources.warehouse import Warehouse
 
 ROW = ("row_key", "table_name")
 
@@ -52,6 +55,18 @@ def replay(events: DataFrame, tables: Sequence[str] = CAPTURED_TABLES) -> DataFr
     return rows.dropna(subset="row_image").select("table_name", "row_key", "row_image", "change_id", "event_count")
 
 
+def rebuild_tables(events: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the output table ``current_<entity>`` of each captured table: ``replay`` plus typed columns."""
+    current = materialize(replay(events), partition_by=["table_name"])
+
+    def rebuild(table: str) -> DataFrame:
+        rows = current.where(F.col("table_name") == table).withColumn("image", parse_object("row_image"))
+        typed = rows.withColumns(changes.image_columns("image", SOURCE_SCHEMAS[table.lower()])).drop("image")
+        return warehouse.save(f"current_{table.lower()}", typed)
+
+    return dict(zip(CAPTURED_TABLES, in_parallel(warehouse.spark, rebuild, CAPTURED_TABLES)))
+
+
 def field_changes(events: DataFrame) -> DataFrame:
     """One row per field that an update changed, with its old and new value as they were written."""
     details = ["table_name", "row_key", "source_ts_ms"]

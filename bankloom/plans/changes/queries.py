@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.entities import ACCOUNTS, CUSTOMERS
+from bankloom.operators.columns import union_all
 from bankloom.operators.messages import decode_messages
 from bankloom.plans.bank import Bank
 from bankloom.plans.changes import change_log, feed_archive
@@ -40,9 +41,9 @@ def snapshot_then_follow_accounts(
 
 
 def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the current rows of the captured tables, each in its own folder and all in one commit."""
-    current = change_log.replay(Dataset(spark, data_dir).change_events())
-    return Warehouse.temporary(spark).save("current_rows", current, partition_by=["table_name"])
+    """Rebuild one current table per captured table from its snapshot and changes, and list their rows."""
+    tables = change_log.rebuild_tables(Dataset(spark, data_dir).change_events(), Warehouse.temporary(spark))
+    return union_all(tables.values()).select("table_name", "row_key", "row_image", "change_id", "event_count")
 
 
 def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,19 +67,21 @@ def clean_entity(
 def merge_increment(new_rows: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
     """Clean only newly landed rows into the typed table, and return it with each row's ``action``.
 
-    This equals cleaning the whole raw table where the last row wins. Other policies need a key's history;
-    pass ``history_of`` the new rows for those.
+    Only rows that change are written. The outcome equals cleaning the whole raw table where the last row
+    wins. Other policies need a key's history; pass ``history_of`` the new rows for those.
     """
-    cleaning = _start_cleaning(new_rows, entity, warehouse)
-    warehouse.rejected(entity).upsert(cleaning.rejected)
+    cleaning, key = _start_cleaning(new_rows, entity, warehouse), [entity.key]
+    warehouse.rejected(entity).apply_changes(cleaning.rejected)
     table = warehouse.typed(entity)
     table.ensure(entity.schema)
-    merged = materialize(merge_with_actions(table.read(), cleaning.typed, [entity.key]))
-    repeated = check_primary_key(merged, [entity.key]).first()
+    source = materialize(cleaning.typed)
+    touched = materialize(merge_with_actions(table.read().join(source, key, "left_semi"), source, key))
+    table.apply_changes(touched.where(F.col("action") != "unchanged").drop("action"))
+    merged = table.read()
+    repeated = check_primary_key(merged, key).first()
     if repeated:
         raise DuplicateKeyError(f"{table.path} holds {repeated[entity.key]} {repeated.row_count} times")
-    table.apply_changes(merged.where(F.col("action").isin("inserted", "updated")).drop("action"))
-    return merged
+    return merged.join(touched.select(*key, "action"), key, "left").fillna("untouched", "action")
 
 
 def history_of(new_rows: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:

@@ -83,8 +83,8 @@ class Cleaning:
         self._parents = parents
         rows = clean_values(raw, entity)
         self.rows = drop_null_keys(rows, entity.key) if entity.keeps_first else rows
-        self._row_checks = [f for f in entity.fields if not entity.keeps_first or f.name in entity.checked_per_row]
-        self.record_checks = [field for field in entity.fields if field not in self._row_checks]
+        self.row_checks = [f for f in entity.fields if not entity.keeps_first or f.name in entity.checked_per_row]
+        self.record_checks = [field for field in entity.fields if field not in self.row_checks]
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -107,7 +107,7 @@ class Cleaning:
     @cached_property
     def rejected_rows(self) -> DataFrame:
         """The rows that are refused on their own: lineage, raw text and ``reasons``."""
-        rejected = _rejects(self.rows, self._row_checks)
+        rejected = _rejects(self.rows, self.row_checks)
         if not self.entity.parent:
             return rejected
         (link,) = self._parent_keys.columns
@@ -118,7 +118,7 @@ class Cleaning:
     @cached_property
     def rejected(self) -> DataFrame:
         """Everything refused: single rows, and records that break a rule once duplicates are resolved."""
-        parts = [self.rejected_rows] if self._row_checks else []
+        parts = [self.rejected_rows] if self.row_checks else []
         if self.record_checks:
             parts.append(self.rejected_records(self.records))
         return union_all(parts)
@@ -129,7 +129,7 @@ class Cleaning:
 
     @cached_property
     def _valid_rows(self) -> DataFrame:
-        return where_valid(self.rows, self._row_checks)
+        return where_valid(self.rows, self.row_checks)
 
     @cached_property
     def _parent_keys(self) -> DataFrame:

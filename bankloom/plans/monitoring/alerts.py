@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from bankloom.entities import ALERT_SCHEMA
 from bankloom.operators.changes import unwrap_changes
 from bankloom.operators.ordered import row_number, scan_in_order
 from bankloom.plans.changes.change_log import replay
 from bankloom.sources.folders import materialize
 
-ALERT_SCHEMA = "case_id string, entity_id string, reason_code string, risk_score double, created_ts timestamp_ntz"
-
 
 def current_alerts(events: DataFrame) -> DataFrame:
     """The alerts as they stand after all updates and deletes."""
     images = replay(events, ["ALERTS"]).select(F.col("row_image").alias("row"))
-    return unwrap_changes(images, StructType.fromDDL(ALERT_SCHEMA))
+    return unwrap_changes(images, ALERT_SCHEMA)
 
 
 def alerted_customers(events: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankloom.entities import LINEAGE, Entity
 from bankloom.operators.columns import require_columns
@@ -41,29 +40,29 @@ class Dataset:
         """An entity's landed rows: lineage, then its own columns as text."""
         name, columns = f"raw_{entity.name}", [*LINEAGE, *entity.raw_columns]
         landed = self.warehouse.raw(entity)
-        rows = landed.read() if landed.exists() else self._read(name, "ingest_ts", "rownum_in_file")
+        rows = landed.read() if landed.exists() else self._read(name)
         return require_columns(rows, columns, name).select(columns)
 
     def file_lines(self) -> DataFrame:
         """An archive of delivered files, one row per physical line."""
-        return self._read("file_lines", "delivered_at", "line_no")
+        return self._read("file_lines")
 
     def change_events(self) -> DataFrame:
         """Row changes captured from the source database."""
-        return self._read("change_events", "change_id")
+        return self._read("change_events")
 
     def feed_messages(self) -> DataFrame:
         """An archive of published change messages."""
-        return self._read("feed_messages", "partition_no", "offset_no")
+        return self._read("feed_messages")
 
-    def _read(self, name: str, *spread_by: str) -> DataFrame:
+    def _read(self, name: str) -> DataFrame:
         """Read a table, spreading it over more cores if it is too small for Spark to split."""
         path = self.path(name)
-        rows = require_columns(self.spark.read.parquet(path), spread_by, name)
+        rows = self.spark.read.parquet(path)
         location = Folder(self.spark, path)
         if not location.is_file():
             return rows
         size = location.size()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // WORTHWHILE_TASK_BYTES)
         splits = size // SMALLEST_SPLIT_BYTES + 1
-        return rows.repartition(tasks, F.hash(*spread_by)) if tasks > 2 * splits else rows
+        return rows.repartition(tasks, "_metadata.row_index") if tasks > 2 * splits else rows

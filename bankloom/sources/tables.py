@@ -71,6 +71,10 @@ class Table:
         """The folders that hold the current contents, for readers outside Spark."""
         return [self._folder(commit) for commit in self._live_commits()]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions, which the owner may remove once no reader needs them."""
+        return [self._folder(commit) for commit in self._markers.names()[: -len(self._live_commits())]]
+
     def read(self) -> DataFrame:
         """The contents as of now; later writes do not change the returned frame."""
         commits = self._live_commits()

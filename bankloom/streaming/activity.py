@@ -11,7 +11,8 @@ from bankloom.functions.numbers import total
 from bankloom.functions.text import NONE
 from bankloom.functions.times import HOUR, MINUTE, floor_time, plus_seconds, seconds_between
 from bankloom.operators.changes import INSERT, SNAPSHOT
-from bankloom.operators.merge import merge_upsert
+from bankloom.operators.columns import union_all
+from bankloom.operators.dedupe import drop_repeats
 from bankloom.operators.messages import read_changes
 from bankloom.plans.bank import FAILED_RESULTS
 from bankloom.sources.feed import TOPICS
@@ -28,14 +29,15 @@ def new_rows(messages: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     """The named columns of an entity's inserted and snapshot rows, with a ``digest`` that redeliveries share."""
     topic = messages.where(F.col("topic") == TOPICS[entity.name.upper()])
     rows = read_changes(topic, StructType([entity.schema[name] for name in columns]))
-    return rows.where(F.col("op").isin(INSERT, SNAPSHOT)).select(*columns, F.unhex(F.sha2("msg_value", 256)).alias("digest"))
+    digest = F.unhex(F.sha2("msg_value", 256))
+    return rows.where(F.col("op").isin(INSERT, SNAPSHOT)).select(*columns, digest.alias("digest"))
 
 
 def keep_hourly_totals(messages: DataFrame, streams: Streams) -> StreamJob:
     """Keep the count and amount of new transactions per hour and channel. Redeliveries count once."""
     rows = new_rows(messages, TRANSACTIONS, "ts", "channel", "status", "amount").dropna(subset="ts")
     totals = (
-        rows.dropDuplicates(["digest"])
+        drop_repeats(rows, "digest")
         .groupBy(floor_time("ts", HOUR).alias("hour_start"), F.coalesce("channel", F.lit(NONE)).alias("channel"))
         .agg(
             F.count("*").alias("txn_count"),
@@ -50,7 +52,7 @@ def watch_velocity(messages: DataFrame, streams: Streams, min_transactions: int
     """Keep the ten-minute windows, one starting every five minutes, in which an account was very busy."""
     rows = new_rows(messages, TRANSACTIONS, "src_account_id", "ts", "amount").dropna(subset=["src_account_id", "ts"])
     windows = (
-        rows.dropDuplicates(["digest"])
+        drop_repeats(rows, "digest")
         .groupBy("src_account_id", F.window("ts", "10 minutes", "5 minutes"))
         .agg(F.count("*").alias("txn_count"), total("amount").alias("total_amount"))
         .selectExpr("src_account_id AS account_id", "window.start AS window_start", "txn_count", "total_amount")
@@ -103,8 +105,8 @@ def keep_login_sessions(messages: DataFrame, streams: Streams) -> StreamJob:
         stale = materialize(sessions.read().join(touched, "customer_id").where(is_affected).select(key))
         starts = materialize(touched.union(stale).groupBy("customer_id").agg(F.min("since").alias("since")))
         fresh = materialize(sessionize(log.read().join(starts, "customer_id").where("ts >= since").distinct()))
-        changes = merge_upsert(fresh.limit(0).unionByName(stale, allowMissingColumns=True), fresh, key)
-        sessions.apply_changes(changes.withColumn(REMOVED, F.col("login_count").isNull()), label)
+        absorbed = stale.join(fresh, key, "left_anti").withColumn(REMOVED, F.lit(True))
+        sessions.apply_changes(union_all([fresh.withColumn(REMOVED, F.lit(False)), absorbed]), label)
 
     return StreamJob([streams.each_batch("login_sessions", logins, write, sessions)], sessions.read)
 
@@ -115,26 +117,20 @@ def pair_payments_with_logins(messages: DataFrame, accounts: DataFrame, streams:
     Either side may arrive first. The two streams meet on customer and time slot, so a payment is only
     compared with logins near it and a busy customer's state is spread over all partitions.
     """
-    logins = (
-        new_rows(messages, LOGINS, "login_id", "customer_id", "ts", "result")
-        .where(F.col("result") == "SUCCESS")
-        .selectExpr("login_id", "customer_id", "ts AS login_ts")
-        .dropna()
-        .distinct()
+    logins = new_rows(messages, LOGINS, "login_id", "customer_id", "ts", "result").where(F.col("result") == "SUCCESS")
+    payments = new_rows(messages, TRANSACTIONS, "txn_id", "src_account_id", "ts", "channel")
+    payments = payments.where(F.col("channel").isin(*REMOTE_CHANNELS))
+    slot = floor_time("ts", LOGIN_REACH)
+    reach = F.explode(F.array(slot, plus_seconds(slot, LOGIN_REACH)))
+    visits = drop_repeats(logins.dropna(), "digest").select(
+        "login_id", "customer_id", F.col("ts").alias("login_ts"), reach.alias("slot")
     )
-    payments = (
-        new_rows(messages, TRANSACTIONS, "txn_id", "src_account_id", "ts", "channel")
-        .where(F.col("channel").isin(*REMOTE_CHANNELS))
-        .join(accounts.selectExpr("account_id AS src_account_id", "customer_id"), "src_account_id")
-        .select("txn_id", "customer_id", "ts")
-        .dropna()
-        .distinct()
-    )
-    slot = floor_time("login_ts", LOGIN_REACH)
     key = ["txn_id", "login_id", "customer_id"]
     pairs = (
-        payments.withColumn("slot", floor_time("ts", LOGIN_REACH))
-        .join(logins.withColumn("slot", F.explode(F.array(slot, plus_seconds(slot, LOGIN_REACH)))), ["customer_id", "slot"])
+        drop_repeats(payments.dropna(), "digest")
+        .join(accounts.selectExpr("account_id AS src_account_id", "customer_id"), "src_account_id")
+        .select("txn_id", "customer_id", "ts", slot.alias("slot"))
+        .join(visits, ["customer_id", "slot"])
         .select(*key, seconds_between("login_ts", "ts").alias("gap_seconds"))
         .where(F.col("gap_seconds").between(0, LOGIN_REACH))
     )

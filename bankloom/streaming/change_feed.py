@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.times import HOUR, floor_time, plus_seconds, seconds_between
 from bankloom.operators.changes import filter_captured_tables, to_messages
+from bankloom.operators.dedupe import drop_repeats
 from bankloom.operators.messages import feed_liveness, is_change_message, select_expected_topics, summarize_topics
 from bankloom.plans.changes.feed_archive import latest_account_states
 from bankloom.sources import feed
@@ -26,18 +27,15 @@ def publish_changes(events: DataFrame, streams: Streams, sink: str) -> StreamJob
     """
     captured = filter_captured_tables(events, feed.SOURCE_SCHEMA, feed.CAPTURED_TABLES)
     flat = to_messages(captured, feed.TOPIC_PREFIX, feed.TOPIC_PARTITIONS)
-    unreadable = flat.where(F.col("msg_value").isNull()).select(events.columns).dropDuplicates(["change_id"])
-    messages = (
-        flat.dropna(subset="msg_value")
-        .select(
-            *feed.PARTITION,
-            F.col("change_id").alias("offset_no"),
-            F.localtimestamp().alias("sent_at"),
-            F.col("msg_key").cast("binary"),
-            F.col("msg_value").cast("binary"),
-        )
-        .dropDuplicates(["offset_no"])
+    unreadable = drop_repeats(flat.where(F.col("msg_value").isNull()).select(events.columns), "change_id")
+    messages = flat.dropna(subset="msg_value").select(
+        *feed.PARTITION,
+        F.col("change_id").alias("offset_no"),
+        F.localtimestamp().alias("sent_at"),
+        F.col("msg_key").cast("binary"),
+        F.col("msg_value").cast("binary"),
     )
+    messages = drop_repeats(messages, "offset_no")
 
     def send(batch: DataFrame, _: int) -> None:
         in_key_order = batch.repartition("msg_key").sortWithinPartitions("offset_no")

@@ -65,7 +65,7 @@ def test_changes_apply_in_order_across_a_rewrite(monkeypatch, warehouse, rows):
         table.apply_changes(rows((key, value)).withColumn(REMOVED, F.lit(value is None)))
         expected[key] = value
         assert_same_rows(table.read().collect(), [pair for pair in expected.items() if pair[1]])
-    assert len(table.folders()) == 2
+    assert (len(table.folders()), len(table.superseded_folders())) == (2, 6)
 
 
 def test_steps_are_stored_in_the_shared_folder(spark):
