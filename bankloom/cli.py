@@ -5,19 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.catalog import all_queries
 from bankloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, FILE_COLUMNS, SANCTIONS
 from bankloom.plans.bank import Bank
+from bankloom.plans.cleaning.in_database import copy_to_database
 from bankloom.plans.cleaning.jobs import RejectedRowsError, clean_all
 from bankloom.plans.loading.landing import land_all
 from bankloom.plans.loading.staging import refresh_all
 from bankloom.plans.monitoring.screening import listed_accounts
 from bankloom.session import build_session
 from bankloom.sources import feed
+from bankloom.sources.database import Database
 from bankloom.sources.folders import materialize
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming import activity, change_feed
@@ -50,12 +53,12 @@ FEED_JOBS = {
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append delimited files to the raw tables."""
-    land_all(spark, dict(args.files), args.warehouse).show()
+    land_all(spark, dict(args.files), args.warehouse, multi_line=args.multi_line).show()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the staging tables with full exports."""
-    refresh_all(spark, dict(args.files), args.warehouse).show()
+    refresh_all(spark, dict(args.files), args.warehouse, multi_line=args.multi_line).show()
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,6 +66,11 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     clean_all(spark, args.raw or args.warehouse, args.warehouse, args.strict, args.run_id).show()
 
 
+def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the staging and typed tables to the database that BANKLOOM_JDBC_URL names."""
+    copy_to_database(Warehouse(spark, args.warehouse), Database.from_environment(spark))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land an entity's files as they appear in a folder."""
     land_new_files(args.inbox, ENTITIES[args.entity], Streams(Warehouse(spark, args.warehouse), args.every)).wait()
@@ -95,10 +103,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     (Warehouse(spark, args.out).save(args.name, result) if args.out else result).show()
 
 
-def _manifest_entry(text: str) -> tuple[str, str]:
+def _manifest_entry(entities: Collection[str], text: str) -> tuple[str, str]:
     entity, _, path = text.partition("=")
-    if entity not in FILE_COLUMNS or not path:
-        raise argparse.ArgumentTypeError(f"expected ENTITY=PATH with one of {', '.join(FILE_COLUMNS)}")
+    if entity not in entities or not path:
+        raise argparse.ArgumentTypeError(f"expected ENTITY=PATH with one of {', '.join(entities)}")
     return entity, path
 
 
@@ -115,14 +123,18 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--every", help="keep running at this interval, such as '1 minute'")
         return added
 
-    for name, run in (("land", _land), ("refresh", _refresh)):
-        command(name, run).add_argument("files", nargs="+", type=_manifest_entry, metavar="ENTITY=PATH")
+    for name, run, entities in (("land", _land, ENTITIES), ("refresh", _refresh, FILE_COLUMNS)):
+        load = command(name, run)
+        load.add_argument("files", nargs="+", type=partial(_manifest_entry, entities), metavar="ENTITY=PATH")
+        load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
 
     clean = command("clean", _clean)
     clean.add_argument("--raw", help="where the raw tables are, if not in the warehouse")
     clean.add_argument("--strict", action="store_true", help="stop at the first rejected row")
     clean.add_argument("--run-id", default="", help="skip the tables that a stopped run with this id finished")
 
+    command("to-database", _to_database)
+
     watch = command("watch", _watch, streams=True)
     watch.add_argument("entity", choices=ENTITIES)
     watch.add_argument("inbox", help="the folder to watch")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from bankloom.functions.numbers import DEGREES, MONEY, coerce_numeric, round_money, strict_integer
 from bankloom.functions.text import (
@@ -68,6 +68,11 @@ class Entity:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.dtype) for field in self.fields])
 
+    @property
+    def raw_schema(self) -> StructType:
+        lineage = map(StructField, LINEAGE, (TimestampNTZType(), StringType(), LongType()))
+        return StructType([*lineage, *[StructField(name, StringType()) for name in self.raw_columns]])
+
     @property
     def keeps_first(self) -> bool:
         return self.policy in (Policy.FIRST_FILLED, Policy.FIRST_ROW)

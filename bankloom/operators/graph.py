@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         twice = pointers.join(pointers.toDF("via", "second"), F.col("first.id") == F.col("via"))
         levels.append(twice.select("node", F.least("first", "second")["id"].alias("label")))
         merged = _relabel(edges, levels[-1]).where(F.col("src") != F.col("dst"))
-        edges = materialize(merged.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst").distinct())
+        edges = materialize(merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
     return _name_groups(_follow(levels) if levels else edges.toDF("node", "label"))
 
 

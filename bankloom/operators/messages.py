@@ -81,7 +81,8 @@ def sample_per_topic(messages: DataFrame, n: int = 1) -> DataFrame:
     """The first ``n`` messages of each topic, whatever their values."""
     if n == 1:
         return first_row_by_key(messages, ["topic"], SENDING_ORDER)
-    return scan_in_order(messages, ["topic"], SENDING_ORDER, place=row_number()).where(F.col("place") <= n).drop("place")
+    numbered = scan_in_order(messages, ["topic"], SENDING_ORDER, place=row_number())
+    return numbered.where(F.col("place") <= n).drop("place")
 
 
 def summarize_topics(messages: DataFrame) -> DataFrame:

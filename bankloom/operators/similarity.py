@@ -86,7 +86,8 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     buckets = materialize(_buckets(grams, threshold))
     a, b = buckets.toDF("id_a", "size_a", "bucket"), buckets.toDF("id_b", "size_b", "bucket")
     could_match = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    candidates = a.join(b, "bucket").where((F.col("id_a") < F.col("id_b")) & could_match).select("id_a", "id_b").distinct()
+    meetings = a.join(b, "bucket").where((F.col("id_a") < F.col("id_b")) & could_match)
+    candidates = meetings.select("id_a", "id_b").distinct()
     pairs = candidates.join(grams.toDF("id_a", "grams_a"), "id_a").join(grams.toDF("id_b", "grams_b"), "id_b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     measured = compute_once(pairs, similarity=shared / (F.size("grams_a") + F.size("grams_b") - shared))

@@ -73,7 +73,7 @@ def observed_fields(messages: DataFrame) -> DataFrame:
         F.max("sent_at").alias("last_sent_at"),
     )
     objects = key_total(F.when(F.col("field_name").isNull(), F.col("message_count")))
-    totalled = scan_in_order(materialize(counts), ["topic"], ["field_name"], objects=objects).dropna(subset="field_name")
+    totalled = scan_in_order(materialize(counts), ["topic"], ["field_name"], objects=objects).dropna()
     return totalled.withColumn("topic_share", F.col("message_count") / F.col("objects")).drop("objects")
 
 
@@ -103,5 +103,8 @@ def reconcile_accounts(messages: DataFrame, accounts: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     return pair_versions(replica.select(compared), accounts.select(compared), ["account_id"]).select(
-        "account_id", feed["balance"].alias("feed_balance"), batch["balance"].alias("batch_balance"), verdict.alias("verdict")
+        "account_id",
+        feed["balance"].alias("feed_balance"),
+        batch["balance"].alias("batch_balance"),
+        verdict.alias("verdict"),
     )

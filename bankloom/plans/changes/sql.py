@@ -13,7 +13,7 @@ CAPTURED_EVENTS = f"""
     WHERE source.schema_name = 'APPUSER' AND source.table_name IN {CAPTURED_TABLES} AND op IN ('r', 'c', 'u', 'd')"""
 
 OBJECT_MESSAGES = f"""
-    SELECT * FROM (SELECT *, {json_object("text")} AS image FROM (SELECT *, try(decode(msg_value)) AS text FROM feed_messages))
+    SELECT * FROM (SELECT *, try(decode(msg_value)) AS text, {json_object("text")} AS image FROM feed_messages)
     WHERE image IS NOT NULL"""
 
 CHANGE_MESSAGES = f"""
@@ -87,7 +87,8 @@ _CHAIN_VERDICTS = f"""
         WHEN op = 'c' AND is_live THEN 'insert_over_live'
         WHEN op IN ('u', 'd') AND NOT is_live THEN 'change_without_row'
         WHEN op IN ('u', 'd')
-            AND change_id IN (SELECT change_id FROM ({_differing_fields("FROM chained", "previous_image", "old_image")}))
+            AND change_id IN (
+                SELECT change_id FROM ({_differing_fields("FROM chained", "previous_image", "old_image")}))
             THEN 'image_mismatch' END AS problem, previous_change_id
     FROM chained"""
 CHANGE_CHAIN_BREAKS = f"SELECT * FROM ({_CHAIN_VERDICTS}) WHERE problem IS NOT NULL"
@@ -133,7 +134,8 @@ ACCOUNT_REPLICA = f"""
         source_ts_ms
     FROM ({CHANGE_MESSAGES})
     WHERE topic = 'orcl.APPUSER.ACCOUNTS' AND account_id IS NOT NULL AND source_ts_ms IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY source_ts_ms DESC, partition_no DESC, offset_no DESC) = 1
+    WINDOW newest_first AS (PARTITION BY account_id ORDER BY source_ts_ms DESC, partition_no DESC, offset_no DESC)
+    QUALIFY row_number() OVER newest_first = 1
         AND op <> 'd'"""
 
 RECONCILE_FEED_WITH_ACCOUNTS = f"""

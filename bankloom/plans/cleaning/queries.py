@@ -9,7 +9,7 @@ from bankloom import entities
 from bankloom.entities import ACCOUNTS, CUSTOMERS, MERCHANTS, Entity
 from bankloom.functions.times import time_literal
 from bankloom.plans.bank import Bank
-from bankloom.plans.cleaning import jobs
+from bankloom.plans.cleaning import in_database, jobs
 from bankloom.sources.database import open_database
 from bankloom.sources.dataset import Dataset
 from bankloom.sources.folders import materialize
@@ -101,6 +101,6 @@ def upsert_merchants_in_database(spark: SparkSession, data_dir: str, cutoff: str
     """Land and clean merchants in a relational database: those loaded before ``cutoff``, then the rest."""
     with open_database(spark) as database:
         for rows in split_loads(Dataset(spark, data_dir).raw(MERCHANTS), cutoff):
-            jobs.land_in_database(rows, MERCHANTS, database)
-            merchants = jobs.clean_in_database(MERCHANTS, database)
+            in_database.land_in_database(rows, MERCHANTS, database)
+            merchants = in_database.clean_in_database(MERCHANTS, database)
         return materialize(merchants)

@@ -134,7 +134,8 @@ def cleaned_rows(entity: str, where: str = "true") -> str:
     values = ", ".join(f"{name} := {value}" for name, (value, _) in columns.items())
     rules = ", ".join(f"{name} AS raw_{name}, {rule} AS rule_{name}" for name, (_, rule) in columns.items())
     return f"""
-        SELECT * EXCLUDE (typed), unnest(typed), coalesce({", ".join(f"rule_{name}" for name in columns)}) NOTNULL AS is_bad
+        SELECT * EXCLUDE (typed), unnest(typed),
+            coalesce({", ".join(f"rule_{name}" for name in columns)}) IS NOT NULL AS is_bad
         FROM (SELECT {LINEAGE}, struct_pack({values}) AS typed, {rules} FROM ({raw_rows(entity, where)}))"""
 
 
@@ -151,18 +152,20 @@ def _last_distinct(entity: str) -> str:
     return _last_row(entity, first_arrivals)
 
 
-def typed_customers(where: str = "true") -> str:
+def merged_customers(where: str = "true") -> str:
+    """Each customer's first values, with the rules that those break."""
     firsts = ", ".join(
-        f"first({name} ORDER BY {LINEAGE}) FILTER ({name} IS NOT NULL) AS {name}"
-        for name in list(COLUMNS["customers"])[1:]
+        f"first({column} ORDER BY {LINEAGE}) FILTER ({name} IS NOT NULL) AS {column}"
+        for name in COLUMNS["customers"]
+        for column in (name, f"rule_{name}")
     )
     return f"""
-        SELECT * FROM (
-            SELECT customer_id, {firsts} FROM ({cleaned_rows("customers", where)})
-            WHERE customer_id IS NOT NULL AND zip IS NOT NULL GROUP BY customer_id)
-        WHERE greatest(length(customer_id), length(kyc_status)) <= 20
-            AND greatest(0, length(name), length(email)) <= 200 AND greatest(0, length(address)) <= 400
-            AND greatest(0, length(city), length(state), length(country)) <= 60"""
+        SELECT {firsts} FROM ({cleaned_rows("customers", where)}) c
+        WHERE c.customer_id IS NOT NULL AND c.zip IS NOT NULL GROUP BY c.customer_id"""
+
+
+def typed_customers(where: str = "true") -> str:
+    return f"SELECT {', '.join(COLUMNS['customers'])} FROM ({merged_customers(where)}) WHERE COLUMNS('^rule_') IS NULL"
 
 
 def account_versions(where: str = "true", customers_where: str = "true") -> str:
@@ -189,9 +192,10 @@ CLEAN_DEVICES = _last_distinct("devices")
 CLEAN_SANCTIONS = _last_distinct("sanctions")
 UPSERT_MERCHANTS_IN_DATABASE = CLEAN_MERCHANTS
 
-CLEAN_GEOS = f"""
-    SELECT {", ".join(COLUMNS["geos"])} FROM ({cleaned_rows("geos")})
-    QUALIFY row_number() OVER (PARTITION BY geo_id ORDER BY {LINEAGE}) = 1 AND NOT is_bad"""
+FIRST_GEOS = f"""
+    SELECT * FROM ({cleaned_rows("geos")}) WHERE geo_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY geo_id ORDER BY {LINEAGE}) = 1"""
+CLEAN_GEOS = f"SELECT {', '.join(COLUMNS['geos'])} FROM ({FIRST_GEOS}) WHERE NOT is_bad"
 
 TYPED = {
     "customers": CLEAN_CUSTOMERS,

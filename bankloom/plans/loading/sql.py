@@ -101,7 +101,8 @@ FILE_DELIVERY_AUDIT = f"""
 INFER_FILE_COLUMN_TYPES = rf"""
     WITH {DELIVERIES},
     named AS (
-        SELECT source_file, delivered_at, generate_subscripts(header, 1)::INT AS column_no, unnest(header) AS column_name
+        SELECT source_file, delivered_at, generate_subscripts(header, 1)::INT AS column_no,
+            unnest(header) AS column_name
         FROM headers),
     filled AS (
         SELECT source_file, delivered_at, generate_subscripts(cells, 1) AS column_no, unnest(cells) AS cell

@@ -62,7 +62,11 @@ def _staging_columns(names: Sequence[str]) -> list[Column]:
 
 
 def refresh_all(
-    spark: SparkSession, manifest: Mapping[str, str], out: str, archive: DataFrame | None = None
+    spark: SparkSession,
+    manifest: Mapping[str, str],
+    out: str,
+    archive: DataFrame | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Replace the staging tables of the warehouse ``out`` from a manifest, and return their row counts.
 
@@ -70,7 +74,7 @@ def refresh_all(
     without a usable delivery keeps its table. Refused lines go to the quarantine table ``staging``.
     """
     warehouse = Warehouse(spark, out)
-    lines = read_manifest(spark, manifest, archive)
+    lines = read_manifest(spark, manifest, archive, multi_line)
     headers = export_headers(lines)
     current = materialize(latest_refresh(headers))
     records = read_checked_records(lines, current)

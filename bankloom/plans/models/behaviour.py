@@ -44,7 +44,10 @@ def channel_shares(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payments"), *counts)
         .join(accounts, "account_id")
         .groupBy("customer_id")
-        .agg(F.sum("payments").alias("payment_count"), *[(F.sum(n) / F.sum("payments")).alias(n) for n in CHANNEL_GROUPS])
+        .agg(
+            F.sum("payments").alias("payment_count"),
+            *[(F.sum(name) / F.sum("payments")).alias(name) for name in CHANNEL_GROUPS],
+        )
     )
 
 

@@ -51,4 +51,5 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active day of every account, scored by how far it departs from the account's usual days."""
-    return behaviour.score_days(behaviour.account_days(*Bank(spark, data_dir).all_stored(TRANSACTIONS, ACCOUNTS, LOGINS)))
+    tables = Bank(spark, data_dir).all_stored(TRANSACTIONS, ACCOUNTS, LOGINS)
+    return behaviour.score_days(behaviour.account_days(*tables))

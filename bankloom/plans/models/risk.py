@@ -46,7 +46,11 @@ def customer_features(
         customers.join(listings, "name", "left")
         .join(money, "customer_id", "left")
         .join(visits, "customer_id", "left")
-        .select("customer_id", "kyc_status", *[log_size(n).alias(n) for n in ("listings", "balance", *moving, *visiting)])
+        .select(
+            "customer_id",
+            "kyc_status",
+            *[log_size(name).alias(name) for name in ("listings", "balance", *moving, *visiting)],
+        )
     )
 
 
@@ -67,7 +71,8 @@ def score_alert_risk(features: DataFrame, alerted: DataFrame, model_path: str) -
 
 def transaction_features(transactions: DataFrame, accounts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each transaction's ``txn_id``, ``ts`` and ``status``, followed by features that do not depend on the status."""
-    payers = accounts.select(F.col("account_id").alias("src_account_id"), "type", normalize_code("status").alias("standing"))
+    standing = normalize_code("status").alias("standing")
+    payers = accounts.select(F.col("account_id").alias("src_account_id"), "type", standing)
     size_class = F.floor(log_size("amount")).cast("string")
     return (
         transactions.join(payers, "src_account_id", "left")

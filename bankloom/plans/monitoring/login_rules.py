@@ -24,7 +24,8 @@ def great_circle_km(a: Column, b: Column) -> Column:
 
 def find_impossible_travel(logins: DataFrame, geos: DataFrame, min_km: int = 500, max_kmh: int = 900) -> DataFrame:
     """The successful logins too far from the customer's previous one for the time between them."""
-    places = geos.where((F.abs("lat") <= 90) & (F.abs("lon") <= 180)).select("geo_id", F.struct("lat", "lon").alias("place"))
+    on_earth = geos.where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))
+    places = on_earth.select("geo_id", F.struct("lat", "lon").alias("place"))
     visits = successful(timed(logins)).where(is_given("customer_id")).join(places, "geo_id")
     visits = materialize(visits.select("customer_id", "ts", "login_id", "place"))
     before = previous(F.struct("ts", "login_id", "place"))

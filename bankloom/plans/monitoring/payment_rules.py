@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.numbers import MONEY, as_total
 from bankloom.functions.times import DAY, HOUR, plus_seconds, seconds_between
-from bankloom.operators.ordered import previous, scan_in_order, weighted_median
+from bankloom.operators.ordered import previous, row_number, running_sum, scan_in_order, weighted_median
 from bankloom.operators.temporal import as_of_join, sum_in_range
 from bankloom.plans.bank import LARGE_TRANSFER, channel_code, is_given, payments, transfers
 from bankloom.sources.folders import materialize
@@ -48,7 +48,8 @@ def find_wakeups(transactions: DataFrame, idle_days: int = 60) -> DataFrame:
     compared = scan_in_order(paid.drop("amount"), [_PAYER], ["ts", "txn_id"], previous_ts=previous("ts"))
     idle = F.floor(seconds_between("previous_ts", "ts") / DAY).cast("int")
     wakeups = materialize(compared.withColumn("idle_days", idle).where(F.col("idle_days") >= idle_days))
-    weeks = sum_in_range(wakeups, paid, _PAYER, "ts", F.col("ts"), plus_seconds("ts", 7 * DAY), week_amount=F.col("amount"))
+    start, end = F.col("ts"), plus_seconds("ts", 7 * DAY)
+    weeks = sum_in_range(wakeups, paid, _PAYER, "ts", start, end, week_amount=F.col("amount"))
     return weeks.withColumn("week_amount", as_total("week_amount"))
 
 
@@ -70,11 +71,28 @@ def find_pass_through(transactions: DataFrame, hours: int = 24, share: Decimal =
     incoming = large.selectExpr("txn_id", "dst AS account_id", "ts", "amount AS in_amount")
     outgoing = moves.withColumnRenamed("src", "account_id")
     start, end = plus_seconds("ts", 1), plus_seconds("ts", hours * HOUR + 1)
-    sent_on = sum_in_range(incoming, outgoing, "account_id", "ts", start, end, out_count=F.lit(1), out_amount=F.col("amount"))
+    sent_on = sum_in_range(
+        incoming, outgoing, "account_id", "ts", start, end, out_count=F.lit(1), out_amount=F.col("amount")
+    )
     sent_on = sent_on.withColumn("out_amount", as_total("out_amount"))
     return sent_on.where(F.col("out_amount") >= F.col("in_amount") * share)
 
 
+def find_new_payee_transfers(transactions: DataFrame, min_earlier: int = 3, factor: int = 5) -> DataFrame:
+    """The large first transfers to a payee that are over ``factor`` times the sender's earlier average."""
+    moves = materialize(transfers(transactions))
+    firsts = moves.groupBy("src", "dst").agg(F.min(F.struct("ts", "txn_id", "amount")).alias("first"))
+    large_firsts = firsts.select("first.*").where(F.col("amount") >= LARGE_TRANSFER)
+    so_far = scan_in_order(moves, ["src"], ["ts", "txn_id"], place=row_number(), sent=running_sum("amount"))
+    count, earlier = F.col("place") - 1, F.col("sent") - F.col("amount")
+    return (
+        so_far.where((count >= min_earlier) & (F.col("amount") * count > earlier * factor))
+        .join(large_firsts, "txn_id", "left_semi")
+        .select(*moves.columns, count.alias("earlier_count"), as_total(earlier).alias("earlier_amount"))
+        .withColumnsRenamed({"src": _PAYER, "dst": "dst_account_id"})
+    )
+
+
 def find_unusual_amounts(transactions: DataFrame, min_payments: int = 20, spreads: int = 10) -> DataFrame:
     """The payments more than ``spreads`` median absolute deviations above their account's median."""
     paid = _account_payments(transactions)

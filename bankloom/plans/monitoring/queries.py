@@ -31,6 +31,11 @@ def rapid_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_rules.find_pass_through(Bank(spark, data_dir).typed(TRANSACTIONS))
 
 
+def large_transfers_to_new_payees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncharacteristically large transfers to someone never paid before, as a scam's victim makes."""
+    return payment_rules.find_new_payee_transfers(Bank(spark, data_dir).typed(TRANSACTIONS))
+
+
 def unusual_payment_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments far above what is usual for their account."""
     return payment_rules.find_unusual_amounts(Bank(spark, data_dir).typed(TRANSACTIONS))

@@ -13,7 +13,8 @@ from bankloom.sources.folders import materialize
 def exact_matches(customers: DataFrame, sanctions: DataFrame) -> DataFrame:
     """Every customer and watch-list entry with the same cleaned name."""
     matches = customers.join(sanctions, F.col("name") == F.col("entity_name"))
-    return matches.select("customer_id", "sanction_id", "name", "list_name", normalize_code("risk_level").alias("risk_level"))
+    risk_level = normalize_code("risk_level").alias("risk_level")
+    return matches.select("customer_id", "sanction_id", "name", "list_name", risk_level)
 
 
 def _name_forms(people: DataFrame, name: str, text: str) -> DataFrame:

@@ -20,7 +20,8 @@ DOUBLE_CHARGES = f"""
 DORMANT_ACCOUNT_WAKEUPS = f"""
     WITH paid AS ({_ACCOUNT_PAYMENTS}),
     wakeups AS (
-        SELECT txn_id, src_account_id, ts, lag(ts) OVER (PARTITION BY src_account_id ORDER BY ts, txn_id) AS previous_ts,
+        SELECT txn_id, src_account_id, ts,
+            lag(ts) OVER (PARTITION BY src_account_id ORDER BY ts, txn_id) AS previous_ts,
             (date_diff('second', previous_ts, ts) // 86400)::INT AS idle_days
         FROM paid QUALIFY idle_days >= 60)
     SELECT w.*, {total("sum(amount)")} AS week_amount FROM wakeups w
@@ -40,6 +41,14 @@ RAPID_PASS_THROUGH = f"""
     FROM moves i JOIN moves o ON o.src = i.dst AND o.ts > i.ts AND o.ts <= i.ts + INTERVAL 24 HOUR
     WHERE i.amount >= 5000 GROUP BY 1, 2, 3, 4 HAVING out_amount >= 0.9 * i.amount"""
 
+LARGE_TRANSFERS_TO_NEW_PAYEES = f"""
+    SELECT txn_id, src AS src_account_id, dst AS dst_account_id, ts, amount, count(*) OVER earlier AS earlier_count,
+        {total("sum(amount) OVER earlier")} AS earlier_amount
+    FROM ({TRANSFERS})
+    WINDOW earlier AS (PARTITION BY src ORDER BY ts, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY amount >= 5000 AND earlier_count >= 3 AND amount * earlier_count > 5 * earlier_amount
+        AND row_number() OVER (PARTITION BY src, dst ORDER BY ts, txn_id) = 1"""
+
 UNUSUAL_PAYMENT_AMOUNTS = f"""
     WITH paid AS ({_ACCOUNT_PAYMENTS}),
     medians AS (
@@ -71,7 +80,7 @@ IMPOSSIBLE_TRAVEL = f"""
 SUCCESS_AFTER_FAILED_LOGINS = f"""
     WITH attempts AS ({_ATTEMPTS}),
     successes AS (
-        SELECT *, CASE WHEN device_id <> 'NONE' THEN rank() OVER (PARTITION BY customer_id, device_id ORDER BY ts) = 1 END
+        SELECT *, CASE WHEN device_id <> 'NONE' THEN ts = min(ts) OVER (PARTITION BY customer_id, device_id) END
             AS new_device
         FROM attempts WHERE outcome = 'SUCCESS')
     SELECT s.login_id, s.customer_id, s.device_id, s.ts, count(*) AS failures, new_device FROM successes s
@@ -93,7 +102,8 @@ def _edit_distance(a: str, b: str) -> str:
     alphabet = f"array_to_string(list_sort(list_distinct(string_split({a} || {b}, ''))), '')"
     single_bytes = "array_to_string([chr(i::INT) FOR i IN range(1, 128)], '')"
     mapped = ", ".join(f"translate({text}, {alphabet}, {single_bytes})" for text in (a, b))
-    return f"CASE WHEN strlen({a} || {b}) = length({a} || {b}) THEN levenshtein({a}, {b}) ELSE levenshtein({mapped}) END"
+    is_ascii = f"strlen({a} || {b}) = length({a} || {b})"
+    return f"CASE WHEN {is_ascii} THEN levenshtein({a}, {b}) ELSE levenshtein({mapped}) END"
 
 
 SCREEN_CUSTOMERS_FUZZY = f"""

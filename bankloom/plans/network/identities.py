@@ -26,14 +26,17 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     contacts = F.array("phone", F.when(F.col("email").contains("@"), F.col("email")))
     groups, _ = _group_by_shared_values(customers.select("customer_id", F.explode(contacts).alias("value")).dropna())
     return customers.join(groups, F.col("customer_id") == F.col("node"), "left").select(
-        "customer_id", F.coalesce("group", "customer_id").alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")
+        "customer_id",
+        F.coalesce("group", "customer_id").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
 
 def device_rings(logins: DataFrame) -> DataFrame:
     """The customers in rings that successful logins from shared devices connect."""
     uses = successful(logins).where(is_given("customer_id") & is_given("device_id"))
-    rings, shared = _group_by_shared_values(materialize(uses.selectExpr("customer_id", "device_id AS value").distinct()))
+    holdings = materialize(uses.selectExpr("customer_id", "device_id AS value").distinct())
+    rings, shared = _group_by_shared_values(holdings)
     devices = materialize(shared.join(rings, F.col("first_holder") == F.col("node")).groupBy("group").count())
     members = rings.join(devices, "group").select("node", "group", "size", "count")
     return members.toDF("customer_id", "ring_id", "ring_size", "shared_devices")

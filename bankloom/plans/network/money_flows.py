@@ -11,15 +11,14 @@ from bankloom.operators import graph
 from bankloom.sources.folders import materialize
 
 MAX_LEGS = 4
-
-
-def _totals(transfers: DataFrame) -> DataFrame:
-    return transfers.groupBy("src", "dst").agg(F.sum("amount").alias("weight"))
+# An account with more counterparties than this is a hub, such as a payroll or settlement account.
+HUB_COUNTERPARTIES = 100
 
 
 def flow_ranks(transfers: DataFrame) -> DataFrame:
     """Each account's PageRank, weighted by amount: the share of the money that tends to end up there."""
-    return graph.page_rank(_totals(transfers)).withColumnRenamed("node", "account_id")
+    totals = transfers.groupBy("src", "dst").agg(F.sum("amount").alias("weight"))
+    return graph.page_rank(totals).withColumnRenamed("node", "account_id")
 
 
 def exposure_hops(transfers: DataFrame, origins: DataFrame) -> DataFrame:
@@ -86,23 +85,37 @@ def round_trips(transfers: DataFrame, hours: int = 72) -> DataFrame:
     for number in range(1, MAX_LEGS):
         is_home = F.col("legs") <= number
         trips = with_leg(trips, number).where(is_home | is_in_time).withColumns(extended).drop("txn_id", "ts", "amount")
-    return trips.select("txn_path", F.col("route")[0].alias("account_id"), "legs", "started_at", "ended_at", "least_amount")
+    sender = F.col("route")[0].alias("account_id")
+    return trips.select("txn_path", sender, "legs", "started_at", "ended_at", "least_amount")
 
 
-def account_communities(transfers: DataFrame) -> DataFrame:
-    """Each account's community, with the money that the community moves inside itself and across its border."""
-    totals = materialize(_totals(transfers))
-    members = graph.communities(totals)
-    ends = totals
+def _with_both_ends(pairs: DataFrame, accounts: DataFrame, column: str) -> DataFrame:
     for end in ("src", "dst"):
-        ends = ends.join(members.select("node", "group").toDF(end, f"{end}_group"), end)
+        pairs = pairs.join(accounts.select("node", column).toDF(end, f"{end}_{column}"), end)
+    return pairs
+
+
+def account_communities(transfers: DataFrame) -> DataFrame:
+    """Each account's community, with the money that the community moves inside itself and across its border.
+
+    A transfer ties two accounts by the square root of its amount, so that regular small payments count
+    beside one large one. A hub's ties are scaled down, or all its payees would form one community.
+    """
+    tie = F.sqrt("amount").cast("decimal(12,6)")
+    totals = materialize(transfers.groupBy("src", "dst").agg(F.sum("amount").alias("amount"), F.sum(tie).alias("tie")))
+    degrees = materialize(totals.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count())
+    weight = F.col("tie") * HUB_COUNTERPARTIES / F.greatest("src_count", "dst_count", F.lit(HUB_COUNTERPARTIES))
+    # Whole numbers add up the same in any order, which keeps the result repeatable.
+    ties = _with_both_ends(totals, degrees, "count").withColumn("weight", F.ceil(100 * weight).cast("bigint"))
+    members = graph.communities(ties)
     is_inside = F.col("src_group") == F.col("dst_group")
     money = (
-        ends.withColumn("group", F.explode(F.array_distinct(F.array("src_group", "dst_group"))))
+        _with_both_ends(totals, members, "group")
+        .withColumn("group", F.explode(F.array_distinct(F.array("src_group", "dst_group"))))
         .groupBy("group")
         .agg(
-            total(F.when(is_inside, F.col("weight"))).alias("internal_amount"),
-            total(F.when(~is_inside, F.col("weight"))).alias("external_amount"),
+            total(F.when(is_inside, F.col("amount"))).alias("internal_amount"),
+            total(F.when(~is_inside, F.col("amount"))).alias("external_amount"),
         )
     )
     return members.join(materialize(money), "group").selectExpr(

@@ -12,7 +12,8 @@ def _groups(holdings: str) -> str:
     return f"""
         holdings AS MATERIALIZED ({holdings}),
         stars AS MATERIALIZED (
-            SELECT customer_id AS a, min(customer_id) OVER (PARTITION BY item) AS b FROM holdings WHERE item IS NOT NULL),
+            SELECT customer_id AS a, min(customer_id) OVER (PARTITION BY item) AS b
+            FROM holdings WHERE item IS NOT NULL),
         links AS MATERIALIZED (SELECT a, b FROM stars UNION SELECT b, a FROM stars),
         reach(customer_id, root) AS (
             SELECT customer_id, customer_id FROM holdings
@@ -27,7 +28,8 @@ LINK_CUSTOMER_IDENTITIES = f"""
 
 DEVICE_SHARING_RINGS = f"""
     WITH RECURSIVE logins AS (SELECT * FROM ({CLEAN_LOGINS}) WHERE {folded("result")} = 'SUCCESS'),
-    {_groups("SELECT DISTINCT customer_id, device_id AS item FROM logins WHERE 'NONE' NOT IN (customer_id, device_id)")},
+    uses AS (SELECT DISTINCT customer_id, device_id AS item FROM logins WHERE 'NONE' NOT IN (customer_id, device_id)),
+    {_groups("FROM uses")},
     shared AS (SELECT root, item FROM holdings JOIN groups USING (customer_id) GROUP BY ALL HAVING count(*) > 1)
     SELECT customer_id, root AS ring_id, count(*) OVER (PARTITION BY root) AS ring_size, shared_devices
     FROM groups JOIN (SELECT root, count(*) AS shared_devices FROM shared GROUP BY root) USING (root)"""
@@ -44,7 +46,8 @@ _ITERATIONS = ", ".join(
 )
 
 RANK_ACCOUNTS_BY_FLOW = f"""
-    WITH links AS MATERIALIZED (SELECT src, dst, amount / sum(amount) OVER (PARTITION BY src) AS share FROM ({TRANSFERS})),
+    WITH links AS MATERIALIZED (
+        SELECT src, dst, amount / sum(amount) OVER (PARTITION BY src) AS share FROM ({TRANSFERS})),
     scores_0 AS MATERIALIZED (
         SELECT node, count(*) OVER () AS n, node IN (SELECT src FROM links) AS sends, 1 / n AS score
         FROM (SELECT src AS node FROM links UNION SELECT dst FROM links)),
@@ -54,7 +57,8 @@ RANK_ACCOUNTS_BY_FLOW = f"""
 WATCH_LIST_EXPOSURE_HOPS = f"""
     WITH RECURSIVE moves AS MATERIALIZED ({TRANSFERS}),
     reach(account_id, hops, origin_account_id) USING KEY (account_id) AS (
-        SELECT account_id, 0, account_id FROM ({CLEAN_ACCOUNTS}) SEMI JOIN ({SCREEN_CUSTOMERS_EXACT}) USING (customer_id)
+        SELECT account_id, 0, account_id
+        FROM ({CLEAN_ACCOUNTS}) SEMI JOIN ({SCREEN_CUSTOMERS_EXACT}) USING (customer_id)
         UNION ALL
         SELECT dst, min(hops) + 1, min(origin_account_id) FROM reach JOIN moves ON src = account_id
         WHERE dst NOT IN (SELECT account_id FROM recurring.reach) GROUP BY dst)

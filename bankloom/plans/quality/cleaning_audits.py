@@ -55,7 +55,8 @@ def ignored_corrections(versions: DataFrame, customers: DataFrame) -> DataFrame:
             )
         )
     both = customers.join(versions.groupBy("customer_id").agg(*latest), "customer_id")
-    return both.select("customer_id", F.inline(F.array(*comparisons))).where(F.col("kept_value") != F.col("latest_value"))
+    compared = both.select("customer_id", F.inline(F.array(*comparisons)))
+    return compared.where(F.col("kept_value") != F.col("latest_value"))
 
 
 def balances_by_policy(raw_accounts: DataFrame) -> DataFrame:
@@ -106,6 +107,23 @@ def transaction_fates(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejection_costs(cleaning: Cleaning) -> DataFrame:
+    """Per column and rule: the rows it rejects, their keys, and how many of those keys end up with no typed row."""
+    key = cleaning.entity.key
+    reasons = cleaning.rejected.select(normalize_code(key).alias(key), F.explode("reasons").alias("reason"))
+    return (
+        reasons.groupBy(key, "reason")
+        .count()
+        .join(cleaning.typed.select(key, F.lit(True).alias("is_typed")), key, "left")
+        .groupBy(F.split("reason", ":")[0].alias("column_name"), F.split("reason", ":")[1].alias("rule"))
+        .agg(
+            F.sum("count").alias("rejected_rows"),
+            F.count(key).alias("affected_keys"),
+            (F.count(key) - F.count("is_typed")).alias("lost_keys"),
+        )
+    )
+
+
 def arrival_delays(transactions: DataFrame, raw: DataFrame) -> DataFrame:
     """Per business day and delay in days: the transactions that first arrived then, and the share so far."""
     arrivals = raw.groupBy(normalize_code("txn_id").alias("txn_id")).agg(F.min("ingest_ts").alias("arrived_at"))

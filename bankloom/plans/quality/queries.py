@@ -71,6 +71,17 @@ def time_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_entity(Bank(spark, data_dir), fallbacks, TIME_COLUMNS)
 
 
+def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's load days, marked where one came late or brought far more or fewer rows than usual."""
+    return _per_entity(Bank(spark, data_dir), lambda raw, _: raw_checks.load_rhythm(raw))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules reject the most rows and lose the most keys, to tell which source to fix first."""
+    bank = Bank(spark, data_dir)
+    return _per_entity(bank, lambda _, entity: cleaning_audits.rejection_costs(bank.cleaning(entity)))
+
+
 def customer_cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a log of every customer value that cleaning changes."""
     log = cleaning_audits.changed_customer_values(Bank(spark, data_dir).raw(CUSTOMERS))

@@ -5,7 +5,7 @@ Each function looks at one entity's raw table; ``queries`` stacks the results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankloom.entities import ENTITIES, LINEAGE, LOAD, Entity
@@ -97,6 +97,30 @@ def copied_loads(raw: DataFrame, entity: Entity) -> DataFrame:
     return copies.select(*LOAD, "row_count", *[F.col(f"original.{name}").alias(f"original_{name}") for name in LOAD])
 
 
+def load_rhythm(raw: DataFrame, history_days: int = 8, factor: int = 2) -> DataFrame:
+    """Each load day against the medians of the load days before it.
+
+    The ``verdict`` is ``late``, ``low`` or ``high`` if its pause or its volume is off by ``factor`` or more.
+    """
+    days = raw.groupBy(F.col("ingest_ts").cast("date").alias("ingest_date")).agg(F.count("*").alias("row_count"))
+    # The window sees one row per calendar day.
+    in_order = Window.orderBy("ingest_date")
+    recent = in_order.rowsBetween(-history_days, -1)
+    rows, pause = F.col("row_count"), F.col("pause_days")
+    verdict = (
+        F.when(pause >= factor * F.col("usual_pause_days"), "late")
+        .when(rows * factor <= F.col("usual_rows"), "low")
+        .when(rows >= factor * F.col("usual_rows"), "high")
+        .otherwise("normal")
+    )
+    return (
+        days.withColumn("pause_days", F.datediff("ingest_date", F.lag("ingest_date").over(in_order)))
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(recent))
+        .withColumn("usual_pause_days", F.percentile(pause, 0.5).over(recent))
+        .withColumn("verdict", verdict)
+    )
+
+
 def profile_columns(raw: DataFrame, entity: Entity) -> DataFrame:
     """Per column: missing, blank and padded values, exact counts of spellings, and the greatest length."""
     cells = raw.unpivot([], entity.columns, "column_name", "value")
@@ -120,7 +144,8 @@ def profile_columns(raw: DataFrame, entity: Entity) -> DataFrame:
             F.max("length").alias("max_length"),
         )
     )
-    return literal_values(raw.sparkSession, "column_name", entity.columns).join(profiles, "column_name", "left").fillna(0)
+    all_columns = literal_values(raw.sparkSession, "column_name", entity.columns)
+    return all_columns.join(profiles, "column_name", "left").fillna(0)
 
 
 def time_fallbacks(raw: DataFrame, column: str) -> DataFrame:

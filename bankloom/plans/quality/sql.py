@@ -7,10 +7,13 @@ from bankloom.plans.cleaning.sql import (
     CLEAN_CUSTOMERS,
     CLEAN_TRANSACTIONS,
     COLUMNS,
+    FIRST_GEOS,
     KEYS,
     LATEST_FIRST,
     LINEAGE,
+    TYPED,
     cleaned_rows,
+    merged_customers,
     raw_rows,
     typed_tables,
 )
@@ -163,3 +166,40 @@ DANGLING_REFERENCES = f"WITH {typed_tables(*COLUMNS)} " + " UNION ALL ".join(
     FROM {child} WHERE {column} <> 'NONE' AND {column} NOT IN (SELECT {KEYS[parent]} FROM {parent}) GROUP BY ALL"""
     for child, column, parent in _LINKS
 )
+
+LOAD_VOLUME_ANOMALIES = f"""
+    WITH days AS (
+        SELECT *, (ingest_date - lag(ingest_date) OVER (PARTITION BY entity ORDER BY ingest_date))::INT AS pause_days
+        FROM (SELECT entity, ingest_ts::DATE AS ingest_date, count(*) AS row_count FROM ({_ALL_ROWS}) GROUP BY ALL))
+    SELECT *, median(row_count) OVER recent AS usual_rows, median(pause_days) OVER recent AS usual_pause_days, CASE
+        WHEN pause_days >= 2 * usual_pause_days THEN 'late' WHEN row_count <= usual_rows / 2 THEN 'low'
+        WHEN row_count >= 2 * usual_rows THEN 'high' ELSE 'normal' END AS verdict
+    FROM days WINDOW recent AS (PARTITION BY entity ORDER BY ingest_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)"""
+
+
+def _reasons(entity: str) -> str:
+    """One row of ``id``, ``column_name`` and ``rule`` for each reason for which something is rejected."""
+
+    def broken(rows: str, names: list[str]) -> str:
+        checks = ", ".join(f"{{column_name: '{name}', rule: rule_{name}}}" for name in names)
+        return f"SELECT {KEYS[entity]} AS id, unnest([{checks}], recursive := true) FROM ({rows})"
+
+    names = list(COLUMNS[entity])
+    if entity == "customers":
+        return f"""
+            {broken(cleaned_rows(entity), ["zip"])} WHERE customer_id IS NOT NULL
+            UNION ALL {broken(merged_customers(), names)}"""
+    if entity == "accounts":
+        return f"""
+            {broken(cleaned_rows(entity), names)} UNION ALL SELECT account_id, 'customer_id', 'unknown_parent'
+            FROM ({cleaned_rows(entity)}) ANTI JOIN ({CLEAN_CUSTOMERS}) USING (customer_id) WHERE NOT is_bad"""
+    return broken(FIRST_GEOS if entity == "geos" else cleaned_rows(entity), names)
+
+
+QUARANTINE_SUMMARY = " UNION ALL ".join(
+    f"""
+    SELECT '{entity}' AS entity, column_name, rule, count(*) AS rejected_rows, count(DISTINCT id) AS affected_keys,
+        count(DISTINCT id) FILTER ({key} IS NULL) AS lost_keys
+    FROM ({_reasons(entity)}) LEFT JOIN ({TYPED[entity]}) ON id = {key} WHERE rule IS NOT NULL GROUP BY ALL"""
+    for entity, key in KEYS.items()
+)

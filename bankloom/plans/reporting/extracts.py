@@ -36,7 +36,9 @@ def stratified_sample(transactions: DataFrame, one_in: int = 100) -> DataFrame:
     stratum the sample reaches, so that little more than the sample itself is sorted.
     """
     stratum = ["channel", "txn_month"]
-    rows = transactions.select("txn_id", channel_code().alias("channel"), month_start("ts").alias("txn_month"), "amount")
+    rows = transactions.select(
+        "txn_id", channel_code().alias("channel"), month_start("ts").alias("txn_month"), "amount"
+    )
     rows = rows.withColumn("digest", F.sha2("txn_id", 256)).withColumn("first_byte", F.substring("digest", 1, 2))
     histogram = Window.partitionBy(*stratum)
     quota = F.ceil(F.col("stratum_rows") / one_in)

@@ -18,7 +18,8 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_before_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the payer's latest successful login, its device and its place."""
-    return wide_tables.with_latest_login(*Bank(spark, data_dir).all_stored(TRANSACTIONS, ACCOUNTS, LOGINS, DEVICES, GEOS))
+    tables = Bank(spark, data_dir).all_stored(TRANSACTIONS, ACCOUNTS, LOGINS, DEVICES, GEOS)
+    return wide_tables.with_latest_login(*tables)
 
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,11 @@ def branch_kyc_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.deposits_by_branch(*Bank(spark, data_dir).all_stored(BRANCHES, ACCOUNTS, CUSTOMERS))
 
 
+def branch_month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's accounts and deposits as they were known at each month's end."""
+    return summaries.month_end_deposits(wide_tables.account_periods(Bank(spark, data_dir).cleaning(ACCOUNTS).versions))
+
+
 def export_customers_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the customers in key order, and list each one's place in the export."""
     export = Warehouse.temporary(spark).output("customers_sorted")

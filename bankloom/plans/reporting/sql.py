@@ -67,7 +67,8 @@ CUSTOMER_OVERVIEW = f"""
 DAILY_ACCOUNT_FLOWS = f"""
     WITH moves AS ({POSTED} AND amount IS NOT NULL),
     sides(account_id, ts, paid, received) AS (
-        SELECT src_account_id, ts, amount, NULL FROM moves UNION ALL SELECT dst_account_id, ts, NULL, amount FROM moves),
+        SELECT src_account_id, ts, amount, NULL FROM moves
+        UNION ALL SELECT dst_account_id, ts, NULL, amount FROM moves),
     days AS (
         SELECT account_id, ts::DATE AS flow_date, count(paid) AS out_count, {total("sum(paid)")} AS out_amount,
             count(received) AS in_count, {total("sum(received)")} AS in_amount
@@ -79,13 +80,15 @@ MERCHANT_SPEND_SUMMARY = f"""
     WITH spend AS (
         SELECT strftime(ts, '%Y-%m') AS period, coalesce(category, '(unknown)') AS trade, merchant_id, amount,
             nullif(src_account_id, 'NONE') AS payer
-        FROM ({POSTED} AND amount IS NOT NULL AND merchant_id <> 'NONE') LEFT JOIN ({CLEAN_MERCHANTS}) USING (merchant_id)),
+        FROM ({POSTED} AND amount IS NOT NULL AND merchant_id <> 'NONE')
+        LEFT JOIN ({CLEAN_MERCHANTS}) USING (merchant_id)),
     totals AS (
         SELECT period, trade, count(*) AS txn_count, sum(amount) AS amount, count(DISTINCT payer) AS account_count
         FROM spend GROUP BY ROLLUP (period, trade)),
     leaders AS (
         SELECT * FROM (
-            SELECT period, trade, merchant_id, sum(amount) AS takings FROM spend GROUP BY merchant_id, ROLLUP (period, trade))
+            SELECT period, trade, merchant_id, sum(amount) AS takings FROM spend
+            GROUP BY merchant_id, ROLLUP (period, trade))
         QUALIFY row_number() OVER (PARTITION BY period, trade ORDER BY takings DESC, merchant_id) = 1)
     SELECT coalesce(t.period, '(all)') AS spend_month, coalesce(t.trade, '(all)') AS category, txn_count,
         {total("amount")} AS total_amount, account_count, merchant_id AS top_merchant_id
@@ -97,7 +100,8 @@ BRANCH_KYC_EXPOSURE = f"""
         count(DISTINCT customer_id) AS customer_count, {total("sum(balance)")} AS total_balance,
         count(DISTINCT customer_id) FILTER (kyc_status IS DISTINCT FROM 'VERIFIED') AS unverified_customers,
         {total("sum(balance) FILTER (kyc_status IS DISTINCT FROM 'VERIFIED')")} AS unverified_balance
-    FROM accounts a JOIN customers USING (customer_id) FULL JOIN branches b ON a.branch_id = b.branch_id GROUP BY 1, 2"""
+    FROM accounts a JOIN customers USING (customer_id) FULL JOIN branches b ON a.branch_id = b.branch_id
+    GROUP BY 1, 2"""
 
 EXPORT_CUSTOMERS_SORTED = f"""
     SELECT customer_id, name, row_number() OVER (ORDER BY customer_id) AS position FROM ({CLEAN_CUSTOMERS})"""
@@ -105,6 +109,19 @@ EXPORT_CUSTOMERS_SORTED = f"""
 AUDIT_SAMPLE_TRANSACTIONS = f"""
     SELECT *, count(*) OVER (PARTITION BY channel, txn_month) AS stratum_rows
     FROM (
-        SELECT txn_id, coalesce({folded("channel")}, 'NONE') AS channel, date_trunc('month', ts)::DATE AS txn_month, amount
+        SELECT txn_id, coalesce({folded("channel")}, 'NONE') AS channel,
+            date_trunc('month', ts)::DATE AS txn_month, amount
         FROM ({CLEAN_TRANSACTIONS}))
     QUALIFY row_number() OVER (PARTITION BY channel, txn_month ORDER BY sha256(txn_id)) <= ceil(stratum_rows / 100)"""
+
+BRANCH_MONTH_END_BALANCES = f"""
+    WITH history AS ({ACCOUNT_HISTORY}),
+    months AS (SELECT DISTINCT branch_id, last_day(unnest([valid_from, valid_to])) AS month_end FROM history),
+    balances AS (
+        SELECT m.*, count(account_id) AS account_count, {total("sum(balance)")} AS total_balance
+        FROM months m LEFT JOIN history h ON h.branch_id IS NOT DISTINCT FROM m.branch_id
+            AND valid_from::DATE <= month_end AND coalesce(valid_to::DATE > month_end, true)
+        WHERE month_end IS NOT NULL GROUP BY ALL)
+    SELECT *, total_balance - lag(total_balance, 1, 0) OVER (PARTITION BY branch_id ORDER BY month_end)
+        AS balance_change
+    FROM balances"""

@@ -26,7 +26,7 @@ def summarize_customers(
     holdings = (
         accounts.join(paid, "account_id", "left")
         .groupBy("customer_id")
-        .agg(F.count("*").alias("account_count"), *[F.sum(name).alias(name) for name in ("balance", "payments", "paid")])
+        .agg(F.count("*").alias("account_count"), *[F.sum(n).alias(n) for n in ("balance", "payments", "paid")])
     )
     visits = logins.groupBy("customer_id").agg(
         F.count("*").alias("login_count"),
@@ -120,3 +120,26 @@ def deposits_by_branch(branches: DataFrame, accounts: DataFrame, customers: Data
             total(F.when(is_unverified, F.col("balance"))).alias("unverified_balance"),
         )
     )
+
+
+def month_end_deposits(history: DataFrame) -> DataFrame:
+    """Each branch's accounts and balance as known at the end of every month in which they changed.
+
+    A version of an account adds itself to its branch when it starts and takes itself away when it ends, so
+    no account has to be repeated for every month it lasted.
+    """
+    turns = F.create_map(F.lit(1), "valid_from", F.lit(-1), "valid_to")
+    months = (
+        history.select("branch_id", "balance", F.explode(turns).alias("sign", "time"))
+        .dropna(subset="time")
+        .groupBy("branch_id", F.last_day(F.col("time").cast("date")).alias("month_end"))
+        .agg(F.sum("sign").alias("accounts"), total(F.col("sign") * F.col("balance")).alias("balance_change"))
+    )
+    so_far = Window.partitionBy("branch_id").orderBy("month_end")
+    return months.select(
+        "branch_id",
+        "month_end",
+        F.sum("accounts").over(so_far).alias("account_count"),
+        as_total(F.sum("balance_change").over(so_far)).alias("total_balance"),
+        "balance_change",
+    )

@@ -64,12 +64,15 @@ def account_periods(versions: DataFrame) -> DataFrame:
 
     A state starts whenever a load differs from the one before in a tracked column.
     """
-    rows = versions.withColumn("status", normalize_code("status")).select("account_id", *LINEAGE, *TRACKED_ACCOUNT_COLUMNS)
+    rows = versions.select("account_id", *LINEAGE, *TRACKED_ACCOUNT_COLUMNS)
+    rows = rows.withColumn("status", normalize_code("status"))
     loads = last_row_by_key(rows, ["account_id", "ingest_ts"], ["source_file", "rownum_in_file"])
     states = loads.select("account_id", F.struct(*TRACKED_ACCOUNT_COLUMNS).alias("state"), "ingest_ts")
     compared = scan_in_order(materialize(states), ["account_id"], ["ingest_ts"], before=previous("state"))
     starts = materialize(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
-    periods = scan_in_order(starts, ["account_id"], ["ingest_ts"], version_no=row_number(), valid_to=following("ingest_ts"))
+    periods = scan_in_order(
+        starts, ["account_id"], ["ingest_ts"], version_no=row_number(), valid_to=following("ingest_ts")
+    )
     return periods.select(
         "account_id", F.col("version_no").cast("int"), "state.*", F.col("ingest_ts").alias("valid_from"), "valid_to"
     )

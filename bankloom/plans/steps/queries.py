@@ -16,7 +16,7 @@ from bankloom.plans.changes.queries import THIRD_QUARTER, midnight_millis
 from bankloom.plans.cleaning.jobs import clean_all
 from bankloom.plans.cleaning.queries import SECOND_QUARTER, split_loads
 from bankloom.plans.cleaning.rows import Cleaning, drop_lineage
-from bankloom.plans.loading.landing import RAW_STEMS, land_all, raw_schema
+from bankloom.plans.loading.landing import RAW_STEMS, land_all
 from bankloom.plans.quality import raw_checks
 from bankloom.plans.reporting.extracts import sort_by_key
 from bankloom.sources import feed
@@ -99,7 +99,7 @@ def devices_in_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw devices written in two parts, each of which first asks for the table. The second finds it and keeps it."""
     table = Warehouse.temporary(spark).raw(DEVICES)
     for rows in split_loads(Dataset(spark, data_dir).raw(DEVICES), SECOND_QUARTER):
-        table.ensure(raw_schema(DEVICES))
+        table.ensure(DEVICES.raw_schema)
         table.append(rows)
     return table.read()
 
@@ -107,7 +107,7 @@ def devices_in_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def logins_appended_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw logins appended to a raw table that orders its columns differently."""
     table = Warehouse.temporary(spark).raw(LOGINS)
-    table.ensure(raw_schema(LOGINS))
+    table.ensure(LOGINS.raw_schema)
     table.append(Dataset(spark, data_dir).raw(LOGINS).select(*LOGINS.columns, *LINEAGE))
     return table.read()
 
@@ -168,7 +168,8 @@ def logins_of_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def first_customer_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first raw value in every column."""
-    return drop_lineage(dedupe.first_non_null_by_key(_keyed(Dataset(spark, data_dir), CUSTOMERS), [CUSTOMERS.key], LINEAGE))
+    customers = _keyed(Dataset(spark, data_dir), CUSTOMERS)
+    return drop_lineage(dedupe.first_non_null_by_key(customers, [CUSTOMERS.key], LINEAGE))
 
 
 def first_arrivals_of_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,13 +223,15 @@ def merchant_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``merchant_changes`` as flat JSON messages, stored by topic and partition."""
     events = changes.with_json_images(merchant_changes(spark, data_dir), [MERCHANTS.key])
     flat = changes.to_messages(events, feed.TOPIC_PREFIX, feed.TOPIC_PARTITIONS)
-    stored = Warehouse.temporary(spark).save("feed", flat.select(*feed.PARTITION, "msg_key", "msg_value"), feed.PARTITION)
+    published = flat.select(*feed.PARTITION, "msg_key", "msg_value")
+    stored = Warehouse.temporary(spark).save("feed", published, feed.PARTITION)
     return stored.drop("partition_no")
 
 
 def captured_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change events of the captured tables."""
-    return changes.filter_captured_tables(Dataset(spark, data_dir).change_events(), feed.SOURCE_SCHEMA, feed.CAPTURED_TABLES)
+    events = Dataset(spark, data_dir).change_events()
+    return changes.filter_captured_tables(events, feed.SOURCE_SCHEMA, feed.CAPTURED_TABLES)
 
 
 def event_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +246,8 @@ def event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata that travels with each captured event's row."""
-    return changes.add_change_metadata(captured_events(spark, data_dir)).select("change_id", "__op", "__table", "__source_ts_ms")
+    events = changes.add_change_metadata(captured_events(spark, data_dir))
+    return events.select("change_id", "__op", "__table", "__source_ts_ms")
 
 
 def flat_account_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +274,8 @@ def expected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_feed_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each expected topic has stored messages."""
     summary = materialize(messages.summarize_topics(expected_messages(spark, data_dir)))
-    return messages.feed_liveness(summary, feed.EXPECTED_TOPICS).select("topic", "present", "message_count", "check_passed")
+    liveness = messages.feed_liveness(summary, feed.EXPECTED_TOPICS)
+    return liveness.select("topic", "present", "message_count", "check_passed")
 
 
 def first_messages(spark: SparkSession, data_dir: str, per_topic: int = 1) -> DataFrame:

@@ -46,7 +46,8 @@ _TRIMMED_MERCHANT = ", ".join(f"nullif({sql.trimmed(name)}, '') AS {name}" for n
 MERCHANTS_WITH_BLANKS_AS_NULL = f"SELECT {LINEAGE}, {_TRIMMED_MERCHANT} FROM raw_merchants"
 MERCHANTS_CAST_UNCLEANED = f"SELECT * EXCLUDE ({LINEAGE}) REPLACE ({sql.integer('mcc', 9)} AS mcc) FROM raw_merchants"
 
-MISSING_LOGIN_VALUES = f"SELECT * EXCLUDE entity FROM ({RAW_RULE_VIOLATIONS}) WHERE entity = 'logins' AND rule = 'missing'"
+MISSING_LOGIN_VALUES = f"""
+    SELECT * EXCLUDE entity FROM ({RAW_RULE_VIOLATIONS}) WHERE entity = 'logins' AND rule = 'missing'"""
 ACCOUNT_VALUES_OUT_OF_BOUNDS = f"""
     SELECT * EXCLUDE entity FROM ({RAW_RULE_VIOLATIONS}) WHERE entity = 'accounts' AND rule <> 'missing'"""
 REPEATED_TRANSACTION_IDS = f"""
@@ -63,7 +64,8 @@ FIRST_ARRIVALS_OF_LOGINS = f"""
 FIRST_GEO_ROWS = f"""
     SELECT * FROM ({_keyed("geos")}) QUALIFY row_number() OVER (PARTITION BY geo_id ORDER BY {LINEAGE}) = 1"""
 LAST_ACCOUNT_ROWS = f"""
-    SELECT * FROM ({_keyed("accounts")}) QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY {LATEST_FIRST}) = 1"""
+    SELECT * FROM ({_keyed("accounts")})
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY {LATEST_FIRST}) = 1"""
 
 MERCHANTS_MERGED_BY_QUARTER = cleaning.CLEAN_MERCHANTS
 CUSTOMERS_IN_KEY_ORDER = f"{cleaning.CLEAN_CUSTOMERS} ORDER BY customer_id"
@@ -97,7 +99,8 @@ CAPTURED_EVENTS = f"""
     SELECT * FROM change_events WHERE source.schema_name = 'APPUSER' AND source.table_name IN {CAPTURED_TABLES}"""
 EVENT_TOPICS = f"SELECT change_id, 'orcl.APPUSER.' || source.table_name AS topic FROM ({CAPTURED_EVENTS})"
 EVENT_METADATA = f"""
-    SELECT change_id, op AS __op, source.table_name AS __table, source.ts_ms AS __source_ts_ms FROM ({CAPTURED_EVENTS})"""
+    SELECT change_id, op AS __op, source.table_name AS __table, source.ts_ms AS __source_ts_ms
+    FROM ({CAPTURED_EVENTS})"""
 EVENT_ROWS = f"""
     SELECT change_id, CASE WHEN op = 'd' THEN row_before ELSE row_after END AS "row", (op = 'd')::VARCHAR AS __deleted
     FROM ({CAPTURED_EVENTS}) WHERE op IN ('r', 'c', 'u', 'd')"""
@@ -116,5 +119,6 @@ STORED_FEED_LIVENESS = f"""
         bool_or(count(offset_no) > 0) OVER () AS check_passed
     FROM ({_EXPECTED}) LEFT JOIN feed_messages USING (topic) GROUP BY topic"""
 FIRST_MESSAGES = """
-    SELECT * FROM feed_messages QUALIFY row_number() OVER (PARTITION BY topic ORDER BY sent_at, partition_no, offset_no) = 1"""
+    SELECT * FROM feed_messages
+    QUALIFY row_number() OVER (PARTITION BY topic ORDER BY sent_at, partition_no, offset_no) = 1"""
 MESSAGE_KINDS = f"SELECT topic, value_kind, op, count(*) AS message_count FROM ({DECODE_FEED_MESSAGES}) GROUP BY ALL"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bankloom.functions.text import REPLACEMENT_CHARACTER, decode_lossy, is_utf8
 from bankloom.functions.times import epoch, time_literal
 from bankloom.operators.columns import compute_once, literal_map, named, union_all
+from bankloom.operators.ordered import following, row_number, scan_in_order
 from bankloom.sources.folders import materialize
 
 DELIVERY = ("delivered_at", "source_file")
@@ -90,23 +91,51 @@ def as_lines(text: DataFrame) -> DataFrame:
     return lines.withColumn("content", F.col("value").cast("binary")).drop("value")
 
 
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Make one line of each record that has line breaks inside quotes, while files stay splittable.
+
+    Such a record runs from one line with an odd number of quotes to the next, so this is only for files in
+    which every quote belongs to a quoted field. A quote that stays open for over ``MAX_FIELD_LENGTH`` lines
+    joins nothing.
+    """
+    content = F.col("content").cast("string")
+    quotes = F.octet_length(content) - F.octet_length(F.replace(content, F.lit('"')))
+    unbalanced = materialize(lines.where(quotes.bitwiseAND(1) == 1).select(*DELIVERY, "line_no"))
+    paired = scan_in_order(unbalanced, DELIVERY, ["line_no"], place=row_number(), last=following("line_no"))
+    opens = (F.col("place").bitwiseAND(1) == 1) & (F.col("last") - F.col("line_no") <= MAX_FIELD_LENGTH)
+    spans = paired.where(opens).withColumn("first", F.col("line_no"))
+    spans = materialize(spans.select(*DELIVERY, "first", F.explode(F.sequence("first", "last")).alias("line_no")))
+    place = [*DELIVERY, "line_no"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", content.alias("text"))))
+    records = (
+        lines.join(spans, place)
+        .groupBy(*lines.drop("line_no", "content").columns, "first")
+        .agg(F.array_join(in_order["text"], "\n").cast("binary").alias("content"))
+    )
+    return lines.join(spans, place, "left_anti").unionByName(records.withColumnRenamed("first", "line_no"))
+
+
 def file_stem(path: Column | str) -> Column:
     """A file's name without folders and suffix."""
     return F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*\z", "")
 
 
-def read_manifest(spark: SparkSession, manifest: Mapping[str, str], archive: DataFrame | None = None) -> DataFrame:
+def read_manifest(
+    spark: SparkSession, manifest: Mapping[str, str], archive: DataFrame | None = None, multi_line: bool = False
+) -> DataFrame:
     """The lines of the files that a manifest of entity names and paths lists, each with its ``entity``.
 
     Paths may be folders or glob patterns. With an ``archive`` of lines, files are looked up there instead,
-    by their whole path or by their stem.
+    by their whole path or by their stem. ``multi_line`` allows line breaks inside quotes.
     """
     if archive is None:
         files = {entity: with_file_details(spark.read.text(path)) for entity, path in manifest.items()}
-        return as_lines(union_all(text.withColumn("entity", F.lit(entity)) for entity, text in files.items()))
-    entities = literal_map({path: entity for entity, path in manifest.items()})
-    entity = F.coalesce(entities[F.col("source_file")], entities[file_stem("source_file")])
-    return compute_once(archive, entity=entity).where(F.col("entity").isNotNull())
+        lines = as_lines(union_all(text.withColumn("entity", F.lit(entity)) for entity, text in files.items()))
+    else:
+        entities = literal_map({path: entity for entity, path in manifest.items()})
+        entity = F.coalesce(entities[F.col("source_file")], entities[file_stem("source_file")])
+        lines = compute_once(archive, entity=entity).dropna(subset="entity")
+    return join_quoted_lines(lines) if multi_line else lines
 
 
 def _split_on(text: Column, separator: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bankloom.entities import ENTITIES, LINEAGE, Entity
 from bankloom.operators.dedupe import Policy, resolve
 from bankloom.plans.cleaning.rows import Cleaning, breaks_a_rule, drop_lineage
-from bankloom.plans.loading.landing import RAW_STEMS, land_lines, raw_schema
+from bankloom.plans.loading.landing import RAW_STEMS, land_lines
 from bankloom.sources.delimited import DELIVERY, as_lines, read_manifest, with_file_details
 from bankloom.sources.feed import file_stream
 from bankloom.sources.folders import materialize
@@ -25,7 +25,7 @@ def land_new_files(
     file in a folder of its own, its ``register`` gives each ``folder`` its ``source_file`` and ``delivered_at``.
     """
     warehouse, table = streams.warehouse, streams.warehouse.raw(entity)
-    table.ensure(raw_schema(entity))
+    table.ensure(entity.raw_schema)
     stem = RAW_STEMS[entity.name]
     names = f"{stem}*" if register is None else "*"
     text = file_stream(warehouse.spark, files_per_batch).text(inbox, recursiveFileLookup=True, pathGlobFilter=names)
@@ -56,7 +56,8 @@ def keep_typed_table(raw: DataFrame, entity: Entity, streams: Streams) -> Stream
         if cleaning.record_checks:
             records = materialize(records)
             warehouse.quarantine(f"merged_{entity.name}").append_once(cleaning.rejected_records(records), label)
-        table.apply_changes(records.select(*entity.columns, breaks_a_rule(cleaning.record_checks).alias(REMOVED)), label)
+        is_rejected = breaks_a_rule(cleaning.record_checks)
+        table.apply_changes(records.select(*entity.columns, is_rejected.alias(REMOVED)), label)
 
     def resolve_versions(versions: DataFrame, label: str) -> None:
         touched = materialize(seen.append_once(versions, label).select(entity.key).distinct())

@@ -12,17 +12,21 @@ from bankloom.sources.feed import EXPECTED_TOPICS
 def _new_rows(table: str, *columns: str) -> str:
     return f"""
         SELECT {image_columns(*columns)}
-        FROM (SELECT DISTINCT image FROM ({CHANGE_MESSAGES}) WHERE topic = 'orcl.APPUSER.{table}' AND op IN ('c', 'r'))"""
+        FROM (SELECT DISTINCT topic, op, image FROM ({CHANGE_MESSAGES}))
+        WHERE topic = 'orcl.APPUSER.{table}' AND op IN ('c', 'r')"""
 
 
-_TRANSACTIONS = _new_rows("TRANSACTIONS", "txn_id", "src_account_id", "dst_account_id", "ts", "channel", "status", "amount")
+_TRANSACTIONS = _new_rows(
+    "TRANSACTIONS", "txn_id", "src_account_id", "dst_account_id", "ts", "channel", "status", "amount"
+)
 _LOGINS = _new_rows("LOGINS", "login_id", "customer_id", "device_id", "ts", "result")
 
 PUBLISH_CHANGE_FEED = f"""
     SELECT change_id, 'orcl.APPUSER.' || table_name AS topic, row_key AS msg_key, op, table_name, source_ts_ms,
         (op = 'd')::VARCHAR AS deleted,
         image[:-2] || CASE WHEN image = '{{}}' THEN '' ELSE ',' END || (json_object(
-            '__op', op, '__table', table_name, '__source_ts_ms', source_ts_ms, '__deleted', deleted)::VARCHAR)[2:] AS msg_value
+            '__op', op, '__table', table_name, '__source_ts_ms', source_ts_ms, '__deleted', deleted
+        )::VARCHAR)[2:] AS msg_value
     FROM (SELECT *, CASE WHEN op = 'd' THEN old_image ELSE new_image END AS image FROM ({CAPTURED_EVENTS}))
     WHERE image IS NOT NULL"""
 
@@ -33,7 +37,8 @@ CHECK_CHANGE_FEED = f"""
         SELECT *, count(*) OVER (PARTITION BY topic) AS n FROM feed_messages
         QUALIFY row_number() OVER (PARTITION BY topic ORDER BY sent_at, partition_no, offset_no) = 1)
     SELECT topic, n IS NOT NULL AS present, coalesce(n, 0) AS message_count, partition_no AS sample_partition,
-        offset_no AS sample_offset, {message_text("msg_key")} AS sample_key, {message_text("msg_value")} AS sample_value,
+        offset_no AS sample_offset, {message_text("msg_key")} AS sample_key,
+        {message_text("msg_value")} AS sample_value,
         count(n) OVER () > 0 AS check_passed
     FROM (SELECT unnest({list(EXPECTED_TOPICS)}) AS topic) LEFT JOIN samples USING (topic)"""
 
@@ -56,12 +61,14 @@ STREAM_HOURLY_CHANNEL_TOTALS = f"""
 
 STREAM_ACCOUNT_VELOCITY = f"""
     SELECT src_account_id AS account_id, window_start, count(*) AS txn_count, {total("sum(amount)")} AS total_amount
-    FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, ts) - to_minutes(unnest([0, 5])) AS window_start FROM ({_TRANSACTIONS}))
+    FROM (
+        SELECT *, time_bucket(INTERVAL 5 MINUTE, ts) - to_minutes(unnest([0, 5])) AS window_start
+        FROM ({_TRANSACTIONS}))
     WHERE ts IS NOT NULL AND src_account_id IS NOT NULL GROUP BY 1, 2 HAVING txn_count >= 5"""
 
 STREAM_LOGIN_SESSIONS = f"""
     WITH marked AS (
-        SELECT *, CASE WHEN ts <= lag(ts) OVER (PARTITION BY customer_id ORDER BY ts) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END
+        SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY customer_id ORDER BY ts) + INTERVAL 30 MINUTE, true)::INT
             AS opens
         FROM ({_LOGINS}) WHERE ts IS NOT NULL AND customer_id IS NOT NULL)
     SELECT customer_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS login_count,
@@ -71,7 +78,8 @@ STREAM_LOGIN_SESSIONS = f"""
 
 STREAM_PAYMENTS_AFTER_LOGIN = f"""
     SELECT txn_id, login_id, customer_id, min(date_diff('second', l.ts, t.ts)) AS gap_seconds
-    FROM ({_TRANSACTIONS}) t JOIN ({CLEAN_ACCOUNTS}) ON account_id = src_account_id JOIN ({_LOGINS}) l USING (customer_id)
+    FROM ({_TRANSACTIONS}) t JOIN ({CLEAN_ACCOUNTS}) ON account_id = src_account_id
+    JOIN ({_LOGINS}) l USING (customer_id)
     WHERE channel IN ('ONLINE', 'P2P', 'WIRE') AND result = 'SUCCESS' AND txn_id IS NOT NULL AND login_id IS NOT NULL
         AND date_diff('second', l.ts, t.ts) BETWEEN 0 AND 900
     GROUP BY ALL"""

@@ -172,7 +172,8 @@ class OddBank:
         messages, offsets = [], Counter()
         for _ in range(1200):
             entity = self.pick(["accounts", "transactions", "transactions", "logins", "logins"])
-            image = {**self.image(entity), "__op": self.pick("cccrudx"), "__source_ts_ms": self.pick([1, 2, 3, 1.5, None])}
+            image = {**self.image(entity), "__op": self.pick("cccrudx")}
+            image["__source_ts_ms"] = self.pick([1, 2, 3, 1.5, None])
             value = self.as_json(image).encode()
             value = self.pick([None, b"", b"ping", value.replace(b"-", b"-\xff", 1)]) if self.chance(0.06) else value
             topic = self.pick(["a topic/with=odd marks", ""]) if self.chance(0.02) else f"orcl.APPUSER.{entity.upper()}"
@@ -186,7 +187,7 @@ class OddBank:
                     "topic": topic,
                     "partition_no": partition,
                     "offset_no": offsets[topic, partition] - 1,
-                    "sent_at": self.moment() + timedelta(days=20, hours=self.pick([0, 2]), milliseconds=self.pick([0, 1])),
+                    "sent_at": self.moment() + timedelta(20, hours=self.pick([0, 2]), milliseconds=self.pick([0, 1])),
                     "msg_key": self.pick([None, b"", b"\xff", b"k1", b"k2", self.random.randbytes(1)]),
                     "msg_value": value,
                 }

@@ -9,7 +9,6 @@ import pytest
 from bankloom.entities import ACCOUNTS, BRANCHES, CUSTOMERS, ENTITIES, GEOS, MERCHANTS
 from bankloom.operators.columns import SchemaError
 from bankloom.plans.cleaning import jobs, sql
-from bankloom.plans.loading.landing import raw_schema
 from bankloom.plans.reporting import queries as reports
 from bankloom.plans.reporting.sql import CUSTOMER_OVERVIEW
 from bankloom.sources.tables import KeyedTable
@@ -21,7 +20,7 @@ def raw(spark):
     def raw(entity, *records, day=1):
         lineage = {"ingest_ts": datetime(2024, 1, day), "source_file": "in.csv"}
         rows = [{**lineage, "rownum_in_file": number, **record} for number, record in enumerate(records, start=1)]
-        return spark.createDataFrame(rows, raw_schema(entity))
+        return spark.createDataFrame(rows, entity.raw_schema)
 
     return raw
 
@@ -52,7 +51,10 @@ def test_customers_merge_before_widths_are_checked_and_accounts_need_them(wareho
     )
     typed = jobs.clean_entity(accounts, ACCOUNTS, warehouse)
     assert typed.collect() == [("A-1", "C-1", "None", 0, None, None, datetime(1970, 1, 1), "NONE")]
-    assert reasons(warehouse, ACCOUNTS) == {2: ["customer_id:unknown_parent"], 3: ["account_id:missing", "balance:bad_number"]}
+    assert reasons(warehouse, ACCOUNTS) == {
+        2: ["customer_id:unknown_parent"],
+        3: ["account_id:missing", "balance:bad_number"],
+    }
 
 
 def test_a_later_location_never_replaces_a_rejected_first_one(warehouse, raw):
@@ -102,7 +104,8 @@ def test_a_stopped_run_is_finished_without_redoing_tables(spark, monkeypatch, wa
         patch.setattr(KeyedTable, "upsert", stop_at_accounts)
         jobs.clean_all(spark, odd_dir, warehouse.root, run_id="nightly")
     finished = warehouse.typed(CUSTOMERS).folders()
-    assert_matches_sql(jobs.clean_all(spark, odd_dir, warehouse.root, run_id="nightly"), sql.CLEAN_ALL_ENTITIES, odd_dir)
+    report = jobs.clean_all(spark, odd_dir, warehouse.root, run_id="nightly")
+    assert_matches_sql(report, sql.CLEAN_ALL_ENTITIES, odd_dir)
     assert warehouse.typed(CUSTOMERS).folders() == finished
     for name, entity in ENTITIES.items():
         assert_matches_sql(warehouse.typed(entity).read(), sql.TYPED[name], odd_dir)

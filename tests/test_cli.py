@@ -20,7 +20,8 @@ def test_files_become_a_stored_report(warehouse, tmp_path, capsys):
     assert "zip:bad_number" in capsys.readouterr().err
     assert main(["clean", *target]) == 0
     assert main(["query", "customer_overview", "--data", warehouse.root, "--out", warehouse.root]) == 0
-    assert warehouse.output("customer_overview").read().select("customer_id", "total_balance").collect() == [("C-1", 7.5)]
+    report = warehouse.output("customer_overview").read()
+    assert report.select("customer_id", "total_balance").collect() == [("C-1", 7.5)]
 
 
 def test_events_become_a_feed_and_a_replica(warehouse, sample_dir, tmp_path):

@@ -73,7 +73,9 @@ def test_integers_are_strict(check):
 
 
 def test_times_in_every_form(check):
-    days = ["2024-03-04", " 03/04/2024 ", "3-4-2024", "2024/3/4", "4-MAR-2024", "March  4, 2024", "mar 4, 2024", "20240304"]
+    days = [
+        "2024-03-04", " 03/04/2024 ", "3-4-2024", "2024/3/4", "4-MAR-2024", "March  4, 2024", "mar 4, 2024", "20240304"
+    ]
     clocks = ["2024-03-04T12:30:00.891", "2024-03-04\t12:30+02:00", "2024-03-04T12:30:00Z", "4-Mar-2024 12:30"]
     others = {
         "13/04/2024 5:06:07": datetime(2024, 4, 13, 5, 6, 7),
@@ -103,12 +105,13 @@ def test_time_fallbacks_and_extra_formats(check):
 def test_time_arithmetic_ignores_the_session_zone(check):
     floors = {"2024-03-10 02:59:59.9": datetime(2024, 3, 10, 2), "1969-12-31 23:30": datetime(1969, 12, 31, 23)}
     check(lambda time: times.floor_time(time, times.HOUR), floors, "timestamp_ntz")
-    check(times.epoch_millis, {"2024-04-01 00:00:00.0019": 1711929600001, "1969-12-31 23:59:59.9995": -1}, "timestamp_ntz")
+    millis = {"2024-04-01 00:00:00.0019": 1711929600001, "1969-12-31 23:59:59.9995": -1}
+    check(times.epoch_millis, millis, "timestamp_ntz")
 
 
 def test_lossy_decoding_agrees_with_python(check):
     random = Random(1)
-    pieces = [b"a", b"%", b"r", b"p", b"\xff", b"\xc3", b"\xa9", b"\xe2\x82", b"\xef\xbf\xbd", b"\xed\xa0\x80", b"\xf0\x9f\x98"]
+    pieces = b"a % r p \xff \xc3 \xa9 \xe2\x82 \xef\xbf\xbd \xed\xa0\x80 \xf0\x9f\x98".split()
     samples = [b"".join(random.choices(pieces, k=6)) for _ in range(300)]
     check(text.decode_lossy, {data: data.decode(errors="ignore") for data in samples}, "binary")
 

@@ -27,7 +27,8 @@ def random_edges(seed: int, nodes: int, count: int) -> list[tuple[int, int]]:
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = [(i, i + 1) for i in range(300)], [(1200, leaf) for leaf in range(1000, 1100)]
-    edges = spark.createDataFrame([*chain, *star, (2000, 2001), (2001, 2000), (3000, 3000), (None, 1)], "src int, dst int")
+    oddities = [(2000, 2001), (2001, 2000), (3000, 3000), (None, 1)]
+    edges = spark.createDataFrame([*chain, *star, *oddities], "src int, dst int")
     groups = [range(301), [*range(1000, 1100), 1200], [2000, 2001]]
     expected = [(node, min(group), len(group)) for group in groups for node in group]
     assert_same_rows(graph.connected_components(edges).select("node", "group", "size").collect(), expected)
@@ -50,7 +51,8 @@ def test_page_rank_equals_the_plain_iteration(spark, monkeypatch, edges):
 
 
 def test_least_labels_correct_an_early_but_costly_path(spark):
-    edges = spark.createDataFrame([(i, i + 1, 1) for i in range(10)] + [(0, 9, 50), (9, 0, 1)], "src int, dst int, cost int")
+    path = [(i, i + 1, 1) for i in range(10)]
+    edges = spark.createDataFrame([*path, (0, 9, 50), (9, 0, 1)], "src int, dst int, cost int")
     start = spark.createDataFrame([(0, 0)], "node int, label int")
     costs = graph.least_labels(start, materialize(edges), lambda cost: cost + F.col("cost"))
     assert dict(costs.collect()) == {node: node for node in range(11)}
@@ -73,13 +75,14 @@ def test_each_short_cycle_is_found_once(spark):
 def test_round_trips_follow_time_and_the_deadline(spark):
     random = Random(3)
     transfers = [
-        (f"T{i}", *random.sample("ABCDE", 2), datetime(2024, 1, 1) + timedelta(hours=12 * random.randrange(20)), Decimal(i))
+        (f"T{i}", *random.sample("ABCDE", 2), datetime(2024, 1, 1) + timedelta(random.randrange(20) / 2), Decimal(i))
         for i in range(90)
     ]
 
     def trips(legs):
         if legs[-1][2] == legs[0][1]:
-            yield ">".join(leg[0] for leg in legs), legs[0][1], len(legs), legs[0][3], legs[-1][3], min(leg[4] for leg in legs)
+            ids, senders, _, times, amounts = zip(*legs)
+            yield ">".join(ids), senders[0], len(legs), times[0], times[-1], min(amounts)
         elif len(legs) < 4 and legs[-1][2] not in [leg[1] for leg in legs]:
             for onward in transfers:
                 if onward[1] == legs[-1][2] and legs[-1][3] < onward[3] <= legs[0][3] + timedelta(hours=72):
@@ -98,5 +101,5 @@ def test_communities_recover_planted_groups_despite_a_hub(spark):
     found = money_flows.account_communities(spark.createDataFrame(rows, TRANSFER_SCHEMA)).collect()
     members = {row.account_id: row for row in found}
     assert len(found) == len(members) == 31
-    assert [{members[account].community_id for account in group} for group in groups] == [{group[0]} for group in groups]
+    assert all(members[account].community_id == group[0] for group in groups for account in group)
     assert Counter(row[2:] for row in found) == {(6, 1500, 60): 24, (7, 1560, 240): 7}

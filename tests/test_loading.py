@@ -31,7 +31,8 @@ def deliver(tmp_path):
 
 def test_the_suffix_chooses_the_separator(spark, deliver):
     commas = deliver("a.CSV", b"zip,note", b'02134,"say ""hi"", then', b'leave"')
-    assert delimited.read_delimited(spark, commas, multi_line=True).first().note.split() == 'say "hi", then leave'.split()
+    note = delimited.read_delimited(spark, commas, multi_line=True).first().note
+    assert note.splitlines() == ['say "hi", then', "leave"]
     tabs = deliver("a.txt", b"zip\tnote", b"02134\ta,b")
     assert delimited.read_delimited(spark, tabs).collect() == [("02134", "a,b")]
     assert delimited.read_delimited(spark, tabs, infer=True).collect() == [(2134, "a,b")]
@@ -69,7 +70,13 @@ def test_landing_matches_columns_by_name_and_quarantines_the_rest(spark, warehou
     )
     assert_same_rows(
         warehouse.quarantine("landing").read().select("line_no", "problem").collect(),
-        [(4, "too_many_fields"), (2, "field_too_long"), (1, "unknown_column"), (2, "unknown_column"), (1, "repeated_column")],
+        [
+            (4, "too_many_fields"),
+            (2, "field_too_long"),
+            (1, "unknown_column"),
+            (2, "unknown_column"),
+            (1, "repeated_column"),
+        ],
     )
 
 
@@ -121,3 +128,14 @@ def test_a_refresh_replaces_columns_and_rows(spark, warehouse, deliver):
     assert refresh(b"a,,b", b"1,2,3", day=2).count() == 2
     emptied = refresh(b"other", day=3)
     assert (emptied.columns, emptied.count()) == (["other"], 0)
+
+
+def test_quoted_line_breaks_land_when_allowed(spark, warehouse, deliver):
+    records = [b'D-1,"one', b"", b'two ""2""","three', b'four",m', b'D-2,"f",os,m', b'D-3,"never closed', b"D-4"]
+    landing.land_all(spark, {"devices": deliver("a.csv", HEADER, *records)}, warehouse.root, multi_line=True)
+    assert sorted(warehouse.raw(DEVICES).read().select("rownum_in_file", "fingerprint", "os").collect()) == [
+        (1, 'one\n\ntwo "2"', "three\nfour"),
+        (2, "f", "os"),
+        (3, '"never closed', None),
+        (4, None, None),
+    ]

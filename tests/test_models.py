@@ -108,7 +108,8 @@ def test_planted_oddities_are_the_most_unusual_days(spark):
     always_large = [payment("A-rich", day, random.randint(8000, 9000)) for day in range(30)]
     transactions = spark.createDataFrame([*usual, *always_large, payment("A-3", 10, 8500)], TRANSACTIONS.schema)
     accounts = spark.createDataFrame([("A-5", "C-5")], "account_id string, customer_id string")
-    logins = spark.createDataFrame([("L", "C-5", "D", "G", "WEB", datetime(2024, 1, 21), "failure")] * 15, LOGINS.schema)
+    failure = ("L", "C-5", "D", "G", "WEB", datetime(2024, 1, 21), "failure")
+    logins = spark.createDataFrame([failure] * 15, LOGINS.schema)
     days = behaviour.score_days(behaviour.account_days(transactions, accounts, logins)).collect()
     assert len(days) == 21 * 30
     assert {(row.account_id, row.activity_date.day, row.main_reason) for row in days if row.score > 3} == {

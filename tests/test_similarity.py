@@ -29,12 +29,14 @@ def test_edit_distance_join_misses_nothing(spark, max_distance):
     random = Random(1)
     left, right = ({"".join(random.choices("abé\N{BANK}", k=random.randrange(9))) for _ in range(250)} for _ in "lr")
     expected = [(a, b, edit_distance(a, b)) for a in left for b in right]
-    found = edit_distance_join(literal_values(spark, "a", left), literal_values(spark, "b", right), "a", "b", max_distance)
+    frames = literal_values(spark, "a", left), literal_values(spark, "b", right)
+    found = edit_distance_join(*frames, "a", "b", max_distance)
     assert_same_rows(found.collect(), [pair for pair in expected if pair[2] <= max_distance])
 
 
 def assert_finds_near_duplicates(customers) -> None:
-    texts = {row.customer_id: f"{row.name} {row.address}".lower() for row in customers.collect() if row.name and row.address}
+    described = customers.dropna(subset=["name", "address"]).collect()
+    texts = {row.customer_id: f"{row.name} {row.address}".lower() for row in described}
     grams = {key: {text[i : i + 3] for i in range(len(text) - 2)} for key, text in texts.items()}
     exact = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in combinations(sorted(texts), 2)}
     expected = {pair: similarity for pair, similarity in exact.items() if similarity >= 0.7}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,6 @@ from pyspark.errors import StreamingQueryException
 from bankloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, LOGINS, SANCTIONS
 from bankloom.plans.bank import Bank
 from bankloom.plans.cleaning.sql import TYPED
-from bankloom.plans.loading.landing import raw_schema
 from bankloom.plans.monitoring.screening import listed_accounts
 from bankloom.sources import feed
 from bankloom.sources.folders import materialize
@@ -69,7 +69,7 @@ def test_typed_tables(spark, warehouse, odd_dir, replay, name):
     entity, bank = ENTITIES[name], Bank(spark, odd_dir)
     if entity.parent:
         warehouse.typed(CUSTOMERS).replace(bank.typed(CUSTOMERS))
-    typed = replay(f"raw_{name}", raw_schema(entity), lambda raw, streams: loading.keep_typed_table(raw, entity, streams))
+    typed = replay(f"raw_{name}", entity.raw_schema, lambda raw, s: loading.keep_typed_table(raw, entity, s))
     assert_matches_sql(typed, TYPED[name], odd_dir)
     assert_same_rows(warehouse.rejected(entity).read().collect(), bank.cleaning(entity).rejected_rows.collect())
 
@@ -109,7 +109,7 @@ def test_payment_screening(spark, odd_dir, replay):
 
 def test_published_messages_are_whole_unique_and_can_be_subscribed_to(spark, warehouse, odd_dir, replay, tmp_path):
     sink = str(tmp_path / "feed")
-    messages = replay("change_events", feed.EVENT_SCHEMA, lambda events, s: change_feed.publish_changes(events, s, sink))
+    messages = replay("change_events", feed.EVENT_SCHEMA, partial(change_feed.publish_changes, sink=sink))
     _, expected = run_sql(f"SELECT change_id, topic, encode(msg_value) FROM ({sql.PUBLISH_CHANGE_FEED})", odd_dir)
     assert_same_rows(messages.select("offset_no", "topic", "msg_value").collect(), expected)
     placements = messages.select("msg_key", "partition_no").distinct().collect()
@@ -137,13 +137,14 @@ def test_a_subscriber_from_latest_skips_the_backlog(spark, warehouse, send):
     messages = feed.subscribe_changes(spark, source, start="latest")
     send("GEOS", {})
     send("ALERTS", {})
-    assert sorted(row.offset_no for row in change_feed.copy_messages(messages, Streams(warehouse)).result().collect()) == [2, 3]
+    received = change_feed.copy_messages(messages, Streams(warehouse)).result()
+    assert sorted(row.offset_no for row in received.collect()) == [2, 3]
     assert not change_feed.check_feed(spark, source, start="latest", wait_seconds=0.1).first().check_passed
 
 
 def test_kafka_records_convert_both_ways(spark):
     records = spark.sql(
-        "SELECT 't' AS topic, 2 AS partition, 9L AS offset, timestamp_millis(1500) AS timestamp, X'01' AS key, X'02' AS value"
+        "VALUES ('t', 2, 9L, timestamp_millis(1500), X'01', X'02') t(topic, partition, offset, timestamp, key, value)"
     )
     messages = feed.from_kafka(records)
     assert messages.collect() == [("t", 2, 9, datetime(1970, 1, 1, 0, 0, 1, 500_000), b"\1", b"\2")]

@@ -6,14 +6,16 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bankloom.entities import ACCOUNTS, CUSTOMERS
 from bankloom.operators.columns import SchemaError
 from bankloom.operators.rules import ColumnRule
+from bankloom.plans.bank import Bank
 from bankloom.plans.cleaning import sql
-from bankloom.plans.cleaning.jobs import clean_in_database, land_in_database
+from bankloom.plans.cleaning.in_database import clean_in_database, copy_to_database, land_in_database
 from bankloom.sources.database import Database, open_database
 from bankloom.sources.dataset import Dataset, scan_table
 from bankloom.sources.folders import CHECKPOINT_SETTING, materialize, scratch_path
@@ -104,3 +106,16 @@ def test_cleaning_in_a_database_checks_accounts_against_its_customers(spark, odd
         for entity in (CUSTOMERS, ACCOUNTS):
             land_in_database(Dataset(spark, odd_dir).raw(entity), entity, database)
             assert_matches_sql(clean_in_database(entity, database), sql.TYPED[entity.name], odd_dir)
+
+
+def test_a_warehouse_is_copied_to_a_database_that_guards_its_keys(spark, warehouse, odd_dir, rows):
+    for entity in (CUSTOMERS, ACCOUNTS):
+        warehouse.typed(entity).replace(Bank(spark, odd_dir).typed(entity))
+    warehouse.staging("alerts").replace(rows(("1", None)))
+    with open_database(spark) as database:
+        for _ in range(2):
+            copy_to_database(warehouse, database)
+        assert database.read("STAGING_ALERTS").collect() == [("1", None)]
+        assert_matches_sql(database.read("TYPED_ACCOUNTS"), sql.CLEAN_ACCOUNTS, odd_dir)
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.execute("DELETE FROM TYPED_CUSTOMERS")
