@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.entities import ENTITIES, LINEAGE, Entity, Field
-from bankloom.functions.text import as_column, null_if_empty
+from bankloom.functions.text import null_if_empty
 from bankloom.operators.columns import compute_once, drop_null_keys, require_columns, union_all
 from bankloom.operators.dedupe import resolve
 from bankloom.operators.rules import check_foreign_key

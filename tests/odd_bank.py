@@ -88,7 +88,7 @@ class OddBank:
     def dirty(self, text: str | None) -> str | None:
         if text is None or not self.chance(0.08):
             return text
-        return self.pick([None, "", " \t", f" {text} ", f" {text}", text.lower(), text + "x" * 30])
+        return self.pick([None, "", " \t", f"\xa0{text}\N{EM SPACE}", f" {text}", text.lower(), text + "x" * 30])
 
     def record(self, entity: str) -> dict[str, str | None]:
         return {column: self.dirty(self.value(entity, column)) for column in FILE_COLUMNS[entity]}
