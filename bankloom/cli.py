@@ -15,12 +15,13 @@ from bankloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, FILE_COLUMNS, SANCT
 from bankloom.plans.bank import Bank
 from bankloom.plans.cleaning.in_database import copy_to_database
 from bankloom.plans.cleaning.jobs import RejectedRowsError, clean_all
-from bankloom.plans.loading.landing import land_all
+from bankloom.plans.loading.landing import land_all, land_and_clean
 from bankloom.plans.loading.staging import refresh_all
 from bankloom.plans.monitoring.screening import listed_accounts
 from bankloom.session import build_session
 from bankloom.sources import feed
 from bankloom.sources.database import Database
+from bankloom.sources.delimited import read_manifest
 from bankloom.sources.folders import materialize
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming import activity, change_feed
@@ -36,7 +37,7 @@ def _pair_payments(messages: DataFrame, streams: Streams) -> StreamJob:
 
 
 def _screen_payments(messages: DataFrame, streams: Streams) -> StreamJob:
-    parties = Bank(messages.sparkSession, streams.warehouse.root).all_stored(ACCOUNTS, CUSTOMERS, SANCTIONS)
+    parties = Bank(messages.sparkSession, streams.warehouse.root).for_joining(ACCOUNTS, CUSTOMERS, SANCTIONS)
     return activity.screen_payments(messages, materialize(listed_accounts(*parties)), streams)
 
 
@@ -63,7 +64,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the raw tables into the typed tables."""
-    clean_all(spark, args.raw or args.warehouse, args.warehouse, args.strict, args.run_id).show()
+    clean_all(spark, args.raw or args.warehouse, args.warehouse, args.strict, args.run_id, args.entities).show()
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land new files and bring only the keys that they touch up to date in the typed tables."""
+    manifest, warehouse = dict(args.files), Warehouse(spark, args.warehouse)
+    for name, entity in ENTITIES.items():
+        if name in manifest:
+            lines = read_manifest(spark, {name: manifest[name]}, multi_line=args.multi_line)
+            land_and_clean(lines, entity, warehouse).groupBy("action").count().toDF("action", name).show()
 
 
 def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,13 +133,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--every", help="keep running at this interval, such as '1 minute'")
         return added
 
-    for name, run, entities in (("land", _land, ENTITIES), ("refresh", _refresh, FILE_COLUMNS)):
-        load = command(name, run)
+    for name, run in (("land", _land), ("daily", _daily), ("refresh", _refresh)):
+        load, entities = command(name, run), FILE_COLUMNS if run is _refresh else ENTITIES
         load.add_argument("files", nargs="+", type=partial(_manifest_entry, entities), metavar="ENTITY=PATH")
         load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
 
     clean = command("clean", _clean)
     clean.add_argument("--raw", help="where the raw tables are, if not in the warehouse")
+    clean.add_argument("--entities", nargs="+", choices=ENTITIES, default=list(ENTITIES))
     clean.add_argument("--strict", action="store_true", help="stop at the first rejected row")
     clean.add_argument("--run-id", default="", help="skip the tables that a stopped run with this id finished")
 

@@ -10,19 +10,21 @@ The input is read more than once, so pass a stored table or the result of ``mate
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from bankloom.functions.text import as_column
 
 MIN_BLOCK_ROWS_SETTING = "spark.bankloom.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 20_000
+DEFAULT_MIN_BLOCK_ROWS = 5_000
 MAX_BLOCKS = 8192
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 8
 SAMPLES_PER_BLOCK = 20
 
 
@@ -127,10 +129,12 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         window = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns({name: run.combine(run.within(window), F.lit(None)) for name, run in columns.items()})
 
-    rows = _assign_blocks(df, position, cuts).withColumn("_key", F.struct(key_hash.alias("_hash"), *keys))
+    is_cut = key_hash.isin(sorted({int(cut.key) for cut in cuts}))
+    block = F.when(is_cut, _cuts_before(df, position, cuts)).otherwise(0)
+    rows = df.withColumns({"_key": F.struct(key_hash.alias("_hash"), *keys), "_block": block})
     across = Window.partitionBy("_key").orderBy("_block")
     carries = (
-        rows.where(key_hash.isin(sorted({int(cut.key) for cut in cuts})))
+        rows.where(is_cut)
         .groupBy("_key", "_block")
         .agg(*[run.summary(position).alias(name) for name, run in columns.items()])
         .select("_key", "_block", *[run.carry(F.col(name), across).alias(f"_{name}") for name, run in columns.items()])
@@ -176,14 +180,14 @@ def _find_cuts(df: DataFrame, position: Column) -> list[Row]:
     return [row for row in sample[stride::stride] if sampled_rows[row.key] > stride]
 
 
-def _assign_blocks(df: DataFrame, position: Column, cuts: list[Row]) -> DataFrame:
-    """Add ``_block``, the number of cuts at or before the row, found by binary search."""
-    rows = df.withColumns({"_position": position, "_block": F.lit(0)})
-    as_text = F.array(*[F.struct(*[F.lit(term).cast("string") for term in cut]) for cut in cuts])
-    boundaries = as_text.cast(f"array<{rows.schema['_position'].dataType.simpleString()}>")
-    block = F.col("_block")
-    for power in reversed(range(len(cuts).bit_length())):
-        further = block + 2**power
-        is_past = F.get(boundaries, further - 1) <= F.col("_position")
-        rows = rows.withColumn("_block", F.when(is_past, further).otherwise(block))
-    return rows.drop("_position")
+def _cuts_before(df: DataFrame, position: Column, cuts: list[Row]) -> Column:
+    """The number of cuts at or before a row, found by binary search."""
+    terms = df.select(position).schema[0].dataType.toNullable()
+    as_text = ArrayType(StructType([StructField(name, StringType()) for name in terms.names]))
+    # Thousands of cuts travel to the JVM as one text, which Catalyst folds into a constant array.
+    boundaries = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), as_text).cast(ArrayType(terms))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(boundaries, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(len(cuts).bit_length()))]), F.lit(0), advance)

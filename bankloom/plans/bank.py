@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankloom.entities import ENTITIES, Entity
+from bankloom.entities import ENTITIES, LOGINS, TRANSACTIONS, Entity
 from bankloom.functions.text import NONE, normalize_code
 from bankloom.functions.times import epoch
 from bankloom.plans.cleaning.jobs import parents_first
@@ -16,6 +16,8 @@ from bankloom.sources.folders import materialize
 LARGE_TRANSFER = 5_000
 FAILED_RESULTS = ("FAILURE", "LOCKED")
 
+_EVENTS = (TRANSACTIONS, LOGINS)
+
 
 class Bank(Dataset):
     """A dataset that also offers typed tables: stored ones if the folder has them, else cleaned from raw."""
@@ -44,10 +46,10 @@ class Bank(Dataset):
             self._stored[entity.name] = rows if self.warehouse.typed(entity).exists() else materialize(rows)
         return self._stored[entity.name]
 
-    def all_stored(self, *entities: Entity) -> list[DataFrame]:
-        """Several ``stored`` tables, made side by side."""
-        parents_first(self.spark, self.stored, entities)
-        return [self.stored(entity) for entity in entities]
+    def for_joining(self, *entities: Entity) -> list[DataFrame]:
+        """Typed tables for a job that reads transactions and logins once, and looks the others up."""
+        parents_first(self.spark, self.stored, [entity for entity in entities if entity not in _EVENTS])
+        return [self.typed(entity) if entity in _EVENTS else self.stored(entity) for entity in entities]
 
 
 def is_given(code: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,13 +96,21 @@ def parents_first(spark: SparkSession, job: Callable[[Entity], object], entities
     in_parallel(spark, lambda family: [job(entity) for entity in family], families.values())
 
 
-def clean_all(spark: SparkSession, raw_dir: str, typed_dir: str, strict: bool = False, run_id: str = "") -> DataFrame:
-    """Clean all nine entities and report, per entity, how many rows and keys went in and came out.
+def clean_all(
+    spark: SparkSession,
+    raw_dir: str,
+    typed_dir: str,
+    strict: bool = False,
+    run_id: str = "",
+    names: Collection[str] = tuple(ENTITIES),
+) -> DataFrame:
+    """Clean the named entities and report, for each, how many rows and keys went in and came out.
 
     Each table is committed on its own. A run that is started again under the same ``run_id`` skips the
     tables it had finished. A ``strict`` run goes entity by entity and stops at the first rejection.
     """
     data, warehouse = Dataset(spark, raw_dir), Warehouse(spark, typed_dir)
+    entities = [entity for name, entity in ENTITIES.items() if name in names]
     reports = {}
 
     def clean(entity: Entity) -> None:
@@ -110,11 +118,11 @@ def clean_all(spark: SparkSession, raw_dir: str, typed_dir: str, strict: bool =
         reports[entity.name] = _count_keys(raw, clean_entity(raw, entity, warehouse, strict, run_id), entity)
 
     if strict:
-        for entity in ENTITIES.values():
+        for entity in entities:
             clean(entity)
     else:
-        parents_first(spark, clean, ENTITIES.values())
-    return union_all(reports[name] for name in ENTITIES)
+        parents_first(spark, clean, entities)
+    return union_all(reports[entity.name] for entity in entities)
 
 
 def _count_keys(raw: DataFrame, typed: DataFrame, entity: Entity) -> DataFrame:

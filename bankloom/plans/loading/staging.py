@@ -1,6 +1,6 @@
 """The full refresh: replacing text tables with the latest exports, and comparing two exports.
 
-An entity's deliveries with one ``delivered_at`` make up one *refresh*.
+In an archive of deliveries, those of an entity with one ``delivered_at`` make up one *refresh*.
 """
 
 from __future__ import annotations
@@ -70,13 +70,14 @@ def refresh_all(
 ) -> DataFrame:
     """Replace the staging tables of the warehouse ``out`` from a manifest, and return their row counts.
 
-    Each table takes the columns and records of its latest refresh and is committed on its own. An entity
-    without a usable delivery keeps its table. Refused lines go to the quarantine table ``staging``.
+    Each table takes the columns and records of all the files that its path names or, from an ``archive``, of
+    its latest refresh, and is committed on its own. An entity without a usable delivery keeps its table.
+    Refused lines go to the quarantine table ``staging``.
     """
     warehouse = Warehouse(spark, out)
     lines = read_manifest(spark, manifest, archive, multi_line)
     headers = export_headers(lines)
-    current = materialize(latest_refresh(headers))
+    current = headers.where(F.col("problem").isNull()) if archive is None else materialize(latest_refresh(headers))
     records = read_checked_records(lines, current)
     quarantine_lines(headers, records, warehouse.quarantine("staging"))
     columns = _column_names(current)

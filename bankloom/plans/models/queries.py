@@ -21,7 +21,7 @@ def predict_customer_alerts(spark: SparkSession, data_dir: str, out: str | None
     The model is saved in the warehouse ``out``.
     """
     bank = Bank(spark, data_dir)
-    features = risk.customer_features(*bank.all_stored(CUSTOMERS, ACCOUNTS, TRANSACTIONS, LOGINS, SANCTIONS))
+    features = risk.customer_features(*bank.for_joining(CUSTOMERS, ACCOUNTS, TRANSACTIONS, LOGINS, SANCTIONS))
     model_path = _model_path(spark, out, "customer_alerts")
     return risk.score_alert_risk(features, alerted_customers(bank.change_events()), model_path)
 
@@ -33,8 +33,7 @@ def predict_declined_transactions(
 
     The model is saved in the warehouse ``out``.
     """
-    bank = Bank(spark, data_dir)
-    features = risk.transaction_features(bank.typed(TRANSACTIONS), *bank.all_stored(ACCOUNTS, MERCHANTS))
+    features = risk.transaction_features(*Bank(spark, data_dir).for_joining(TRANSACTIONS, ACCOUNTS, MERCHANTS))
     return risk.score_decline_risk(features, cutoff, _model_path(spark, out, "declined_transactions"))
 
 
@@ -51,5 +50,5 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active day of every account, scored by how far it departs from the account's usual days."""
-    tables = Bank(spark, data_dir).all_stored(TRANSACTIONS, ACCOUNTS, LOGINS)
+    tables = Bank(spark, data_dir).for_joining(TRANSACTIONS, ACCOUNTS, LOGINS)
     return behaviour.score_days(behaviour.account_days(*tables))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.functions.text import normalize_code
-from bankloom.functions.times import HOUR, MINUTE, plus_seconds, seconds_between
+from bankloom.functions.times import HOUR, MINUTE, epoch_seconds, plus_seconds, seconds_between
 from bankloom.operators.ordered import previous, scan_in_order
 from bankloom.operators.temporal import sum_in_range
 from bankloom.plans.bank import FAILED_RESULTS, is_given, successful, timed
@@ -46,9 +46,16 @@ def find_takeovers(logins: DataFrame, minutes: int = 10, min_failures: int = 3)
     attempts = materialize(attempts.select(*columns, normalize_code("result").alias("result")))
     successes = successful(attempts).drop("result")
     failures = attempts.where(F.col("result").isin(*FAILED_RESULTS))
-    start = plus_seconds("ts", -minutes * MINUTE)
-    counted = sum_in_range(successes, failures, "customer_id", "ts", start, F.col("ts"), failures=F.lit(1))
-    first_uses = materialize(successes.groupBy("customer_id", "device_id").agg(F.min("ts").alias("first_ts")))
+    reach = minutes * MINUTE
+    # Few successes follow failures at all. Counting per slot and the slot before finds those worth an exact count.
+    slot = F.floor(epoch_seconds("ts") / reach)
+    slots = failures.select("customer_id", F.explode(F.array(slot, slot + 1)).alias("slot"))
+    troubled = materialize(slots.groupBy(slots.columns).count().where(F.col("count") >= min_failures))
+    suspects = materialize(successes.withColumn("slot", slot).join(troubled, slots.columns, "left_semi"))
+    start, end = plus_seconds("ts", -reach), F.col("ts")
+    counted = sum_in_range(suspects, failures, "customer_id", "ts", start, end, failures=F.lit(1))
+    device = ["customer_id", "device_id"]
+    first_uses = materialize(successes.groupBy(device).agg(F.min("ts").alias("first_ts")))
     new_device = F.when(is_given("device_id"), F.col("ts") == F.col("first_ts"))
-    flagged = counted.where(F.col("failures") >= min_failures).join(first_uses, ["customer_id", "device_id"])
+    flagged = counted.where(F.col("failures") >= min_failures).join(first_uses, device)
     return flagged.select(*columns, "failures", new_device.alias("new_device"))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankloom.functions.numbers import MONEY, as_total
-from bankloom.functions.times import DAY, HOUR, plus_seconds, seconds_between
+from bankloom.functions.numbers import MONEY, as_total, total
+from bankloom.functions.times import DAY, HOUR, epoch_seconds, plus_seconds, seconds_between
 from bankloom.operators.ordered import previous, row_number, running_sum, scan_in_order, weighted_median
 from bankloom.operators.temporal import as_of_join, sum_in_range
 from bankloom.plans.bank import LARGE_TRANSFER, channel_code, is_given, payments, transfers
@@ -43,14 +43,33 @@ def find_double_charges(transactions: DataFrame, within_seconds: int = 60) -> Da
 
 
 def find_wakeups(transactions: DataFrame, idle_days: int = 60) -> DataFrame:
-    """The first payments after a long silence, with all that the account paid in the week from then."""
+    """The first payments after a long silence, with all that the account paid in the week from then.
+
+    Such a silence cannot lie inside one period of ``idle_days``, so only each period's ends are compared.
+    """
     paid = _account_payments(transactions)
-    compared = scan_in_order(paid.drop("amount"), [_PAYER], ["ts", "txn_id"], previous_ts=previous("ts"))
-    idle = F.floor(seconds_between("previous_ts", "ts") / DAY).cast("int")
-    wakeups = materialize(compared.withColumn("idle_days", idle).where(F.col("idle_days") >= idle_days))
-    start, end = F.col("ts"), plus_seconds("ts", 7 * DAY)
-    weeks = sum_in_range(wakeups, paid, _PAYER, "ts", start, end, week_amount=F.col("amount"))
-    return weeks.withColumn("week_amount", as_total("week_amount"))
+
+    def period_of(time: Column | str) -> Column:
+        return F.floor(epoch_seconds(time) / (idle_days * DAY))
+
+    periods = paid.groupBy(_PAYER, period_of("ts").alias("period")).agg(
+        F.min(F.struct("ts", "txn_id")).alias("first"), F.max("ts").alias("last_ts")
+    )
+    previous_ts = F.lag("last_ts").over(Window.partitionBy(_PAYER).orderBy("period"))
+    wakeups = (
+        periods.select("first.txn_id", _PAYER, "first.ts", previous_ts.alias("previous_ts"))
+        .withColumn("idle_days", F.floor(seconds_between("previous_ts", "ts") / DAY).cast("int"))
+        .where(F.col("idle_days") >= idle_days)
+    )
+    week_end = plus_seconds("ts", 7 * DAY - 1)
+    weeks = materialize(wakeups.withColumn("period", F.explode(F.sequence(period_of("ts"), period_of(week_end)))))
+    return (
+        paid.select(_PAYER, period_of("ts").alias("period"), F.col("ts").alias("paid_at"), "amount")
+        .join(weeks, [_PAYER, "period"])
+        .where(F.col("paid_at").between(F.col("ts"), week_end))
+        .groupBy(wakeups.columns)
+        .agg(total("amount").alias("week_amount"))
+    )
 
 
 def find_split_cash(transactions: DataFrame, hours: int = 72, min_payments: int = 3) -> DataFrame:

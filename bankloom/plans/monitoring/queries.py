@@ -67,7 +67,7 @@ def screen_customers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_customers_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose name is on a watch list, allowing for two typing errors and swapped name order."""
-    return screening.fuzzy_matches(*Bank(spark, data_dir).all_stored(CUSTOMERS, SANCTIONS))
+    return screening.fuzzy_matches(*Bank(spark, data_dir).for_joining(CUSTOMERS, SANCTIONS))
 
 
 def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

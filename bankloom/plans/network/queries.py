@@ -33,14 +33,14 @@ def rank_accounts_by_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_list_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transfers separate each account from a watch-listed customer's account."""
-    transactions, *parties = Bank(spark, data_dir).all_stored(TRANSACTIONS, ACCOUNTS, CUSTOMERS, SANCTIONS)
+    transactions, *parties = Bank(spark, data_dir).for_joining(TRANSACTIONS, ACCOUNTS, CUSTOMERS, SANCTIONS)
     return money_flows.exposure_hops(transfers(transactions), listed_accounts(*parties))
 
 
 def trace_funds_from_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and how soon large transfers could have carried the money of alerted customers."""
     bank = Bank(spark, data_dir)
-    transactions, accounts = bank.all_stored(TRANSACTIONS, ACCOUNTS)
+    transactions, accounts = bank.for_joining(TRANSACTIONS, ACCOUNTS)
     origins = accounts.join(alerted_customers(bank.change_events()), "customer_id", "left_semi")
     return money_flows.earliest_arrivals(_large_transfers(transactions), origins)
 

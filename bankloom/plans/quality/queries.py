@@ -114,5 +114,5 @@ def late_transaction_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in typed tables that point at no row."""
     linked = [entity for entity in ENTITIES.values() if entity is not SANCTIONS]
-    tables = Bank(spark, data_dir).all_stored(*linked)
+    tables = Bank(spark, data_dir).for_joining(*linked)
     return cleaning_audits.dangling_ids({entity.name: table for entity, table in zip(linked, tables)})

@@ -12,13 +12,13 @@ from bankloom.sources.warehouse import Warehouse
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a wide transaction table with customers, branch and merchant."""
-    tables = Bank(spark, data_dir).all_stored(TRANSACTIONS, ACCOUNTS, CUSTOMERS, BRANCHES, MERCHANTS)
+    tables = Bank(spark, data_dir).for_joining(TRANSACTIONS, ACCOUNTS, CUSTOMERS, BRANCHES, MERCHANTS)
     return Warehouse.temporary(spark).save("enriched_transactions", wide_tables.with_parties(*tables))
 
 
 def login_before_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the payer's latest successful login, its device and its place."""
-    tables = Bank(spark, data_dir).all_stored(TRANSACTIONS, ACCOUNTS, LOGINS, DEVICES, GEOS)
+    tables = Bank(spark, data_dir).for_joining(TRANSACTIONS, ACCOUNTS, LOGINS, DEVICES, GEOS)
     return wide_tables.with_latest_login(*tables)
 
 
@@ -30,7 +30,7 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per customer across accounts, payments and logins."""
-    return summaries.summarize_customers(*Bank(spark, data_dir).all_stored(CUSTOMERS, ACCOUNTS, TRANSACTIONS, LOGINS))
+    return summaries.summarize_customers(*Bank(spark, data_dir).for_joining(CUSTOMERS, ACCOUNTS, TRANSACTIONS, LOGINS))
 
 
 def daily_account_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def merchant_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_kyc_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's deposits, and how much of them customers without a verified identity hold."""
-    return summaries.deposits_by_branch(*Bank(spark, data_dir).all_stored(BRANCHES, ACCOUNTS, CUSTOMERS))
+    return summaries.deposits_by_branch(*Bank(spark, data_dir).for_joining(BRANCHES, ACCOUNTS, CUSTOMERS))
 
 
 def branch_month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -58,5 +59,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on each item concurrently, so that small tables do not queue behind large ones."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

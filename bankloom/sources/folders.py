@@ -5,14 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 class Folder:
@@ -27,7 +31,9 @@ class Folder:
         """The sorted names inside the folder; none if it is absent."""
         if not self._files.exists(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
@@ -51,13 +57,26 @@ class Folder:
         finally:
             stream.close()
 
-    def new_temporary(self) -> str:
-        """Make a folder with a unique name in this one. It goes away when the application ends."""
-        child = self._files.makeQualified(self._path.suffix(f"/bankloom-{uuid.uuid4().hex}"))
-        self._files.mkdirs(child)
+    def child_until_exit(self) -> str:
+        """Make a folder with a unique name in this one, and remove it when the application ends."""
+        child = self._new_child()
         self._files.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def child_for_block(self) -> Iterator[str]:
+        """Make a folder with a unique name in this one, and remove it when the block ends."""
+        child = self._new_child()
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _new_child(self) -> JavaObject:
+        child = self._files.makeQualified(self._path.suffix(f"/bankloom-{uuid.uuid4().hex}"))
+        self._files.mkdirs(child)
+        return child
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -69,14 +88,29 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own folder under ``spark.checkpoint.dir``."""
+def _scratch_root(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
         if owner not in _scratch_roots:
-            _scratch_roots[owner] = Folder(spark, shared).new_temporary()
-    return f"{_scratch_roots[owner]}/{purpose}-{uuid.uuid4().hex[:12]}"
+            _scratch_roots[owner] = Folder(spark, shared).child_until_exit()
+    return _scratch_roots[owner]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this application's own folder under ``spark.checkpoint.dir``."""
+    return f"{_scope.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block uses when it ends, so that a stream's batches do not pile it up."""
+    with Folder(spark, _scratch_root(spark)).child_for_block() as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

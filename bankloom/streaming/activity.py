@@ -114,35 +114,34 @@ def keep_login_sessions(messages: DataFrame, streams: Streams) -> StreamJob:
 def pair_payments_with_logins(messages: DataFrame, accounts: DataFrame, streams: Streams) -> StreamJob:
     """Pair each remote payment with its customer's successful logins of the previous ``LOGIN_REACH``.
 
-    Either side may arrive first. The two streams meet on customer and time slot, so a payment is only
-    compared with logins near it and a busy customer's state is spread over all partitions.
+    Either side may arrive first, so both are logged, and each batch pairs what is new with what the log holds
+    for the same customers and time slots. A payment is thus only ever compared with logins near it.
     """
     logins = new_rows(messages, LOGINS, "login_id", "customer_id", "ts", "result").where(F.col("result") == "SUCCESS")
     payments = new_rows(messages, TRANSACTIONS, "txn_id", "src_account_id", "ts", "channel")
-    payments = payments.where(F.col("channel").isin(*REMOTE_CHANNELS))
-    slot = floor_time("ts", LOGIN_REACH)
-    reach = F.explode(F.array(slot, plus_seconds(slot, LOGIN_REACH)))
-    visits = drop_repeats(logins.dropna(), "digest").select(
-        "login_id", "customer_id", F.col("ts").alias("login_ts"), reach.alias("slot")
-    )
-    key = ["txn_id", "login_id", "customer_id"]
-    pairs = (
-        drop_repeats(payments.dropna(), "digest")
-        .join(accounts.selectExpr("account_id AS src_account_id", "customer_id"), "src_account_id")
-        .select("txn_id", "customer_id", "ts", slot.alias("slot"))
-        .join(visits, ["customer_id", "slot"])
-        .select(*key, seconds_between("login_ts", "ts").alias("gap_seconds"))
-        .where(F.col("gap_seconds").between(0, LOGIN_REACH))
-    )
+    arrivals = union_all([logins.dropna(), payments.where(F.col("channel").isin(*REMOTE_CHANNELS)).dropna()])
+    owners = accounts.selectExpr("account_id AS src_account_id", "customer_id AS owner")
+    key, meeting = ["txn_id", "login_id", "customer_id"], ["customer_id", "slot"]
+    log = streams.warehouse.output("logins_and_payments")
     table = streams.warehouse.keyed_output("payments_after_login", key)
-    table.ensure(pairs.schema)
+    table.ensure("txn_id string, login_id string, customer_id string, gap_seconds bigint")
+    slot = floor_time("ts", LOGIN_REACH)
+    # A login also reaches into the slot after its own.
+    slots = F.array_compact(F.array(slot, F.when(F.col("login_id").isNotNull(), plus_seconds(slot, LOGIN_REACH))))
 
-    def keep_least_gaps(batch: DataFrame, label: str) -> None:
-        found = batch.groupBy(*key).agg(F.min("gap_seconds").alias("gap_seconds"))
+    def write(batch: DataFrame, label: str) -> None:
+        owned = batch.join(owners, "src_account_id", "left").withColumn("customer_id", F.nvl("customer_id", "owner"))
+        entries = owned.select(*key, "ts", F.explode(slots).alias("slot")).dropna(subset="customer_id")
+        touched = materialize(log.append_once(entries, label).select(meeting).distinct())
+        nearby = materialize(log.read().join(touched, meeting, "left_semi").distinct())
+        visits = nearby.drop("txn_id").dropna().withColumnRenamed("ts", "login_ts")
+        gap = seconds_between("login_ts", "ts")
+        pairs = nearby.drop("login_id").dropna().join(visits, meeting).where(gap.between(0, LOGIN_REACH))
+        found = pairs.groupBy(*key).agg(F.min(gap).alias("gap_seconds"))
         compared = found.join(table.read().withColumnRenamed("gap_seconds", "known"), key, "left")
         table.apply_changes(compared.where("known IS NULL OR gap_seconds < known").drop("known"), label)
 
-    return StreamJob([streams.each_batch("payments_after_login", pairs, keep_least_gaps, table)], table.read)
+    return StreamJob([streams.each_batch("payments_after_login", arrivals, write, table)], table.read)
 
 
 def screen_payments(messages: DataFrame, listed: DataFrame, streams: Streams) -> StreamJob:

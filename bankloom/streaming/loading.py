@@ -11,7 +11,7 @@ from bankloom.plans.cleaning.rows import Cleaning, breaks_a_rule, drop_lineage
 from bankloom.plans.loading.landing import RAW_STEMS, land_lines
 from bankloom.sources.delimited import DELIVERY, as_lines, read_manifest, with_file_details
 from bankloom.sources.feed import file_stream
-from bankloom.sources.folders import materialize
+from bankloom.sources.folders import materialize, scratch_scope
 from bankloom.sources.tables import REMOVED
 from bankloom.streaming.runner import StreamJob, Streams
 
@@ -30,6 +30,7 @@ def land_new_files(
     names = f"{stem}*" if register is None else "*"
     text = file_stream(warehouse.spark, files_per_batch).text(inbox, recursiveFileLookup=True, pathGlobFilter=names)
 
+    @scratch_scope(warehouse.spark)
     def land(batch: DataFrame, _: int) -> None:
         lines = as_lines(batch)
         if register is not None:

@@ -91,5 +91,5 @@ def stream_payments_after_login(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_screen_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new transactions that touch an account of a watch-listed customer."""
-    listed = materialize(listed_accounts(*Bank(spark, data_dir).all_stored(ACCOUNTS, CUSTOMERS, SANCTIONS)))
+    listed = materialize(listed_accounts(*Bank(spark, data_dir).for_joining(ACCOUNTS, CUSTOMERS, SANCTIONS)))
     return activity.screen_payments(_subscribe(spark, data_dir), listed, _streams(spark)).result()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bankloom.sources.folders import scratch_scope
 from bankloom.sources.tables import KeyedTable, Table
 from bankloom.sources.warehouse import Warehouse
 
@@ -58,7 +59,8 @@ class Streams:
             if last.has_label(label):
                 # A repeated batch must still be computed, as that is what saves the query's state.
                 batch.write.format("noop").mode("append").save()
-            else:
+                return
+            with scratch_scope(batch.sparkSession):
                 write(batch, label)
 
         return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write_once))

@@ -5,23 +5,25 @@ from __future__ import annotations
 import pytest
 
 from bankloom.cli import FEED_IS_SILENT, ROWS_REJECTED, main
-from bankloom.entities import ENTITIES
 
 
 def test_files_become_a_stored_report(warehouse, tmp_path, capsys):
-    files = {name: entity.key for name, entity in ENTITIES.items()}
-    files["customers"] = "customer_id,zip\nc-1,7\nc-2,none"
-    files["accounts"] = "account_id,customer_id,balance\na-1,c-1,5\na-2,c-1,2.5"
-    for name, text in files.items():
-        (tmp_path / f"{name}.csv").write_text(text)
-    target = ["--warehouse", warehouse.root]
-    assert main(["land", *target, *[f"{name}={tmp_path}/{name}.csv" for name in files]]) == 0
-    assert main(["clean", *target, "--strict"]) == ROWS_REJECTED
+    def files(day, **texts):
+        for name, text in texts.items():
+            (tmp_path / f"{name}{day}.csv").write_text(text)
+        return [f"{name}={tmp_path}/{name}{day}.csv" for name in texts]
+
+    target, header = ["--warehouse", warehouse.root], "account_id,customer_id,balance"
+    first_day = files(1, customers="customer_id,zip\nc-1,7\nc-2,none", accounts=f"{header}\na-1,c-1,5\na-2,c-1,1")
+    clean = ["clean", *target, "--entities", "accounts", "customers"]
+    assert main(["land", *target, *first_day]) == 0
+    assert main([*clean, "--strict"]) == ROWS_REJECTED
     assert "zip:bad_number" in capsys.readouterr().err
-    assert main(["clean", *target]) == 0
-    assert main(["query", "customer_overview", "--data", warehouse.root, "--out", warehouse.root]) == 0
-    report = warehouse.output("customer_overview").read()
-    assert report.select("customer_id", "total_balance").collect() == [("C-1", 7.5)]
+    assert main(clean) == 0
+    assert main(["daily", *target, *files(2, accounts=f"{header}\na-2,c-1,2.5")]) == 0
+    assert main(["query", "branch_month_end_balances", "--data", warehouse.root, "--out", warehouse.root]) == 0
+    latest = max(warehouse.output("branch_month_end_balances").read().collect())
+    assert (latest.account_count, latest.total_balance) == (2, 7.5)
 
 
 def test_events_become_a_feed_and_a_replica(warehouse, sample_dir, tmp_path):

@@ -139,3 +139,10 @@ def test_quoted_line_breaks_land_when_allowed(spark, warehouse, deliver):
         (3, '"never closed', None),
         (4, None, None),
     ]
+
+
+def test_an_export_in_several_files_is_one_refresh(spark, warehouse, deliver, tmp_path):
+    deliver("alerts/1.csv", b"alert_id", b"1", day=1)
+    deliver("alerts/2.txt", b"case_id\talert_id", b"k\t2", day=2)
+    staging.refresh_all(spark, {"alerts": f"{tmp_path}/inbox/alerts"}, warehouse.root)
+    assert_same_rows(warehouse.staging("alerts").read().collect(), [("1", None), ("2", "k")])

@@ -54,7 +54,7 @@ def test_decline_scores_rank_later_transactions(spark, warehouse, large_sample_d
 
 
 def test_decline_scores_ignore_later_outcomes_and_the_saved_model_repeats_them(spark, odd_dir, tmp_path):
-    features = risk.transaction_features(*Bank(spark, odd_dir).all_stored(TRANSACTIONS, ACCOUNTS, MERCHANTS))
+    features = risk.transaction_features(*Bank(spark, odd_dir).for_joining(TRANSACTIONS, ACCOUNTS, MERCHANTS))
     is_later = F.col("ts").cast("date") >= "2024-05-01"
     opposite = features.where(is_later).replace({"POSTED": "DECLINED", "DECLINED": "POSTED"}, subset="status")
     scores = risk.score_decline_risk(features, "2024-05-01", str(tmp_path / "a")).drop("declined")

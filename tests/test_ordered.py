@@ -49,8 +49,17 @@ def test_a_busy_key_is_cut_into_small_blocks(spark):
         carry=lambda summary, _: summary,
         combine=lambda within, _: within,
     )
-    largest = ordered.scan_in_order(rows, ["key"], ["id"], size=rows_in_block).agg(F.max("size")).first()[0]
-    assert largest < 4_000
+    scanned = ordered.scan_in_order(rows, ["key"], ["id"], size=rows_in_block)
+    assert scanned.agg(F.max("size")).first()[0] < 2_000
+    assert "from_json" not in scanned._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_thousands_of_blocks_as_on_a_large_cluster(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "1000")
+    cluster.conf.set(ordered.MIN_BLOCK_ROWS_SETTING, "10")
+    numbered = ordered.scan_in_order(cluster.range(100_000), [], [-F.col("id")], place=ordered.row_number())
+    assert numbered.where(F.col("id") + F.col("place") == 100_000).count() == 100_000
 
 
 def test_weighted_median_is_the_lower_middle_value(spark):

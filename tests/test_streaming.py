@@ -99,7 +99,7 @@ def test_payments_after_login(spark, odd_dir, replay):
 
 
 def test_payment_screening(spark, odd_dir, replay):
-    listed = materialize(listed_accounts(*Bank(spark, odd_dir).all_stored(ACCOUNTS, CUSTOMERS, SANCTIONS)))
+    listed = materialize(listed_accounts(*Bank(spark, odd_dir).for_joining(ACCOUNTS, CUSTOMERS, SANCTIONS)))
 
     def job(messages, streams):
         return activity.screen_payments(messages, listed, streams)

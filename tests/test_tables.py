@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -16,9 +17,10 @@ from bankloom.operators.rules import ColumnRule
 from bankloom.plans.bank import Bank
 from bankloom.plans.cleaning import sql
 from bankloom.plans.cleaning.in_database import clean_in_database, copy_to_database, land_in_database
+from bankloom.session import in_parallel
 from bankloom.sources.database import Database, open_database
 from bankloom.sources.dataset import Dataset, scan_table
-from bankloom.sources.folders import CHECKPOINT_SETTING, materialize, scratch_path
+from bankloom.sources.folders import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from bankloom.sources.tables import REMOVED, KeyedTable
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -76,6 +78,14 @@ def test_steps_are_stored_in_the_shared_folder(spark):
     assert files and all(urlparse(path).path.startswith(urlparse(shared).path) for path in files)
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [files] = in_parallel(spark, lambda rows: materialize(rows).inputFiles(), [kept])
+    assert not any(Path(urlparse(path).path).exists() for path in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
