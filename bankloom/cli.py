@@ -52,14 +52,21 @@ FEED_JOBS = {
 }
 
 
+def _show_quarantine(warehouse: Warehouse, name: str) -> None:
+    problems = warehouse.quarantine(name).read().groupBy("entity", "problem").count()
+    problems.withColumnRenamed("count", "quarantined_lines").show(100)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append delimited files to the raw tables."""
     land_all(spark, dict(args.files), args.warehouse, multi_line=args.multi_line).show()
+    _show_quarantine(Warehouse(spark, args.warehouse), "landing")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the staging tables with full exports."""
     refresh_all(spark, dict(args.files), args.warehouse, multi_line=args.multi_line).show()
+    _show_quarantine(Warehouse(spark, args.warehouse), "staging")
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,6 +81,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         if name in manifest:
             lines = read_manifest(spark, {name: manifest[name]}, multi_line=args.multi_line)
             land_and_clean(lines, entity, warehouse).groupBy("action").count().toDF("action", name).show()
+    _show_quarantine(warehouse, "landing")
 
 
 def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,9 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructType
 
-from bankloom.functions.text import WHITE_SPACE, null_if_empty
+from bankloom.functions.text import WHITE_SPACE, null_if_empty, trimmed
 
 
 class SchemaError(ValueError):
@@ -78,5 +78,11 @@ def normalize_nulls(df: DataFrame) -> DataFrame:
 
 
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Pick the columns of ``schema`` by name and convert them; a value that does not fit becomes null."""
-    return df.select([named(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+    """Pick the columns of ``schema`` by name and convert them, ignoring padding. What does not fit becomes null."""
+    texts = {field.name for field in df.schema if isinstance(field.dataType, StringType)}
+
+    def convert(name: str, dtype: DataType) -> Column:
+        is_parsed = name in texts and not isinstance(dtype, StringType)
+        return (trimmed(named(name)) if is_parsed else named(name)).try_cast(dtype).alias(name)
+
+    return df.select([convert(field.name, field.dataType) for field in schema])

@@ -51,7 +51,7 @@ def _name_groups(labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, group, size`` for each node with an edge to another; a group is named after its least node.
 
-    The graph is contracted until no edge is left. Each node points at its least neighbour under a fresh
+    The graph shrinks until no edge is left. Each node points at its least neighbour under a fresh
     random order and merges two pointers along, so stars collapse at once and a chain of any length takes
     a logarithmic number of iterations.
     """

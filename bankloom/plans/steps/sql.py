@@ -36,14 +36,9 @@ NUMERIC_AMOUNTS = _before_and_after("transactions", "amount", sql.number("amount
 INTEGER_ZIPS = _before_and_after("customers", "zip", sql.integer("zip", 9))
 
 STORED_RAW_ACCOUNTS = "SELECT * FROM raw_accounts"
-DEVICES_IN_EXISTING_TABLE = "SELECT * FROM raw_devices"
-LOGINS_APPENDED_BY_NAME = "SELECT * FROM raw_logins"
-RELOADED_MERCHANTS = f"SELECT * EXCLUDE ({LINEAGE}) FROM raw_merchants WHERE NOT {FIRST_QUARTER}"
 DEVICES_WITHOUT_LINEAGE = f"SELECT * EXCLUDE ({LINEAGE}) FROM raw_devices"
 GEOS_WITH_A_KEY = "SELECT * FROM raw_geos WHERE geo_id IS NOT NULL"
 
-_TRIMMED_MERCHANT = ", ".join(f"nullif({sql.trimmed(name)}, '') AS {name}" for name in COLUMNS["merchants"])
-MERCHANTS_WITH_BLANKS_AS_NULL = f"SELECT {LINEAGE}, {_TRIMMED_MERCHANT} FROM raw_merchants"
 MERCHANTS_CAST_UNCLEANED = f"SELECT * EXCLUDE ({LINEAGE}) REPLACE ({sql.integer('mcc', 9)} AS mcc) FROM raw_merchants"
 
 MISSING_LOGIN_VALUES = f"""

@@ -33,7 +33,7 @@ def _kind(commit: str) -> str:
 
 
 def _as_file_name(label: str) -> str:
-    return quote(label, safe="").replace("%", "+")
+    return quote(label, safe="").replace(".", "%2E").replace("%", "+")
 
 
 class Table:
@@ -84,6 +84,10 @@ class Table:
         """Make ``rows`` the table's whole contents and schema."""
         self._write(rows, _REPLACE, label)
 
+    def compact(self) -> None:
+        """Rewrite the contents into one folder, which speeds up reading after many small writes."""
+        self.replace(self.read())
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, matching columns by name. A column they lack is null; an unknown one is an error."""
         self.ensure(rows.schema)
@@ -96,7 +100,7 @@ class Table:
         return self._scan(self._labelled(label), self.schema()).drop(_COMMIT)
 
     def _labelled(self, label: str) -> list[str]:
-        return [commit for commit in self._markers.names() if commit.split(".", 3)[3] == _as_file_name(label)]
+        return [commit for commit in self._markers.names() if commit.split(".")[2] == _as_file_name(label)]
 
     def _folder(self, commit: str) -> str:
         return f"{self.path}/{_COMMIT}={commit}"
@@ -125,8 +129,8 @@ class Table:
         return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])
 
     def _next_commit(self, kind: str, label: str) -> str:
-        # The random part keeps a retry clear of what a stopped attempt left behind.
-        return f"{len(self._markers.names()):010d}.{kind}.{uuid.uuid4().hex[:8]}.{_as_file_name(label)}"
+        """``<number>.<kind>.<label>.<random>``; the last keeps a retry clear of what a stopped attempt left."""
+        return f"{len(self._markers.names()):010d}.{kind}.{_as_file_name(label)}.{uuid.uuid4().hex[:8]}"
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = self._next_commit(kind, label)
@@ -175,7 +179,7 @@ class KeyedTable(Table):
         """
         self.ensure(changes.drop(REMOVED).schema)
         if len(self._live_commits()) > self.MAX_PENDING_CHANGES:
-            self.replace(self.read())
+            self.compact()
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         self._write(self._fit(changes, self._with_removed(self.schema())), _CHANGE, label)

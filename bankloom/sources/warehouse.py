@@ -18,7 +18,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = apply_defaults(spark)
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
