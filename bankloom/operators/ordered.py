@@ -26,6 +26,7 @@ DEFAULT_MIN_BLOCK_ROWS = 5_000
 MAX_BLOCKS = 8192
 BLOCKS_PER_PARTITION = 8
 SAMPLES_PER_BLOCK = 20
+KEY_SAMPLE_FRACTION = 0.01
 
 
 @dataclass(frozen=True)
@@ -159,15 +160,26 @@ def weighted_median(counts: DataFrame, keys: Sequence[str], value: str, weight:
     return ranked.where(middle.between(F.col("reached") - F.col(weight) + 1, F.col("reached"))).drop("reached", weight)
 
 
+def has_large_key(df: DataFrame, key: Column) -> bool:
+    """Whether, judging by a sample, some key has too many rows to be left to a single task."""
+    min_rows, max_blocks = _block_limits(df)
+    counts = df.sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    largest, sampled = counts.agg(F.max("count"), F.sum("count")).collect()[0]
+    return bool(sampled) and largest > max(min_rows * KEY_SAMPLE_FRACTION, sampled / max_blocks)
+
+
+def _block_limits(df: DataFrame) -> tuple[int, int]:
+    """The fewest rows that are worth a block of their own, and the most blocks that are worth having."""
+    conf = df.sparkSession.conf
+    min_rows = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    return min_rows, min(BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
+
+
 def _find_cuts(df: DataFrame, position: Column) -> list[Row]:
     """Positions, as text and in ascending order, that cut the large keys into blocks of similar size."""
-    conf = df.sparkSession.conf
+    min_rows, max_blocks = _block_limits(df)
     row_count = df.count()
-    blocks = min(
-        row_count // int(conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))),
-        BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
-        MAX_BLOCKS,
-    )
+    blocks = min(row_count // min_rows, max_blocks)
     if blocks < 2:
         return []
     sampled = df.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / row_count), seed=0).select(position.alias("position"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bankloom.entities import ENTITIES, LOGINS, TRANSACTIONS, Entity
 from bankloom.functions.text import NONE, normalize_code
 from bankloom.functions.times import epoch
-from bankloom.plans.cleaning.jobs import parents_first
-from bankloom.plans.cleaning.rows import Cleaning
+from bankloom.plans.cleaning.jobs import history_of, parents_first
+from bankloom.plans.cleaning.rows import Cleaning, clean_values
 from bankloom.sources.dataset import Dataset
 from bankloom.sources.folders import materialize
 
@@ -26,16 +26,28 @@ class Bank(Dataset):
         super().__init__(spark, folder)
         self._stored: dict[str, DataFrame] = {}
 
-    def cleaning(self, entity: Entity) -> Cleaning:
-        """The stages between an entity's raw and typed tables."""
+    def cleaning(self, entity: Entity, raw: DataFrame | None = None) -> Cleaning:
+        """The stages between an entity's raw table, or the part of it given as ``raw``, and its typed table."""
         parents = self.stored(ENTITIES[entity.parent]) if entity.parent else None
-        return Cleaning(self.raw(entity), entity, parents)
+        return Cleaning(self.raw(entity) if raw is None else raw, entity, parents)
 
     def typed(self, entity: Entity) -> DataFrame:
         """A typed table for a job that reads it once."""
         table = self.warehouse.typed(entity)
         return table.read() if table.exists() else self.cleaning(entity).typed
 
+    def typed_where(self, entity: Entity, condition: Column) -> DataFrame:
+        """The typed rows that meet a condition which few do.
+
+        Spark cannot filter before duplicates are resolved, since a row that fails may replace one that passes.
+        But a key none of whose rows pass cannot matter, so only the other keys are cleaned.
+        """
+        if self.warehouse.typed(entity).exists():
+            return self.typed(entity).where(condition)
+        raw = self.raw(entity)
+        candidates = clean_values(raw, entity).where(condition)
+        return self.cleaning(entity, history_of(candidates, raw, entity)).typed.where(condition)
+
     def stored(self, entity: Entity) -> DataFrame:
         """A typed table backed by files, for a job that reads it twice or joins to it.
 
@@ -57,6 +69,11 @@ def is_given(code: str) -> Column:
     return F.col(code) != NONE
 
 
+def is_large() -> Column:
+    """Whether a transaction's amount is large enough to be followed through the network."""
+    return F.col("amount") >= LARGE_TRANSFER
+
+
 def channel_code() -> Column:
     """The channel, which typed tables keep as it was written, as a code that is never null."""
     return F.coalesce(normalize_code("channel"), F.lit(NONE))

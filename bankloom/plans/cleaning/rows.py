@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.entities import ENTITIES, LINEAGE, Entity, Field
-from bankloom.functions.text import null_if_empty
+from bankloom.functions.text import normalize_code, null_if_empty
 from bankloom.operators.columns import compute_once, drop_null_keys, require_columns, union_all
-from bankloom.operators.dedupe import resolve
+from bankloom.operators.dedupe import Policy, resolve
+from bankloom.operators.ordered import has_large_key
 from bankloom.operators.rules import check_foreign_key
 
 UNKNOWN_PARENT = "unknown_parent"
@@ -80,6 +81,7 @@ class Cleaning:
 
     def __init__(self, raw: DataFrame, entity: Entity, parents: DataFrame | None = None):
         self.entity = entity
+        self._raw = raw
         self._parents = parents
         rows = clean_values(raw, entity)
         self.rows = drop_null_keys(rows, entity.key) if entity.keeps_first else rows
@@ -97,6 +99,9 @@ class Cleaning:
     def records(self) -> DataFrame:
         """One record per key with the lineage of the row that decided, before ``record_checks``."""
         versions = self.versions if self.record_checks else self.versions.drop("raw")
+        # This policy aggregates twice. Unless a key needs reducing before it travels, one shuffle serves both.
+        if self.entity.policy is Policy.LAST_DISTINCT and not has_large_key(self._raw, normalize_code(self.entity.key)):
+            versions = versions.repartition(self.entity.key)
         return resolve(versions, [self.entity.key], LINEAGE, self.entity.policy)
 
     @cached_property

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.text import normalize_code
 from bankloom.functions.times import time_literal
-from bankloom.plans.bank import FAILED_RESULTS, LARGE_TRANSFER, channel_code, timed
+from bankloom.plans.bank import FAILED_RESULTS, channel_code, is_large, timed
 from bankloom.plans.models.training import cross_predict, fit_risk_model, log_size, with_risk_score
 from bankloom.sources.folders import materialize
 
@@ -16,11 +16,11 @@ def customer_features(
     customers: DataFrame, accounts: DataFrame, transactions: DataFrame, logins: DataFrame, sanctions: DataFrame
 ) -> DataFrame:
     """One row per customer, active or not, describing identity checks, money movements and logins."""
-    is_large, is_out, channel = F.col("amount") >= LARGE_TRANSFER, F.col("side") == 0, channel_code()
+    is_out, channel = F.col("side") == 0, channel_code()
     moving = {
         "payments": F.count_if(is_out),
-        "large_out": F.count_if(is_large & is_out),
-        "large_in": F.count_if(is_large & ~is_out),
+        "large_out": F.count_if(is_large() & is_out),
+        "large_in": F.count_if(is_large() & ~is_out),
         "wires": F.count_if(channel == "WIRE"),
         "cash_amount": F.sum(F.when(channel == "CASH", F.col("amount"))),
         "declines": F.count_if(is_out & (F.col("status") == "DECLINED")),

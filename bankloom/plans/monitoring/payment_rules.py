@@ -15,7 +15,7 @@ from bankloom.functions.numbers import MONEY, as_total, total
 from bankloom.functions.times import DAY, HOUR, epoch_seconds, plus_seconds, seconds_between
 from bankloom.operators.ordered import previous, row_number, running_sum, scan_in_order, weighted_median
 from bankloom.operators.temporal import as_of_join, sum_in_range
-from bankloom.plans.bank import LARGE_TRANSFER, channel_code, is_given, payments, transfers
+from bankloom.plans.bank import channel_code, is_given, is_large, payments, transfers
 from bankloom.sources.folders import materialize
 
 BLOCKED_STATUSES = ("FROZEN", "CLOSED")
@@ -86,8 +86,7 @@ def find_split_cash(transactions: DataFrame, hours: int = 72, min_payments: int
 def find_pass_through(transactions: DataFrame, hours: int = 24, share: Decimal = Decimal("0.9")) -> DataFrame:
     """The large transfers of which the receiver sends at least ``share`` on within ``hours``."""
     moves = materialize(transfers(transactions))
-    large = moves.where(F.col("amount") >= LARGE_TRANSFER)
-    incoming = large.selectExpr("txn_id", "dst AS account_id", "ts", "amount AS in_amount")
+    incoming = moves.where(is_large()).selectExpr("txn_id", "dst AS account_id", "ts", "amount AS in_amount")
     outgoing = moves.withColumnRenamed("src", "account_id")
     start, end = plus_seconds("ts", 1), plus_seconds("ts", hours * HOUR + 1)
     sent_on = sum_in_range(
@@ -101,7 +100,7 @@ def find_new_payee_transfers(transactions: DataFrame, min_earlier: int = 3, fact
     """The large first transfers to a payee that are over ``factor`` times the sender's earlier average."""
     moves = materialize(transfers(transactions))
     firsts = moves.groupBy("src", "dst").agg(F.min(F.struct("ts", "txn_id", "amount")).alias("first"))
-    large_firsts = firsts.select("first.*").where(F.col("amount") >= LARGE_TRANSFER)
+    large_firsts = firsts.select("first.*").where(is_large())
     so_far = scan_in_order(moves, ["src"], ["ts", "txn_id"], place=row_number(), sent=running_sum("amount"))
     count, earlier = F.col("place") - 1, F.col("sent") - F.col("amount")
     return (

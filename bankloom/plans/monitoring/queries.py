@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.entities import ACCOUNTS, CUSTOMERS, GEOS, LOGINS, SANCTIONS, TRANSACTIONS
-from bankloom.plans.bank import Bank
+from bankloom.plans.bank import Bank, channel_code
 from bankloom.plans.monitoring import alerts, login_rules, payment_rules, screening
 from bankloom.plans.reporting.wide_tables import account_periods
 from bankloom.sources.folders import materialize
@@ -23,7 +23,7 @@ def dormant_account_wakeups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_cash_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash payments that were split to stay under the reporting limit."""
-    return payment_rules.find_split_cash(Bank(spark, data_dir).typed(TRANSACTIONS))
+    return payment_rules.find_split_cash(Bank(spark, data_dir).typed_where(TRANSACTIONS, channel_code() == "CASH"))
 
 
 def rapid_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:

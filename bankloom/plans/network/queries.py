@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankloom.entities import ACCOUNTS, CUSTOMERS, LOGINS, SANCTIONS, TRANSACTIONS
-from bankloom.plans.bank import LARGE_TRANSFER, Bank, transfers
+from bankloom.plans.bank import Bank, is_large, transfers
 from bankloom.plans.monitoring.alerts import alerted_customers
 from bankloom.plans.monitoring.screening import listed_accounts
 from bankloom.plans.network import identities, money_flows
 
 
-def _large_transfers(transactions: DataFrame) -> DataFrame:
-    return transfers(transactions).where(F.col("amount") >= LARGE_TRANSFER)
+def _large_transfers(bank: Bank) -> DataFrame:
+    return transfers(bank.typed_where(TRANSACTIONS, is_large()))
 
 
 def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +39,13 @@ def watch_list_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_funds_from_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and how soon large transfers could have carried the money of alerted customers."""
     bank = Bank(spark, data_dir)
-    transactions, accounts = bank.for_joining(TRANSACTIONS, ACCOUNTS)
-    origins = accounts.join(alerted_customers(bank.change_events()), "customer_id", "left_semi")
-    return money_flows.earliest_arrivals(_large_transfers(transactions), origins)
+    origins = bank.typed(ACCOUNTS).join(alerted_customers(bank.change_events()), "customer_id", "left_semi")
+    return money_flows.earliest_arrivals(_large_transfers(bank), origins)
 
 
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large sums that return to their sender through up to three other accounts within three days."""
-    return money_flows.round_trips(_large_transfers(Bank(spark, data_dir).typed(TRANSACTIONS)))
+    return money_flows.round_trips(_large_transfers(Bank(spark, data_dir)))
 
 
 def transfer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
