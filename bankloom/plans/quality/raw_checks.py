@@ -13,14 +13,13 @@ from bankloom.functions.text import code_or_none, normalize_code, null_if_empty,
 from bankloom.functions.times import is_ambiguous_date, parse_time
 from bankloom.operators.columns import compute_once, literal_values
 from bankloom.operators.rules import MISSING, check_primary_key
-from bankloom.plans.cleaning.rows import Cleaning, breaks_a_rule, clean_values, violations, where_valid
+from bankloom.plans.cleaning.rows import Cleaning, breaks_a_rule, clean_values, offenders, violations
 from bankloom.sources.folders import materialize
 
 
 def rule_violations(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every value that is missing, too long or a bad number, judging each row on its own."""
-    offenders = where_valid(Cleaning(raw, entity).rows, entity.fields, valid=False)
-    return offenders.select(*LINEAGE, F.inline(violations(entity.fields)))
+    return offenders(Cleaning(raw, entity).rows, entity.fields).select(*LINEAGE, F.inline(violations(entity.fields)))
 
 
 def check_not_null(raw: DataFrame, entity: Entity) -> DataFrame:
