@@ -23,25 +23,41 @@ _JSON_TYPES = {
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
-def parse_json(data: Column | str) -> Column:
-    """Parse text or bytes that are valid UTF-8 and exactly one JSON value into a variant, else null."""
-    text = as_column(data).cast("string")
-    # Spark ignores whatever follows the first value. Putting the text in an array with its own hash
-    # behind it shows whether the parser got through all of it.
+def _parse_marked(text: Column) -> tuple[Column, Column]:
+    """The first JSON value in a text, and whether that was all of the text.
+
+    Spark ignores whatever follows the first value. Putting the text in an array with its own hash behind it
+    shows whether the parser got through to the end.
+    """
     end_mark = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
+    return F.variant_get(pair, "$[0]", "variant"), F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(end_mark)
 
-    def first_if_whole(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == end_mark
-        return F.when(is_whole, F.variant_get(parsed, "$[0]", "variant"))
 
-    return F.when(is_utf8(text), F.transform(F.array(pair), first_if_whole)[0])
+def _parse_whole(text: Column) -> Column:
+    value, is_whole = _parse_marked(text)
+    # Unlike ``when``, this always evaluates both parts, which lets Spark share one parse between them.
+    return F.get(F.array(value), F.when(is_whole, 0))
+
+
+def _object_text(data: Column | str) -> Column:
+    text = as_column(data).cast("string")
+    return F.when(is_utf8(text) & (text.startswith("{") | text.rlike(r"\A\s+\{")), text)
+
+
+def parse_json(data: Column | str) -> Column:
+    """Parse text or bytes that are valid UTF-8 and exactly one JSON value into a variant, else null."""
+    return _parse_whole(F.try_validate_utf8(as_column(data).cast("string")))
 
 
 def parse_object(data: Column | str) -> Column:
     """Like ``parse_json``, but null unless the value is an object."""
-    opening = F.ltrim(as_column(data).cast("string"), F.lit(" \t\r\n"))
-    return F.when(is_utf8(data) & opening.startswith("{"), parse_json(data))
+    return _parse_whole(_object_text(data))
+
+
+def is_json_object(data: Column | str) -> Column:
+    """Whether ``parse_object`` would succeed."""
+    return _parse_marked(_object_text(data))[1]
 
 
 def json_type(value: Column | str) -> Column:
@@ -80,20 +96,20 @@ def _values_differ(left: Column, right: Column) -> Column:
 
 
 def differing_fields(left: Column | str, right: Column | str) -> Column:
-    """The names of the fields whose values differ between two JSON objects; null unless both are objects."""
+    """The names of the fields whose values differ between two results of ``object_fields``."""
 
     def compare(old: Column, new: Column) -> Column:
         names = F.array_union(F.map_keys(old), F.map_keys(new))
         return F.filter(names, lambda name: _values_differ(old[name], new[name]))
 
     # Passing the objects as arguments has each parsed once rather than once per field.
-    return F.zip_with(F.array(object_fields(left)), F.array(object_fields(right)), compare)[0]
+    return F.zip_with(F.array(left), F.array(right), compare)[0]
 
 
 def objects_differ(left: Column | str, right: Column | str) -> Column:
     """Whether two texts are both JSON objects and differ in more than order, spelling and null fields."""
-    differences = F.when(as_column(left) != as_column(right), F.array_size(differing_fields(left, right)))
-    return F.coalesce(differences, F.lit(0)) > 0
+    differences = F.array_size(differing_fields(object_fields(left), object_fields(right)))
+    return F.coalesce(F.when(as_column(left) != as_column(right), differences), F.lit(0)) > 0
 
 
 def field_as_written(text: Column | str, name: Column) -> Column:

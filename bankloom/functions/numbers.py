@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from bankloom.functions.text import SPACE, as_column
+from bankloom.functions.text import SPACE, as_column, null_if_empty
 
 MONEY = DecimalType(10, 2)
 MONEY_TOTAL = DecimalType(20, 2)
@@ -45,7 +45,8 @@ def round_money(text: Column | str, default: str = "0") -> Column:
 def strict_integer(text: Column | str, digits: int = 9) -> Column:
     """Read an integer of at most ``digits`` digits, leading zeros aside. Anything else gives null."""
     integer = F.regexp_extract(text, _padded(rf"[+-]?0*\d{{1,{digits}}}"), 1)
-    return integer.try_cast("int" if digits <= 9 else "bigint")
+    # A failed cast to an integer costs Spark an exception, so other text is made null first.
+    return null_if_empty(integer).try_cast("int" if digits <= 9 else "bigint")
 
 
 def as_total(amount: Column | str) -> Column:

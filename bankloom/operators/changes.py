@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankloom.functions.json_values import json_field, parse_object
+from bankloom.functions.json_values import is_json_object, json_field, parse_object
 from bankloom.operators.columns import compute_once
 from bankloom.operators.merge import pair_versions
 
@@ -108,7 +108,7 @@ def flat_value() -> Column:
     fields = F.regexp_extract("row", r"(?s)\A\s*+\{\s*+(.*)\}\s*+\z", 1)
     metadata = F.substr(F.to_json(F.struct(*METADATA), _KEEP_NULLS), F.lit(2))
     spliced = F.concat(F.lit("{"), F.concat_ws(",", F.nullif(fields, F.lit("")), metadata))
-    return F.when(parse_object("row").isNotNull(), spliced)
+    return F.when(is_json_object("row"), spliced)
 
 
 def to_messages(events: DataFrame, prefix: str, partitions: int) -> DataFrame:

@@ -33,10 +33,11 @@ def require_columns(df: DataFrame, names: Iterable[str], table: str) -> DataFram
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 
-    Catalyst copies an expression into every filter that uses it, but never out of a generator.
+    Catalyst copies an expression into every filter that uses it, but not through a generator.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return df.select(*[named(name) for name in df.columns if name not in columns], F.inline(F.array(values)))
+    computed = df.withColumns(columns)
+    others = [named(name) for name in computed.columns if name not in columns]
+    return computed.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.entities import SOURCE_SCHEMAS
-from bankloom.functions.json_values import differing_fields, field_as_written, objects_differ, parse_object
+from bankloom.functions.json_values import (
+    differing_fields,
+    field_as_written,
+    is_json_object,
+    object_fields,
+    objects_differ,
+    parse_object,
+)
 from bankloom.operators import changes
 from bankloom.operators.changes import DELETE, INSERT, OPS, UPDATE
 from bankloom.operators.columns import compute_once
@@ -45,7 +52,7 @@ def replay(events: DataFrame, tables: Sequence[str] = CAPTURED_TABLES) -> DataFr
     """The current ``row_image`` of every key that was not deleted last. Unreadable events are ignored."""
     keyed = _captured(events, tables).dropna(subset="row_key")
     is_delete = F.col("op") == DELETE
-    usable = keyed.where(is_delete | parse_object("row_after").isNotNull())
+    usable = keyed.where(is_delete | is_json_object("row_after"))
     states = usable.select(*ROW, "change_id", F.when(~is_delete, F.col("row_after")).alias("row_image")).distinct()
     rows = states.groupBy(*ROW).agg(
         F.max_by("row_image", "change_id").alias("row_image"),
@@ -72,7 +79,8 @@ def field_changes(events: DataFrame) -> DataFrame:
     details = ["table_name", "row_key", "source_ts_ms"]
     updates = _captured(events).where(F.col("op") == UPDATE)
     name = F.col("field_name")
-    changed = updates.withColumn("field_name", F.explode(differing_fields("row_before", "row_after")))
+    parsed = compute_once(updates, old=object_fields("row_before"), new=object_fields("row_after"))
+    changed = parsed.withColumn("field_name", F.explode(differing_fields("old", "new")))
     old, new = field_as_written("row_before", name), field_as_written("row_after", name)
     return changed.select("change_id", name, *details, old.alias("old_value"), new.alias("new_value")).distinct()
 

@@ -11,6 +11,7 @@ from bankloom.entities import ACCOUNTS
 from bankloom.functions.json_values import json_type, object_fields
 from bankloom.functions.text import normalize_code
 from bankloom.operators.changes import DELETE
+from bankloom.operators.columns import compute_once
 from bankloom.operators.dedupe import last_row_by_key
 from bankloom.operators.merge import pair_versions
 from bankloom.operators.messages import read_changes
@@ -64,9 +65,9 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def observed_fields(messages: DataFrame) -> DataFrame:
     """Every field and JSON type in each topic's objects: how often, and from when to when."""
-    fields = F.map_entries(object_fields("msg_value"))
+    parsed = compute_once(messages, fields=object_fields("msg_value"))
     # Every object yields one extra null entry, so the pass that counts fields also counts objects.
-    entries = messages.select("topic", "sent_at", F.inline(F.array_append(fields, None)))
+    entries = parsed.select("topic", "sent_at", F.inline(F.array_append(F.map_entries("fields"), None)))
     counts = entries.groupBy("topic", F.col("key").alias("field_name"), json_type("value").alias("json_type")).agg(
         F.count("*").alias("message_count"),
         F.min("sent_at").alias("first_sent_at"),

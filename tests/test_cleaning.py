@@ -6,9 +6,11 @@ from datetime import datetime
 
 import pytest
 
-from bankloom.entities import ACCOUNTS, BRANCHES, CUSTOMERS, ENTITIES, GEOS, MERCHANTS
+from bankloom.entities import ACCOUNTS, BRANCHES, CUSTOMERS, DEVICES, ENTITIES, GEOS, MERCHANTS, TRANSACTIONS
 from bankloom.operators.columns import SchemaError
+from bankloom.plans.bank import Bank, is_large
 from bankloom.plans.cleaning import jobs, sql
+from bankloom.plans.cleaning.rows import Cleaning
 from bankloom.plans.reporting import queries as reports
 from bankloom.plans.reporting.sql import CUSTOMER_OVERVIEW
 from bankloom.sources.tables import KeyedTable
@@ -110,3 +112,19 @@ def test_a_stopped_run_is_finished_without_redoing_tables(spark, monkeypatch, wa
     for name, entity in ENTITIES.items():
         assert_matches_sql(warehouse.typed(entity).read(), sql.TYPED[name], odd_dir)
     assert_matches_sql(reports.customer_overview(spark, warehouse.root), CUSTOMER_OVERVIEW, odd_dir)
+
+
+@pytest.mark.parametrize(("key", "shuffles"), [("id", 1), ("if(id % 3 = 0, 0, id)", 2)], ids=["even", "one busy key"])
+def test_rows_are_shuffled_once_unless_a_key_must_be_reduced_first(spark, key, shuffles):
+    lineage = ["TIMESTAMP_NTZ '2024-01-01' AS ingest_ts", "'in.csv' AS source_file", "id AS rownum_in_file"]
+    values = [f"string({key}) AS device_id", "'f' AS fingerprint", "string(id % 7) AS os", "'m' AS model"]
+    typed = Cleaning(spark.range(30_000).selectExpr(*lineage, *values), DEVICES).typed
+    assert typed._jdf.queryExecution().executedPlan().toString().count("Exchange") == shuffles
+    assert typed.where("device_id = '0'").first().os == ("0" if shuffles == 1 else "4")
+
+
+def test_a_pushed_filter_still_sees_the_version_that_replaced_a_match(spark, warehouse, raw):
+    amounts = [("T-1", "9000"), ("T-1", "5"), ("T-2", "5"), (" t-2", "9000"), ("T-3", "5")]
+    warehouse.raw(TRANSACTIONS).append(raw(TRANSACTIONS, *[{"txn_id": key, "amount": a} for key, a in amounts]))
+    large = Bank(spark, warehouse.root).typed_where(TRANSACTIONS, is_large())
+    assert [row.txn_id for row in large.collect()] == ["T-2"]
