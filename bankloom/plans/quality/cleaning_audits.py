@@ -111,10 +111,12 @@ def rejection_costs(cleaning: Cleaning) -> DataFrame:
     """Per column and rule: the rows it rejects, their keys, and how many of those keys end up with no typed row."""
     key = cleaning.entity.key
     reasons = cleaning.rejected.select(normalize_code(key).alias(key), F.explode("reasons").alias("reason"))
+    # Unless the resolved record is checked too, any valid row saves its key, and none need be resolved.
+    saved = (cleaning.typed if cleaning.record_checks else cleaning.versions).select(key).distinct()
     return (
         reasons.groupBy(key, "reason")
         .count()
-        .join(cleaning.typed.select(key, F.lit(True).alias("is_typed")), key, "left")
+        .join(saved.withColumn("is_typed", F.lit(True)), key, "left")
         .groupBy(F.split("reason", ":")[0].alias("column_name"), F.split("reason", ":")[1].alias("rule"))
         .agg(
             F.sum("count").alias("rejected_rows"),
