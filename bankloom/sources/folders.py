@@ -50,10 +50,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file; it is an error if it exists."""
         stream = self._files.create(self._path.suffix(f"/{name}"), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -97,9 +100,13 @@ def _scratch_root(spark: SparkSession) -> str:
     return _scratch_roots[owner]
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own folder under ``spark.checkpoint.dir``."""
-    return f"{_scope.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+def scratch_path(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """An unused path in this application's own folder under ``spark.checkpoint.dir``.
+
+    It is freed with the enclosing ``scratch_scope``, or, if there is none or it is ``lasting``, at exit.
+    """
+    scope = None if lasting else _scope.get()
+    return f"{scope or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -113,13 +120,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into shared scratch space and read it back.
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), path: str | None = None, **options: str) -> DataFrame:
+    """Compute ``df`` once into shared scratch space, with the Parquet ``options``, and read it back.
 
     The result survives the loss of any executor, later reads prune its columns, and Spark knows its true
-    size when it decides whether to broadcast it.
+    size when it decides whether to broadcast it. A ``path`` taken before a ``scratch_scope`` outlives it.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "step")
-    df.write.partitionBy(*partition_by).parquet(path)
+    path = path or scratch_path(spark, "step")
+    df.write.options(**options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
