@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -26,6 +26,7 @@ class Folder:
         self._jvm = spark.sparkContext._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._own_children: dict[str, JavaObject] = {}
 
     def names(self) -> list[str]:
         """The sorted names inside the folder; none if it is absent."""
@@ -35,6 +36,10 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def uri(self) -> str:
+        """The path with its file system's scheme, for readers and writers that lack Hadoop's settings."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -75,6 +80,17 @@ class Folder:
         finally:
             self._files.delete(child, True)
 
+    def own_child(self) -> str:
+        """Make a folder with a unique name in this one, which stays unless this same object frees it."""
+        child = self._new_child()
+        self._own_children[child.toString()] = child
+        return child.toString()
+
+    def free_own_children(self, unneeded: Collection[str]) -> None:
+        """Remove the folders that ``own_child`` made and that are among ``unneeded``. Any other path is left."""
+        for name in [name for name in self._own_children if name in unneeded]:
+            self._files.delete(self._own_children.pop(name), True)
+
     def _new_child(self) -> JavaObject:
         child = self._files.makeQualified(self._path.suffix(f"/bankloom-{uuid.uuid4().hex}"))
         self._files.mkdirs(child)

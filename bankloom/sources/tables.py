@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +55,10 @@ class Table:
         """Whether no rows have ever been written."""
         return all(_kind(commit) == _CREATE for commit in self._markers.names())
 
+    def labels(self) -> list[str]:
+        """The labels of the writes that have one, oldest first."""
+        return [unquote(label.replace("+", "%")) for name in self._markers.names() if (label := name.split(".")[2])]
+
     def has_label(self, label: str) -> bool:
         return bool(self._labelled(label))
 
@@ -97,6 +101,10 @@ class Table:
         """Append unless a write with this label has been made, and return that write's rows as stored."""
         if not self.has_label(label):
             self.append(rows, label)
+        return self.read_labelled(label)
+
+    def read_labelled(self, label: str) -> DataFrame:
+        """The rows of the write with this label."""
         return self._scan(self._labelled(label), self.schema()).drop(_COMMIT)
 
     def _labelled(self, label: str) -> list[str]:
