@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from bankloom.llm.decontamination import find_benchmark_overlap
 from bankloom.llm.exact_dedup import find_exact_duplicates, without_white_space
 from bankloom.llm.language_id import identify_languages, learn_profiles
-from bankloom.llm.packing import count_packing_groups, cut_documents, place_pieces
+from bankloom.llm.line_dedup import remove_aligned_blocks
+from bankloom.llm.packing import count_packing_groups, cut_documents, pack_documents, place_pieces
 from bankloom.llm.simhash import find_near_duplicates
+from bankloom.llm.suffix_dedup import remove_repeated_passages
+from bankloom.llm.token_shards import write_training_shards
 from bankloom.llm.tokens import Vocabulary
+from bankloom.llm.toxicity import learn_toxicity, score_toxicity
+from bankloom.sources.folders import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -21,6 +26,17 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from each document the 50-byte strings that an earlier one has, and sum up what went and what is left."""
+    return remove_repeated_passages(_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a 13-word passage of the benchmark, and flag it from 5%."""
     return find_benchmark_overlap(_table(spark, data_dir), _table(spark, data_dir, "benchmark")).select(
@@ -56,3 +72,24 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and keep the longest of each group."""
     return find_exact_duplicates(_table(spark, data_dir), without_white_space, prefer_longest=True)
+
+
+def texts_without_copied_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the blocks of lines that align with an earlier document."""
+    return remove_aligned_blocks(_table(spark, data_dir))
+
+
+def training_shard_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all documents as shuffled binary shards, by default to scratch space, and list where each sequence is."""
+    vocabulary = Vocabulary()
+    id_bytes = vocabulary.id_bytes()
+    pieces = pack_documents(_table(spark, data_dir), vocabulary, id_bytes=id_bytes)
+    return write_training_shards(pieces, folder or scratch_path(spark, "shards"), "epoch-0", id_bytes=id_bytes)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with a fifth of the labels held out of learning."""
+    docs, held_out = _table(spark, data_dir), _fold(5) == 0
+    scores = score_toxicity(docs, learn_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_clauses")
