@@ -17,8 +17,8 @@ from bankloom.llm.clause_grammar import CUE_WORDS, ClauseGrammar, Symbol
 from bankloom.llm.corpus import document_texts, map_texts, sample_per_label
 from bankloom.sources.folders import materialize
 
-# A term is a whole word, or a stem of one of these lengths followed by this mark.
-STEM_LENGTHS, STEM_MARK = (6, 5, 4), "*"
+# A term is a whole word, or a stem of one of these lengths followed by a mark that stands for any ending.
+STEM_LENGTHS, STEM_MARK = (7, 6, 5, 4, 3), "*"
 MAX_CANDIDATE_TERMS = 5000
 DEFAULT_THRESHOLD = 0.5
 
@@ -37,7 +37,7 @@ class ToxicityModel:
     grammar: ClauseGrammar = field(default_factory=ClauseGrammar)
 
     def _classify(self, word: str) -> tuple[Symbol, float]:
-        for term in (word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS)):
+        for term in (word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(word))):
             if term in self.insults:
                 return Symbol.INSULT, self.insults[term]
         symbol = _CUES.get(word, Symbol.OTHER)
@@ -75,7 +75,7 @@ def _terms(lessons: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
     words = lessons.select("doc_id", "label", words.alias("words"))
     stems = [
-        F.expr(f"transform(filter(words, w -> length(w) >= {length}), w -> concat(left(w, {length}), '{STEM_MARK}'))")
+        F.expr(f"transform(filter(words, w -> length(w) > {length}), w -> concat(left(w, {length}), '{STEM_MARK}'))")
         for length in STEM_LENGTHS
     ]
     return words.select("doc_id", "label", F.explode_outer(F.array_distinct(F.concat("words", *stems))).alias("term"))
