@@ -8,7 +8,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,8 @@ from bankloom.llm.arrays import ASCII_WHITE_SPACE, binary_array, flat_bytes, off
 from bankloom.llm.corpus import map_texts
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# A Python worker remembers the ids of this many words of up to this many bytes, in about 150 MB.
-MAX_REMEMBERED_WORDS, MAX_REMEMBERED_BYTES = 1_000_000, 48
+# A Python worker remembers words and their ids up to this many bytes.
+MAX_REMEMBERED_BYTES = 64 << 20
 
 # The settings of a tokenizer that lower-cases its text, drops white space and encodes each word by itself.
 WORD_BY_WORD = {
@@ -48,83 +48,77 @@ WORD_BY_WORD = {
     },
 }
 
-_SPACE, _LETTER, _STOP, _OTHER = range(4)
-_BYTE_KINDS = bytes(
-    _SPACE if byte in ASCII_WHITE_SPACE else _LETTER if bytes([byte]).isalpha() else _STOP if byte in b".,;:!?" else _OTHER
-    for byte in range(256)
-)
-_SMALL_LATIN_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+_STOPS = ".,;:!?"
+_IS_SPACE, _IS_STOP = (bytes(byte in chosen for byte in range(256)) for chosen in (ASCII_WHITE_SPACE, _STOPS.encode()))
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The byte-level alphabet writes the unprintable bytes above 127, in order, as the characters from U+0122 on.
 _BYTE_ALPHABET = {byte: 0x122 + place for place, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Cut after white space, and between a Latin letter and a punctuation mark; no token runs across either."""
+    raw, opens = data.tobytes(), np.ones(len(data) + 1, bool)
+    opens[1:] = np.frombuffer(raw.translate(_IS_SPACE), bool)
+    stops = np.flatnonzero(np.frombuffer(raw.translate(_IS_STOP), bool))
+    lead, last = data.take(stops - 2, mode="clip"), data.take(stops - 1, mode="clip") | 0x20
+    opens[stops] |= ((last >= ord("a")) & (last <= ord("z"))) | ((lead == 0xC3) & (last != 0xB7))
+    opens[offsets] = True
+    return np.flatnonzero(opens)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, many times faster if it works word by word.
 
-    Each distinct word is then encoded once per worker, and the ids of a batch are gathered with NumPy.
+    Each distinct word is then encoded once per worker, and the ids of a batch are gathered by Arrow.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
         settings = json.loads(definition)
-        self._added = [token["content"] for token in settings["added_tokens"]]
-        self._word_by_word = all(settings[name] == value for name, value in WORD_BY_WORD.items()) and not any(
-            token["normalized"] for token in settings["added_tokens"]
+        self._word_by_word = all(settings[name] == value for name, value in WORD_BY_WORD.items()) and all(
+            re.fullmatch(rf"<[^\s{_STOPS}]+>", token["content"]) for token in settings["added_tokens"]
         )
-        self._remembered: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text's ids followed by the total."""
         if not self._word_by_word:
-            return self._encode_whole(texts)
-        # Added tokens are matched before lower-casing, so the texts that may hold one are left to the tokenizer.
-        pattern = "|".join(re.escape(token) for token in self._added) or r"[^\s\S]"
-        is_special = pc.match_substring_regex(texts, pattern, ignore_case=True)
-        ids, offsets = self._encode_words(pc.if_else(is_special, "", texts))
-        rows = pc.indices_nonzero(is_special).to_numpy()
-        if not len(rows):
-            return ids, offsets
-        more_ids, more_offsets = self._encode_whole(texts.take(rows))
-        lengths = np.diff(offsets)
-        lengths[rows] = np.diff(more_offsets)
-        return np.insert(ids, np.repeat(offsets[rows], lengths[rows]), more_ids), offsets_of(lengths)
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = [
-            np.array(encoding.ids, np.uint32)
-            for rows in slices_by_size(texts, 1 << 18)
-            for encoding in self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-        ]
-        return np.concatenate(parts), offsets_of(np.array([len(part) for part in parts]))
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Cut at white space, and between a letter and a punctuation mark; no token runs across either."""
-        data, offsets = flat_bytes(pc.ascii_lower(texts))
-        kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
-        opens = np.ones(len(data) + 1, bool)
-        opens[1:-1] = (kinds[:-1] == _SPACE) | ((kinds[:-1] == _LETTER) & (kinds[1:] == _STOP))
-        opens[offsets] = True
-        bounds = np.flatnonzero(opens)
-        words = pc.ascii_rtrim_whitespace(binary_array(data, bounds).view(pa.string())).dictionary_encode()
-        known = self._remembered.get
-        encoded = [known(word) or self._encode_word(word) for word in words.dictionary.view(pa.binary()).to_numpy(False)]
-        id_bytes, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+            id_bytes, offsets = flat_bytes(self._encode_whole(texts))
+            return id_bytes.view(np.uint32), offsets // 4
+        data, offsets = flat_bytes(texts)
+        bounds = _word_bounds(data, offsets)
+        spellings = pc.ascii_rtrim_whitespace(binary_array(data, bounds).view(pa.string())).dictionary_encode()
+        is_latin = pc.match_substring_regex(spellings.dictionary, _LATIN_WORD)
+        words = pc.if_else(is_latin, pc.utf8_lower(spellings.dictionary), spellings.dictionary).dictionary_encode()
+        id_bytes, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices).take(spellings.indices))
         return id_bytes.view(np.uint32), word_offsets[np.searchsorted(bounds, offsets)] // 4
 
-    def _encode_word(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,;:!?")
-        if not _SMALL_LATIN_LETTERS.fullmatch(stem):
-            ids = array("I", self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids)
-        elif stem == word:
-            ids = array("I", [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_ALPHABET))])
-        else:
-            return b"".join(self._remembered.get(part) or self._encode_word(part) for part in (stem, word[len(stem) :]))
-        if len(self._remembered) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_BYTES:
-            self._remembered[word] = ids.tobytes()
-        return ids.tobytes()
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word, as bytes."""
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        unknown = np.flatnonzero(places < 0)
+        is_latin = pc.match_substring_regex(words.take(unknown), _LATIN_WORD).to_numpy(zero_copy_only=False)
+        latin, other = unknown[is_latin], unknown[~is_latin]
+        places[np.concatenate([latin, other])] = len(self._words) + np.arange(len(unknown))
+        ids = pa.concat_arrays([self._ids, self._encode_latin(words.take(latin)), self._encode_whole(words.take(other))])
+        if self._words.nbytes + ids.nbytes < MAX_REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(latin), words.take(other)]), ids
+        return ids.take(places)
+
+    def _encode_latin(self, words: pa.Array) -> pa.Array:
+        """A word of small Latin letters needs neither normalising nor splitting, and goes straight to the merges."""
+        merge = self._tokenizer.model.tokenize
+        spelled = " ".join(words.to_pylist()).encode().decode("latin-1").translate(_BYTE_ALPHABET).split()
+        return pa.array([array("I", [token.id for token in merge(word)]).tobytes() for word in spelled], pa.binary())
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = (one for rows in slices_by_size(texts, 1 << 18) for one in encode(texts[rows].to_pylist()))
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -153,4 +147,8 @@ class Vocabulary:
     ) -> DataFrame:
         """Encode ``doc_id, text`` and turn each batch into ``function(doc_ids, token_ids, offsets)``."""
         definition = texts.sparkSession.sparkContext.broadcast(self.definition)
-        return map_texts(texts, lambda ids, part: function(ids, *_encoder(definition.value).encode(part)), schema, 4 << 20)
+
+        def encode(doc_ids: np.ndarray, batch: pa.Array) -> Sequence:
+            return function(doc_ids, *_encoder(definition.value).encode(batch))
+
+        return map_texts(texts, encode, schema, max_bytes=8 << 20)
