@@ -32,7 +32,7 @@ DEALT_SUFFIXES, FAN_OUT = 300_000, 512
 MAX_CROWDED_ANCHORS = 100_000
 
 BLOCKS = "shard long, block binary"
-MATCHES = "doc_id long, anchor int, start int, end int, echo_at int"
+MATCHES = "doc_id long, origin int, start int, end int, shift int"
 # Blocks are compressed already, and a few of them make a row group.
 _BLOCK_FILES = {
     "compression": "none",
@@ -158,10 +158,10 @@ class SuffixIndex:
             self._scan(level).write.parquet(matches, compression="zstd")
             self._commit([*self.levels, (1, level)], {**self._batches, name: matches})
         found = self.spark.read.schema(MATCHES).parquet(self._batches[name])
-        direct = found.where("echo_at IS NULL").drop("echo_at")
-        echoes = found.where("echo_at IS NOT NULL").selectExpr("doc_id", "anchor", "echo_at - anchor AS shift")
-        echoed = direct.join(echoes.hint("shuffle_hash"), ["doc_id", "anchor"])
-        return direct.drop("anchor").union(echoed.selectExpr("doc_id", "start + shift", "end + shift"))
+        direct = found.where("shift IS NULL").drop("shift")
+        echoes = found.where("shift IS NOT NULL").drop("start", "end")
+        echoed = direct.where("origin >= 0").join(echoes, ["doc_id", "origin"])
+        return direct.drop("origin").union(echoed.selectExpr("doc_id", "start + shift", "end + shift"))
 
     def free_levels(self) -> None:
         """End an index that was only needed once: free the levels that this object wrote, and keep the matches."""
@@ -178,7 +178,8 @@ class SuffixIndex:
                 yield [*found, pa.nulls(len(found[0]), pa.int32())]
                 echoes = batch.pointers.compress(batch.pointers["kind"] == ECHO)
                 unknown = pa.nulls(len(echoes), pa.int32())
-                yield [echoes["doc_id"].copy(), echoes["origin"].copy(), unknown, unknown, echoes["anchor"].copy()]
+                shifts = echoes["anchor"] - echoes["left"] - echoes["origin"]
+                yield [echoes["doc_id"].copy(), echoes["origin"].copy(), unknown, unknown, shifts]
 
         return map_batches(self._beside(self._read_level(level), [path for _, path in self.levels]), scan, MATCHES)
 

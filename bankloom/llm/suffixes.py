@@ -19,7 +19,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from bankloom.llm.arrays import ODD_MULTIPLIER, eight_bytes_at, flat_bytes, mix, ranges, runs, window_minima
 
 # A suffix is SAMPLED at an anchor, or DENSE: a single string whose anchor is too common to route by. One that is
-# already known to be a COPY from an earlier document, or an ECHO of ``origin`` in its own, has dropped its bytes.
+# already known to be a COPY from an earlier document, or an ECHO of a suffix in its own, has dropped its bytes.
+# That suffix and its echoes have the start of its first string as their ``origin``; all others have -1.
 SAMPLED, DENSE, COPY, ECHO = range(4)
 POINTER = np.dtype(
     [("doc_id", "<i8"), ("anchor", "<i4"), ("origin", "<i4"), ("left", "u1"), ("right", "u1"), ("kind", "u1")]
@@ -124,6 +125,7 @@ class SuffixLayout:
             rows = np.searchsorted(offsets, base + starts, "right") - 1
             pointers = np.zeros(len(starts), POINTER)
             pointers["doc_id"], pointers["anchor"], pointers["kind"] = ids[rows], base + anchors - offsets[rows], kinds
+            pointers["origin"] = -1
             pointers["left"], pointers["right"] = anchors - starts, starts + counts - 1 + self.length - anchors
             text = sliding_window_view(padded, len(columns))[base + anchors]
             text *= left_masks.take(pointers["left"], axis=0) & right_masks.take(pointers["right"], axis=0)
@@ -151,8 +153,9 @@ class SuffixLayout:
         rows, heads = rows[rows != heads], heads[rows != heads]
         is_echo = pointers["doc_id"][rows] == pointers["doc_id"][heads]
         pointers["kind"][rows] = np.where(is_echo, ECHO, COPY)
-        pointers["origin"][rows] = pointers["anchor"][heads] * is_echo
         suffixes.text[rows] = 0
+        rows, heads = rows[is_echo], heads[is_echo]
+        pointers["origin"][rows] = pointers["origin"][heads] = pointers["anchor"][heads] - pointers["left"][heads]
 
     def shard_of(self, suffixes: Suffixes) -> np.ndarray:
         """Equal strings meet in one shard. Settled suffixes may go anywhere, and stay with their neighbours."""
@@ -176,7 +179,7 @@ class SuffixLayout:
         return merged.take(merged.identical_runs()[0])
 
     def scan(self, batch: Suffixes, levels: list[Suffixes]) -> list[np.ndarray]:
-        """``doc_id, anchor, start, end``: the batch's bytes that lie in a string of a level or of a smaller id."""
+        """``doc_id, origin, start, end``: the batch's bytes that lie in a string of a level or of a smaller id."""
         suffixes = Suffixes.joined([*levels, batch])
         order = self._order(suffixes)
         order = order[suffixes.pointers["kind"][order] < COPY]
@@ -192,8 +195,8 @@ class SuffixLayout:
                 self._shared_parts(suffixes.take(rows), ages[rows]),
             ]
         )
-        anchors = found["anchor"].copy()
-        return [found["doc_id"].copy(), anchors, anchors - found["left"], anchors + found["right"]]
+        anchors = found["anchor"]
+        return [found["doc_id"].copy(), found["origin"].copy(), anchors - found["left"], anchors + found["right"]]
 
     def _may_overlap(self, suffixes: Suffixes, is_open: np.ndarray, is_new: np.ndarray) -> np.ndarray:
         """The open rows that can share a string with another, one of the two being new.
