@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankloom.plans.models.training import cross_predict
 from bankloom.sources.folders import materialize
 
-# The model holds one weight per slot and category. Rarer categories than these many are misspellings.
-TOKEN_SLOTS = 1 << 14
-MAX_CATEGORIES = 256
+SMOOTHING = 0.3
 # A trade code says more than a word of the name, so it counts as this many words.
 TRADE_CODE_WEIGHT = 3
 
 
-def _predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
-    frequent = training.dropna(subset="category").groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in frequent.take(MAX_CATEGORIES)]
-    if not categories:
-        return held_out.select("merchant_id", "category", F.lit(None).cast("string").alias("predicted_category"))
-    label = F.array_position(F.lit(categories), F.col("category")) - 1
-    stages = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_SLOTS), NaiveBayes(smoothing=0.3)]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", label).where(F.col("label") >= 0))
-    predicted = F.lit(categories)[F.col("prediction").cast("int")]
-    return model.transform(held_out).select("merchant_id", "category", predicted.alias("predicted_category"))
+def _without_own(count: str, own: Column | int) -> Column:
+    return F.col(count) - F.when(F.col("choice") == F.col("category"), own).otherwise(0)
+
+
+def _commonest_among_others(sizes: DataFrame) -> Column:
+    """Leaving one merchant out can only change the order of the two largest categories."""
+    largest = [(-row.merchants, row.choice) for row in sizes.orderBy(F.desc("merchants"), "choice").take(2)]
+    (size, first), (next_size, second) = [*largest, (0, None), (0, None)][:2]
+    still_leads = size < -1 and (second is None or (size + 1, first) < (next_size, second))
+    return F.when(F.col("category") == first, first if still_leads else second).otherwise(first).cast("string")
 
 
 def predict_categories(merchants: DataFrame) -> DataFrame:
     """Each merchant's ``predicted_category``, from a naive Bayes model that was trained without it.
 
-    The prediction fills a missing category, and marks a recorded one as doubtful where the two differ.
+    The model is a table of counts by token and category, so it can have any number of both, and a merchant is
+    left out by subtracting its own counts. The categories that share a token with it compete; if none does,
+    the commonest wins. The prediction fills a missing category, and marks a recorded one as doubtful where
+    the two differ.
     """
     trade_code = F.array_repeat(F.concat(F.lit("mcc "), F.col("mcc").cast("string")), TRADE_CODE_WEIGHT)
-    tokens = F.array_compact(F.concat(F.split("name", " "), trade_code))
+    tokens = F.array_compact(F.concat(F.coalesce(F.split("name", " "), F.array()), trade_code))
     described = materialize(merchants.select("merchant_id", "category", tokens.alias("tokens")))
-    labelled = described.where(F.col("category").isNotNull())
-    filled = _predict(labelled, described.where(F.col("category").isNull()))
-    return cross_predict(labelled, "merchant_id", _predict).unionByName(filled)
+    uses = described.select("*", F.explode(F.array_distinct("tokens")).alias("token"), F.size("tokens").alias("length"))
+    uses = uses.withColumn("uses", F.col("length") - F.size(F.expr("array_remove(tokens, token)"))).drop("tokens")
+
+    choice = F.col("category").alias("choice")
+    counts = materialize(uses.dropna(subset="category").groupBy("token", choice).agg(F.sum("uses").alias("seen")))
+    sizes = described.dropna(subset="category").groupBy(choice)
+    sizes = materialize(sizes.agg(F.count("*").alias("merchants"), F.sum(F.size("tokens")).alias("all_seen")))
+    vocabulary = uses.select("token").distinct().count()
+
+    seen = _without_own("seen", F.col("uses"))
+    # Decimals add up the same in any order, which keeps ties repeatable.
+    support = F.sum((F.col("uses") * F.log1p(seen / SMOOTHING)).cast("decimal(18,9)"))
+    unseen = F.log(SMOOTHING / (_without_own("all_seen", F.col("length")) + SMOOTHING * vocabulary))
+    score = F.log(_without_own("merchants", 1)) + F.col("length") * unseen + F.col("support")
+    best = (
+        uses.join(counts, "token")
+        .where(seen > 0)
+        .groupBy("merchant_id", "category", "length", "choice")
+        .agg(support.alias("support"))
+        .join(sizes, "choice")
+        .groupBy("merchant_id")
+        .agg(F.max_by("choice", F.struct(score, "choice")).alias("best"))
+    )
+    predicted = F.coalesce("best", _commonest_among_others(sizes)).alias("predicted_category")
+    return described.join(best, "merchant_id", "left").select("merchant_id", "category", predicted)

@@ -82,6 +82,12 @@ def test_a_category_is_only_missing_when_there_is_nothing_to_learn_from(spark):
         assert predictions("Food", *[None] * gap, "Fuel")[:: gap + 1] == ["Fuel", "Food"]
 
 
+def test_any_number_of_categories_can_be_predicted(spark):
+    columns = ["string(id) merchant_id", "'Shop ' || id % 7 name", "int(id % 300) mcc", "'K' || id % 300 category"]
+    rows = categories.predict_categories(spark.range(3000).selectExpr(*columns)).collect()
+    assert len(rows) == 3000 and all(row.predicted_category == row.category for row in rows)
+
+
 def test_segments_explain_most_of_the_variation(spark, large_sample_dir):
     segments = queries.segment_customers(spark, large_sample_dir)
     counts = f"""
