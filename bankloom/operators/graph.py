@@ -7,14 +7,15 @@ and Spark can split the joins in which a hub holds many of the edges.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bankloom.operators.columns import union_all
-from bankloom.sources.folders import materialize
+from bankloom.sources.folders import Folder, materialize, scratch_path
 
-STEPS_PER_WRITE = 4
 MAX_EDGES_PER_PART = 20_000
 FRONTIERS_PER_MERGE = 8
 
@@ -71,8 +72,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     """``node, score`` after exactly ``iterations`` of PageRank over distinct edges with a ``weight``.
 
     An iteration pushes scores along the edges and then gives every node one and the same amount, which
-    covers the random jump and the nodes without edges. As that is linear, it is enough to push a vector of
-    ones, keep every step, and weight the steps afterwards. No iteration then has to wait for a global sum.
+    covers the random jump and the nodes without edges. Only what was pushed is stored; the amount follows from
+    its sum, which is taken during the write. Each vector is freed as soon as the next one stands.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("inline(array(struct(src AS node, weight), struct(dst AS node, NULL AS weight)))")
@@ -94,26 +95,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
         .persist()
     )
 
-    def push(values: DataFrame, step: int) -> DataFrame:
-        copies = values.select("node", F.posexplode(F.array_repeat("value", "parts")).alias("part", "value"))
-        received = links.join(copies, ["node", "part"]).groupBy("dst", "dst_parts").agg(F.sum(F.expr("value * share")))
-        return received.toDF("node", "parts", "value").withColumn("step", F.lit(step))
-
-    written = [nodes.select("node", "parts", F.lit(1.0).alias("value"), F.lit(0).alias("step"))]
-    for done in range(0, iterations, STEPS_PER_WRITE):
-        chain = [written[-1].where(F.col("step") == done)]
-        for step in range(done + 1, min(done + STEPS_PER_WRITE, iterations) + 1):
-            chain.append(push(chain[-1], step))
-        written.append(materialize(union_all(chain[1:])))
+    spark, node_count = edges.sparkSession, max(nodes.count(), 1)
+    vectors, path = Folder(spark, scratch_path(spark, "ranks")), None
+    received, given = nodes.selectExpr("node", "parts", "0D AS value").limit(0), 1 / node_count
+    for _ in range(iterations):
+        copies = received.select("node", F.posexplode(F.array_repeat("value", "parts")).alias("part", "value"))
+        sent = F.sum((F.coalesce("value", F.lit(0)) + given) * F.col("share"))
+        pushed = links.join(copies, ["node", "part"], "left").groupBy("dst", "dst_parts").agg(sent)
+        mass, stale, path = Observation(), path, vectors.own_child()
+        pushed = pushed.toDF("node", "parts", "value").observe(mass, F.sum("value").alias("sum"))
+        received = materialize(pushed, path=f"{path}/values")
+        given = (1 - (mass.get["sum"] or 0)) / node_count
+        vectors.free_own_children([stale])
     links.unpersist()
-
-    steps = union_all(written)
-    mass = dict(steps.groupBy("step").sum("value").collect())
-    given: list[float] = []
-    for _ in range(iterations + 1):
-        arrived = sum(amount * mass.get(age, 0.0) for age, amount in enumerate(given, start=1))
-        given.insert(0, (1 - arrived) / mass.get(0, 1.0))
-    return steps.groupBy("node").agg(F.sum(F.col("value") * F.lit(given)[F.col("step")]).alias("score"))
+    return nodes.join(received, "node", "left").select("node", (F.coalesce("value", F.lit(0)) + given).alias("score"))
 
 
 def least_labels(start: DataFrame, edges: DataFrame, extend: Callable[[Column], Column]) -> DataFrame:
@@ -162,44 +157,66 @@ def short_cycles(edges: DataFrame, within: str) -> DataFrame:
     return cycles.where("back IS NULL OR back <> out").select(within, nodes.alias("nodes"))
 
 
-def communities(edges: DataFrame, levels: int = 4, sweeps: int = 4) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """``node, group, size`` for groups that hold more ``weight`` inside than chance would give them.
 
     This is the Louvain method (Blondel et al., 2008): nodes move to the neighbouring group that raises
-    modularity most, for a few sweeps, and then each group becomes one node of the next level. Direction
-    is ignored.
+    modularity most, and then each group becomes one node of the next level. Sweeps and levels go on until
+    modularity rises by less than ``min_gain``. Direction is ignored.
     """
     edges = _both_ways(edges.select("src", "dst", "weight"))
     found: list[DataFrame] = []
-    for level in range(levels):
+    while True:
         edges = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        if not found:
-            overall = float(edges.agg(F.sum("weight")).first()[0] or 1)
         nodes = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("volume"))
         nodes = materialize(nodes.withColumn("label", F.col("node")))
-        for sweep in range(sweeps):
-            # Neighbours that all moved at once would only swap groups, so the two halves take turns.
-            may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), 2) == sweep % 2
-            nodes = materialize(_move_nodes(edges, nodes, may_move, overall))
+        if not found:
+            overall = float(edges.agg(F.sum("weight")).first()[0] or 1)
+            reached = _modularity(edges, nodes, overall)
+        before_level = reached
+        for sweep in count():
+            moved = nodes
+            for half in range(2):
+                moved = materialize(_move_nodes(edges, moved, partial(_is_in_half, half, len(found), sweep), overall))
+            gain = _modularity(edges, moved, overall) - reached
+            if gain > 0:
+                nodes, reached = moved, reached + gain
+            if gain < min_gain:
+                break
         found.append(nodes)
+        if reached - before_level < min_gain:
+            return _name_groups(_follow(found))
         edges = _relabel(edges, nodes)
-    return _name_groups(_follow(found))
 
 
-def _move_nodes(edges: DataFrame, nodes: DataFrame, may_move: Column, overall: float) -> DataFrame:
+def _is_in_half(half: int, level: int, sweep: int, node: str) -> Column:
+    """Neighbours that all moved at once would only swap groups, so two random halves take turns."""
+    return F.pmod(F.xxhash64(node, F.lit(level), F.lit(sweep)), 2) == half
+
+
+def _modularity(edges: DataFrame, nodes: DataFrame, overall: float) -> float:
+    inside = _relabel(edges, nodes).where("src = dst").select("weight")
+    squares = nodes.groupBy("label").agg(F.pow(F.sum("volume") / overall, 2).cast("decimal(20,18)").alias("square"))
+    weight, expected = union_all([inside, squares]).agg(F.sum("weight"), F.sum("square")).first()
+    return float(weight or 0) / overall - float(expected or 0)
+
+
+def _move_nodes(edges: DataFrame, nodes: DataFrame, may_move: Callable[[str], Column], overall: float) -> DataFrame:
     """Give each node that may move the label, its own or a neighbour's, with the greatest modularity gain."""
     volumes = nodes.groupBy("label").agg(F.sum("volume").alias("group_volume")).hint("rebalance")
     placed = nodes.join(volumes, "label")
     pulls = (
         edges.where(F.col("src") != F.col("dst"))
         .withColumnRenamed("src", "node")
-        .where(may_move)
+        .where(may_move("node"))
         .join(placed.selectExpr("node AS dst", "label AS choice", "group_volume"), "dst")
         .drop("dst")
         .unionByName(placed.selectExpr("node", "label AS choice", "group_volume", "0 AS weight"))
         .groupBy("node", "choice", "group_volume")
         .agg(F.sum("weight").alias("pull"))
         .join(nodes, "node")
+        # Of two nodes that could take each other's place, only the greater may.
+        .where(~((F.col("label") == F.col("node")) & (F.col("choice") > F.col("node")) & may_move("choice")))
     )
     stays = F.col("choice") == F.col("label")
     others = F.col("group_volume") - F.when(stays, F.col("volume")).otherwise(0)

@@ -11,8 +11,6 @@ from bankloom.operators import graph
 from bankloom.sources.folders import materialize
 
 MAX_LEGS = 4
-# An account with more counterparties than this is a hub, such as a payroll or settlement account.
-HUB_COUNTERPARTIES = 100
 
 
 def flow_ranks(transfers: DataFrame) -> DataFrame:
@@ -99,14 +97,15 @@ def account_communities(transfers: DataFrame) -> DataFrame:
     """Each account's community, with the money that the community moves inside itself and across its border.
 
     A transfer ties two accounts by the square root of its amount, so that regular small payments count
-    beside one large one. A hub's ties are scaled down, or all its payees would form one community.
+    beside one large one. Every tie is divided by the counterparties of its two accounts, or all payees of a
+    hub, such as the payroll account, would form one community.
     """
     tie = F.sqrt("amount").cast("decimal(12,6)")
     totals = materialize(transfers.groupBy("src", "dst").agg(F.sum("amount").alias("amount"), F.sum(tie).alias("tie")))
     degrees = materialize(totals.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count())
-    weight = F.col("tie") * HUB_COUNTERPARTIES / F.greatest("src_count", "dst_count", F.lit(HUB_COUNTERPARTIES))
+    weight = F.col("tie").cast("double") / (F.col("src_count") + F.col("dst_count"))
     # Whole numbers add up the same in any order, which keeps the result repeatable.
-    ties = _with_both_ends(totals, degrees, "count").withColumn("weight", F.ceil(100 * weight).cast("bigint"))
+    ties = _with_both_ends(totals, degrees, "count").withColumn("weight", F.ceil(10_000 * weight).cast("bigint"))
     members = graph.communities(ties)
     is_inside = F.col("src_group") == F.col("dst_group")
     money = (

@@ -103,3 +103,13 @@ def test_communities_recover_planted_groups_despite_a_hub(spark):
     assert len(found) == len(members) == 31
     assert all(members[account].community_id == group[0] for group in groups for account in group)
     assert Counter(row[2:] for row in found) == {(6, 1500, 60): 24, (7, 1560, 240): 7}
+
+
+def test_a_payroll_of_hundreds_does_not_merge_the_groups_that_it_pays(spark):
+    groups = [[f"A-{group:02}{member}" for member in range(6)] for group in range(50)]
+    inside = [(a, b, 50) for group in groups for a, b in combinations(group, 2)]
+    payroll = [("HUB", account, 3000) for group in groups for account in group]
+    rows = [("T", a, b, datetime(2024, 1, 1), Decimal(amount)) for a, b, amount in inside + payroll]
+    found = money_flows.account_communities(spark.createDataFrame(rows, TRANSFER_SCHEMA))
+    members = dict(found.select("account_id", "community_id").collect())
+    assert all(members[account] == group[0] for group in groups for account in group)
