@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +10,8 @@ from pyspark.sql import functions as F
 from bankloom.operators.columns import compute_once
 from bankloom.sources.folders import materialize
 
-# The chance of missing a pair whose similarity is exactly the threshold; closer pairs are missed far less.
-MISS_RATE = 0.02
-# The similarity of two unrelated texts is taken to be about this. It decides cost, not results.
-CHANCE_SIMILARITY = 0.12
-MIN_BAND_WIDTH = 4
+# Bounds are loosened by this much, so that rounding never rules out a pair right at the threshold.
+_SLACK = 1e-9
 
 
 def edit_distance_join(
@@ -56,38 +52,48 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
-def _buckets(grams: DataFrame, threshold: float) -> DataFrame:
-    """``id, size, bucket``: one bucket per band of min-hashes, with enough bands to meet ``MISS_RATE``.
+def rarest_first(texts: DataFrame) -> DataFrame:
+    """``id, grams``, with each text's trigrams in one order for all: by the number of texts that have them."""
+    grams = materialize(texts.select("id", F.explode(trigrams("text")).alias("gram")))
+    counted = grams.join(materialize(grams.groupBy("gram").count()), "gram")
+    return counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
 
-    Bands widen with the number of texts, which keeps the chance meetings of a text level as the table grows.
+
+def _signatures(grams: DataFrame, share: float) -> DataFrame:
+    """``id, size, rest, signature`` for each two grams that can be a text's first shared ones, if it shares ``share``.
+
+    ``rest`` counts the grams after the second. Every text ends in one made-up gram, so that a single shared
+    gram makes a signature too.
     """
-    width = max(MIN_BAND_WIDTH, math.ceil(math.log(grams.count() + 1, 1 / CHANCE_SIMILARITY)))
-    bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**width)) if threshold < 1 else 1
-    min_hashes = [F.min(F.xxhash64("seeded", F.lit(place))) for place in range(width)]
-    return (
-        # Partitioning by id first lets the many rows per text be aggregated where they are made.
-        grams.repartition(int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-        .select("id", F.size("grams").alias("size"), "grams", F.explode(F.lit(list(range(bands)))).alias("band"))
-        .select("id", "size", "band", F.explode("grams").alias("gram"))
-        .withColumn("seeded", F.xxhash64("gram", "band"))
-        .groupBy("id", "size", "band")
-        .agg(F.xxhash64(*min_hashes).alias("bucket"))
-        .drop("band")
-    )
+    size = F.size("grams")
+    length = (size - F.ceil(size * share - _SLACK) + 2).cast("int")
+    prefixes = grams.select("id", size.alias("size"), F.slice(F.array_append("grams", 0), 1, length).alias("prefix"))
+    seconds = prefixes.select("*", F.posexplode("prefix").alias("place", "second"))
+    both = seconds.withColumn("first", F.explode(F.slice("prefix", 1, F.col("place"))))
+    return both.selectExpr("id", "size", "size - place - 1 AS rest", "xxhash64(first, second) AS signature")
+
+
+def candidate_pairs(grams: DataFrame, threshold: float) -> DataFrame:
+    """``id_a, id_b`` wherever two texts of ``rarest_first`` meet on a signature and can still reach ``threshold``."""
+    needed = threshold / (1 + threshold)
+    longer = _signatures(grams, threshold).toDF("id_a", "size_a", "rest_a", "signature")
+    shorter = _signatures(grams, 2 * needed).toDF("id_b", "size_b", "rest_b", "signature")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    in_order = (size_a > size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+    most_shared = F.least(2 + F.least("rest_a", "rest_b"), size_b)
+    meetings = longer.join(shorter, "signature").where(in_order & (most_shared >= needed * (size_a + size_b) - _SLACK))
+    return meetings.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
 
 
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``id_a < id_b`` among distinct ``id, text`` rows whose trigram Jaccard ``similarity`` is high enough.
+    """All pairs ``id_a < id_b`` among distinct ``id, text`` rows whose trigram Jaccard ``similarity`` is high enough.
 
-    Only texts that share a bucket are compared, and exactly. So no pair is false, and about ``MISS_RATE`` of
-    those right at the threshold are missed.
+    Similar texts must share two of their rarest grams, so only texts that do are compared (a prefix filter
+    with length and position filters; Xiao et al., 2008). What many texts have in common, such as an address,
+    stays out of the join. No pair is missed, whatever else the table holds.
     """
-    grams = materialize(texts.select("id", trigrams("text").alias("grams")))
-    buckets = materialize(_buckets(grams, threshold))
-    a, b = buckets.toDF("id_a", "size_a", "bucket"), buckets.toDF("id_b", "size_b", "bucket")
-    could_match = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    meetings = a.join(b, "bucket").where((F.col("id_a") < F.col("id_b")) & could_match)
-    candidates = meetings.select("id_a", "id_b").distinct()
+    grams = materialize(rarest_first(texts))
+    candidates = candidate_pairs(grams, threshold).distinct()
     pairs = candidates.join(grams.toDF("id_a", "grams_a"), "id_a").join(grams.toDF("id_b", "grams_b"), "id_b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     measured = compute_once(pairs, similarity=shared / (F.size("grams_a") + F.size("grams_b") - shared))

@@ -9,7 +9,7 @@ import pytest
 
 from bankloom.entities import CUSTOMERS
 from bankloom.operators.columns import literal_values
-from bankloom.operators.similarity import edit_distance_join
+from bankloom.operators.similarity import candidate_pairs, edit_distance_join, rarest_first
 from bankloom.plans.bank import Bank
 from bankloom.plans.monitoring.screening import near_duplicates
 from tests.comparison import assert_same_rows
@@ -42,9 +42,8 @@ def assert_finds_near_duplicates(customers) -> None:
     expected = {pair: similarity for pair, similarity in exact.items() if similarity >= 0.7}
     rows = near_duplicates(customers).collect()
     found = {(a, b): similarity for a, b, similarity in rows}
-    assert len(rows) == len(found) >= 0.9 * len(expected) > 0
-    assert found.items() <= expected.items()
-    assert all(pair in found for pair in expected if texts[pair[0]] == texts[pair[1]])
+    assert len(rows) == len(found) > 0
+    assert found == expected
 
 
 def test_near_duplicates_among_typos_copies_and_short_texts(spark):
@@ -60,3 +59,10 @@ def test_near_duplicates_among_typos_copies_and_short_texts(spark):
 
 def test_near_duplicates_in_the_sample(spark, sample_dir):
     assert_finds_near_duplicates(Bank(spark, sample_dir).stored(CUSTOMERS))
+
+
+def test_a_shared_address_does_not_pair_its_residents(spark):
+    random = Random(3)
+    texts = [(n, "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=14)) + " 1 harbour road") for n in range(4000)]
+    grams = rarest_first(spark.createDataFrame(texts, "id long, text string"))
+    assert candidate_pairs(grams, 0.7).count() < len(texts) * 2
