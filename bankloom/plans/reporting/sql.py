@@ -116,12 +116,17 @@ AUDIT_SAMPLE_TRANSACTIONS = f"""
 
 BRANCH_MONTH_END_BALANCES = f"""
     WITH history AS ({ACCOUNT_HISTORY}),
-    months AS (SELECT DISTINCT branch_id, last_day(unnest([valid_from, valid_to])) AS month_end FROM history),
+    days AS (
+        SELECT branch_id,
+            unnest(generate_series(min(valid_from)::DATE, (SELECT max(valid_from)::DATE FROM history), INTERVAL 1 DAY))
+                AS day
+        FROM history GROUP BY branch_id),
+    months AS (SELECT DISTINCT branch_id, last_day(day) AS month_end FROM days),
     balances AS (
         SELECT m.*, count(account_id) AS account_count, {total("sum(balance)")} AS total_balance
         FROM months m LEFT JOIN history h ON h.branch_id IS NOT DISTINCT FROM m.branch_id
             AND valid_from::DATE <= month_end AND coalesce(valid_to::DATE > month_end, true)
-        WHERE month_end IS NOT NULL GROUP BY ALL)
+        GROUP BY ALL)
     SELECT *, total_balance - lag(total_balance, 1, 0) OVER (PARTITION BY branch_id ORDER BY month_end)
         AS balance_change
     FROM balances"""

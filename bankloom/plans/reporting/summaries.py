@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankloom.functions.numbers import as_total, total
-from bankloom.functions.times import epoch, month_label
+from bankloom.functions.times import epoch, month_label, month_start
+from bankloom.operators.columns import union_all
 from bankloom.plans.bank import is_given, payments, posted
 from bankloom.sources.folders import materialize
 
@@ -123,18 +124,26 @@ def deposits_by_branch(branches: DataFrame, accounts: DataFrame, customers: Data
 
 
 def month_end_deposits(history: DataFrame) -> DataFrame:
-    """Each branch's accounts and balance as known at the end of every month in which they changed.
+    """Each branch's accounts and balance as known at every month's end, from its first account to the last load.
 
     A version of an account adds itself to its branch when it starts and takes itself away when it ends, so
     no account has to be repeated for every month it lasted.
     """
     turns = F.create_map(F.lit(1), "valid_from", F.lit(-1), "valid_to")
-    months = (
+    changes = materialize(
         history.select("branch_id", "balance", F.explode(turns).alias("sign", "time"))
         .dropna(subset="time")
-        .groupBy("branch_id", F.last_day(F.col("time").cast("date")).alias("month_end"))
+        .groupBy("branch_id", month_start("time").alias("month"))
         .agg(F.sum("sign").alias("accounts"), total(F.col("sign") * F.col("balance")).alias("balance_change"))
     )
+    last_month = changes.agg(F.max("month")).scalar()
+    calendar = changes.groupBy("branch_id").agg(F.min("month").alias("first")).withColumn("last", last_month)
+    calendar = calendar.selectExpr("branch_id", "explode(sequence(first, last, INTERVAL 1 MONTH)) AS month")
+    months = (
+        union_all([changes, calendar])
+        .groupBy("branch_id", F.last_day("month").alias("month_end"))
+        .agg(F.sum("accounts").alias("accounts"), total("balance_change").alias("balance_change"))
+    )
     so_far = Window.partitionBy("branch_id").orderBy("month_end")
     return months.select(
         "branch_id",
