@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.catalog import all_queries
-from bankloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, FILE_COLUMNS, SANCTIONS
+from bankloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, FILE_COLUMNS, SANCTIONS, Entity
 from bankloom.plans.bank import Bank
-from bankloom.plans.cleaning.in_database import copy_to_database
-from bankloom.plans.cleaning.jobs import RejectedRowsError, clean_all
+from bankloom.plans.cleaning.in_database import clean_in_database, copy_to_database, land_files_in_database
+from bankloom.plans.cleaning.jobs import RejectedRowsError, clean_all, time_fallbacks
 from bankloom.plans.loading.landing import land_all, land_and_clean
 from bankloom.plans.loading.staging import refresh_all
 from bankloom.plans.monitoring.screening import listed_accounts
@@ -25,7 +25,8 @@ from bankloom.sources.delimited import read_manifest
 from bankloom.sources.folders import materialize
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming import activity, change_feed
-from bankloom.streaming.loading import land_new_files
+from bankloom.streaming.capture import TableCapture
+from bankloom.streaming.loading import keep_typed_family, keep_typed_table, land_new_files
 from bankloom.streaming.runner import StreamJob, Streams
 
 ROWS_REJECTED = 1
@@ -59,8 +60,14 @@ def _show_quarantine(warehouse: Warehouse, name: str) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append delimited files to the raw tables."""
-    land_all(spark, dict(args.files), args.warehouse, multi_line=args.multi_line).show()
-    _show_quarantine(Warehouse(spark, args.warehouse), "landing")
+    manifest, warehouse = dict(args.files), Warehouse(spark, args.warehouse)
+    if args.in_database:
+        lines = read_manifest(spark, manifest, multi_line=args.multi_line)
+        entities = [ENTITIES[name] for name in manifest]
+        land_files_in_database(lines, entities, Database.from_environment(spark), warehouse)
+    else:
+        land_all(spark, manifest, args.warehouse, multi_line=args.multi_line).show()
+    _show_quarantine(warehouse, "landing")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,8 +77,18 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean the raw tables into the typed tables."""
-    clean_all(spark, args.raw or args.warehouse, args.warehouse, args.strict, args.run_id, args.entities).show()
+    """Clean the raw tables into the typed tables, and count the times that could not be read."""
+    warehouse, formats = Warehouse(spark, args.warehouse), args.time_format
+    entities = [entity.with_time_formats(formats) for name, entity in ENTITIES.items() if name in args.entities]
+    if args.in_database:
+        database = Database.from_environment(spark)
+        tables = {entity: clean_in_database(entity, database, args.strict, warehouse) for entity in entities}
+    else:
+        raw = args.raw or args.warehouse
+        clean_all(spark, raw, args.warehouse, args.strict, args.run_id, args.entities, formats).show()
+        tables = {entity: warehouse.typed(entity).read() for entity in entities}
+    if any(entity.time_column for entity in entities):
+        time_fallbacks(tables).show()
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +97,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     for name, entity in ENTITIES.items():
         if name in manifest:
             lines = read_manifest(spark, {name: manifest[name]}, multi_line=args.multi_line)
-            land_and_clean(lines, entity, warehouse).groupBy("action").count().toDF("action", name).show()
+            merged = land_and_clean(lines, entity.with_time_formats(args.time_format), warehouse)
+            merged.groupBy("action").count().toDF("action", name).show()
     _show_quarantine(warehouse, "landing")
 
 
@@ -89,27 +107,59 @@ def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
     copy_to_database(Warehouse(spark, args.warehouse), Database.from_environment(spark))
 
 
+def _feed_settings(args: argparse.Namespace) -> feed.FeedSettings:
+    return feed.FeedSettings(args.prefix, args.schema, args.tables) if "prefix" in args else feed.FeedSettings()
+
+
+def _streams(spark: SparkSession, args: argparse.Namespace) -> Streams:
+    return Streams(Warehouse(spark, args.warehouse), args.every, _feed_settings(args))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land an entity's files as they appear in a folder."""
-    land_new_files(args.inbox, ENTITIES[args.entity], Streams(Warehouse(spark, args.warehouse), args.every)).wait()
+    """Land an entity's files as they appear or are written again in a folder."""
+    land_new_files(args.inbox, ENTITIES[args.entity], _streams(spark, args), multi_line=args.multi_line).wait()
+
+
+def _keep_clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a typed table, and that of its parent, current as raw rows arrive."""
+    streams, entity = _streams(spark, args), ENTITIES[args.entity]
+
+    def arrivals(member: Entity) -> DataFrame:
+        if args.raw:
+            return feed.stream_table(spark, f"{args.raw}/raw_{member.name}.parquet", member.raw_schema)
+        streams.warehouse.raw(member).ensure(member.raw_schema)
+        return feed.stream_appends(spark, streams.warehouse.raw(member).path, member.raw_schema)
+
+    if entity.parent:
+        keep_typed_family(arrivals(ENTITIES[entity.parent]), arrivals(entity), entity, streams).wait()
+    else:
+        keep_typed_table(arrivals(entity), entity, streams).wait()
+
+
+def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a snapshot of the typed tables the first time, and their changes every time after."""
+    TableCapture(Warehouse(spark, args.warehouse), args.feed, _feed_settings(args), args.name).publish()
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish captured change events as messages."""
+    """Publish change events that were captured elsewhere as messages."""
     events = feed.stream_table(spark, args.events, feed.EVENT_SCHEMA)
-    change_feed.publish_changes(events, Streams(Warehouse(spark, args.warehouse), args.every), args.feed).wait()
+    change_feed.publish_changes(events, _streams(spark, args), args.feed).wait()
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the change feed."""
-    messages = feed.subscribe_changes(spark, args.feed)
-    FEED_JOBS[args.job](messages, Streams(Warehouse(spark, args.warehouse), args.every)).wait()
+    streams = _streams(spark, args)
+    joined_at = streams.warehouse.output(f"{args.job}_start")
+    messages = feed.subscribe_changes(spark, args.feed, streams.feed.topics, args.start, joined_at=joined_at)
+    FEED_JOBS[args.job](messages, streams).wait()
 
 
 def _check_feed(spark: SparkSession, args: argparse.Namespace) -> int:
     """Report on the expected topics; the exit status is 2 if none has data."""
-    report = change_feed.check_feed(spark, args.feed, args.topics, args.start, args.wait)
-    report.show(len(args.topics), truncate=False, vertical=True)
+    topics = args.topics or _feed_settings(args).topics
+    report = change_feed.check_feed(spark, args.feed, topics, args.start, args.wait)
+    report.show(len(topics), truncate=False, vertical=True)
     return 0 if report.first().check_passed else FEED_IS_SILENT
 
 
@@ -141,37 +191,50 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--every", help="keep running at this interval, such as '1 minute'")
         return added
 
-    for name, run in (("land", _land), ("daily", _daily), ("refresh", _refresh)):
-        load, entities = command(name, run), FILE_COLUMNS if run is _refresh else ENTITIES
+    def feed_command(name: str, run: Callable, *first: tuple[str, dict], **kind: bool) -> argparse.ArgumentParser:
+        added = command(name, run, **kind)
+        for argument, options in first:
+            added.add_argument(argument, **options)
+        added.add_argument("feed", help="a folder of messages, or kafka://host:port")
+        added.add_argument("--prefix", default=feed.TOPIC_PREFIX, help="topics are named PREFIX.SCHEMA.TABLE")
+        added.add_argument("--schema", default=feed.SOURCE_SCHEMA)
+        added.add_argument("--tables", nargs="+", default=feed.CAPTURED_TABLES)
+        return added
+
+    land, daily, refresh = command("land", _land), command("daily", _daily), command("refresh", _refresh)
+    for load, entities in ((land, ENTITIES), (daily, ENTITIES), (refresh, FILE_COLUMNS)):
         load.add_argument("files", nargs="+", type=partial(_manifest_entry, entities), metavar="ENTITY=PATH")
-        load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
 
     clean = command("clean", _clean)
-    clean.add_argument("--raw", help="where the raw tables are, if not in the warehouse")
     clean.add_argument("--entities", nargs="+", choices=ENTITIES, default=list(ENTITIES))
     clean.add_argument("--strict", action="store_true", help="stop at the first rejected row")
     clean.add_argument("--run-id", default="", help="skip the tables that a stopped run with this id finished")
 
     command("to-database", _to_database)
 
-    watch = command("watch", _watch, streams=True)
-    watch.add_argument("entity", choices=ENTITIES)
+    watch, keep_clean = command("watch", _watch, streams=True), command("keep-clean", _keep_clean, streams=True)
+    for stream in (watch, keep_clean):
+        stream.add_argument("entity", choices=ENTITIES)
     watch.add_argument("inbox", help="the folder to watch")
 
-    feed_help = "a folder of messages, or kafka://host:port"
-    publish = command("publish", _publish, streams=True)
-    publish.add_argument("events", help="Parquet files of captured change events")
-    publish.add_argument("feed", help=feed_help)
-
-    follow = command("follow", _follow, streams=True)
-    follow.add_argument("job", choices=FEED_JOBS)
-    follow.add_argument("feed", help=feed_help)
-
-    check = command("check-feed", _check_feed, writes=False)
-    check.add_argument("feed", help=feed_help)
-    check.add_argument("--topics", nargs="+", default=feed.EXPECTED_TOPICS)
-    check.add_argument("--start", choices=["earliest", "latest"], default="earliest")
+    for load in (land, daily, refresh, watch):
+        load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
+    for job in (land, clean):
+        job.add_argument("--in-database", action="store_true", help="use the tables of BANKLOOM_JDBC_URL")
+    for job in (clean, keep_clean):
+        job.add_argument("--raw", help="where the raw tables are, if not in the warehouse")
+    for job in (clean, daily):
+        job.add_argument("--time-format", action="append", default=[], help="a further pattern, like 'M/d/yy h:mm a'")
+
+    capture = feed_command("capture", _capture)
+    capture.add_argument("--name", default="feed", help="tells apart several feeds of one warehouse")
+    feed_command("publish", _publish, ("events", {"help": "Parquet files of captured change events"}), streams=True)
+    follow = feed_command("follow", _follow, ("job", {"choices": FEED_JOBS}), streams=True)
+    check = feed_command("check-feed", _check_feed, writes=False)
+    check.add_argument("--topics", nargs="+", help="the expected topics, if not those of the tables")
     check.add_argument("--wait", type=float, default=0, help="seconds to allow for new messages")
+    for subscriber in (follow, check):
+        subscriber.add_argument("--start", choices=["earliest", "latest"], default="earliest")
 
     query = command("query", _query, writes=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'bankloom list'")

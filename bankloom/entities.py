@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column
@@ -77,6 +77,19 @@ class Entity:
     def keeps_first(self) -> bool:
         return self.policy in (Policy.FIRST_FILLED, Policy.FIRST_ROW)
 
+    @property
+    def time_column(self) -> str | None:
+        return next((f.name for f in self.fields if isinstance(f.dtype, (DateType, TimestampNTZType))), None)
+
+    def with_time_formats(self, formats: Sequence[str]) -> Entity:
+        """The same entity, trying these Spark datetime patterns on a time that is in none of the usual forms."""
+
+        def extend(field: Field) -> Field:
+            is_time = formats and field.name == self.time_column
+            return replace(field, clean=partial(field.clean, formats=tuple(formats))) if is_time else field
+
+        return replace(self, fields=tuple(map(extend, self.fields)))
+
 
 def _key(name: str, width: int) -> Field:
     return Field(name, width=width, required=True, clean=normalize_code)

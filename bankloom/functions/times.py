@@ -57,6 +57,13 @@ def _read_form(text: Column | str, form: str, month: Column | None = None) -> Co
     return F.regexp_replace(text, form_or_anything, template).try_cast("timestamp_ntz")
 
 
+def _read_pattern(text: Column | str, pattern: str) -> Column:
+    """The text is read as if in UTC, so that a clock which the session's zone skips is kept."""
+    instant = F.try_to_timestamp(F.concat(collapse_whitespace(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    time = plus_seconds(epoch(), F.floor(F.unix_millis(instant) / 1000))
+    return F.when(F.year(time).between(1, 9999), time)
+
+
 def parse_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
     """Read a wall-clock time in whole seconds from any supported form; null if there is none.
 
@@ -69,7 +76,7 @@ def parse_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
         F.when(as_column(text).rlike(_USUAL), as_column(text).try_cast("timestamp_ntz")),
         *[_read_form(text, form) for form in (_ISO, _MONTH_FIRST, _DAY_FIRST, _YEAR_FIRST, _COMPACT)],
         *[_read_form(text, form, named_month) for form in (_NAME_IN_MIDDLE, _NAME_FIRST)],
-        *[F.try_to_timestamp(collapse_whitespace(text), F.lit(form)).cast("timestamp_ntz") for form in formats],
+        *[_read_pattern(text, pattern) for pattern in formats],
     )
 
 

@@ -22,7 +22,7 @@ from bankloom.operators.merge import pair_versions
 SNAPSHOT, INSERT, UPDATE, DELETE = OPS = ("r", "c", "u", "d")
 METADATA = ("__op", "__table", "__source_ts_ms", "__deleted")
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
 def change_op(before: Column, after: Column) -> Column:
@@ -55,7 +55,7 @@ def with_json_images(events: DataFrame, key: Sequence[str]) -> DataFrame:
     """Write the key and the struct images as JSON with upper-case field names, as a database log has them."""
 
     def as_json(names: Sequence[str], prefix: str = "") -> Column:
-        return F.to_json(F.struct(*[F.col(prefix + name).alias(name.upper()) for name in names]), _KEEP_NULLS)
+        return F.to_json(F.struct(*[F.col(prefix + name).alias(name.upper()) for name in names]), _JSON_OPTIONS)
 
     images = {
         image: F.when(F.col(image).isNotNull(), as_json(events.schema[image].dataType.names, f"{image}."))
@@ -106,7 +106,7 @@ def flat_value() -> Column:
     It is null if the row is not a JSON object.
     """
     fields = F.regexp_extract("row", r"(?s)\A\s*+\{\s*+(.*)\}\s*+\z", 1)
-    metadata = F.substr(F.to_json(F.struct(*METADATA), _KEEP_NULLS), F.lit(2))
+    metadata = F.substr(F.to_json(F.struct(*METADATA), _JSON_OPTIONS), F.lit(2))
     spliced = F.concat(F.lit("{"), F.concat_ws(",", F.nullif(fields, F.lit("")), metadata))
     return F.when(is_json_object("row"), spliced)
 

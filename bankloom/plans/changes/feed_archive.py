@@ -78,14 +78,14 @@ def observed_fields(messages: DataFrame) -> DataFrame:
     return totalled.withColumn("topic_share", F.col("message_count") / F.col("objects")).drop("objects")
 
 
-def latest_account_states(messages: DataFrame) -> DataFrame:
+def latest_account_states(messages: DataFrame, topic: str = TOPICS["ACCOUNTS"]) -> DataFrame:
     """Each account as its newest change left it, marked ``REMOVED`` if that was a delete.
 
     The source time decides, so a redelivered old change undoes nothing. Works in batch and streaming.
     """
     schema = ACCOUNTS.schema.add("tier", "string")
     order = ["source_ts_ms", "partition_no", "offset_no"]
-    accounts = read_changes(messages.where(F.col("topic") == TOPICS["ACCOUNTS"]), schema)
+    accounts = read_changes(messages.where(F.col("topic") == topic), schema)
     states = accounts.dropna(subset=["account_id", "source_ts_ms"]).select(
         *schema.names, *order, (F.col("op") == DELETE).alias(REMOVED)
     )

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import partial
+from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.entities import ENTITIES, LINEAGE, Entity
-from bankloom.functions.text import normalize_code
+from bankloom.functions.text import code_or_none, normalize_code
+from bankloom.functions.times import epoch
 from bankloom.operators.columns import union_all
-from bankloom.operators.merge import merge_with_actions
+from bankloom.operators.merge import merge_with_actions, pair_versions
 from bankloom.operators.rules import check_primary_key
-from bankloom.plans.cleaning.rows import Cleaning
+from bankloom.plans.cleaning.rows import UNKNOWN_PARENT, Cleaning, StoredCleaning
 from bankloom.session import in_parallel
 from bankloom.sources.dataset import Dataset
 from bankloom.sources.folders import materialize
+from bankloom.sources.tables import REMOVED
 from bankloom.sources.warehouse import Warehouse
 
 
@@ -37,29 +41,47 @@ def require_no_rejects(cleaning: Cleaning) -> None:
         )
 
 
-def _start_cleaning(raw: DataFrame, entity: Entity, warehouse: Warehouse) -> Cleaning:
+def _start_cleaning(raw: DataFrame, entity: Entity, warehouse: Warehouse) -> StoredCleaning:
     parents = warehouse.typed(ENTITIES[entity.parent]).read() if entity.parent else None
-    return Cleaning(raw, entity, parents)
+    return StoredCleaning(raw, entity, parents)
+
+
+def update_quarantine(cleaning: StoredCleaning, warehouse: Warehouse, label: str = "") -> None:
+    """Quarantine the rows that a cleaning refuses, and release those of its rows that it now accepts."""
+    table = warehouse.rejected(cleaning.entity)
+    if table.is_new():
+        table.upsert(cleaning.rejected, label)
+        return
+    rejected = materialize(cleaning.rejected)
+    judged = table.read().select(*LINEAGE).join(cleaning.all_rows, list(LINEAGE), "left_semi")
+    released = judged.join(rejected, list(LINEAGE), "left_anti").withColumn(REMOVED, F.lit(True))
+    table.apply_changes(union_all([rejected.withColumn(REMOVED, F.lit(False)), released]), label)
+
+
+def _write_cleaning(cleaning: StoredCleaning, warehouse: Warehouse, strict: bool, run_id: str) -> DataFrame:
+    if strict:
+        require_no_rejects(cleaning)
+    table = warehouse.typed(cleaning.entity)
+    table.ensure(cleaning.entity.schema)
+    writes = {
+        table: partial(table.upsert, cleaning.typed),
+        warehouse.rejected(cleaning.entity): partial(update_quarantine, cleaning, warehouse),
+    }
+    pending = [write for output, write in writes.items() if not (run_id and output.has_label(run_id))]
+    in_parallel(warehouse.spark, lambda write: write(run_id), pending)
+    return table.read()
 
 
 def clean_entity(
     raw: DataFrame, entity: Entity, warehouse: Warehouse, strict: bool = False, run_id: str = ""
 ) -> DataFrame:
-    """Clean raw rows, quarantine the rejected ones, upsert the rest, and return the typed table.
+    """Clean raw rows in one scan, quarantine the rejected ones, upsert the rest, and return the typed table.
 
     The entity's parent must have been cleaned into the same warehouse. A ``strict`` run writes nothing if
     any row is rejected. Running again on the same rows changes nothing, and under the same ``run_id`` it
     skips what was already written.
     """
-    cleaning = _start_cleaning(raw, entity, warehouse)
-    if strict:
-        require_no_rejects(cleaning)
-    table = warehouse.typed(entity)
-    table.ensure(entity.schema)
-    outputs = {table: cleaning.typed, warehouse.rejected(entity): cleaning.rejected}
-    pending = [output for output in outputs if not (run_id and output.has_label(run_id))]
-    in_parallel(warehouse.spark, lambda output: output.upsert(outputs[output], run_id), pending)
-    return table.read()
+    return _write_cleaning(_start_cleaning(raw, entity, warehouse), warehouse, strict, run_id)
 
 
 def merge_increment(new_rows: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
@@ -69,10 +91,10 @@ def merge_increment(new_rows: DataFrame, entity: Entity, warehouse: Warehouse) -
     wins. Other policies need a key's history; pass ``history_of`` the new rows for those.
     """
     cleaning, key = _start_cleaning(new_rows, entity, warehouse), [entity.key]
-    warehouse.rejected(entity).apply_changes(cleaning.rejected)
     table = warehouse.typed(entity)
     table.ensure(entity.schema)
-    source = materialize(cleaning.typed)
+    steps = [partial(materialize, cleaning.typed), partial(update_quarantine, cleaning, warehouse)]
+    source, _ = in_parallel(warehouse.spark, call, steps)
     touched = materialize(merge_with_actions(table.read().join(source, key, "left_semi"), source, key))
     table.apply_changes(touched.where(F.col("action") != "unchanged").drop("action"))
     merged = table.read()
@@ -88,6 +110,37 @@ def history_of(new_rows: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame
     return raw.join(touched, normalize_code(entity.key) == F.col("touched"), "left_semi")
 
 
+def children_of(parents: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:
+    """The raw rows of ``entity`` that name one of the cleaned ``parents``."""
+    link = ENTITIES[entity.parent].key
+    is_named = code_or_none(F.nullif(link, F.lit(""))) == F.col("parent")
+    return raw.join(parents.select(F.col(link).alias("parent")), is_named, "left_semi")
+
+
+def admit_waiting_rows(parent: Entity, warehouse: Warehouse) -> None:
+    """Clean again the keys with rows that were refused for want of a ``parent`` which the warehouse now has."""
+    for child in ENTITIES.values():
+        if child.parent == parent.name and warehouse.rejected(child).exists() and warehouse.raw(child).exists():
+            refused = warehouse.rejected(child).read()
+            waiting = refused.where(F.array_contains("reasons", f"{parent.key}:{UNKNOWN_PARENT}"))
+            ready = materialize(children_of(warehouse.typed(parent).read(), waiting, child))
+            if not ready.isEmpty():
+                rebuild_keys(history_of(ready, warehouse.raw(child).read(), child), child, warehouse)
+
+
+def rebuild_keys(history: DataFrame, entity: Entity, warehouse: Warehouse, label: str = "") -> DataFrame:
+    """Make the typed table, and then the quarantine, agree with all raw rows of some keys, and return those keys.
+
+    Unlike an upsert, this removes a key that no longer has a valid row.
+    """
+    cleaning = _start_cleaning(history, entity, warehouse)
+    keys = cleaning.all_rows.select(entity.key).dropna().distinct()
+    outcome = keys.join(cleaning.typed.withColumn(REMOVED, F.lit(False)), entity.key, "left")
+    warehouse.typed(entity).apply_changes(outcome.fillna(True, REMOVED), label)
+    update_quarantine(cleaning, warehouse, label)
+    return keys
+
+
 def parents_first(spark: SparkSession, job: Callable[[Entity], object], entities: Iterable[Entity]) -> None:
     """Run ``job`` on entities side by side, except that one waits for its parent if that is among them."""
     families: dict[str, list[Entity]] = {}
@@ -103,19 +156,22 @@ def clean_all(
     strict: bool = False,
     run_id: str = "",
     names: Collection[str] = tuple(ENTITIES),
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean the named entities and report, for each, how many rows and keys went in and came out.
 
     Each table is committed on its own. A run that is started again under the same ``run_id`` skips the
     tables it had finished. A ``strict`` run goes entity by entity and stops at the first rejection.
+    ``time_formats`` are Spark datetime patterns to try on times that are in none of the usual forms.
     """
     data, warehouse = Dataset(spark, raw_dir), Warehouse(spark, typed_dir)
-    entities = [entity for name, entity in ENTITIES.items() if name in names]
+    entities = [entity.with_time_formats(time_formats) for name, entity in ENTITIES.items() if name in names]
     reports = {}
 
     def clean(entity: Entity) -> None:
-        raw = data.raw(entity)
-        reports[entity.name] = _count_keys(raw, clean_entity(raw, entity, warehouse, strict, run_id), entity)
+        cleaning = _start_cleaning(data.raw(entity), entity, warehouse)
+        typed = _write_cleaning(cleaning, warehouse, strict, run_id)
+        reports[entity.name] = _count_keys(cleaning.all_rows, typed, entity)
 
     if strict:
         for entity in entities:
@@ -125,8 +181,8 @@ def clean_all(
     return union_all(reports[entity.name] for entity in entities)
 
 
-def _count_keys(raw: DataFrame, typed: DataFrame, entity: Entity) -> DataFrame:
-    per_key = raw.groupBy(normalize_code(entity.key).alias("key")).agg(F.count("*").alias("raw_rows"))
+def _count_keys(cleaned: DataFrame, typed: DataFrame, entity: Entity) -> DataFrame:
+    per_key = cleaned.groupBy(F.col(entity.key).alias("key")).agg(F.count("*").alias("raw_rows"))
     counts = union_all([per_key, typed.select(F.lit(True).alias("is_typed"))]).agg(
         F.coalesce(F.sum("raw_rows"), F.lit(0)).alias("raw_rows"),
         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("raw_rows"))), F.lit(0)).alias("keyless_rows"),
@@ -135,3 +191,42 @@ def _count_keys(raw: DataFrame, typed: DataFrame, entity: Entity) -> DataFrame:
     )
     lost_keys = F.col("raw_keys") - F.col("typed_rows")
     return counts.select(F.lit(entity.name).alias("entity"), "*", lost_keys.alias("lost_keys"))
+
+
+def _is_fallback(time: Column) -> Column:
+    return time.isNull() | (time == epoch())
+
+
+def time_fallbacks(tables: Mapping[Entity, DataFrame]) -> DataFrame:
+    """For each typed table with a time, its ``typed_rows`` and the ``fallbacks`` among them to null or the epoch."""
+
+    def count(entity: Entity) -> DataFrame:
+        fallbacks = F.count_if(_is_fallback(F.col(entity.time_column).cast("timestamp_ntz")))
+        counts = [F.lit(entity.name).alias("entity"), F.count("*").alias("typed_rows"), fallbacks.alias("fallbacks")]
+        return tables[entity].select(counts)
+
+    return union_all(count(entity) for entity in tables if entity.time_column)
+
+
+def repair_times(spark: SparkSession, raw_dir: str, typed_dir: str, time_formats: Sequence[str]) -> DataFrame:
+    """Clean the stored tables that have a time again with further formats, and list the rows that matter.
+
+    Those are the rows that ``changed`` and those whose time is ``still_missing``. The remaining fallbacks are
+    counted in the output table ``time_fallbacks``. Repairing again with the same formats changes nothing.
+    """
+    warehouse, timed = Warehouse(spark, typed_dir), [entity for entity in ENTITIES.values() if entity.time_column]
+    before = {entity.name: warehouse.typed(entity).read() for entity in timed}
+    clean_all(spark, raw_dir, typed_dir, names=before, time_formats=time_formats)
+    warehouse.save("time_fallbacks", time_fallbacks({entity: warehouse.typed(entity).read() for entity in timed}))
+
+    def compare(entity: Entity) -> DataFrame:
+        return pair_versions(before[entity.name], warehouse.typed(entity).read(), [entity.key]).select(
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.key).alias("business_key"),
+            F.col("row_before")[entity.time_column].cast("timestamp_ntz").alias("old_time"),
+            F.col("row_after")[entity.time_column].cast("timestamp_ntz").alias("new_time"),
+            (~F.col("row_before").eqNullSafe(F.col("row_after"))).alias("changed"),
+        )
+
+    compared = union_all(map(compare, timed)).withColumn("still_missing", _is_fallback(F.col("new_time")))
+    return compared.where("changed OR still_missing")

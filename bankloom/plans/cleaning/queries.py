@@ -16,6 +16,8 @@ from bankloom.sources.folders import materialize
 from bankloom.sources.warehouse import Warehouse
 
 SECOND_QUARTER = "2024-04-01"
+# Time forms beyond the usual ones that the bank's sources have been seen to use.
+FURTHER_TIME_FORMATS = ("yyMMdd", "M/d/yy", "M/d/yy h:mm a", "M/d/yyyy h:mm a")
 
 
 def split_loads(raw: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -104,3 +106,10 @@ def upsert_merchants_in_database(spark: SparkSession, data_dir: str, cutoff: str
             in_database.land_in_database(rows, MERCHANTS, database)
             merchants = in_database.clean_in_database(MERCHANTS, database)
         return materialize(merchants)
+
+
+def backfill_unreadable_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the typed tables with further time forms, and list the rows that changed or still lack a time."""
+    root = Warehouse.temporary(spark).root
+    jobs.clean_all(spark, data_dir, root, names=[name for name, e in entities.ENTITIES.items() if e.time_column])
+    return jobs.repair_times(spark, data_dir, root, FURTHER_TIME_FORMATS)

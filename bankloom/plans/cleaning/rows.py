@@ -14,6 +14,7 @@ from bankloom.operators.columns import compute_once, drop_null_keys, require_col
 from bankloom.operators.dedupe import Policy, resolve
 from bankloom.operators.ordered import has_large_key
 from bankloom.operators.rules import check_foreign_key
+from bankloom.sources.folders import materialize
 
 UNKNOWN_PARENT = "unknown_parent"
 
@@ -80,9 +81,9 @@ def offenders(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return compute_once(rows, is_bad=breaks_a_rule(fields)).where("is_bad").drop("is_bad")
 
 
-def _rejects(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def _with_reasons(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     reasons = F.transform(violations(fields), lambda bad: F.concat_ws(":", bad["column_name"], bad["rule"]))
-    return offenders(rows, fields).select(*LINEAGE, "raw.*", reasons.alias("reasons"))
+    return rows.select(*LINEAGE, "raw.*", reasons.alias("reasons"))
 
 
 class Cleaning:
@@ -95,11 +96,15 @@ class Cleaning:
         self.entity = entity
         self._raw = raw
         self._parents = parents
-        rows = clean_values(raw, entity)
-        self.rows = drop_null_keys(rows, entity.key) if entity.keeps_first else rows
         self.row_checks = [f for f in entity.fields if not entity.keeps_first or f.name in entity.checked_per_row]
         self.record_checks = [field for field in entity.fields if field not in self.row_checks]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The cleaned rows, valid or not."""
+        rows = clean_values(self._raw, self.entity)
+        return drop_null_keys(rows, self.entity.key) if self.entity.keeps_first else rows
+
     @cached_property
     def versions(self) -> DataFrame:
         """The rows that compete for their key."""
@@ -112,7 +117,7 @@ class Cleaning:
         """One record per key with the lineage of the row that decided, before ``record_checks``."""
         versions = self.versions if self.record_checks else self.versions.drop("raw")
         # This policy aggregates twice. Unless a key needs reducing before it travels, one shuffle serves both.
-        if self.entity.policy is Policy.LAST_DISTINCT and not has_large_key(self._raw, normalize_code(self.entity.key)):
+        if self.entity.policy is Policy.LAST_DISTINCT and not self._has_large_key():
             versions = versions.repartition(self.entity.key)
         return resolve(versions, [self.entity.key], LINEAGE, self.entity.policy)
 
@@ -124,7 +129,7 @@ class Cleaning:
     @cached_property
     def rejected_rows(self) -> DataFrame:
         """The rows that are refused on their own: lineage, raw text and ``reasons``."""
-        rejected = _rejects(self.rows, self.row_checks)
+        rejected = _with_reasons(self._bad_rows, self.row_checks)
         if not self.entity.parent:
             return rejected
         (link,) = self._parent_keys.columns
@@ -142,7 +147,14 @@ class Cleaning:
 
     def rejected_records(self, records: DataFrame) -> DataFrame:
         """Those of ``records`` that are refused, each shown by its first raw row."""
-        return _rejects(records, self.record_checks)
+        return _with_reasons(offenders(records, self.record_checks), self.record_checks)
+
+    def _has_large_key(self) -> bool:
+        return has_large_key(self._raw, normalize_code(self.entity.key))
+
+    @cached_property
+    def _bad_rows(self) -> DataFrame:
+        return offenders(self.rows, self.row_checks)
 
     @cached_property
     def _valid_rows(self) -> DataFrame:
@@ -156,3 +168,37 @@ class Cleaning:
         if self._parents is None:
             raise ValueError(f"Cleaning {self.entity.name} needs the typed {self.entity.parent} table")
         return self._parents.select(ENTITIES[self.entity.parent].key)
+
+
+class StoredCleaning(Cleaning):
+    """A cleaning for jobs that need both the typed and the rejected rows.
+
+    The raw table is scanned and cleaned once, into scratch space, and every stage reads that copy. The raw text
+    is only kept there for rows that may yet be refused.
+    """
+
+    def __init__(self, raw: DataFrame, entity: Entity, parents: DataFrame | None = None):
+        super().__init__(raw, entity, parents)
+        rows = _as_text(raw, entity)
+        for has_rules in (True, False):
+            rows = _clean_in_one_step(rows, [field for field in entity.fields if field.has_rules == has_rules])
+        rows = rows.withColumn("is_bad", breaks_a_rule(self.row_checks))
+        if not (entity.parent or self.record_checks):
+            rows = rows.withColumn("raw", F.when(F.col("is_bad"), F.col("raw")))
+        self.all_rows = materialize(rows)
+        self.rows = drop_null_keys(self.all_rows, entity.key) if entity.keeps_first else self.all_rows
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return materialize(super().records) if self.record_checks else super().records
+
+    def _has_large_key(self) -> bool:
+        return has_large_key(self.all_rows, F.col(self.entity.key))
+
+    @cached_property
+    def _bad_rows(self) -> DataFrame:
+        return self.rows.where("is_bad")
+
+    @cached_property
+    def _valid_rows(self) -> DataFrame:
+        return drop_null_keys(self.all_rows, self.entity.key).where(~F.col("is_bad")).drop("is_bad")

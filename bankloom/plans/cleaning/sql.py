@@ -237,3 +237,27 @@ MERGE_ACCOUNTS_INCREMENT = f"""
     FROM source s LEFT JOIN target t ON s.account_id = t.account_id
     UNION ALL
     SELECT *, 'untouched' FROM target ANTI JOIN source USING (account_id)"""
+
+
+def _further_time(text: str) -> str:
+    """The further forms, with their two-digit years written out first."""
+    spelled_out = r"regexp_replace(upper(tidy), '/(\d\d)( |$)', '/20\1\2')"
+    return rf"""([CASE
+        WHEN regexp_full_match(tidy, '\d{{6}}') THEN try_strptime('20' || tidy, '%Y%m%d')
+        WHEN regexp_full_match(tidy, '(?i)\d\d?/\d\d?/\d\d(\d\d)?( \d\d?:\d\d [AP]M)?')
+            THEN try_strptime({spelled_out}, ['%m/%d/%Y', '%m/%d/%Y %I:%M %p'])
+        END FOR tidy IN [{squeezed(text)}]])[1]"""
+
+
+def _repairs(entity: str, column: str) -> str:
+    repaired = TYPED[entity].replace(time(column), f"coalesce({time(column)}, {_further_time(column)})")
+    return f"""
+        SELECT '{entity}' AS entity, a.{KEYS[entity]} AS business_key, b.{column}::TIMESTAMP AS old_time,
+            a.{column}::TIMESTAMP AS new_time, a IS DISTINCT FROM b AS changed,
+            coalesce(new_time = {EPOCH}, true) AS still_missing
+        FROM ({repaired}) a JOIN ({TYPED[entity]}) b ON a.{KEYS[entity]} = b.{KEYS[entity]}
+        WHERE changed OR still_missing"""
+
+
+TIME_COLUMNS = {"customers": "dob", "accounts": "opened_at", "transactions": "ts", "logins": "ts"}
+BACKFILL_UNREADABLE_TIMES = " UNION ALL ".join(_repairs(*pair) for pair in TIME_COLUMNS.items())

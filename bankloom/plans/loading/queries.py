@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankloom.entities import ACCOUNTS, ENTITIES, LINEAGE, TRANSACTIONS
+from bankloom.entities import ACCOUNTS, ENTITIES, LINEAGE, TRANSACTIONS, Entity
 from bankloom.operators.columns import union_all
+from bankloom.plans.cleaning import in_database
 from bankloom.plans.cleaning.jobs import clean_entity
 from bankloom.plans.loading import file_checks, landing, staging
+from bankloom.sources.database import open_database
 from bankloom.sources.dataset import Dataset
 from bankloom.sources.delimited import read_manifest
+from bankloom.sources.folders import materialize
 from bankloom.sources.warehouse import Warehouse
 
 
@@ -60,3 +63,21 @@ def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each delivered file, judged from all of its records."""
     return file_checks.infer_column_types(Dataset(spark, data_dir).file_lines())
+
+
+def _as_text_fields(typed: DataFrame, entity: Entity) -> DataFrame:
+    texts = {name: F.col(name).cast("string") for name in entity.columns[1:]}
+    fields = [F.translate(text, " ", "T") if name == entity.time_column else text for name, text in texts.items()]
+    return typed.select(F.lit(entity.name), entity.key, F.array(*fields)).toDF("entity", "business_key", "fields")
+
+
+def load_warehouse_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw tables and the delivered files in a relational database, clean them there, and list the result."""
+    data, warehouse, everything = Dataset(spark, data_dir), Warehouse.temporary(spark), [*ENTITIES.values()]
+    with open_database(spark) as database:
+        for entity in everything:
+            in_database.land_in_database(data.raw(entity), entity, database)
+        lines = read_manifest(spark, landing.RAW_STEMS, data.file_lines())
+        in_database.land_files_in_database(lines, everything, database, warehouse)
+        tables = [in_database.clean_in_database(entity, database, warehouse=warehouse) for entity in everything]
+        return materialize(union_all(map(_as_text_fields, tables, everything)))

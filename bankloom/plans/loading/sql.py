@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bankloom.entities import FILE_COLUMNS
 from bankloom.functions.sql import decode_lossy, folded, is_number, trimmed
-from bankloom.plans.cleaning.sql import CLEAN_TRANSACTIONS, COLUMNS, LINEAGE
+from bankloom.plans.cleaning.sql import CLEAN_TRANSACTIONS, COLUMNS, LINEAGE, TIME_COLUMNS, TYPED
 from bankloom.sources.delimited import NULL_TOKENS
 
 _OWN_COLUMNS = ", ".join(f"('{entity}', {columns})" for entity, columns in FILE_COLUMNS.items())
@@ -115,3 +115,17 @@ INFER_FILE_COLUMN_TYPES = rf"""
     FROM named LEFT JOIN (SELECT *, {trimmed("cell")} AS tidy FROM filled WHERE cell IS NOT NULL)
         USING (source_file, delivered_at, column_no)
     GROUP BY ALL"""
+
+
+def _as_text_fields(entity: str) -> str:
+    key, *others = COLUMNS[entity]
+    fields = [f"replace({c}::VARCHAR, ' ', 'T')" if c == TIME_COLUMNS.get(entity) else f"{c}::VARCHAR" for c in others]
+    typed = TYPED[entity].replace("FROM raw_", "FROM enlarged_")
+    return f"SELECT '{entity}' AS entity, {key} AS business_key, [{', '.join(fields)}] AS fields FROM ({typed})"
+
+
+_ENLARGED = ", ".join(
+    f"enlarged_{entity} AS (FROM raw_{entity} UNION ALL BY NAME {landed(entity, 'FROM delivered')})" for entity in TYPED
+)
+LOAD_WAREHOUSE_IN_DATABASE = f"""
+    WITH delivered AS ({LAND_RAW_FILES}), {_ENLARGED} {" UNION ALL ".join(map(_as_text_fields, TYPED))}"""

@@ -5,18 +5,26 @@ In an archive of deliveries, those of an entity with one ``delivered_at`` make u
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankloom.entities import FILE_COLUMNS, Entity
 from bankloom.functions.text import normalize_code, trimmed
 from bankloom.operators.changes import change_op
 from bankloom.operators.columns import drop_null_keys, named
-from bankloom.plans.loading.landing import has_repeats, quarantine_lines, read_checked_records, row_counts
+from bankloom.plans.loading.landing import quarantine_lines, read_checked_records, row_counts
 from bankloom.session import in_parallel
-from bankloom.sources.delimited import field_named, read_headers, read_manifest, read_records
+from bankloom.sources.delimited import (
+    column_names,
+    field_named,
+    has_repeats,
+    named_fields,
+    read_headers,
+    read_manifest,
+    read_records,
+)
 from bankloom.sources.folders import materialize
 from bankloom.sources.warehouse import Warehouse
 
@@ -41,26 +49,6 @@ def latest_refresh(headers: DataFrame) -> DataFrame:
     return usable.join(latest, ["entity", "delivered_at"], "left_semi")
 
 
-def _column_names(headers: DataFrame) -> dict[str, list[str]]:
-    """Each entity's header names in file order. These are a schema, so they are few."""
-    names = headers.select("entity", F.posexplode("header").alias("position", "name"))
-    columns: dict[str, list[str]] = {}
-    for row in sorted(names.groupBy("entity", "name").min("position").collect(), key=lambda row: (row[2], row[1])):
-        columns.setdefault(row.entity, []).append(row.name)
-    return columns
-
-
-def _staging_columns(names: Sequence[str]) -> list[Column]:
-    """A column per header name. Names that differ only by case get a suffix, and metadata keeps the original."""
-    columns: dict[str, Column] = {}
-    for name in names:
-        unique = name
-        while unique.lower() in columns:
-            unique += "_"
-        columns[unique.lower()] = field_named(name).alias(unique, metadata={"header": name})
-    return list(columns.values())
-
-
 def refresh_all(
     spark: SparkSession,
     manifest: Mapping[str, str],
@@ -80,15 +68,15 @@ def refresh_all(
     current = headers.where(F.col("problem").isNull()) if archive is None else materialize(latest_refresh(headers))
     records = read_checked_records(lines, current)
     quarantine_lines(headers, records, warehouse.quarantine("staging"))
-    columns = _column_names(current)
+    columns = column_names(current)
 
     def refresh(entity: str) -> None:
         table = warehouse.staging(entity)
         if entity in columns:
             accepted = records.where((F.col("entity") == entity) & F.col("problem").isNull())
-            table.replace(accepted.select(_staging_columns(columns[entity])))
+            table.replace(accepted.select(named_fields(columns[entity])))
         else:
-            table.ensure(records.select(_staging_columns(FILE_COLUMNS.get(entity, []))).schema)
+            table.ensure(records.select(named_fields(FILE_COLUMNS.get(entity, []))).schema)
 
     in_parallel(spark, refresh, manifest)
     return row_counts({entity: warehouse.staging(entity) for entity in manifest})

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.entities import ACCOUNTS, CUSTOMERS, GEOS, LOGINS, SANCTIONS, TRANSACTIONS
 from bankloom.plans.bank import Bank, channel_code
-from bankloom.plans.monitoring import alerts, login_rules, payment_rules, screening
+from bankloom.plans.monitoring import alerts, login_rules, payment_rules, raising, screening
 from bankloom.plans.reporting.wide_tables import account_periods
 from bankloom.sources.folders import materialize
+from bankloom.sources.warehouse import Warehouse
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,12 @@ def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_case_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current alerts grouped into cases, ranked for investigators."""
     return alerts.rank_cases(alerts.current_alerts(Bank(spark, data_dir).change_events()))
+
+
+def raise_customer_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Turn the findings of screening and detection into one alert per customer and reason.
+
+    The alerts and their evidence are kept in the warehouse ``out``.
+    """
+    bank, warehouse = Bank(spark, data_dir), Warehouse(spark, out) if out else Warehouse.temporary(spark)
+    return raising.raise_alerts(bank, alerts.current_alerts(bank.change_events()), warehouse)

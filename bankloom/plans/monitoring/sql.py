@@ -116,7 +116,7 @@ SCREEN_CUSTOMERS_FUZZY = f"""
     WHERE distance <= 2"""
 
 CURRENT_ALERTS = f"""
-    SELECT {image_columns("case_id", "entity_id", "reason_code", "created_ts")},
+    SELECT {image_columns("alert_id", "case_id", "entity_type", "entity_id", "reason_code", "created_ts")},
         {json_number("image", "RISK_SCORE", "DOUBLE")} AS risk_score
     FROM (SELECT row_image AS image FROM ({REPLAY_CHANGE_LOG}) WHERE table_name = 'ALERTS')"""
 
@@ -127,3 +127,19 @@ ALERT_CASE_QUEUE = f"""
             list_sort(list_distinct(list(reason_code))) AS reasons, max(risk_score) AS top_score,
             min(created_ts) AS opened_at
         FROM ({CURRENT_ALERTS}) WHERE case_id IS NOT NULL GROUP BY case_id)"""
+
+RAISE_CUSTOMER_ALERTS = f"""
+    WITH {typed_tables("customers", "accounts")},
+    laundering AS (
+        SELECT txn_id, src_account_id AS account_id FROM ({SPLIT_CASH_PAYMENTS})
+        UNION SELECT txn_id, account_id FROM ({RAPID_PASS_THROUGH})),
+    findings(entity_id, reason_code, evidence_id) AS (
+        SELECT customer_id, 'SANCTION_HIT', sanction_id FROM ({SCREEN_CUSTOMERS_FUZZY})
+        UNION SELECT customer_id, 'AML', txn_id FROM laundering JOIN accounts USING (account_id)
+        UNION SELECT customer_id, 'FRAUD', login_id FROM ({SUCCESS_AFTER_FAILED_LOGINS})
+        UNION SELECT customer_id, 'KYC_FAIL', customer_id FROM customers WHERE kyc_status = 'REFUSED')
+    SELECT 'AL-' || reason_code || '-' || entity_id AS alert_id, case_id, entity_id, reason_code,
+        count(*) AS evidence_count, min(evidence_id) AS first_evidence_id
+    FROM findings
+    LEFT JOIN (SELECT entity_id, min(case_id) AS case_id FROM ({CURRENT_ALERTS}) GROUP BY ALL) USING (entity_id)
+    WHERE entity_id IN (SELECT customer_id FROM customers) GROUP BY ALL"""

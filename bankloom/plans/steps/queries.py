@@ -23,6 +23,7 @@ from bankloom.sources import feed
 from bankloom.sources.dataset import Dataset, scan_table
 from bankloom.sources.folders import materialize
 from bankloom.sources.warehouse import Warehouse
+from bankloom.streaming.queries import feed_of_two_captures
 
 
 def _before_and_after(data: Dataset, entity: Entity, column: str, clean: Callable[[Column], Column]) -> DataFrame:
@@ -189,12 +190,10 @@ def merchant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_changes`` as flat JSON messages, stored by topic and partition."""
-    events = changes.with_json_images(merchant_changes(spark, data_dir), [MERCHANTS.key])
-    flat = changes.to_messages(events, feed.TOPIC_PREFIX, feed.TOPIC_PARTITIONS)
-    published = flat.select(*feed.PARTITION, "msg_key", "msg_value")
-    stored = Warehouse.temporary(spark).save("feed", published, feed.PARTITION)
-    return stored.drop("partition_no")
+    """The changes of the typed merchants since their snapshot, as a subscriber to their feed gets them."""
+    messages = feed_of_two_captures(Dataset(spark, data_dir), [MERCHANTS])
+    messages = messages.selectExpr("topic", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
+    return messages.where(F.get_json_object("msg_value", "$.__op") != changes.SNAPSHOT)
 
 
 def captured_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # The JVM never compiles a method over 8000 bytes, and fused cleaning code runs three times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Listing a year of daily folders is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # A JSON object that repeats a field is still an object.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams accept arbitrarily late rows, so their state has to live on disk.

@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankloom.entities import LINEAGE, Entity
 from bankloom.operators.columns import require_columns
-from bankloom.sources.folders import Folder
 from bankloom.sources.tables import Table
 from bankloom.sources.warehouse import Warehouse
 
-# Spark gives a task at least the first amount of a file; the second is already worth a task of parsing.
-SMALLEST_SPLIT_BYTES = 4 << 20
-WORTHWHILE_TASK_BYTES = 256 << 10
-
 
 def scan_table(spark: SparkSession, source: str) -> DataFrame:
     """Read a whole table: a catalog name, a path to Parquet files, or a path to one of our tables."""
@@ -56,13 +51,4 @@ class Dataset:
         return self._read("feed_messages")
 
     def _read(self, name: str) -> DataFrame:
-        """Read a table, spreading it over more cores if it is too small for Spark to split."""
-        path = self.path(name)
-        rows = self.spark.read.parquet(path)
-        location = Folder(self.spark, path)
-        if not location.is_file():
-            return rows
-        size = location.size()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // WORTHWHILE_TASK_BYTES)
-        splits = size // SMALLEST_SPLIT_BYTES + 1
-        return rows.repartition(tasks, "_metadata.row_index") if tasks > 2 * splits else rows
+        return self.spark.read.parquet(self.path(name))

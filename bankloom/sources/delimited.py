@@ -1,26 +1,27 @@
 """Delimited files with a header line: comma-separated if the name ends in ``.csv``, else tab-separated.
 
-``read_delimited`` and ``read_dirty_text`` read files that share one header. The loading jobs instead work
-on *lines* (``source_file, delivered_at, line_no, content``), so that one scan can take in any number of
-files, each under its own header, and account for every damaged line. A *delivery* is one file at one time.
+Everything here works on *lines* (``source_file, delivered_at, line_no, content``), so that one scan can take in
+any number of files, each under its own header, and account for every damaged line. A *delivery* is one file at
+one time. A line ends at a line feed, with or without a carriage return before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankloom.functions.text import REPLACEMENT_CHARACTER, decode_lossy, is_utf8
+from bankloom.functions.text import decode_lossy, is_utf8
 from bankloom.functions.times import epoch, time_literal
-from bankloom.operators.columns import compute_once, literal_map, named, union_all
-from bankloom.operators.ordered import following, row_number, scan_in_order
+from bankloom.operators.columns import SchemaError, compute_once, literal_map, named, union_all
+from bankloom.operators.ordered import following, last_filled, previous, running_sum, scan_in_order
 from bankloom.sources.folders import materialize
 
 DELIVERY = ("delivered_at", "source_file")
 MAX_FIELD_LENGTH = 4000
+MAX_COLUMNS = 10_000
 
 # The field values that mean "missing".
 NULL_TOKENS = (
@@ -28,91 +29,155 @@ NULL_TOKENS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'{_OPEN_QUOTE}"'
+_FILE, _MODIFIED, _SPLIT, _UNJOINED = "__file", "__modified", "__split", "__unjoined"
 
 
-def _null_if_token(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_TOKENS), text)
+class MalformedRecordError(ValueError):
+    """A record cannot be fitted to its file's header."""
 
 
-def read_delimited(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = False) -> DataFrame:
-    """Read files that share a header, as text unless types are to be inferred.
+def read_delimited(
+    spark: SparkSession,
+    path: str,
+    infer: bool = False,
+    multi_line: bool = False,
+    corrupt_column: str | None = None,
+    null_tokens: Sequence[str] = ("",),
+) -> DataFrame:
+    """Read a file, folder or glob as text, matching each file's columns by its own header.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    A record with more fields than its header raises ``MalformedRecordError``, or with a ``corrupt_column`` is kept
+    there, as written, beside nulls. ``infer`` turns the columns that hold only numbers into numbers.
+    ``multi_line`` allows line breaks inside quotes. Bytes that are not UTF-8 are dropped.
     """
-    separator = "," if path.lower().endswith(".csv") else "\t"
-    return spark.read.csv(path, header=True, sep=separator, escape='"', inferSchema=infer, multiLine=multi_line)
-
-
-def read_dirty_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Like ``read_delimited``, dropping undecodable bytes and reading ``NULL_TOKENS`` as null."""
-    rows = read_delimited(spark, path, multi_line=multi_line)
-    decoded = [F.replace(named(name), F.lit(REPLACEMENT_CHARACTER)) for name in rows.columns]
-    names = [name.replace(REPLACEMENT_CHARACTER, "") for name in rows.columns]
-    return rows.select([_null_if_token(text).alias(name) for text, name in zip(decoded, names)])
-
-
-def with_file_details(rows: DataFrame) -> DataFrame:
-    """Add ``source_file``, ``modified_at`` (in UTC) and ``split_start`` to rows fresh from a file source."""
+    lines = read_manifest(spark, {"": path}, multi_line=multi_line)
+    headers = read_headers(lines)
+    if ambiguous := headers.where(has_repeats("header")).first():
+        raise SchemaError(f"The header of {ambiguous.source_file} repeats a name")
+    records = read_records(lines, headers, null_tokens)
+    is_corrupt = F.coalesce(F.col("problem") != "field_too_long", F.lit(False))
+    if not corrupt_column and (bad := records.where(is_corrupt).orderBy("source_file", "line_no").first()):
+        raise MalformedRecordError(f"Line {bad.line_no} of {bad.source_file}: {bad.problem}")
+    records = records.withColumn("fields", F.when(~is_corrupt, F.col("fields")))
+    columns = named_fields(column_names(headers).get("", []))
+    if infer and columns:
+        columns = _as_numbers_if_all_are(records, columns)
+    if corrupt_column:
+        columns.append(F.when(is_corrupt, F.col("text")).alias(corrupt_column))
+    return records.select(columns)
+
+
+def _as_numbers_if_all_are(records: DataFrame, columns: list[Column]) -> list[Column]:
+    def fits(column: Column, kind: str) -> Column:
+        return F.when((F.count(column.try_cast(kind)) == F.count(column)) & (F.count(column) > 0), kind)
+
+    kinds = records.agg(*[F.coalesce(fits(c, "bigint"), fits(c, "double"), F.lit("string")) for c in columns]).first()
+    return [c.try_cast(kind).alias(name) for c, kind, name in zip(columns, kinds, records.select(columns).columns)]
+
+
+def read_dirty_text(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
+    """``read_delimited``, reading all of ``NULL_TOKENS`` as null."""
+    return read_delimited(spark, path, null_tokens=NULL_TOKENS, **options)
+
+
+def _with_file_details(rows: DataFrame, in_parts: bool) -> DataFrame:
+    path = F.col("_metadata.file_path")
     since_epoch = F.unix_millis("_metadata.file_modification_time") * F.expr("INTERVAL 1 MILLISECOND")
     return rows.select(
         "*",
-        F.col("_metadata.file_path").alias("source_file"),
-        (epoch() + since_epoch).alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.regexp_replace(path, r"/[^/]*\z", "") if in_parts else path).alias(_FILE),
+        (epoch() + since_epoch).alias(_MODIFIED),
+        F.struct("_metadata.file_name", "_metadata.file_block_start").alias(_SPLIT),
     )
 
 
-def number_rows_in_file(rows: DataFrame, name: str = "rownum_in_file") -> DataFrame:
-    """Number the rows of ``with_file_details`` from 1 within each file, without gathering a file in one task.
+def _numbered(rows: DataFrame, name: str, file: Sequence[str] = (_FILE,)) -> DataFrame:
+    """A row's number is the rows in earlier splits plus its place in its own, so no task gathers a file.
 
-    A first pass counts the rows of every split. A row's number is then the rows in earlier splits plus its
-    place in its own. Both passes must see the same splits, so do not filter or shuffle before this.
+    Spark may split a file differently on each scan, as executors come and go. The files are therefore scanned
+    once, and both the counts and the rows are taken from that copy.
     """
-    split = ["source_file", "split_start"]
-    sequenced = rows.withColumn("_sequence", F.monotonically_increasing_id())
-    splits = sequenced.groupBy(*split).agg(F.count("*").alias("rows"), F.max("_sequence").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.partitionBy("source_file").orderBy("split_start"))
-    shifts = materialize(splits.select(*split, (rows_so_far - F.col("last")).alias("_shift")))
-    numbered = sequenced.join(shifts, split).withColumn(name, F.col("_sequence") + F.col("_shift"))
-    return numbered.drop("_sequence", "_shift", "split_start")
+    split = [*file, _SPLIT]
+    sequenced = materialize(rows.withColumn("__sequence", F.monotonically_increasing_id()))
+    splits = sequenced.groupBy(split).agg(F.count("*").alias("rows"), F.max("__sequence").alias("last"))
+    rows_so_far = F.sum("rows").over(Window.partitionBy(*file).orderBy(_SPLIT))
+    shifts = materialize(splits.select(*split, (rows_so_far - F.col("last")).alias("__shift")))
+    numbered = sequenced.join(shifts, split).withColumn(name, F.col("__sequence") + F.col("__shift"))
+    return numbered.drop("__sequence", "__shift", _SPLIT)
+
 
+def number_rows_in_file(rows: DataFrame, in_parts: bool = False) -> DataFrame:
+    """Put ``source_file`` and ``rownum_in_file``, from 1, ahead of rows fresh from any of Spark's file sources.
+
+    With ``in_parts``, the files of a folder are the parts of one, in the order of their names.
+    """
+    numbered = _numbered(_with_file_details(rows, in_parts), "__number")
+    lineage = [F.col(_FILE).alias("source_file"), F.col("__number").alias("rownum_in_file")]
+    return numbered.select(*lineage, *map(named, rows.columns))
 
-def add_lineage(rows: DataFrame, ingest_ts: datetime | None = None) -> DataFrame:
-    """Put the load time, file path and row number ahead of rows fresh from a file source."""
+
+def add_lineage(rows: DataFrame, ingest_ts: datetime | None = None, in_parts: bool = False) -> DataFrame:
+    """Put the load time ahead of the result of ``number_rows_in_file``."""
     loaded_at = time_literal(ingest_ts.isoformat()) if ingest_ts else F.localtimestamp()
-    numbered = number_rows_in_file(with_file_details(rows))
-    return numbered.select(loaded_at.alias("ingest_ts"), "source_file", "rownum_in_file", *map(named, rows.columns))
+    return number_rows_in_file(rows, in_parts).select(loaded_at.alias("ingest_ts"), "*")
+
+
+def _is_csv() -> Column:
+    return F.lower(F.substring("source_file", -4, 4)) == ".csv"
+
 
+def _ends_in_quotes(text: Column) -> Column:
+    """1 if text that begins a record ends inside a quoted field, else 0. Only a field's first quote opens one."""
 
-def as_lines(text: DataFrame) -> DataFrame:
-    """Turn the text source's rows, ``with_file_details``, into lines. A file is delivered when last modified."""
-    lines = number_rows_in_file(text, "line_no").withColumnRenamed("modified_at", "delivered_at")
-    return lines.withColumn("content", F.col("value").cast("binary")).drop("value")
+    def ends_open(separator: str) -> Column:
+        return text.rlike(rf'\A\x{{FEFF}}?+(?:(?:{_QUOTED}|(?!"))[^{separator}]*+{separator})*+{_OPEN_QUOTE}\z')
+
+    return F.when(_is_csv(), ends_open(",")).otherwise(ends_open("\t")).cast("int")
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that has line breaks inside quotes.
+
+    Whether a line ends inside quotes may depend on whether it began inside. So a line either sets that state,
+    flips it or leaves it, and the state after it is the one last set, flipped as often as lines have since.
+    """
+    text = F.col("content").cast("string")
+    outside, inside = _ends_in_quotes(text), _ends_in_quotes(F.concat(F.lit('"'), text))
+    turns = compute_once(lines.where(text.contains('"')), outside=outside, inside=inside).where("outside >= inside")
+    turns = materialize(turns.select(*DELIVERY, "line_no", "outside", "inside"))
+
+    def scan(rows: DataFrame, **columns) -> DataFrame:
+        return materialize(scan_in_order(rows, DELIVERY, ["line_no"], **columns))
+
+    setting = F.when(F.col("outside") == F.col("inside"), F.col("outside") + F.col("flips"))
+    states = scan(scan(turns, flips=running_sum(F.col("outside") - F.col("inside"))), setting=last_filled(setting))
+    states = states.withColumn("is_open", F.expr("(coalesce(setting, 0) + flips) % 2 = 1"))
+    edges = scan(states, was_open=previous("is_open")).where("is_open <> coalesce(was_open, false)")
+    spans = scan(edges, last=following("line_no")).where("is_open AND last IS NOT NULL")
+    return spans.select(*DELIVERY, F.col("line_no").alias("first"), "last")
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Make one line of each record that has line breaks inside quotes, while files stay splittable.
 
-    Such a record runs from one line with an odd number of quotes to the next, so this is only for files in
-    which every quote belongs to a quoted field. A quote that stays open for over ``MAX_FIELD_LENGTH`` lines
-    joins nothing.
+    A quote that is never closed is an ordinary character. A record of over ``MAX_FIELD_LENGTH`` lines is not
+    put together; ``read_records`` reports every one of its lines as ``record_too_long``.
     """
-    content = F.col("content").cast("string")
-    quotes = F.octet_length(content) - F.octet_length(F.replace(content, F.lit('"')))
-    unbalanced = materialize(lines.where(quotes.bitwiseAND(1) == 1).select(*DELIVERY, "line_no"))
-    paired = scan_in_order(unbalanced, DELIVERY, ["line_no"], place=row_number(), last=following("line_no"))
-    opens = (F.col("place").bitwiseAND(1) == 1) & (F.col("last") - F.col("line_no") <= MAX_FIELD_LENGTH)
-    spans = paired.where(opens).withColumn("first", F.col("line_no"))
-    spans = materialize(spans.select(*DELIVERY, "first", F.explode(F.sequence("first", "last")).alias("line_no")))
-    place = [*DELIVERY, "line_no"]
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", content.alias("text"))))
+    step, place = MAX_FIELD_LENGTH, [*DELIVERY, "line_no"]
+    stretches = _quoted_spans(lines).selectExpr("*", f"explode(sequence(first, last, {step})) AS start")
+    line_numbers = f"explode(sequence(start, least(start + {step - 1}, last))) AS line_no"
+    spans = materialize(stretches.selectExpr(*DELIVERY, "first", f"last - first > {step} AS {_UNJOINED}", line_numbers))
+    marked = lines.join(spans, place, "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", F.col("content").cast("string").alias("text"))))
     records = (
-        lines.join(spans, place)
-        .groupBy(*lines.drop("line_no", "content").columns, "first")
+        marked.where(~F.col(_UNJOINED))
+        .groupBy(*marked.drop("line_no", "content").columns)
         .agg(F.array_join(in_order["text"], "\n").cast("binary").alias("content"))
     )
-    return lines.join(spans, place, "left_anti").unionByName(records.withColumnRenamed("first", "line_no"))
+    single = marked.where(F.coalesce(_UNJOINED, F.lit(True))).drop("first")
+    return single.unionByName(records.withColumnRenamed("first", "line_no"))
 
 
 def file_stem(path: Column | str) -> Column:
@@ -120,6 +185,20 @@ def file_stem(path: Column | str) -> Column:
     return F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*\z", "")
 
 
+def read_lines(
+    spark: SparkSession, manifest: Mapping[str, str | list[str]], multi_line: bool = False, in_parts: bool = False
+) -> DataFrame:
+    """The lines of each ``entity``'s files. A file is delivered when it was last modified."""
+    text = union_all(
+        _with_file_details(spark.read.text(paths, lineSep="\n"), in_parts).withColumn("entity", F.lit(entity))
+        for entity, paths in manifest.items()
+    )
+    lines = _numbered(text.withColumn("value", F.col("value").cast("binary")), "line_no", ["entity", _FILE])
+    lines = lines.withColumnsRenamed({_FILE: "source_file", _MODIFIED: "delivered_at", "value": "content"})
+    without_return = "if(endswith(content, X'0D'), substring(content, 1, length(content) - 1), content)"
+    return (join_quoted_lines(lines) if multi_line else lines).withColumn("content", F.expr(without_return))
+
+
 def read_manifest(
     spark: SparkSession, manifest: Mapping[str, str], archive: DataFrame | None = None, multi_line: bool = False
 ) -> DataFrame:
@@ -129,12 +208,10 @@ def read_manifest(
     by their whole path or by their stem. ``multi_line`` allows line breaks inside quotes.
     """
     if archive is None:
-        files = {entity: with_file_details(spark.read.text(path)) for entity, path in manifest.items()}
-        lines = as_lines(union_all(text.withColumn("entity", F.lit(entity)) for entity, text in files.items()))
-    else:
-        entities = literal_map({path: entity for entity, path in manifest.items()})
-        entity = F.coalesce(entities[F.col("source_file")], entities[file_stem("source_file")])
-        lines = compute_once(archive, entity=entity).dropna(subset="entity")
+        return read_lines(spark, manifest, multi_line)
+    entities = literal_map({path: entity for entity, path in manifest.items()})
+    entity = F.coalesce(entities[F.col("source_file")], entities[file_stem("source_file")])
+    lines = compute_once(archive, entity=entity).dropna(subset="entity")
     return join_quoted_lines(lines) if multi_line else lines
 
 
@@ -150,8 +227,7 @@ def _split_on(text: Column, separator: str) -> Column:
 
 
 def _split_fields(text: Column) -> Column:
-    is_csv = F.lower(F.substring("source_file", -4, 4)) == ".csv"
-    return F.when(is_csv, _split_on(text, ",")).otherwise(_split_on(text, "\t"))
+    return F.when(_is_csv(), _split_on(text, ",")).otherwise(_split_on(text, "\t"))
 
 
 def _with_text(lines: DataFrame) -> DataFrame:
@@ -161,14 +237,15 @@ def _with_text(lines: DataFrame) -> DataFrame:
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per delivery: its ``header`` names, ``header_text``, ``header_line`` and ``bad_byte_lines``.
+    """One row per delivery: ``header`` names, ``header_text``, ``header_line``, ``records_read``, ``bad_byte_lines``.
 
     The header is the first line that is not empty, and is null if there is none. Any further columns of
     ``lines`` must describe the delivery as a whole, and are kept.
     """
-    labels = [name for name in lines.columns if name not in (*DELIVERY, "line_no", "content")]
+    labels = [name for name in lines.columns if name not in (*DELIVERY, "line_no", "content", _UNJOINED)]
     deliveries = _with_text(lines).groupBy(*DELIVERY, *labels).agg(
         F.min(F.when(F.col("text") != "", F.struct("line_no", "text"))).alias("first"),
+        F.greatest(F.count_if(F.col("text") != "") - 1, F.lit(0)).alias("records_read"),
         F.count_if(~is_utf8("content")).alias("bad_byte_lines"),
     )
     line, text = F.col("first.line_no"), F.col("first.text")
@@ -176,23 +253,54 @@ def read_headers(lines: DataFrame) -> DataFrame:
     return materialize(headers.drop("first"))
 
 
-def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def read_records(lines: DataFrame, headers: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """The records of the deliveries in ``headers``: their ``text``, ``fields`` and, if malformed, ``problem``."""
-    described = headers.drop("header_text", "bad_byte_lines")
-    body = _with_text(lines.select(*DELIVERY, "line_no", "content").join(described, list(DELIVERY)))
+    described = headers.drop("header_text", "records_read", "bad_byte_lines")
+    if _UNJOINED not in lines.columns:
+        lines = lines.withColumn(_UNJOINED, F.lit(False))
+    body = _with_text(lines.join(described, [name for name in lines.columns if name in described.columns]))
     body = body.where((F.col("line_no") > F.col("header_line")) & (F.col("text") != ""))
-    records = compute_once(body, fields=F.transform(_split_fields(F.col("text")), _null_if_token))
+    fields = F.transform(_split_fields(F.col("text")), lambda field: F.when(~field.isin(*null_tokens), field))
 
     def is_long(text: Column) -> Column:
         return F.length(text) > MAX_FIELD_LENGTH
 
     problem = (
-        F.when(F.size("fields") > F.size("header"), "too_many_fields")
+        F.when(F.col(_UNJOINED), "record_too_long")
+        .when(F.size("fields") > F.size("header"), "too_many_fields")
         .when(is_long(F.col("text")) & F.exists("fields", is_long), "field_too_long")
     )
-    return records.withColumn("problem", problem).drop("content", "header_line")
+    return compute_once(body, fields=fields).withColumn("problem", problem).drop("content", "header_line", _UNJOINED)
+
+
+def has_repeats(names: Column | str) -> Column:
+    """Whether a header holds a name twice."""
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
+def column_names(headers: DataFrame) -> dict[str, list[str]]:
+    """Each entity's header names in file order. More than ``MAX_COLUMNS`` are no schema, and an error."""
+    names = headers.select("entity", F.posexplode("header").alias("position", "name"))
+    found = names.groupBy("entity", "name").min("position").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise SchemaError(f"The files name over {MAX_COLUMNS} columns; do they lack their headers?")
+    columns: dict[str, list[str]] = {}
+    for row in sorted(found, key=lambda row: (row[2], row[1])):
+        columns.setdefault(row.entity, []).append(row.name)
+    return columns
 
 
 def field_named(name: str) -> Column:
     """A record's value under a header name; null if the header or the record lacks it."""
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+
+def named_fields(names: Sequence[str]) -> list[Column]:
+    """A column per header name. Names that differ only by case get a suffix, and metadata keeps the original."""
+    columns: dict[str, Column] = {}
+    for name in names:
+        unique = name
+        while unique.lower() in columns:
+            unique += "_"
+        columns[unique.lower()] = field_named(name).alias(unique, metadata={"header": name})
+    return list(columns.values())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from bankloom.sources.folders import Folder, materialize
+from bankloom.sources.tables import Table
 
 # The captured tables, and the topics that carry them.
 SOURCE_SCHEMA = "APPUSER"
@@ -33,6 +35,28 @@ PARTITION = ("topic", "partition_no")
 KAFKA_SCHEME = "kafka://"
 
 
+@dataclass(frozen=True)
+class FeedSettings:
+    """Which tables a feed carries, and what its topics are called."""
+
+    prefix: str = TOPIC_PREFIX
+    schema: str = SOURCE_SCHEMA
+    tables: Sequence[str] = CAPTURED_TABLES
+    partitions: int = TOPIC_PARTITIONS
+
+    def topic(self, table: str) -> str:
+        return f"{self.prefix}.{self.schema}.{table}"
+
+    @property
+    def topics(self) -> list[str]:
+        return [self.topic(table) for table in self.tables]
+
+    @property
+    def quarantine_topic(self) -> str:
+        """Where events go, whole and as JSON, whose row cannot be read."""
+        return f"{self.prefix}.quarantine"
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes new files however old their timestamps are.
 
@@ -54,6 +78,11 @@ def stream_table(
     return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
+def stream_appends(spark: SparkSession, table_path: str, schema: StructType | str) -> DataFrame:
+    """Stream what is appended to one of our tables. It can include the rows of a write that was then repeated."""
+    return file_stream(spark).schema(schema).parquet(table_path, recursiveFileLookup=True)
+
+
 def kafka_options(address: str) -> dict[str, str]:
     """The connector options for ``kafka://host:port``."""
     return {"kafka.bootstrap.servers": address.removeprefix(KAFKA_SCHEME)}
@@ -100,10 +129,12 @@ def subscribe_changes(
     topics: Sequence[str] = EXPECTED_TOPICS,
     start: str = "earliest",
     files_per_batch: int | None = None,
+    joined_at: Table | None = None,
 ) -> DataFrame:
     """Stream the messages of ``topics`` from Parquet files or from ``kafka://host:port``.
 
-    ``start`` is ``earliest``, or ``latest`` to skip what is there already.
+    ``start`` is ``earliest``, or ``latest`` to skip what is there already. A subscriber that may restart
+    keeps the positions that ``latest`` first meant in the table ``joined_at``.
     """
     if start not in ("earliest", "latest"):
         raise ValueError(f"start must be earliest or latest, not {start}")
@@ -113,4 +144,8 @@ def subscribe_changes(
     messages = stream_table(spark, source, MESSAGE_SCHEMA, files_per_batch).where(F.col("topic").isin(*topics))
     if start == "earliest":
         return messages
-    return after_positions(messages, end_positions(read_feed(spark, source)))
+    if joined_at is None:
+        return after_positions(messages, end_positions(read_feed(spark, source)))
+    if not joined_at.exists():
+        joined_at.replace(end_positions(read_feed(spark, source)))
+    return after_positions(messages, joined_at.read())

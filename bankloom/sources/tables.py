@@ -146,7 +146,7 @@ class Table:
         self._publish(commit, rows.schema)
 
     def _publish(self, commit: str, schema: StructType) -> None:
-        Folder(self.spark, self._folder(commit)).write_text(_SCHEMA_FILE, schema.json())
+        Folder(self.spark, self._folder(commit)).write_text(_SCHEMA_FILE, schema.toNullable().json())
         self._markers.write_text(commit, "")
 
 
@@ -183,13 +183,13 @@ class KeyedTable(Table):
         """Upsert rows, and delete those marked in the optional column ``REMOVED``, without a rewrite.
 
         The changes are stored beside the table and merged in on reading, which suits a stream's small
-        batches. After ``MAX_PENDING_CHANGES`` of them the table is rewritten once.
+        batches. The table is only rewritten once they have half its size, so rewriting stays linear in them.
         """
         self.ensure(changes.drop(REMOVED).schema)
-        if len(self._live_commits()) > self.MAX_PENDING_CHANGES:
+        sizes = (Folder(self.spark, path).size() for path in self.folders())
+        if len(self._live_commits()) % self.MAX_PENDING_CHANGES == 1 and next(sizes) < 2 * sum(sizes):
             self.compact()
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
+        changes = changes if REMOVED in changes.columns else changes.withColumn(REMOVED, F.lit(False))
         self._write(self._fit(changes, self._with_removed(self.schema())), _CHANGE, label)
 
     @staticmethod

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bankloom.entities import LINEAGE, Entity
 from bankloom.session import apply_defaults
+from bankloom.sources.day_log import DayLog
 from bankloom.sources.folders import scratch_path
 from bankloom.sources.tables import KeyedTable, Table
 
@@ -53,6 +55,10 @@ class Warehouse:
         """A result that is kept current row by row."""
         return KeyedTable(self.spark, f"{self.root}/output/{name}", key)
 
+    def day_log(self, name: str, schema: StructType, time: str) -> DayLog:
+        """The rows that a stream has seen, by the day of their ``time``."""
+        return DayLog(self.spark, f"{self.root}/logs/{name}", schema, time)
+
     def checkpoint(self, name: str) -> str:
         """Where a stream stores its progress."""
         return f"{self.root}/checkpoints/{name}"

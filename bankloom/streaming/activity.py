@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +14,9 @@ from bankloom.functions.text import NONE
 from bankloom.functions.times import HOUR, MINUTE, floor_time, plus_seconds, seconds_between
 from bankloom.operators.changes import INSERT, SNAPSHOT
 from bankloom.operators.columns import union_all
-from bankloom.operators.dedupe import drop_repeats
 from bankloom.operators.messages import read_changes
 from bankloom.plans.bank import FAILED_RESULTS
-from bankloom.sources.feed import TOPICS
+from bankloom.sources.day_log import day_number, distinct_days
 from bankloom.sources.folders import materialize
 from bankloom.sources.tables import REMOVED
 from bankloom.streaming.runner import StreamJob, Streams
@@ -25,9 +26,9 @@ SESSION_GAP = 30 * MINUTE
 LOGIN_REACH = 15 * MINUTE
 
 
-def new_rows(messages: DataFrame, entity: Entity, *columns: str) -> DataFrame:
+def new_rows(messages: DataFrame, streams: Streams, entity: Entity, *columns: str) -> DataFrame:
     """The named columns of an entity's inserted and snapshot rows, with a ``digest`` that redeliveries share."""
-    topic = messages.where(F.col("topic") == TOPICS[entity.name.upper()])
+    topic = messages.where(F.col("topic") == streams.feed.topic(entity.name.upper()))
     rows = read_changes(topic, StructType([entity.schema[name] for name in columns]))
     digest = F.unhex(F.sha2("msg_value", 256))
     return rows.where(F.col("op").isin(INSERT, SNAPSHOT)).select(*columns, digest.alias("digest"))
@@ -35,9 +36,9 @@ def new_rows(messages: DataFrame, entity: Entity, *columns: str) -> DataFrame:
 
 def keep_hourly_totals(messages: DataFrame, streams: Streams) -> StreamJob:
     """Keep the count and amount of new transactions per hour and channel. Redeliveries count once."""
-    rows = new_rows(messages, TRANSACTIONS, "ts", "channel", "status", "amount").dropna(subset="ts")
+    rows = new_rows(messages, streams, TRANSACTIONS, "ts", "channel", "status", "amount").dropna(subset="ts")
     totals = (
-        drop_repeats(rows, "digest")
+        rows.dropDuplicates(["digest"])
         .groupBy(floor_time("ts", HOUR).alias("hour_start"), F.coalesce("channel", F.lit(NONE)).alias("channel"))
         .agg(
             F.count("*").alias("txn_count"),
@@ -50,9 +51,10 @@ def keep_hourly_totals(messages: DataFrame, streams: Streams) -> StreamJob:
 
 def watch_velocity(messages: DataFrame, streams: Streams, min_transactions: int = 5) -> StreamJob:
     """Keep the ten-minute windows, one starting every five minutes, in which an account was very busy."""
-    rows = new_rows(messages, TRANSACTIONS, "src_account_id", "ts", "amount").dropna(subset=["src_account_id", "ts"])
+    rows = new_rows(messages, streams, TRANSACTIONS, "src_account_id", "ts", "amount")
     windows = (
-        drop_repeats(rows, "digest")
+        rows.dropna(subset=["src_account_id", "ts"])
+        .dropDuplicates(["digest"])
         .groupBy("src_account_id", F.window("ts", "10 minutes", "5 minutes"))
         .agg(F.count("*").alias("txn_count"), total("amount").alias("total_amount"))
         .selectExpr("src_account_id AS account_id", "window.start AS window_start", "txn_count", "total_amount")
@@ -61,8 +63,8 @@ def watch_velocity(messages: DataFrame, streams: Streams, min_transactions: int
     return streams.maintain("account_velocity", busy, ["account_id", "window_start"])
 
 
-def sessionize(logins: DataFrame) -> DataFrame:
-    """Group each customer's logins into sessions that end after more than ``SESSION_GAP`` without one.
+def with_session_start(logins: DataFrame) -> DataFrame:
+    """Give each login the start of its session, which ends after more than ``SESSION_GAP`` without one.
 
     Logins in one slot of that length always share a session, so the window runs over slots, not logins.
     """
@@ -75,15 +77,17 @@ def sessionize(logins: DataFrame) -> DataFrame:
         .withColumn("opening", F.when(~continues, F.col("first")))
         .select("customer_id", "slot", F.max("opening").over(in_order).alias("session_start"))
     )
-    return (
-        logins.join(slots, ["customer_id", "slot"])
-        .groupBy("customer_id", "session_start")
-        .agg(
-            F.max("ts").alias("session_end"),
-            F.count("*").alias("login_count"),
-            F.count_if(F.col("result").isin(*FAILED_RESULTS)).alias("failure_count"),
-            F.count_distinct("device_id").alias("device_count"),
-        )
+    return logins.join(slots, ["customer_id", "slot"]).drop("slot")
+
+
+def _summarize_sessions(logins: DataFrame, *more: Column) -> DataFrame:
+    """Redeliveries share their digest and count once."""
+    return logins.groupBy("customer_id", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.count_distinct("digest").alias("login_count"),
+        F.count_distinct(F.when(F.col("result").isin(*FAILED_RESULTS), F.col("digest"))).alias("failure_count"),
+        F.count_distinct("device_id").alias("device_count"),
+        *more,
     )
 
 
@@ -91,21 +95,33 @@ def keep_login_sessions(messages: DataFrame, streams: Streams) -> StreamJob:
     """Keep each customer's login sessions.
 
     A late login can join two sessions, which Spark's session windows only allow up to a watermark. So logins
-    are logged, and each batch redoes its customers' sessions from the earliest one that it can affect.
+    are logged by day, and each batch redoes the sessions that its logins fall in. It reads their days, and
+    further ones only while such a session may run on into them.
     """
     key = ["customer_id", "session_start"]
-    logins = new_rows(messages, LOGINS, "customer_id", "ts", "device_id", "result").dropna(subset=["customer_id", "ts"])
-    log, sessions = streams.warehouse.output("session_logins"), streams.warehouse.keyed_output("login_sessions", key)
-    log.ensure(logins.schema)
-    sessions.ensure(sessionize(log.read()).schema)
+    logins = new_rows(messages, streams, LOGINS, "customer_id", "ts", "device_id", "result")
+    logins = logins.dropna(subset=["customer_id", "ts"])
+    log = streams.warehouse.day_log("session_logins", logins.schema, "ts")
+    sessions = streams.warehouse.keyed_output("login_sessions", key)
+    sessions.ensure(_summarize_sessions(with_session_start(log.read([]))).schema)
+    reach = F.sequence(
+        day_number(plus_seconds("session_start", -SESSION_GAP)), day_number(plus_seconds("session_end", SESSION_GAP))
+    )
 
     def write(batch: DataFrame, label: str) -> None:
-        touched = materialize(log.append_once(batch, label).groupBy("customer_id").agg(F.min("ts").alias("since")))
-        is_affected = plus_seconds("session_end", SESSION_GAP) >= F.col("since")
-        stale = materialize(sessions.read().join(touched, "customer_id").where(is_affected).select(key))
-        starts = materialize(touched.union(stale).groupBy("customer_id").agg(F.min("since").alias("since")))
-        fresh = materialize(sessionize(log.read().join(starts, "customer_id").where("ts >= since").distinct()))
-        absorbed = stale.join(fresh, key, "left_anti").withColumn(REMOVED, F.lit(True))
+        batch, is_new = materialize(batch), F.col("batch") == label
+        log.append(batch, label)
+        days = distinct_days(batch, day_number("ts"))
+        for widening in count():
+            nearby = materialize(with_session_start(log.read(days).join(batch, "customer_id", "left_semi")))
+            found = _summarize_sessions(nearby, F.max(is_new).alias("is_new"))
+            fresh = materialize(found.where("is_new").drop("is_new"))
+            unread = (distinct_days(fresh, F.explode(reach)) & log.days()) - days
+            if not unread:
+                break
+            days |= {day + shift for day in unread for shift in range(1 - 2**widening, 2**widening)}
+        before = with_session_start(nearby.where(~is_new).join(fresh, key, "left_semi").drop("session_start"))
+        absorbed = before.select(key).distinct().join(fresh, key, "left_anti").withColumn(REMOVED, F.lit(True))
         sessions.apply_changes(union_all([fresh.withColumn(REMOVED, F.lit(False)), absorbed]), label)
 
     return StreamJob([streams.each_batch("login_sessions", logins, write, sessions)], sessions.read)
@@ -114,34 +130,41 @@ def keep_login_sessions(messages: DataFrame, streams: Streams) -> StreamJob:
 def pair_payments_with_logins(messages: DataFrame, accounts: DataFrame, streams: Streams) -> StreamJob:
     """Pair each remote payment with its customer's successful logins of the previous ``LOGIN_REACH``.
 
-    Either side may arrive first, so both are logged, and each batch pairs what is new with what the log holds
-    for the same customers and time slots. A payment is thus only ever compared with logins near it.
+    Either side may arrive first, so both are logged by day. Each batch reads only its own days, and appends the
+    pairs that it completes within a customer's time slot. A pair found twice counts with its least gap.
     """
-    logins = new_rows(messages, LOGINS, "login_id", "customer_id", "ts", "result").where(F.col("result") == "SUCCESS")
-    payments = new_rows(messages, TRANSACTIONS, "txn_id", "src_account_id", "ts", "channel")
+    logins = new_rows(messages, streams, LOGINS, "login_id", "customer_id", "ts", "result").where("result = 'SUCCESS'")
+    payments = new_rows(messages, streams, TRANSACTIONS, "txn_id", "src_account_id", "ts", "channel")
     arrivals = union_all([logins.dropna(), payments.where(F.col("channel").isin(*REMOTE_CHANNELS)).dropna()])
     owners = accounts.selectExpr("account_id AS src_account_id", "customer_id AS owner")
     key, meeting = ["txn_id", "login_id", "customer_id"], ["customer_id", "slot"]
-    log = streams.warehouse.output("logins_and_payments")
-    table = streams.warehouse.keyed_output("payments_after_login", key)
-    table.ensure("txn_id string, login_id string, customer_id string, gap_seconds bigint")
     slot = floor_time("ts", LOGIN_REACH)
     # A login also reaches into the slot after its own.
     slots = F.array_compact(F.array(slot, F.when(F.col("login_id").isNotNull(), plus_seconds(slot, LOGIN_REACH))))
 
+    def as_entries(rows: DataFrame) -> DataFrame:
+        owned = rows.join(owners, "src_account_id", "left").withColumn("customer_id", F.nvl("customer_id", "owner"))
+        return owned.select(*key, "ts", F.explode(slots).alias("slot")).dropna(subset="customer_id")
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*key).agg(F.min("gap_seconds").alias("gap_seconds"))
+
+    log = streams.warehouse.day_log("logins_and_payments", as_entries(arrivals).schema, "slot")
+    table = streams.warehouse.output("payments_after_login")
+    table.ensure("txn_id string, login_id string, customer_id string, gap_seconds bigint")
+
     def write(batch: DataFrame, label: str) -> None:
-        owned = batch.join(owners, "src_account_id", "left").withColumn("customer_id", F.nvl("customer_id", "owner"))
-        entries = owned.select(*key, "ts", F.explode(slots).alias("slot")).dropna(subset="customer_id")
-        touched = materialize(log.append_once(entries, label).select(meeting).distinct())
-        nearby = materialize(log.read().join(touched, meeting, "left_semi").distinct())
-        visits = nearby.drop("txn_id").dropna().withColumnRenamed("ts", "login_ts")
+        entries = materialize(as_entries(batch).distinct())
+        log.append(entries, label)
+        nearby = log.read(distinct_days(entries, day_number("slot"))).join(entries, meeting, "left_semi")
+        nearby = materialize(nearby.groupBy(entries.columns).agg(F.min(F.col("batch") == label).alias("is_new")))
+        visits = nearby.drop("txn_id").dropna().withColumnsRenamed({"ts": "login_ts", "is_new": "is_new_login"})
         gap = seconds_between("login_ts", "ts")
-        pairs = nearby.drop("login_id").dropna().join(visits, meeting).where(gap.between(0, LOGIN_REACH))
-        found = pairs.groupBy(*key).agg(F.min(gap).alias("gap_seconds"))
-        compared = found.join(table.read().withColumnRenamed("gap_seconds", "known"), key, "left")
-        table.apply_changes(compared.where("known IS NULL OR gap_seconds < known").drop("known"), label)
+        pairs = nearby.drop("login_id").dropna().join(visits, meeting).where("is_new OR is_new_login")
+        table.append(closest(pairs.where(gap.between(0, LOGIN_REACH)).withColumn("gap_seconds", gap)), label)
 
-    return StreamJob([streams.each_batch("payments_after_login", arrivals, write, table)], table.read)
+    pairing = streams.each_batch("payments_after_login", arrivals, write, table)
+    return StreamJob([pairing], lambda: closest(table.read()))
 
 
 def screen_payments(messages: DataFrame, listed: DataFrame, streams: Streams) -> StreamJob:
@@ -149,7 +172,7 @@ def screen_payments(messages: DataFrame, listed: DataFrame, streams: Streams) ->
     sides = F.create_map(F.lit("src"), "src_account_id", F.lit("dst"), "dst_account_id")
     key = ["txn_id", "side", "account_id"]
     flagged = (
-        new_rows(messages, TRANSACTIONS, "txn_id", "src_account_id", "dst_account_id")
+        new_rows(messages, streams, TRANSACTIONS, "txn_id", "src_account_id", "dst_account_id")
         .select("txn_id", F.explode(sides).alias("side", "account_id"))
         .dropna()
         .join(listed, "account_id")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from bankloom.functions.times import HOUR, floor_time, plus_seconds, seconds_between
 from bankloom.operators.changes import filter_captured_tables, to_messages
-from bankloom.operators.dedupe import drop_repeats
 from bankloom.operators.messages import feed_liveness, is_change_message, select_expected_topics, summarize_topics
 from bankloom.plans.changes.feed_archive import latest_account_states
 from bankloom.sources import feed
@@ -18,35 +17,48 @@ from bankloom.sources.tables import REMOVED
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming.runner import StreamJob, Streams
 
+# A file of a folder feed holds the messages of one partition, and of at most this many offsets.
+OFFSETS_PER_FILE = 2_000_000
 
-def publish_changes(events: DataFrame, streams: Streams, sink: str) -> StreamJob:
-    """Publish each captured change once, as a flat JSON message, to a folder or to ``kafka://host:port``.
 
-    A folder gets one subfolder per topic and partition, can be subscribed to, and uses the change id as the
-    offset. Kafka may see a batch twice after a failure. Events whose row is unreadable go to quarantine.
+def send_messages(name: str, messages: DataFrame, streams: Streams, sink: str) -> StreamJob:
+    """Write a stream of messages to a folder or to ``kafka://host:port``. The job's result is the feed's topics.
+
+    A folder gets one subfolder per topic and partition, holds each message once, and can be subscribed to.
+    Kafka may see a batch twice after a failure.
     """
-    captured = filter_captured_tables(events, feed.SOURCE_SCHEMA, feed.CAPTURED_TABLES)
-    flat = to_messages(captured, feed.TOPIC_PREFIX, feed.TOPIC_PARTITIONS)
-    unreadable = drop_repeats(flat.where(F.col("msg_value").isNull()).select(events.columns), "change_id")
-    messages = flat.dropna(subset="msg_value").select(
-        *feed.PARTITION,
-        F.col("change_id").alias("offset_no"),
-        F.localtimestamp().alias("sent_at"),
-        F.col("msg_key").cast("binary"),
-        F.col("msg_value").cast("binary"),
-    )
-    messages = drop_repeats(messages, "offset_no")
 
     def send(batch: DataFrame, _: int) -> None:
         in_key_order = batch.repartition("msg_key").sortWithinPartitions("offset_no")
         feed.to_kafka(in_key_order).write.format("kafka").options(**feed.kafka_options(sink)).save()
 
+    def read() -> DataFrame:
+        return feed.read_feed(messages.sparkSession, sink).where(F.col("topic").isin(streams.feed.topics))
+
     if sink.startswith(feed.KAFKA_SCHEME):
         writer = messages.writeStream.foreachBatch(send)
     else:
-        writer = messages.writeStream.format("parquet").partitionBy(*feed.PARTITION).option("path", sink)
-    quarantine = streams.append("unreadable_events", unreadable, streams.warehouse.quarantine("change_events"))
-    return StreamJob([streams.start("publish", writer), quarantine], lambda: feed.read_feed(events.sparkSession, sink))
+        by_file = messages.repartition(*feed.PARTITION, F.expr(f"offset_no DIV {OFFSETS_PER_FILE}"))
+        writer = by_file.writeStream.format("parquet").partitionBy(*feed.PARTITION).option("path", sink)
+    return StreamJob([streams.start(name, writer)], read)
+
+
+def publish_changes(events: DataFrame, streams: Streams, sink: str) -> StreamJob:
+    """Publish each captured change once, as a flat JSON message whose offset in a folder is the change id.
+
+    Events whose row is unreadable go to the feed's quarantine topic, so one stream serves both.
+    """
+    settings = streams.feed
+    captured = filter_captured_tables(events, settings.schema, settings.tables).dropDuplicates(["change_id"])
+    messages = to_messages(captured, settings.prefix, settings.partitions).select(
+        F.when(F.col("msg_value").isNull(), settings.quarantine_topic).otherwise(F.col("topic")).alias("topic"),
+        "partition_no",
+        F.col("change_id").alias("offset_no"),
+        F.localtimestamp().alias("sent_at"),
+        F.col("msg_key").cast("binary"),
+        F.coalesce("msg_value", F.to_json(F.struct(*events.columns))).cast("binary").alias("msg_value"),
+    )
+    return send_messages("publish", messages, streams, sink)
 
 
 def check_feed(
@@ -77,10 +89,11 @@ def copy_messages(messages: DataFrame, streams: Streams) -> StreamJob:
 
 def keep_account_replica(messages: DataFrame, streams: Streams) -> StreamJob:
     """Apply the feed's inserts, updates and deletes to a typed copy of the account table."""
-    states = latest_account_states(messages)
+    topic = streams.feed.topic("ACCOUNTS")
+    states = latest_account_states(messages, topic)
     replica = streams.warehouse.keyed_output("account_replica", ["account_id"])
     replica.ensure(states.drop(REMOVED).schema)
-    accounts = messages.where((F.col("topic") == feed.TOPICS["ACCOUNTS"]) & F.col("msg_value").isNotNull())
+    accounts = messages.where((F.col("topic") == topic) & F.col("msg_value").isNotNull())
     quarantine = streams.warehouse.quarantine("account_messages")
     queries = [
         streams.upsert("account_replica", states, replica),
@@ -89,13 +102,13 @@ def keep_account_replica(messages: DataFrame, streams: Streams) -> StreamJob:
     return StreamJob(queries, replica.read)
 
 
-def watch_silences(messages: DataFrame, streams: Streams, expected: Sequence[str] = feed.EXPECTED_TOPICS) -> StreamJob:
+def watch_silences(messages: DataFrame, streams: Streams) -> StreamJob:
     """Keep a table of the periods of over an hour in which an expected topic carried nothing.
 
     Such a silence cannot lie inside one clock hour, so the only state is each hour's first and last message.
     """
     hours = (
-        select_expected_topics(messages, expected)
+        select_expected_topics(messages, streams.feed.topics)
         .groupBy("topic", floor_time("sent_at", HOUR).alias("hour"))
         .agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
     )

@@ -2,56 +2,95 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.entities import ENTITIES, LINEAGE, Entity
+from bankloom.operators.columns import union_all
 from bankloom.operators.dedupe import Policy, resolve
+from bankloom.plans.cleaning.jobs import children_of, history_of, rebuild_keys
 from bankloom.plans.cleaning.rows import Cleaning, breaks_a_rule, drop_lineage
 from bankloom.plans.loading.landing import RAW_STEMS, land_lines
-from bankloom.sources.delimited import DELIVERY, as_lines, read_manifest, with_file_details
-from bankloom.sources.feed import file_stream
+from bankloom.sources.day_log import day_number, distinct_days
+from bankloom.sources.delimited import DELIVERY, file_stem, read_lines
 from bankloom.sources.folders import materialize, scratch_scope
 from bankloom.sources.tables import REMOVED
+from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming.runner import StreamJob, Streams
 
 
 def land_new_files(
-    inbox: str, entity: Entity, streams: Streams, register: DataFrame | None = None, files_per_batch: int | None = None
+    inbox: str,
+    entity: Entity,
+    streams: Streams,
+    register: DataFrame | None = None,
+    files_per_batch: int = 1000,
+    multi_line: bool = False,
 ) -> StreamJob:
-    """Watch a folder and land each of an entity's files once, as it appears.
+    """Watch a folder and land each delivery of an entity's files once, as it appears.
 
-    A delivery is named by its path and modification time. Where a transfer service instead stores every
-    file in a folder of its own, its ``register`` gives each ``folder`` its ``source_file`` and ``delivered_at``.
+    A delivery is named by its path and modification time, so a file that is written again lands again. Spark's
+    file source would remember the path alone; here each trigger lists the folder and compares it with the
+    deliveries done. Where a transfer service instead stores every delivery in a folder of its own, whole or in
+    parts, its ``register`` gives each ``folder`` its ``source_file`` and ``delivered_at``.
     """
-    warehouse, table = streams.warehouse, streams.warehouse.raw(entity)
+    spark, warehouse, stem = streams.warehouse.spark, streams.warehouse, RAW_STEMS[entity.name]
+    table, done = warehouse.raw(entity), warehouse.output(f"{entity.name}_deliveries")
     table.ensure(entity.raw_schema)
-    stem = RAW_STEMS[entity.name]
-    names = f"{stem}*" if register is None else "*"
-    text = file_stream(warehouse.spark, files_per_batch).text(inbox, recursiveFileLookup=True, pathGlobFilter=names)
+    done.ensure("path string, modified bigint")
 
-    @scratch_scope(warehouse.spark)
-    def land(batch: DataFrame, _: int) -> None:
-        lines = as_lines(batch)
+    def deliveries() -> DataFrame:
         if register is not None:
-            folder = F.element_at(F.split("source_file", "/"), -2)
-            lines = lines.withColumn("folder", folder).drop(*DELIVERY).join(register, "folder").drop("folder")
-        land_lines(read_manifest(warehouse.spark, {entity.name: stem}, lines), [entity], warehouse)
+            wanted = register.where(file_stem("source_file") == stem)
+            return wanted.select(F.concat(F.lit(f"{inbox}/"), "folder").alias("path"), F.lit(0).alias("modified"))
+        files = spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True, pathGlobFilter=f"{stem}*")
+        return files.where(file_stem("path") == stem).selectExpr("path", "unix_millis(modificationTime) AS modified")
+
+    @scratch_scope(spark)
+    def land_some() -> bool:
+        new = deliveries().join(done.read(), ["path", "modified"], "left_anti")
+        batch = materialize(new.orderBy("modified", "path").limit(files_per_batch))
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in batch.collect()]
+        if paths:
+            lines = read_lines(spark, {entity.name: paths}, multi_line, in_parts=register is not None)
+            if register is not None:
+                folder = F.substring_index("source_file", "/", -1)
+                lines = lines.withColumn("folder", folder).drop(*DELIVERY).join(register, "folder").drop("folder")
+            land_lines(lines, [entity], warehouse)
+            done.append(batch)
+        return len(paths) == files_per_batch
+
+    def land_all_new(*_: object) -> None:
+        while land_some():
+            continue
 
-    writer = with_file_details(text).writeStream.foreachBatch(land)
-    return StreamJob([streams.start(f"land_{entity.name}", writer)], table.read)
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    # The table of deliveries is the job's progress, so the ticks may start afresh.
+    clock = Streams(Warehouse.temporary(spark), streams.interval)
+    return StreamJob([clock.start("ticks", ticks.writeStream.foreachBatch(land_all_new))], table.read)
+
+
+def _versions_and_days(versions: DataFrame, key: str) -> DataFrame:
+    """State with two kinds of row: each ``version`` with its ``first`` arrival, and each key with its ``days``."""
+    version = F.explode(F.array(F.struct(*drop_lineage(versions).drop(key).columns), F.lit(None)))
+    days = F.collect_set(F.when(F.col("version").isNull(), day_number("ingest_ts")))
+    both = versions.select(key, *LINEAGE, version.alias("version"))
+    return both.groupBy(key, "version").agg(F.min(F.struct(*LINEAGE)).alias("first"), days.alias("days"))
 
 
 def keep_typed_table(raw: DataFrame, entity: Entity, streams: Streams) -> StreamJob:
     """Keep an entity's typed table equal to what cleaning all raw rows so far would give.
 
     Lineage decides between versions, never the batch in which they came. An entity with a parent is checked
-    against the parent's typed table as it is when the job starts.
+    against the parent's typed table as it is when the job starts; see ``keep_typed_family`` to follow both.
     """
     warehouse, table, name = streams.warehouse, streams.warehouse.typed(entity), f"typed_{entity.name}"
     table.ensure(entity.schema)
     cleaning = Cleaning(raw, entity, warehouse.typed(ENTITIES[entity.parent]).read() if entity.parent else None)
-    seen = warehouse.output(f"{entity.name}_versions")
+    versions = cleaning.versions.drop("raw")
+    seen = warehouse.day_log(f"{entity.name}_versions", versions.schema, "ingest_ts")
 
     def write_records(records: DataFrame, label: str) -> None:
         if cleaning.record_checks:
@@ -60,15 +99,48 @@ def keep_typed_table(raw: DataFrame, entity: Entity, streams: Streams) -> Stream
         is_rejected = breaks_a_rule(cleaning.record_checks)
         table.apply_changes(records.select(*entity.columns, is_rejected.alias(REMOVED)), label)
 
-    def resolve_versions(versions: DataFrame, label: str) -> None:
-        touched = materialize(seen.append_once(versions, label).select(entity.key).distinct())
-        history = seen.read().join(touched, entity.key, "left_semi")
-        table.apply_changes(drop_lineage(resolve(history, [entity.key], LINEAGE, entity.policy)), label)
+    def resolve_versions(updates: DataFrame, label: str) -> None:
+        updates = materialize(updates)
+        seen.append(updates.where("version IS NOT NULL").select(entity.key, "first.*", "version.*"), label)
+        touched = updates.where("version IS NULL")
+        history = seen.read(distinct_days(touched, F.explode("days"))).join(touched, entity.key, "left_semi")
+        table.apply_changes(drop_lineage(resolve(history.drop("batch"), [entity.key], LINEAGE, entity.policy)), label)
 
     if entity.policy is Policy.LAST_DISTINCT:
-        # The winner depends on every version a key has had. Those are unbounded, so they go in a table.
-        upkeep = streams.each_batch(name, cleaning.versions.drop("raw"), resolve_versions, table)
+        # The winner depends on every version a key has had. Those are unbounded, so they go in a log, and the
+        # state tells on which days of it a batch's keys are.
+        upkeep = streams.each_batch(name, _versions_and_days(versions, entity.key), resolve_versions, table, "update")
     else:
         upkeep = streams.each_batch(name, cleaning.records, write_records, table, mode="update")
     quarantine = streams.upsert(f"rejected_{entity.name}", cleaning.rejected_rows, warehouse.rejected(entity))
     return StreamJob([upkeep, quarantine], table.read)
+
+
+def keep_typed_family(raw_parents: DataFrame, raw: DataFrame, entity: Entity, streams: Streams) -> StreamJob:
+    """Keep the typed tables of an entity and its parent current while the raw rows of both stream in.
+
+    A row whose parent is absent waits in quarantine and counts once the parent is accepted; if the parent is
+    later put out, it waits again. Each batch cleans again the keys that it or its parents touch, which it finds
+    by a semi join with the rows seen so far.
+    """
+    warehouse, parent = streams.warehouse, ENTITIES[entity.parent]
+    seen = {member: warehouse.output(f"{member.name}_seen") for member in (parent, entity)}
+    for member in seen:
+        warehouse.typed(member).ensure(member.schema)
+    arrivals = union_all(
+        rows.select(F.struct(*member.raw_schema.names).alias(member.name))
+        for member, rows in zip(seen, (raw_parents, raw))
+    )
+
+    def write(batch: DataFrame, label: str) -> None:
+        new_parents, new_rows = (
+            table.append_once(batch.dropna(subset=member.name).select(f"{member.name}.*"), label)
+            for member, table in seen.items()
+        )
+        parent_history = history_of(new_parents, seen[parent].read(), parent).distinct()
+        parents = rebuild_keys(parent_history, parent, warehouse, label)
+        affected = new_rows.union(children_of(parents, seen[entity].read(), entity))
+        rebuild_keys(history_of(affected, seen[entity].read(), entity).distinct(), entity, warehouse, label)
+
+    upkeep = streams.each_batch(f"typed_{parent.name}_and_{entity.name}", arrivals, write, warehouse.rejected(entity))
+    return StreamJob([upkeep], warehouse.typed(entity).read)

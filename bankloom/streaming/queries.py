@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankloom.entities import ACCOUNTS, CUSTOMERS, SANCTIONS
+from bankloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, SANCTIONS, Entity
 from bankloom.functions.times import time_literal
 from bankloom.operators.changes import METADATA
 from bankloom.plans.bank import Bank
+from bankloom.plans.changes.queries import THIRD_QUARTER, midnight_millis
+from bankloom.plans.cleaning.jobs import parents_first
+from bankloom.plans.cleaning.queries import SECOND_QUARTER, split_loads
+from bankloom.plans.cleaning.rows import Cleaning
 from bankloom.plans.monitoring.screening import listed_accounts
 from bankloom.sources import feed
 from bankloom.sources.dataset import Dataset
 from bankloom.sources.folders import materialize
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming import activity, change_feed
+from bankloom.streaming.capture import TableCapture
 from bankloom.streaming.runner import Streams
 
 
@@ -41,6 +48,37 @@ def publish_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("source_ts_ms", F.col("source_ts_ms").cast("bigint"))
 
 
+def feed_of_two_captures(data: Dataset, entities: Collection[Entity]) -> DataFrame:
+    """What a subscriber gets when typed tables are captured at the end of the first quarter and of the second."""
+    streams = _streams(data.spark)
+    warehouse, sink = streams.warehouse, f"{streams.warehouse.root}/feed"
+    for day in (SECOND_QUARTER, THIRD_QUARTER):
+
+        def rebuild(entity: Entity, is_early: bool = day == SECOND_QUARTER) -> None:
+            raw = split_loads(data.raw(entity), SECOND_QUARTER)[0] if is_early else data.raw(entity)
+            parents = warehouse.typed(ENTITIES[entity.parent]).read() if entity.parent else None
+            warehouse.typed(entity).replace(Cleaning(raw, entity, parents).typed)
+
+        parents_first(data.spark, rebuild, entities)
+        TableCapture(warehouse, sink).publish(midnight_millis(day))
+    return change_feed.copy_messages(feed.subscribe_changes(data.spark, sink), streams).result()
+
+
+def warehouse_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot all typed tables into topics, publish their later changes, and list what a subscriber reads."""
+    key, value = F.col("msg_key").cast("string"), F.col("msg_value").cast("string")
+    return feed_of_two_captures(Dataset(spark, data_dir), ENTITIES.values()).select(
+        "topic",
+        F.map_values(F.from_json(key, "map<string, string>"))[0].alias("business_key"),
+        F.get_json_object(value, "$.__op").alias("op"),
+        F.get_json_object(value, "$.__source_ts_ms").cast("bigint").alias("source_ts_ms"),
+        "partition_no",
+        "offset_no",
+        key,
+        value,
+    )
+
+
 def check_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the expected topics exist and carry data, with the first message of each."""
     return change_feed.check_feed(spark, Dataset(spark, data_dir).path("feed_messages"))

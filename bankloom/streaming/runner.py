@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bankloom.sources.feed import FeedSettings
 from bankloom.sources.folders import scratch_scope
 from bankloom.sources.tables import KeyedTable, Table
 from bankloom.sources.warehouse import Warehouse
@@ -40,10 +41,12 @@ class Streams:
     """Starts queries whose tables and progress live in one warehouse, so that starting again resumes them.
 
     With an ``interval`` such as ``"1 minute"`` they keep running. Without, they stop at the input's end.
+    ``feed`` names the topics that they publish to and follow.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    feed: FeedSettings = FeedSettings()
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

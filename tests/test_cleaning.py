@@ -128,3 +128,33 @@ def test_a_pushed_filter_still_sees_the_version_that_replaced_a_match(spark, war
     warehouse.raw(TRANSACTIONS).append(raw(TRANSACTIONS, *[{"txn_id": key, "amount": a} for key, a in amounts]))
     large = Bank(spark, warehouse.root).typed_where(TRANSACTIONS, is_large())
     assert [row.txn_id for row in large.collect()] == ["T-2"]
+
+
+@pytest.mark.parametrize("entity", [TRANSACTIONS, CUSTOMERS], ids=lambda entity: entity.name)
+def test_a_raw_table_is_scanned_once(spark, warehouse, raw, entity):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = raw(entity, {entity.key: "K-1", "zip": "1"}, {entity.key: "K-2", "amount": "1e99"})
+    assert jobs.clean_entity(rows.mapInArrow(count, rows.schema), entity, warehouse).count() == 1
+    assert (scanned.value, list(reasons(warehouse, entity))) == (2, [2])
+
+
+def test_further_time_forms_repair_a_table_once(spark, warehouse, raw):
+    times = {"T-1": "3/4/24 1:30 pm", "T-2": "2024-03-04", "T-3": "never", "T-4": "240310"}
+    for entity in ENTITIES.values():
+        warehouse.raw(entity).ensure(entity.raw_schema)
+    warehouse.raw(TRANSACTIONS).append(raw(TRANSACTIONS, *[{"txn_id": key, "ts": ts} for key, ts in times.items()]))
+    jobs.clean_all(spark, warehouse.root, warehouse.root, names=sql.TIME_COLUMNS)
+    epoch = datetime(1970, 1, 1)
+    missing = [("T-3", epoch, epoch, False, True)]
+    read_now = {"T-1": datetime(2024, 3, 4, 13, 30), "T-4": datetime(2024, 3, 10)}
+    repaired = [(key, epoch, time, True, False) for key, time in read_now.items()]
+    for expected in (missing + repaired, missing):
+        report = jobs.repair_times(spark, warehouse.root, warehouse.root, ["yyMMdd", "M/d/yy h:mm a"])
+        assert_same_rows(report.drop("entity").collect(), expected)
+    assert ("transactions", 4, 1) in warehouse.output("time_fallbacks").read().collect()

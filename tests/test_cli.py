@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from bankloom.cli import FEED_IS_SILENT, ROWS_REJECTED, main
+from bankloom.entities import ACCOUNTS
+from bankloom.sources.database import CONNECTIONS_VARIABLE, URL_VARIABLE, Database, open_database
+from tests.comparison import assert_same_rows
 
 
-def test_files_become_a_stored_report(warehouse, tmp_path, capsys):
+@pytest.fixture
+def files(tmp_path):
     def files(day, **texts):
         for name, text in texts.items():
             (tmp_path / f"{name}{day}.csv").write_text(text)
         return [f"{name}={tmp_path}/{name}{day}.csv" for name in texts]
 
+    return files
+
+
+def test_files_become_a_stored_report(warehouse, files, capsys):
     target, header = ["--warehouse", warehouse.root], "account_id,customer_id,balance"
     first_day = files(1, customers="customer_id,zip\nc-1,7\nc-2,none", accounts=f"{header}\na-1,c-1,5\na-2,c-1,1")
     clean = ["clean", *target, "--entities", "accounts", "customers"]
@@ -40,3 +50,37 @@ def test_listing_and_bad_arguments(capsys):
     assert "clean_customers" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["land", "--warehouse", "w", "planets=p.csv"])
+
+
+def test_typed_tables_come_back_through_their_own_feed(warehouse, files, tmp_path):
+    target, header = ["--warehouse", warehouse.root], "account_id,customer_id,balance,opened_at"
+    feed = [str(tmp_path / "feed"), "--prefix", "bank", "--schema", "CORE", "--tables", "ACCOUNTS"]
+    days = [
+        files(1, customers="customer_id,zip\nc-1,7", accounts=f"{header}\na-1,c-1,5,3/4/2024 13:30\na-2,c-2,1"),
+        files(2, customers="customer_id,zip\nc-2,7", accounts=f"{header}\na-1,c-1,2.5,20240305"),
+    ]
+    for count, day in enumerate(days, start=1):
+        assert main(["land", *target, *day]) == 0
+        assert main(["keep-clean", *target, "accounts"]) == 0
+        assert main(["capture", *target, *feed]) == 0
+        assert main(["follow", *target, "account-replica", *feed]) == 0
+        replica = warehouse.keyed_output("account_replica", ["account_id"]).read().select(ACCOUNTS.columns).collect()
+        assert_same_rows(replica, warehouse.typed(ACCOUNTS).read().collect())
+        assert len(replica) == count
+    assert main(["check-feed", *feed]) == 0
+
+
+def test_files_are_landed_and_cleaned_in_a_database(spark, monkeypatch, warehouse, files, capsys):
+    target = ["--warehouse", warehouse.root, "--in-database"]
+    logins = files(1, logins="login_id,ts\nl-1,3/10/24 2:30 am\nl'2,soon\nl-3,\n,2024-01-01")
+    with open_database(spark) as database:
+        monkeypatch.setenv(URL_VARIABLE, database.url)
+        monkeypatch.setenv(CONNECTIONS_VARIABLE, "3")
+        for _ in range(2):
+            assert main(["land", *target, *logins]) == 0
+        assert database.read("RAW_LOGINS").count() == 4
+        assert main(["clean", *target, "--entities", "logins", "--time-format", "M/d/yy h:mm a"]) == 0
+        typed = Database.from_environment(spark).read("TYPED_LOGINS", split_by="login_id")
+        assert sorted(typed.selectExpr("spark_partition_id()").collect()) == [(0,), (1,), (2,)]
+        assert max(row.ts for row in typed.collect()) == datetime(2024, 3, 10, 2, 30)
+    assert "|logins|3|2|" in capsys.readouterr().out.replace(" ", "")

@@ -8,7 +8,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from bankloom.entities import BRANCHES, DEVICES
+from bankloom.entities import ACCOUNTS, BRANCHES, CUSTOMERS, DEVICES
+from bankloom.operators.columns import SchemaError
+from bankloom.plans.cleaning.rows import Cleaning
 from bankloom.plans.loading import landing, staging
 from bankloom.sources import delimited
 from bankloom.sources.tables import Table
@@ -47,7 +49,7 @@ def test_rows_are_numbered_across_the_splits_of_a_file(spark, deliver):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     path = deliver("a.csv", b"n", *[b"%d" % n for n in range(1, 3001)])
-    rows = delimited.read_delimited(session, path)
+    rows = session.read.csv(path, header=True)
     assert rows.select(F.spark_partition_id()).distinct().count() > 5
     numbered = delimited.add_lineage(rows, datetime(2024, 1, 2)).collect()
     assert_same_rows(numbered, [(datetime(2024, 1, 2), f"file:{path}", n, str(n)) for n in range(1, 3001)])
@@ -134,7 +136,7 @@ def test_quoted_line_breaks_land_when_allowed(spark, warehouse, deliver):
     records = [b'D-1,"one', b"", b'two ""2""","three', b'four",m', b'D-2,"f",os,m', b'D-3,"never closed', b"D-4"]
     landing.land_all(spark, {"devices": deliver("a.csv", HEADER, *records)}, warehouse.root, multi_line=True)
     assert sorted(warehouse.raw(DEVICES).read().select("rownum_in_file", "fingerprint", "os").collect()) == [
-        (1, 'one\n\ntwo "2"', "three\nfour"),
+        (1, 'one\r\n\r\ntwo "2"', "three\r\nfour"),
         (2, "f", "os"),
         (3, '"never closed', None),
         (4, None, None),
@@ -146,3 +148,75 @@ def test_an_export_in_several_files_is_one_refresh(spark, warehouse, deliver, tm
     deliver("alerts/2.txt", b"case_id\talert_id", b"k\t2", day=2)
     staging.refresh_all(spark, {"alerts": f"{tmp_path}/inbox/alerts"}, warehouse.root)
     assert_same_rows(warehouse.staging("alerts").read().collect(), [("1", None), ("2", "k")])
+
+
+def test_surplus_fields_are_an_error_or_are_kept_apart(spark, deliver):
+    path = deliver("a.csv", b"a,b", b"1,2", b"1,2,3", b"4")
+    with pytest.raises(delimited.MalformedRecordError, match="Line 3 of .*too_many_fields"):
+        delimited.read_delimited(spark, path)
+    kept = delimited.read_delimited(spark, path, corrupt_column="bad").collect()
+    assert_same_rows(kept, [("1", "2", None), (None, None, "1,2,3"), ("4", None, None)])
+    with pytest.raises(SchemaError, match="repeats"):
+        delimited.read_delimited(spark, deliver("b.csv", b"a,a", b"1,2"))
+
+
+def test_each_file_of_a_glob_has_its_own_separator_and_header(spark, deliver, tmp_path):
+    deliver("1.csv", b"a,b", b"1,2")
+    deliver("2.csv", b"b,a", b"4,3")
+    deliver("3.txt", b"a\tb\tc", b"5,5\t6\t7")
+    rows = delimited.read_delimited(spark, f"{tmp_path}/inbox/*").select("a", "b", "c")
+    assert_same_rows(rows.collect(), [("1", "2", None), ("3", "4", None), ("5,5", "6", "7")])
+
+
+def test_lineage_leaves_columns_with_likely_names_alone(spark, deliver):
+    rows = spark.read.csv(deliver("a.csv", b"modified_at,split_start,rows,last", b"a,b,c,d"), header=True)
+    assert delimited.add_lineage(rows).drop("ingest_ts", "source_file").collect() == [(1, "a", "b", "c", "d")]
+
+
+def test_a_file_lands_whole_and_in_order_when_its_splits_move_during_the_job(spark, warehouse, deliver):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    path = deliver("a.csv", b"device_id", *[b"%d" % n for n in range(1, 3001)])
+    lines = delimited.read_manifest(session, {"devices": path})
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3100")
+    landing.land_lines(lines, [DEVICES], warehouse)
+    landed = warehouse.raw(DEVICES).read().select("rownum_in_file", "device_id")
+    assert_same_rows(landed.collect(), [(n, str(n)) for n in range(1, 3001)])
+
+
+def test_a_record_that_goes_missing_stops_the_commit(spark, monkeypatch, warehouse, deliver):
+    monkeypatch.setattr(landing, "read_records", lambda *frames: delimited.read_records(*frames).where("line_no <> 3"))
+    with pytest.raises(landing.LostRecordsError, match="2 records were read, but 1"):
+        landing.land_all(spark, {"devices": deliver("a.csv", b"device_id", b"D-1", b"D-2")}, warehouse.root)
+    assert warehouse.raw(DEVICES).is_new()
+
+
+def test_only_a_quote_at_the_start_of_a_field_joins_lines(spark, warehouse, deliver):
+    records = [b'D-1,Tab 10"', b"D-2,Plain", b'D-3,"', b'","Tab', b'11"""', b'D-4,Tab 12"', b"D-5,Plain"]
+    path = deliver("a.csv", b"device_id,model,os", *records)
+    landing.land_all(spark, {"devices": path}, warehouse.root, multi_line=True)
+    landed = sorted(warehouse.raw(DEVICES).read().select("rownum_in_file", "model", "os").collect())
+    assert [row.model for row in landed] == ['Tab 10"', "Plain", "\r\n", 'Tab 12"', "Plain"]
+    assert landed[2].os == 'Tab\r\n11"'
+
+
+def test_no_fragment_of_an_overlong_record_lands(spark, warehouse, deliver):
+    path = deliver("a.csv", b"device_id,model", b'D-1,"first', *[b"D-9,inside"] * 9000, b'last"', b"D-2,m")
+    landing.land_all(spark, {"devices": path}, warehouse.root, multi_line=True)
+    assert warehouse.raw(DEVICES).read().select("rownum_in_file", "device_id").collect() == [(1, "D-2")]
+    assert warehouse.quarantine("landing").read().groupBy("problem").count().collect() == [("record_too_long", 9002)]
+
+
+def test_an_account_is_let_in_when_its_customer_comes_on_a_later_day(spark, warehouse, deliver):
+    def load(day, entity, *lines):
+        path = deliver(f"{day}.csv", *lines, day=day)
+        landing.land_and_clean(delimited.read_manifest(spark, {entity.name: path}), entity, warehouse)
+
+    load(1, CUSTOMERS, b"customer_id,zip", b"C-1,1")
+    load(2, ACCOUNTS, b"account_id,customer_id", b"A-1,C-1", b"A-1,c-2", b"A-2,C-2", b"A-2,C-1", b"A-3,C-3")
+    load(3, CUSTOMERS, b"customer_id,zip", b"C-2,2")
+    typed = warehouse.typed(ACCOUNTS).read().collect()
+    assert sorted(row[:2] for row in typed) == [("A-1", "C-2"), ("A-2", "C-1")]
+    assert [row.account_id for row in warehouse.rejected(ACCOUNTS).read().collect()] == ["A-3"]
+    at_once = Cleaning(warehouse.raw(ACCOUNTS).read(), ACCOUNTS, warehouse.typed(CUSTOMERS).read())
+    assert_same_rows(typed, at_once.typed.collect())

@@ -7,12 +7,13 @@ import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from bankloom.catalog import all_queries
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
-UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
 def statement_of(name: str) -> str | None:
@@ -21,21 +22,35 @@ def statement_of(name: str) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
+def assert_scalable_plan(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+
+
+def write_if_scalable(writer: DataFrameWriter, *arguments, write=DataFrameWriter.parquet, **options) -> None:
+    assert_scalable_plan(writer._df)
+    write(writer, *arguments, **options)
+
+
 def compare(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, statement_of(name), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    assert_scalable_plan(result)
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, odd_dir):
-    """The selected comparisons, started side by side: on tables this small one query leaves most cores idle."""
+    """The selected comparisons, started side by side: on tables this small one query leaves most cores idle.
+
+    The plan of every table that they write is checked too, since a job's result is often a mere scan of one.
+    """
     folders = {"sample": sample_dir, "odd": odd_dir}
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(5)
-    yield {(p["name"], p["data"]): pool.submit(compare, spark, p["name"], folders[p["data"]]) for p in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_if_scalable)
+        yield {(p["name"], p["data"]): pool.submit(compare, spark, p["name"], folders[p["data"]]) for p in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime
+from collections import defaultdict
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
@@ -12,14 +14,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bankloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, LOGINS, SANCTIONS
+from bankloom.entities import ACCOUNTS, BRANCHES, CUSTOMERS, ENTITIES, LOGINS, SANCTIONS, TRANSACTIONS
 from bankloom.plans.bank import Bank
 from bankloom.plans.cleaning.sql import TYPED
 from bankloom.plans.monitoring.screening import listed_accounts
 from bankloom.sources import feed
+from bankloom.sources.day_log import DayLog
 from bankloom.sources.folders import materialize
-from bankloom.sources.tables import KeyedTable
-from bankloom.streaming import activity, change_feed, loading, sql
+from bankloom.sources.tables import KeyedTable, Table
+from bankloom.streaming import activity, change_feed, loading, queries, sql
+from bankloom.streaming.capture import TableCapture
 from bankloom.streaming.runner import Streams
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
@@ -107,7 +111,7 @@ def test_payment_screening(spark, odd_dir, replay):
     assert_matches_sql(replay("feed_messages", feed.MESSAGE_SCHEMA, job), sql.STREAM_SCREEN_PAYMENTS, odd_dir)
 
 
-def test_published_messages_are_whole_unique_and_can_be_subscribed_to(spark, warehouse, odd_dir, replay, tmp_path):
+def test_published_messages_are_whole_unique_and_can_be_subscribed_to(spark, odd_dir, replay, tmp_path):
     sink = str(tmp_path / "feed")
     messages = replay("change_events", feed.EVENT_SCHEMA, partial(change_feed.publish_changes, sink=sink))
     _, expected = run_sql(f"SELECT change_id, topic, encode(msg_value) FROM ({sql.PUBLISH_CHANGE_FEED})", odd_dir)
@@ -115,7 +119,8 @@ def test_published_messages_are_whole_unique_and_can_be_subscribed_to(spark, war
     placements = messages.select("msg_key", "partition_no").distinct().collect()
     assert len(placements) == len(dict(placements)) and set(dict(placements).values()) == {0, 1, 2}
     _, [(captured,)] = run_sql(f"SELECT count(*) FROM ({sql.CAPTURED_EVENTS})", odd_dir)
-    assert warehouse.quarantine("change_events").read().count() == captured - len(expected) > 0
+    quarantined = feed.read_feed(spark, sink).where(f"topic = '{feed.FeedSettings().quarantine_topic}'")
+    assert quarantined.count() == captured - len(expected) > 0
     assert sum(row.message_count for row in change_feed.check_feed(spark, sink).collect()) == len(expected)
 
 
@@ -168,3 +173,127 @@ def test_a_watched_folder_lands_each_file_once(warehouse, tmp_path):
     second = {"old/logins_raw.txt": "ts\tlogin_id\n\tL-3", "3/logins_raw.csv": "unknown\nL-z"}
     assert landed_after(second) == [("L-1", 1), ("L-2", 2), ("L-3", 1)]
     assert warehouse.quarantine("landing").read().count() == 3
+    written_again = {"1/logins_raw.csv": 'login_id,ts\n"L\r4",x\r\nL-5', "[a b]/logins_raw.csv": "login_id\nL-6"}
+    everything = [("L\r4", 1), ("L-1", 1), ("L-2", 2), ("L-3", 1), ("L-5", 2), ("L-6", 1)]
+    assert landed_after(written_again) == everything
+    assert landed_after({}) == everything
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """The number of rows in the files that each read of a stream's history opens."""
+    counts, read = [], DayLog.read
+
+    def counted(log, days):
+        rows = read(log, days)
+        counts.append(sum(pq.read_metadata(path).num_rows for path in rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(DayLog, "read", counted)
+    return counts
+
+
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Add raw rows, given as a day of January and values, to an entity's folder, and return its stream."""
+    numbers = iter(range(1, 1000))
+
+    def arrive(entity, *records):
+        lineage = [{"ingest_ts": datetime(2024, 1, day), "rownum_in_file": next(numbers)} for day, _ in records]
+        rows = [{**arrival, "source_file": "in.csv", **values} for arrival, (_, values) in zip(lineage, records)]
+        spark.createDataFrame(rows, entity.raw_schema).coalesce(1).write.parquet(f"{tmp_path}/{entity.name}", "append")
+        return feed.stream_table(spark, f"{tmp_path}/{entity.name}", entity.raw_schema)
+
+    return arrive
+
+
+def test_a_batch_of_transactions_reads_only_the_days_of_its_keys(warehouse, arrive, rows_read):
+    def statuses_after(*versions):
+        raw = arrive(TRANSACTIONS, *[(day, {"txn_id": key, "status": status}) for day, key, status in versions])
+        typed = loading.keep_typed_table(raw, TRANSACTIONS, Streams(warehouse)).result()
+        return dict(typed.select("txn_id", "status").collect())
+
+    statuses_after(*[(day, f"T-{day}-{n}", "X") for day in range(1, 21) for n in range(3)], (2, "T-1-0", "Y"))
+    assert statuses_after((25, "T-1-0", "X"))["T-1-0"] == "Y"
+    assert rows_read == [61, 8]
+
+
+def test_a_batch_of_logins_reads_only_the_days_that_its_sessions_span(spark, warehouse, send, rows_read):
+    def longest_after(*times):
+        source = send("LOGINS", *[{"CUSTOMER_ID": "C-1", "TS": f"2024-01-{time}"} for time in times])
+        job = activity.keep_login_sessions(feed.subscribe_changes(spark, source), Streams(warehouse))
+        return sorted(row.login_count for row in job.result().collect())[-2:]
+
+    assert longest_after(*[f"{day:02}T12:00" for day in range(1, 21)], "06T00:10", "06T00:20") == [1, 2]
+    rows_read.clear()
+    assert longest_after("05T23:50") == [1, 3]
+    assert max(rows_read) == 5
+
+
+def test_a_batch_of_payments_reads_only_its_own_days(spark, warehouse, send, rows_read):
+    accounts = materialize(spark.sql("SELECT 'A-1' AS account_id, 'C-1' AS customer_id"))
+
+    def pairs_after(table, *images):
+        messages = feed.subscribe_changes(spark, send(table, *images))
+        return activity.pair_payments_with_logins(messages, accounts, Streams(warehouse)).result().collect()
+
+    login = {"CUSTOMER_ID": "C-1", "RESULT": "SUCCESS"}
+    logins = [{**login, "LOGIN_ID": f"L-{day}", "TS": f"2024-01-{day}T23:55"} for day in range(10, 30)]
+    assert not pairs_after("LOGINS", *logins)
+    payment = {"TXN_ID": "T-1", "SRC_ACCOUNT_ID": "A-1", "CHANNEL": "P2P", "TS": "2024-01-16T00:05"}
+    assert pairs_after("TRANSACTIONS", payment) == [("T-1", "L-15", "C-1", 600)]
+    assert rows_read == [40, 3]
+
+
+def test_account_rows_wait_for_their_customer_and_wait_again_if_it_is_put_out(warehouse, arrive):
+    def after(customers, accounts):
+        accounts = [(day, {"account_id": key, "customer_id": owner}) for day, key, owner in accounts]
+        streams = arrive(CUSTOMERS, *customers), arrive(ACCOUNTS, *accounts)
+        typed = loading.keep_typed_family(*streams, ACCOUNTS, Streams(warehouse)).result()
+        waiting = warehouse.rejected(ACCOUNTS).read()
+        return [sorted(rows.select("account_id", "customer_id").collect()) for rows in (typed, waiting)]
+
+    first, second = ({"customer_id": key, "zip": "1"} for key in ("C-1", "C-2"))
+    without_second = [[("A-1", "C-1")], [("A-1", "C-2"), ("A-2", "C-2")]]
+    assert after([(5, first)], [(5, "A-1", "C-1"), (6, "A-1", "C-2"), (6, "A-2", "C-2")]) == without_second
+    assert after([(7, second)], []) == [[("A-1", "C-2"), ("A-2", "C-2")], []]
+    forget_last_batches(warehouse)
+    assert after([(1, {**second, "city": "x" * 61})], []) == without_second
+
+
+def test_the_feed_of_a_warehouse_rebuilds_its_tables(spark, odd_dir):
+    tables, offsets, partitions = defaultdict(dict), defaultdict(list), {}
+    for row in sorted(queries.warehouse_to_feed(spark, odd_dir).collect(), key=lambda row: row.offset_no):
+        entity, value = ENTITIES[row.topic.split(".")[2].lower()], json.loads(row.msg_value, parse_float=Decimal)
+        assert json.loads(row.msg_key) == {entity.key.upper(): row.business_key}
+        assert (row.business_key in tables[entity]) == (row.op in "ud")
+        assert row.source_ts_ms == (1711929600000 if row.op == "r" else 1719792000000)
+        assert partitions.setdefault((row.topic, row.msg_key), row.partition_no) == row.partition_no < 3
+        offsets[row.topic, row.partition_no].append(row.offset_no)
+        tables[entity][row.business_key] = None if row.op == "d" else [value[name.upper()] for name in entity.columns]
+    assert all(numbers == list(range(len(numbers))) for numbers in offsets.values())
+    for name, entity in ENTITIES.items():
+        _, rows = run_sql(TYPED[name], odd_dir)
+        expected = [[value.isoformat() if isinstance(value, date) else value for value in row] for row in rows]
+        assert_same_rows(filter(None, tables[entity].values()), expected)
+
+
+@pytest.mark.parametrize("stops_at", ["feed_outbox", "feed_images"])
+def test_a_stopped_capture_neither_loses_nor_repeats_a_message(spark, monkeypatch, warehouse, tmp_path, stops_at):
+    def capture(**names):
+        rows = [{"branch_id": key, "name": name} for key, name in names.items()]
+        warehouse.typed(BRANCHES).replace(spark.createDataFrame(rows, BRANCHES.schema).coalesce(1))
+        TableCapture(warehouse, f"{tmp_path}/feed", feed.FeedSettings(partitions=1)).publish()
+
+    def stop(table, commit, schema, publish=Table._publish):
+        if table.path.endswith(stops_at):
+            raise InterruptedError
+        publish(table, commit, schema)
+
+    capture(A="x", B="x")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_publish", stop)
+        capture(B="y", C="x")
+    capture(B="y", C="x")
+    messages = feed.read_feed(spark, f"{tmp_path}/feed").orderBy("offset_no").collect()
+    assert [(row.offset_no, json.loads(row.msg_value)["__op"]) for row in messages] == list(enumerate("rrduc"))
