@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import reduce
 
@@ -61,14 +61,17 @@ def _suffixes_of(layout: SuffixLayout, batches: Iterator[pa.RecordBatch]) -> Ite
         yield suffixes
 
 
-def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[Suffixes]]]:
-    """Unpack rows of a shard number followed by blocks, skipping the null ones."""
-    for batch in batches:
-        for shard, *blocks in zip(*batch.columns):
-            yield shard.as_py(), [Suffixes.unpack(block.as_buffer()) for block in blocks if block.is_valid]
+def _unpacked(blocks: Iterable[pa.BinaryScalar]) -> list[Suffixes]:
+    return [Suffixes.unpack(block.as_buffer()) for block in blocks if block.is_valid]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    return (row for batch in batches for row in zip(*batch.columns))
 
 
-def plan_layout(texts: DataFrame, length: int = 50, crowded_from: int = 100_000, sample_one_in: int = 500) -> SuffixLayout:
+def plan_layout(
+    texts: DataFrame, length: int = 50, crowded_from: int = 100_000, sample_one_in: int = 500
+) -> SuffixLayout:
     """Size an index for ``doc_id, text``, and find the anchors that would each bring a shard too many suffixes.
 
     Those are estimated on a sample. They only decide where a string is compared, never whether it is.
@@ -87,31 +90,27 @@ def plan_layout(texts: DataFrame, length: int = 50, crowded_from: int = 100_000,
     return SuffixLayout(length, shards, tuple(row.anchor for row in crowded.take(MAX_CROWDED_ANCHORS)))
 
 
-def _suffix_array(texts: DataFrame, layout: SuffixLayout, buckets: int) -> DataFrame:
-    """One sorted block per shard. Suffixes reach their shard digit by digit, so shuffled blocks stay large."""
+def _deal_suffixes(texts: DataFrame, layout: SuffixLayout) -> DataFrame:
+    """Unsorted blocks, many per shard. Suffixes reach their shard digit by digit, so shuffled blocks stay large."""
 
-    def deal(suffixes: Suffixes, stride: int) -> list:
-        parts = layout.shard_of(suffixes) // stride
-        order = np.argsort(parts, kind="stable")
-        starts = runs(parts[order])[0]
-        return [parts[order[starts]], [suffixes.take(rows).pack() for rows in np.split(order, starts[1:])]]
+    def deal(gathered: Iterator[Suffixes], stride: int) -> Iterator[list]:
+        for suffixes in gathered:
+            parts = layout.shard_of(suffixes) // stride
+            order = np.argsort(parts)
+            starts = runs(parts[order])[0]
+            yield [parts[order[starts]], [suffixes.take(np.sort(rows)).pack() for rows in np.split(order, starts[1:])]]
 
     def deal_again(blocks: DataFrame, stride: int) -> DataFrame:
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            return (deal(part, stride) for part in _gathered(block for _, (block,) in _block_rows(batches)))
+            return deal(_gathered(Suffixes.unpack(block.as_buffer()) for _, block in _rows(batches)), stride)
 
         return map_batches(blocks.hint("rebalance", "shard").sortWithinPartitions("shard"), split, BLOCKS)
 
-    def sort(shard: pa.Table) -> pa.Table:
-        ordered = layout.sorted(Suffixes.unpack(block.as_buffer()) for block in shard["block"])
-        return pa.table({"shard": shard["shard"][:1], "block": [ordered.pack()]})
-
     strides = [1]
     while strides[0] * FAN_OUT < layout.shards:
         strides.insert(0, strides[0] * FAN_OUT)
-    dealt = map_batches(texts, lambda batches: (deal(part, strides[0]) for part in _suffixes_of(layout, batches)), BLOCKS)
-    dealt = reduce(deal_again, strides[1:], dealt)
-    return dealt.repartition(buckets, "shard").groupBy("shard").applyInArrow(sort, BLOCKS)
+    dealt = map_batches(texts, lambda batches: deal(_suffixes_of(layout, batches), strides[0]), BLOCKS)
+    return reduce(deal_again, strides[1:], dealt)
 
 
 @contextmanager
@@ -152,12 +151,33 @@ class SuffixIndex:
         """
         if name not in self._batches:
             self._merge_equal_levels()
+            layout = self.layout
+
+            def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+                return ([[shard], [layout.sorted(_unpacked(blocks)).pack()]] for shard, blocks in _rows(batches))
+
             with freeing_shuffles(self.spark):
-                level = self._write_level(_suffix_array(document_texts(docs), self.layout, self._buckets))
-            matches = f"{self.folder}/matches/{uuid.uuid4().hex}"
-            self._scan(level).write.parquet(matches, compression="zstd")
+                level = self._write_level(map_batches(self._by_shard(docs), sort, BLOCKS))
+            matches = self._store(self._scan(self._read_level(level).select("shard", F.array("block"))))
             self._commit([*self.levels, (1, level)], {**self._batches, name: matches})
-        found = self.spark.read.schema(MATCHES).parquet(self._batches[name])
+        return self._ranges(self._batches[name])
+
+    def match(self, docs: DataFrame) -> DataFrame:
+        """What ``add`` would return, without storing the batch's suffix array as a level."""
+        with freeing_shuffles(self.spark):
+            return self._ranges(self._store(self._scan(self._by_shard(docs))))
+
+    def _by_shard(self, docs: DataFrame) -> DataFrame:
+        dealt = _deal_suffixes(document_texts(docs), self.layout)
+        return dealt.repartition(self._buckets, "shard").groupBy("shard").agg(F.collect_list("block"))
+
+    def _store(self, matches: DataFrame) -> str:
+        path = f"{self.folder}/matches/{uuid.uuid4().hex}"
+        matches.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
+        return path
+
+    def _ranges(self, path: str) -> DataFrame:
+        found = self.spark.read.schema(MATCHES).parquet(path)
         direct = found.where("shift IS NULL").drop("shift")
         echoes = found.where("shift IS NOT NULL").drop("start", "end")
         echoed = direct.where("origin >= 0").join(echoes, ["doc_id", "origin"])
@@ -169,19 +189,20 @@ class SuffixIndex:
         self._commit([], self._batches)
         self._levels.free_own_children(paths)
 
-    def _scan(self, level: str) -> DataFrame:
+    def _scan(self, shards: DataFrame) -> DataFrame:
         layout = self.layout
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for _, (batch, *levels) in _block_rows(batches):
-                found = layout.scan(batch, levels)
+            for _, blocks, *levels in _rows(batches):
+                batch = Suffixes.joined(_unpacked(blocks))
+                found = layout.scan(batch, _unpacked(levels))
                 yield [*found, pa.nulls(len(found[0]), pa.int32())]
                 echoes = batch.pointers.compress(batch.pointers["kind"] == ECHO)
                 unknown = pa.nulls(len(echoes), pa.int32())
                 shifts = echoes["anchor"] - echoes["left"] - echoes["origin"]
                 yield [echoes["doc_id"].copy(), echoes["origin"].copy(), unknown, unknown, shifts]
 
-        return map_batches(self._beside(self._read_level(level), [path for _, path in self.levels]), scan, MATCHES)
+        return map_batches(self._beside(shards, [path for _, path in self.levels]), scan, MATCHES)
 
     def _merge_equal_levels(self) -> None:
         """Carry as a binary counter does. It waits for the next batch, as the last one needs no merged level."""
@@ -193,7 +214,9 @@ class SuffixIndex:
         layout, (sizes, paths) = self.layout, zip(*merging)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            return ([[shard], [layout.merge(levels).pack()]] for shard, levels in _block_rows(batches) if levels)
+            for shard, *blocks in _rows(batches):
+                if levels := _unpacked(blocks):
+                    yield [[shard], [layout.merge(levels).pack()]]
 
         shards = self.spark.range(layout.shards).toDF("shard").repartition(self._buckets, "shard")
         merged = self._write_level(map_batches(self._beside(shards, paths), merge, BLOCKS))
@@ -263,6 +286,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, batches: int = 4
     package describes.
 
     The documents enter a temporary index in ``batches`` of rising ids; the result is the same for any number.
+    The last batch is only matched, as none follows that would need its level.
     """
     spark, texts = docs.sparkSession, document_texts(docs)
     shares = F.lit([batch / batches for batch in range(1, batches + 1)])
@@ -272,6 +296,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, batches: int = 4
     for bound in bounds:
         ranges.append(index.add(f"to {bound}", rest.where(F.col("doc_id") <= bound)))
         rest = texts.where(F.col("doc_id") > bound)
-    ranges.append(index.add("rest", rest))
+    ranges.append(index.match(rest))
     index.free_levels()
     return cut_ranges(texts, union_all(ranges))

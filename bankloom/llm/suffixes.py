@@ -30,11 +30,15 @@ _STEP_BYTES = 1 << 16
 _BEFORE_ALL_IDS = np.iinfo(np.int64).min
 
 
-def _hash_rows(rows: np.ndarray) -> np.ndarray:
-    padded = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
-    padded[:, : rows.shape[1]] = rows
-    words = padded.view(np.uint64)
-    return mix((words ^ (words >> 32)) @ (mix(np.arange(1, words.shape[1] + 1, dtype=np.uint64)) | 1))
+def _hash_rows(rows: np.ndarray, step: int = 4096) -> np.ndarray:
+    padded, hashes = np.zeros((step, -(-rows.shape[1] // 8) * 8), np.uint8), np.empty(len(rows), np.uint64)
+    factors = mix(np.arange(1, padded.shape[1] // 8 + 1, dtype=np.uint64)) | 1
+    for start in range(0, len(rows), step):
+        part = rows[start : start + step]
+        padded[: len(part), : rows.shape[1]] = part
+        words = padded[: len(part)].view(np.uint64)
+        hashes[start : start + step] = (words ^ (words >> 32)) @ factors
+    return mix(hashes)
 
 
 def _strings(rows: np.ndarray) -> np.ndarray:
@@ -179,7 +183,10 @@ class SuffixLayout:
         return merged.take(merged.identical_runs()[0])
 
     def scan(self, batch: Suffixes, levels: list[Suffixes]) -> list[np.ndarray]:
-        """``doc_id, origin, start, end``: the batch's bytes that lie in a string of a level or of a smaller id."""
+        """``doc_id, origin, start, end``: the batch's bytes that lie in a string of a level or of a smaller id.
+
+        The batch is sorted, unless it is already, and merged with the levels. Matches then lie side by side.
+        """
         suffixes = Suffixes.joined([*levels, batch])
         order = self._order(suffixes)
         order = order[suffixes.pointers["kind"][order] < COPY]

@@ -109,14 +109,16 @@ def test_a_reopened_index_matches_new_batches_and_merges_equal_levels(spark, mon
     ranges[1] = index.add("day 1", documents([]))
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]] and len(index.levels) == 2
     assert len(list(Path(tmp_path, "levels").iterdir())) == 4, "the two levels of the first run must be left alone"
-    assert "Exchange" not in index._scan(index.levels[-1][1])._jdf.queryExecution().executedPlan().toString()
+    plan = index._scan(index._by_shard(documents([])))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, "only the new batch may be shuffled"
     cut = cut_ranges(document_texts(documents(texts.items())), union_all(ranges))
     assert_same_rows(cut.collect(), expected_rows(texts))
 
 
 def test_a_phrase_in_every_document_is_spread_over_the_shards(documents):
     random = Random(4)
-    texts = [f"{random.randbytes(8).hex()} all rights reserved by the site owner {random.randbytes(8).hex()}" for _ in range(900)]
+    phrase = " all rights reserved by the site owner "
+    texts = [random.randbytes(8).hex() + phrase + random.randbytes(8).hex() for _ in range(900)]
     planned = plan_layout(document_texts(documents(enumerate(texts))), crowded_from=30, sample_one_in=3)
 
     def largest_share(layout):
