@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ ARROW_BATCH_BYTES = 4 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _prepared_applications: set[str] = set()
-_prepare_lock = threading.Lock()
+_cleanup_blocks: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_lock = threading.Lock()
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    with _prepare_lock:
+    with _lock:
         if context.applicationId in _prepared_applications or not package.is_dir():
             return
         content = io.BytesIO()
@@ -112,16 +114,26 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[t
 def map_texts(
     texts: DataFrame, function: Callable[[np.ndarray, pa.Array], Sequence], schema: str, max_bytes: int = 1 << 19
 ) -> DataFrame:
-    """Apply ``function(ids, texts)``, which returns the columns of ``schema``, to slices of whole documents."""
-    return map_batches(texts, lambda batches: (function(*part) for part in text_slices(batches, max_bytes)), schema)
+    """Apply ``function(ids, texts)``, which returns the columns of ``schema``, to slices of whole documents.
+
+    Spark lets strings hold bytes that are not UTF-8. Here those become the replacement character.
+    """
+    valid = texts.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return map_batches(valid, lambda batches: (function(*part) for part in text_slices(batches, max_bytes)), schema)
 
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each write's shuffle files when the write ends, and not at a later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    with _lock:
+        # Blocks may overlap in several threads. All remember what the first found, and the last puts it back.
+        open_blocks = _cleanup_blocks.setdefault(spark, [])
+        open_blocks.append(open_blocks[0] if open_blocks else spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _lock:
+            before = open_blocks.pop()
+            if not open_blocks:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

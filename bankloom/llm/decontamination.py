@@ -64,7 +64,7 @@ def _fingerprint_texts(
             bits = found[:, 1] % FILTER_BITS
             found = found[(wanted[bits >> 6] >> (bits & 63)) & 1 == 1]
         for row, fingerprint, first, stop in found.tolist():
-            passage = words.joined[words.bounds[first] : words.bounds[stop] - 1].tobytes().decode(errors="replace")
+            passage = words.joined[words.bounds[first] : words.bounds[stop] - 1].tobytes().decode()
             prints[row].append((fingerprint, width, first - int(words.firsts[row]), passage))
     return [ids, n_words, prints]
 
@@ -123,7 +123,8 @@ def find_benchmark_overlap(
     winnowed = materialize(map_texts(document_texts(docs), fingerprint_documents, _WINNOWED))
     hits = winnowed.select("doc_id", F.inline("prints")).join(item_prints, ["fingerprint", "width"], "left_semi")
     item_windows = materialize(_extend(item_prints).select(F.col("doc_id").alias("item_id"), "window").distinct())
-    covered = F.transform(F.collect_set(F.struct("start", "width")), lambda w: F.sequence(w.start, w.start + w.width - 1))
+    places = F.collect_set(F.struct("start", "width"))
+    covered = F.transform(places, lambda place: F.sequence(place.start, place.start + place.width - 1))
     found = (
         _extend(hits)
         .join(item_windows, "window")

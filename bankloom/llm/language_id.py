@@ -86,7 +86,7 @@ class LanguageProfiles:
                 parts = slices_by_size(texts, _SLICE_CHARACTERS - 2048, max_rows=1024)
                 yield pa.concat_arrays([shared.value._nearest(texts[part]) for part in parts])
 
-        return nearest_language(text)
+        return nearest_language(F.make_valid_utf8(text))
 
     def _nearest(self, texts: pa.Array) -> pa.StructArray:
         points, owners = _characters(texts)

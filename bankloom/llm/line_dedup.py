@@ -74,7 +74,8 @@ def _common_blocks(batches: Iterator[pa.RecordBatch], min_block_bytes: int) -> I
             aligned = enumerate(patience_alignment(lines, partner_lines))
             diagonals = groupby(aligned, lambda item: (item[1][0] - item[0], item[1][1] - item[0]))
             blocks = ([place for _, (place, _) in block] for _, block in diagonals)
-            removed.append([at for block in blocks if sum(sizes[at] for at in block) >= min_block_bytes for at in block])
+            large = (block for block in blocks if sum(sizes[place] for place in block) >= min_block_bytes)
+            removed.append([place for block in large for place in block])
         yield [batch["doc_id"], batch["partner_id"], removed]
 
 
@@ -113,7 +114,7 @@ def remove_aligned_blocks(
     """
     texts = document_texts(docs)
     lines = F.split("text", "\n")
-    stripped = texts.select("doc_id", F.transform(lines, lambda line: F.btrim(line, F.lit(LINE_PADDING))).alias("lines"))
+    stripped = texts.withColumn("lines", F.transform(lines, lambda line: F.btrim(line, F.lit(LINE_PADDING))))
     with freeing_shuffles(docs.sparkSession):
         hashed = materialize(
             stripped.select(

@@ -116,6 +116,7 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
     with freeing_shuffles(spark):
         packed = materialize(dealt.groupBy("__group").applyInArrow(pack, schema), compression="zstd")
     sizes = packed.groupBy("__group").agg((F.max("__window") + 1).alias("size"))
+    # The window sees one row per group.
     earlier = F.sum("size").over(Window.orderBy("__group")) - F.col("size")
     firsts = materialize(sizes.select("__group", earlier.alias("__first")))
     sequence_id = (F.col("__first") + F.col("__window")).alias("sequence_id")

@@ -123,7 +123,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, segments: int = 3, pa
         .selectExpr("node", "fingerprint", "segment", "key ^ flip AS key")
     )
     close = F.filter(
-        "members", lambda other: F.bit_count(other.fingerprint.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
+        "members", lambda m: F.bit_count(m.fingerprint.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
     )
     found = lookups.join(tables, ["segment", "key"]).select("node", close["node"].alias("matches"))
     return map_batches(found.where(F.size("matches") > 0), _spanning_edges, "src long, dst long")
@@ -138,7 +138,9 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, segments: int =
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def find_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int = 3) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int = 3
+) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and a component is named

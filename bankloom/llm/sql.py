@@ -6,11 +6,13 @@ REPEATED_PASSAGES = """
         SELECT doc_id, unnest(pairs) AS byte, generate_subscripts(pairs, 1) AS place
         FROM (SELECT doc_id, regexp_extract_all(digits, '..') AS pairs FROM texts)),
     strings AS (
-        SELECT *, string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+        SELECT *,
+            string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
             AS string
         FROM bytes),
     starts AS (
-        SELECT doc_id, place, byte, strlen(string) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY string) AS is_repeat
+        SELECT * EXCLUDE (string),
+            strlen(string) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY string) AS is_repeat
         FROM strings),
     marked AS (
         SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS is_cut FROM starts),
@@ -28,7 +30,8 @@ BENCHMARK_CONTAMINATION = f"""
     WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
     items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS width FROM benchmark WHERE len(words) > 0),
     item_windows AS (
-        SELECT item_id, unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
+        SELECT item_id,
+            unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
         FROM items),
     doc_windows AS (
         SELECT doc_id, width, unnest(range(len(words) - width + 1)) AS first,

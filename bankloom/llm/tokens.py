@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from bankloom.llm.arrays import ASCII_WHITE_SPACE, binary_array, flat_bytes, offsets_of, slices_by_size
+from bankloom.llm.arrays import ASCII_WHITE_SPACE, binary_array, flat_bytes, slices_by_size
 from bankloom.llm.corpus import map_texts
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -104,9 +104,10 @@ class Encoder:
         is_latin = pc.match_substring_regex(words.take(unknown), _LATIN_WORD).to_numpy(zero_copy_only=False)
         latin, other = unknown[is_latin], unknown[~is_latin]
         places[np.concatenate([latin, other])] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._encode_latin(words.take(latin)), self._encode_whole(words.take(other))])
+        latin, other = words.take(latin), words.take(other)
+        ids = pa.concat_arrays([self._ids, self._encode_latin(latin), self._encode_whole(other)])
         if self._words.nbytes + ids.nbytes < MAX_REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, words.take(latin), words.take(other)]), ids
+            self._words, self._ids = pa.concat_arrays([self._words, latin, other]), ids
         return ids.take(places)
 
     def _encode_latin(self, words: pa.Array) -> pa.Array:

@@ -78,7 +78,7 @@ def _terms(lessons: DataFrame) -> DataFrame:
         F.expr(f"transform(filter(words, w -> length(w) > {length}), w -> concat(left(w, {length}), '{STEM_MARK}'))")
         for length in STEM_LENGTHS
     ]
-    return words.select("doc_id", "label", F.explode_outer(F.array_distinct(F.concat("words", *stems))).alias("term"))
+    return words.select("doc_id", "label", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
 
 
 def _same_family(*terms: str) -> bool:
@@ -109,6 +109,31 @@ def _choose_terms(holders: dict[str, list[int]], precision: dict[str, float]) ->
     return chosen
 
 
+def _learn_insults(lessons: DataFrame, clean_weight: float, min_precision: float) -> dict[str, float]:
+    """The weighted lexicon. Each clean text of ``lessons`` stands for ``clean_weight`` times as many as a toxic one."""
+    terms, toxic, clean = _terms(lessons), F.count_if("label"), F.count_if(~F.col("label"))
+    counts = terms.groupBy("term").agg(
+        toxic.alias("toxic"),
+        clean.alias("clean"),
+        (toxic / (toxic + clean * clean_weight)).alias("precision"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("holders"),
+    )
+    is_seed = F.col("term").isin(_SEED_INSULTS)
+    likely = counts.where(is_seed | ((F.col("toxic") >= 2) & (F.col("precision") >= min_precision)))
+    # Of terms in just the same documents one is enough, or a long copied text would crowd out all others.
+    longest = F.max_by(F.struct("*"), F.struct(F.length("term"), "term")).alias("longest")
+    likely = likely.groupBy("holders", F.when(is_seed, F.col("term"))).agg(longest).select("longest.*")
+    found = {row.term: row for row in likely.orderBy(~is_seed, F.desc("toxic"), "term").take(MAX_CANDIDATE_TERMS)}
+    overruled = {term for term, row in found.items() if row.clean >= 5 and row.precision < 0.5}
+    candidates = {term: row.precision for term, row in found.items() if row.precision >= min_precision}
+    wanted = lessons.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(candidates)), " ")).alias("term"))
+    holders = terms.where("label").join(F.broadcast(wanted), "term").groupBy("term").agg(F.collect_list("doc_id"))
+    picked = [found[term] for term in _choose_terms(dict(holders.collect()), candidates)]
+    # A term seen in few documents gets little weight, so that it takes several uses of it to reach the threshold.
+    learned = {row.term: row.precision * row.toxic / (row.toxic + 3) for row in picked}
+    return learned | {word: 1.0 for word in _SEED_INSULTS if word not in overruled}
+
+
 def _best_threshold(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> float:
     """The cut with the least weighted error; of several, the nearest to the default."""
     if is_toxic.all() or not is_toxic.any():
@@ -139,22 +164,7 @@ def learn_toxicity(
     lessons = materialize(texts.join(chosen, "doc_id").hint("rebalance"))
     stands_for = {label: count / min(count, docs_per_label) for label, count in population.items()}
 
-    toxic, clean = F.count_if("label"), F.count_if(~F.col("label"))
-    precision = toxic / (toxic + clean * (stands_for[False] / stands_for[True]))
-    terms = _terms(lessons).dropna()
-    counts = terms.groupBy("term").agg(toxic.alias("toxic"), clean.alias("clean"), precision.alias("precision"))
-    is_seed = F.col("term").isin(_SEED_INSULTS)
-    counts = counts.where(is_seed | ((F.col("toxic") >= 2) & (F.col("precision") >= min_precision)))
-    found = {row.term: row for row in counts.orderBy(~is_seed, F.desc("toxic"), "term").take(MAX_CANDIDATE_TERMS)}
-    overruled = {term for term, row in found.items() if row.clean >= 5 and row.precision < 0.5}
-    candidates = {term: row.precision for term, row in found.items() if row.precision >= min_precision}
-    wanted = docs.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(candidates)), " ")).alias("term"))
-    holders = terms.where("label").join(F.broadcast(wanted), "term").groupBy("term").agg(F.collect_list("doc_id"))
-
-    # A term seen in few documents gets little weight, so that it takes several uses of it to reach the threshold.
-    picked = _choose_terms(dict(holders.collect()), candidates)
-    insults = {term: found[term].precision * found[term].toxic / (found[term].toxic + 3) for term in picked}
-    model = ToxicityModel(insults | {word: 1.0 for word in _SEED_INSULTS if word not in overruled})
+    model = ToxicityModel(_learn_insults(lessons, stands_for[False] / stands_for[True], min_precision))
     scored = score_toxicity(lessons, model).join(sample, "doc_id").select("evidence", "label").toArrow()
     is_toxic = scored["label"].to_numpy()
     weights = np.where(is_toxic, stands_for[True], stands_for[False])

@@ -37,7 +37,8 @@ def test_languages_of_whole_texts_ties_and_texts_without_letters(documents, odd_
     profiles = learn_profiles(documents([(n, text, lang) for n, (lang, text) in enumerate(lessons)]))
     assert sorted(profiles.grams) == ["de", "en", "ru", "ru-copy"]
     mostly_german = f"{LESSONS['en']} " * 900 + f"{LESSONS['de']} " * 9000
-    docs, texts = odd_corpus(["THE OTHER WEATHER", "Die Freunde spielen", "хорошая игра", mostly_german, "12 ?!", LESSONS["en"]])
+    samples = ["THE OTHER WEATHER", "Die Freunde spielen", "хорошая игра", mostly_german, "12 ?!", LESSONS["en"]]
+    docs, texts = odd_corpus(samples)
     rows = identify_languages(docs, profiles).collect()
     found = {row.doc_id: row for row in rows}
     assert len(rows) == len(found) == len(texts) and all(0 <= row.score <= 1 for row in rows)
@@ -86,12 +87,13 @@ def test_insults_are_learned_but_not_the_words_of_a_copied_text(spark, documents
     docs = documents([*enumerate(clean + toxic), (100, None), (101, "")])
     labels = [(n, int(n >= 60)) for n in range(88)] + [(60, 0), (100, 1), (101, None), (None, 1), (999, 0)]
     model = learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
-    scored = score_toxicity(documents(enumerate(["such a grumbixer", "unusual lantern", "jerk chicken", "idiot"])), model)
+    unseen = documents(enumerate(["such a grumbixer", "unusual lantern", "jerk chicken", "idiot"]))
+    scored = score_toxicity(unseen, model)
     assert [row.score >= 0.5 for row in sorted(scored.collect())] == [True, False, False, True]
 
 
 def test_toxicity_of_held_out_documents(spark, large_sample_dir):
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
     rows = queries.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
-    caught, flagged, toxic = rows.agg(F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")).first()
+    caught, flagged, toxic = rows.agg(F.expr("sum(predicted * toxic)"), F.sum("predicted"), F.sum("toxic")).first()
     assert caught / flagged >= 0.9 and caught / toxic >= 0.8

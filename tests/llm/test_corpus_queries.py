@@ -14,7 +14,11 @@ from bankloom.session import in_parallel
 from bankloom.sources.folders import materialize
 from tests.comparison import assert_matches_sql
 
-QUERIES = [query for name, query in vars(queries).items() if getattr(query, "__module__", "") == queries.__name__ and name[0] != "_"]
+QUERIES = [
+    query
+    for name, query in vars(queries).items()
+    if getattr(query, "__module__", "") == queries.__name__ and not name.startswith("_")
+]
 
 
 @pytest.mark.parametrize("name", ["repeated_passages", "benchmark_contamination", "exact_duplicates"])

@@ -42,9 +42,10 @@ def test_every_shared_window_is_found(spark, odd_corpus, vocabulary):
     passages = [prose(random.randrange(13, 40)) for _ in range(12)]
     # The two long words differ only in their middle, which their hashes do not see.
     short = [(20, "short item"), (20, "Same id, other text"), (21, "short ITEM"), (22, "aaaaaaaaaXaaaaaaaaa")]
-    items = [*enumerate(map(" ".join, passages)), *short, (23, " ".join("abcdefghijk")), (24, None), (25, "?!"), (None, "x")]
+    odd = [(23, " ".join("abcdefghijk")), (24, None), (25, "?!"), (None, "x")]
+    items = [*enumerate(map(" ".join, passages)), *short, *odd]
     quoting = [
-        random.choice([" ", ",\n", "_"]).join(prose(random.randrange(30)) + words[random.randrange(4) :][:size] + prose(9))
+        random.choice([" ", ",\n", "_"]).join(prose(random.randrange(30)) + words[size % 4 :][:size] + prose(9))
         for words in passages
         for size in (12, 13, 14, 30)
     ]
@@ -55,5 +56,6 @@ def test_every_shared_window_is_found(spark, odd_corpus, vocabulary):
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark, documents):
-    found = find_benchmark_overlap(documents([(1, "two words")]), spark.createDataFrame([], "item_id long, text string"))
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    found = find_benchmark_overlap(documents([(1, "two words")]), benchmark)
     assert found.collect() == [(1, 2, 0, [], [], False)]

@@ -21,7 +21,7 @@ def test_equal_texts_keep_their_longest_and_collisions_merge_nothing(odd_corpus,
     groups = {}
     for doc_id in sorted(texts, key=lambda doc_id: (-len(texts[doc_id]), doc_id)):
         groups.setdefault(b"".join(texts[doc_id].encode().split()), []).append(doc_id)
-    expected = [(n, ids[0], len(ids), n == ids[0], sha256(text).hexdigest()) for text, ids in groups.items() for n in ids]
+    expected = [(n, ids[0], len(ids), n == ids[0], sha256(key).hexdigest()) for key, ids in groups.items() for n in ids]
     assert_same_rows(find_exact_duplicates(docs, without_white_space, True, hash_bytes).collect(), expected)
 
 
@@ -73,7 +73,8 @@ def test_chains_and_crowded_keys_lose_no_link(spark):
 
 @pytest.mark.parametrize(("max_distance", "segments"), [(0, 3), (3, 2), (4, 2), (4, 3), (4, 5), (7, 4)])
 def test_every_close_fingerprint_lies_in_some_ball(max_distance, segments):
-    random, balls = Random(3), [(mask, {f % 2**64 for f in flips}) for mask, flips in hamming_balls(max_distance, segments)]
+    random = Random(3)
+    balls = [(mask, {flip % 2**64 for flip in flips}) for mask, flips in hamming_balls(max_distance, segments)]
     for _ in range(3000):
         difference = sum(1 << bit for bit in random.sample(range(64), max_distance))
         assert any(difference & mask in flips for mask, flips in balls)

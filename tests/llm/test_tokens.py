@@ -104,7 +104,7 @@ def test_shards_read_back_in_slot_order_after_a_stopped_write(monkeypatch, odd_c
 
 def test_totals_follow_inserts_revisions_and_deletes_exactly_once(spark, monkeypatch, documents, tmp_path):
     rollup, long = TokenRollup(spark, str(tmp_path)), "a " * 300_000
-    first = [(1, "a b", "en", "web"), (1, "a b", "en", "web"), (2, long, "en", "web"), (3, None), (4, "a", "de"), (None, "a")]
+    first = [*[(1, "a b", "en", "web")] * 2, (2, long, "en", "web"), (3, None), (4, "a", "de"), (None, "a")]
     rollup.commit("day 1", WORDS, documents(first))
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Table, "replace")
