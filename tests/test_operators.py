@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from bankloom.operators import columns
 from bankloom.operators.dedupe import Policy, resolve
 from bankloom.operators.merge import merge_upsert, merge_with_actions
+from bankloom.operators.messages import sample_per_topic
 from bankloom.operators.rules import check_foreign_key, check_primary_key
 from tests.comparison import assert_same_rows
 
@@ -56,3 +57,9 @@ def test_a_filter_does_not_repeat_a_column_that_is_computed_once(spark):
     rows = columns.compute_once(spark.range(9), digest=F.md5(F.col("id").cast("string")))
     plan = rows.where("digest > '1' AND digest < 'e'")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("md5(") == 1
+
+
+def test_several_first_messages_per_topic(spark):
+    values = ["string(id % 2) topic", "0 partition_no", "id offset_no", "TIMESTAMP_NTZ '2024-01-01' sent_at"]
+    first = sample_per_topic(spark.range(200).selectExpr(*values), n=2)
+    assert sorted(row.offset_no for row in first.collect()) == [0, 1, 2, 3]
