@@ -26,9 +26,9 @@ from bankloom.operators.columns import union_all
 from bankloom.sources.folders import Folder, scratch_path
 
 # A shard holds the suffixes of about this much text, and a task of the scan this many shards.
-SHARD_TEXT_BYTES, SHARDS_PER_BUCKET = 3 << 20, 12
+SHARD_TEXT_BYTES, SHARDS_PER_BUCKET = 2 << 20, 12
 # A task deals this many suffixes at a time, into at most this many blocks. More shards take more passes.
-DEALT_SUFFIXES, FAN_OUT = 300_000, 512
+DEALT_SUFFIXES, FAN_OUT = 150_000, 512
 MAX_CROWDED_ANCHORS = 100_000
 
 BLOCKS = "shard long, block binary"

@@ -59,7 +59,8 @@ class Suffixes(NamedTuple):
     @classmethod
     def unpack(cls, block: pa.Buffer) -> Suffixes:
         count, width = np.frombuffer(block, "<i8", 2).tolist()
-        raw = np.frombuffer(pa.decompress(block[16:], count * (width + POINTER.itemsize), "zstd"), np.uint8)
+        raw = pa.decompress(block[16:], count * (width + POINTER.itemsize), "zstd", asbytes=True)
+        raw = np.frombuffer(raw, np.uint8)
         pointers = raw[count * width :].reshape(POINTER.itemsize, count).T.ravel().view(POINTER)
         return cls(raw[: count * width].reshape(count, width), pointers)
 

@@ -110,7 +110,7 @@ def test_a_reopened_index_matches_new_batches_and_merges_equal_levels(spark, mon
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]] and len(index.levels) == 2
     assert len(list(Path(tmp_path, "levels").iterdir())) == 4, "the two levels of the first run must be left alone"
     plan = index._scan(index._by_shard(documents([])))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1, "only the new batch may be shuffled"
+    assert plan.count("Exchange") == 2 and "ENSURE_REQUIREMENTS" not in plan, "only the batch's two passes may shuffle"
     cut = cut_ranges(document_texts(documents(texts.items())), union_all(ranges))
     assert_same_rows(cut.collect(), expected_rows(texts))
 
