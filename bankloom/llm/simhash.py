@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ BITS = 64
 HASH_SEED = 42
 
 _SHINGLES_PER_STEP = 1 << 15
+# A lookup is a shuffled row, which is taken to cost as much as verifying this many matches.
+_MATCHES_PER_LOOKUP = 10
 
 
 def _fingerprints(ids: np.ndarray, texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -57,6 +60,13 @@ def _signed(bits: int) -> int:
     return bits - (1 << BITS) if bits >> (BITS - 1) else bits
 
 
+def _segments(max_distance: int, segments: int) -> Iterator[tuple[list[int], int]]:
+    """The bits and the radius of each segment to search."""
+    for segment in range(min(segments, max_distance + 1)):
+        bits = [1 << bit for bit in range(segment * BITS // segments, (segment + 1) * BITS // segments)]
+        yield bits, (max_distance - segment) // segments
+
+
 def hamming_balls(max_distance: int, segments: int) -> list[tuple[int, list[int]]]:
     """For each segment to search, its mask and the patterns of flipped bits to try within it.
 
@@ -64,14 +74,30 @@ def hamming_balls(max_distance: int, segments: int) -> list[tuple[int, list[int]
     therefore lie within the radius in at least one segment.
     """
     balls = []
-    for segment in range(min(segments, max_distance + 1)):
-        bits = [1 << bit for bit in range(segment * BITS // segments, (segment + 1) * BITS // segments)]
-        radius = (max_distance - segment) // segments
+    for bits, radius in _segments(max_distance, segments):
         flips = [_signed(sum(chosen)) for size in range(radius + 1) for chosen in combinations(bits, size)]
         balls.append((_signed(sum(bits)), flips))
     return balls
 
 
+def cheapest_segments(fingerprints: int, max_distance: int) -> int:
+    """The number of segments that searches this many distinct fingerprints with the least expected work.
+
+    Short segments need small balls and so few lookups, but their keys match by chance, and those matches grow
+    with the square of the corpus. Keys therefore lengthen as it grows. Every choice finds the same links.
+    """
+
+    def work(segments: int) -> float:
+        total = 0.0
+        for bits, radius in _segments(max_distance, segments):
+            lookups = sum(comb(len(bits), size) for size in range(radius + 1))
+            total += lookups * (_MATCHES_PER_LOOKUP + fingerprints / 2 ** len(bits))
+        return total
+
+    # More segments than these would save few lookups, and near copies would crowd their short keys.
+    return min(range(1, max_distance // 2 + 2), key=work)
+
+
 def _spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """Reduce the ``node, matches`` rows of each batch to one edge per node that connects the same nodes."""
     for batch in batches:
@@ -89,7 +115,9 @@ def _spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarr
         yield [nodes[moved], nodes[roots[moved]]]
 
 
-def link_fingerprints(nodes: DataFrame, max_distance: int, segments: int = 3, page_size: int = 1024) -> DataFrame:
+def link_fingerprints(
+    nodes: DataFrame, max_distance: int, segments: int | None = None, page_size: int = 1024
+) -> DataFrame:
     """Edges ``src, dst`` that connect exactly the nodes that chains of close fingerprints connect.
 
     ``nodes`` is a stored table ``node, fingerprint`` of distinct fingerprints. Each segment has a table of the
@@ -97,9 +125,9 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, segments: int = 3, pa
     the matches are verified on all 64 bits. A crowded key is dealt into pages of about ``page_size``, all of
     which are searched. The pairs of a dense group are reduced to spanning edges before they leave the task.
 
-    The result does not depend on ``segments``. Three need the fewest lookups; from about a hundred million
-    fingerprints, two are faster, as their longer keys match less often by chance.
+    The result does not depend on ``segments``, which by default are the ``cheapest_segments`` for the table.
     """
+    segments = segments or cheapest_segments(nodes.count(), max_distance)
     balls = F.expr(
         "array({})".format(
             ", ".join(
@@ -129,7 +157,9 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, segments: int = 3, pa
     return map_batches(found.where(F.size("matches") > 0), _spanning_edges, "src long, dst long")
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = 4, segments: int = 3, page_size: int = 1024) -> DataFrame:
+def group_fingerprints(
+    prints: DataFrame, max_distance: int = 4, segments: int | None = None, page_size: int = 1024
+) -> DataFrame:
     """Add to ``doc_id, fingerprint`` the ``component_id``: the smallest id that close fingerprints lead to."""
     prints = materialize(prints)
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
@@ -139,7 +169,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, segments: int =
 
 
 def find_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int = 3
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int | None = None
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document.
 

@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from bankloom.llm.exact_dedup import find_exact_duplicates, without_white_space
-from bankloom.llm.simhash import find_near_duplicates, group_fingerprints, hamming_balls
+from bankloom.llm.simhash import cheapest_segments, find_near_duplicates, group_fingerprints, hamming_balls
 from tests.comparison import assert_same_rows
 
 
@@ -58,7 +58,8 @@ def test_near_copies_form_the_components_of_brute_force(odd_corpus):
     assert_same_rows(find_near_duplicates(docs).collect(), expected)
 
 
-def test_chains_and_crowded_keys_lose_no_link(spark):
+@pytest.mark.parametrize("segments", [2, 3])
+def test_chains_and_crowded_keys_lose_no_link(spark, segments):
     random, prints = Random(2), []
     for _ in range(30):
         prints.append(random.getrandbits(64))
@@ -68,7 +69,7 @@ def test_chains_and_crowded_keys_lose_no_link(spark):
     random.shuffle(prints)
     expected = components(dict(enumerate(prints)))
     rows = spark.createDataFrame([row[:2] for row in expected], "doc_id long, fingerprint long")
-    assert_same_rows(group_fingerprints(rows, page_size=16).collect(), expected)
+    assert_same_rows(group_fingerprints(rows, segments=segments, page_size=16).collect(), expected)
 
 
 @pytest.mark.parametrize(("max_distance", "segments"), [(0, 3), (3, 2), (4, 2), (4, 3), (4, 5), (7, 4)])
@@ -78,3 +79,8 @@ def test_every_close_fingerprint_lies_in_some_ball(max_distance, segments):
     for _ in range(3000):
         difference = sum(1 << bit for bit in random.sample(range(64), max_distance))
         assert any(difference & mask in flips for mask, flips in balls)
+
+
+def test_keys_lengthen_as_the_corpus_grows():
+    assert [cheapest_segments(count, 4) for count in (0, 10**6, 10**8, 10**9, 10**11)] == [3, 3, 3, 2, 2]
+    assert cheapest_segments(10**6, 0) == 1
