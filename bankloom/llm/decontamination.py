@@ -86,6 +86,16 @@ def _extend(prints: DataFrame) -> DataFrame:
     return shifted.selectExpr("doc_id", "start + shift AS start", "width", "window")
 
 
+def _union(arrays: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(arrays)))
+
+
+def _windows_with_items(item_prints: DataFrame) -> DataFrame:
+    """Each distinct ``window`` with its ``item_ids``, and a ``holders`` key that windows of the same items share."""
+    windows = _extend(item_prints).groupBy("window").agg(F.sort_array(F.collect_set("doc_id")).alias("item_ids"))
+    return materialize(windows.withColumn("holders", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+
+
 def _merged_spans(ordered: Column) -> Column:
     """The maximal runs ``start, end`` in a sorted array of distinct word numbers."""
     starts = F.filter(ordered, lambda word, at: ~F.get(ordered, at - 1).eqNullSafe(word - 1))
@@ -105,7 +115,9 @@ def find_benchmark_overlap(
 
     Both sides keep the least hash of ``gram_words`` words in each window, so a shared window always gives a
     shared fingerprint. Documents are read once and never shuffled: a bit filter of fixed size lets through
-    the fingerprints worth joining, and the joined ones are extended to windows and compared as text.
+    the fingerprints worth joining, and the joined ones are extended to windows and compared as text. An
+    occurrence meets its window once, however many items have it, so an instruction that opens every item does
+    not multiply the hits.
 
     Null texts have no words. Items without an id or words are ignored, and every row of a repeated item id
     counts for that id. Odd documents are read as the package describes.
@@ -122,18 +134,18 @@ def find_benchmark_overlap(
 
     winnowed = materialize(map_texts(document_texts(docs), fingerprint_documents, _WINNOWED))
     hits = winnowed.select("doc_id", F.inline("prints")).join(item_prints, ["fingerprint", "width"], "left_semi")
-    item_windows = materialize(_extend(item_prints).select(F.col("doc_id").alias("item_id"), "window").distinct())
+    windows = _windows_with_items(item_prints)
     places = F.collect_set(F.struct("start", "width"))
     covered = F.transform(places, lambda place: F.sequence(place.start, place.start + place.width - 1))
     found = (
         _extend(hits)
-        .join(item_windows, "window")
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .join(windows.select("window", "holders"), "window")
+        .groupBy("doc_id", "holders")
+        .agg(_union(covered).alias("hit_words"))
     )
+    # Both sides are stored, so that Spark can split the join where a passage is in many documents.
+    found = materialize(found).join(materialize(windows.drop("window").distinct()), "holders").groupBy("doc_id")
+    found = found.agg(*[_union(F.collect_list(name)).alias(name) for name in ("hit_words", "item_ids")])
     nothing = F.array().cast("array<long>")
     report = winnowed.select("doc_id", "n_words").join(found, "doc_id", "left")
     report = report.withColumns({name: F.coalesce(name, nothing) for name in ("hit_words", "item_ids")})

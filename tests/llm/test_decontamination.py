@@ -59,3 +59,12 @@ def test_an_empty_benchmark_contaminates_nothing(spark, documents):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     found = find_benchmark_overlap(documents([(1, "two words")]), benchmark)
     assert found.collect() == [(1, 2, 0, [], [], False)]
+
+
+def test_an_instruction_in_every_item_is_not_paired_with_each_of_its_occurrences(spark, documents):
+    # Pairing them would take 48 windows x 2,000 items x 1,000 occurrences.
+    instruction = " ".join(f"step{n}" for n in range(60))
+    items = [(n, f"{instruction} question {n}") for n in range(2000)]
+    texts = {1: f"{instruction} and " * 1000, 2: " ".join(items[7][1].split()[-13:]), 3: "nothing of it"}
+    found = find_benchmark_overlap(documents(texts.items()), spark.createDataFrame(items, "item_id long, text string"))
+    assert_same_rows(found.collect(), overlap(texts, items))
