@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.llm.clause_grammar import CUE_WORDS, ClauseGrammar, Symbol
@@ -21,6 +20,10 @@ from bankloom.sources.folders import materialize
 STEM_LENGTHS, STEM_MARK = (7, 6, 5, 4, 3), "*"
 MAX_CANDIDATE_TERMS = 5000
 DEFAULT_THRESHOLD = 0.5
+# A word's surroundings are this many words on either side.
+CONTEXT_WORDS = 3
+# A word that no toxic text needs as its explanation is an insult only if chance is this unlikely to explain it.
+MAX_CHANCE = 1e-3
 
 _CUES = {word: symbol for symbol, words in CUE_WORDS.items() for word in words.split()}
 _SEED_INSULTS = CUE_WORDS[Symbol.INSULT].split()
@@ -70,10 +73,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("score", F.col("evidence") / (F.col("evidence") + model.threshold))
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _terms(lessons: DataFrame) -> DataFrame:
     """``doc_id, label, term`` for each distinct word and stem of each text."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    words = lessons.select("doc_id", "label", words.alias("words"))
+    words = lessons.select("doc_id", "label", F.array_distinct(_words()).alias("words"))
     stems = [
         F.expr(f"transform(filter(words, w -> length(w) > {length}), w -> concat(left(w, {length}), '{STEM_MARK}'))")
         for length in STEM_LENGTHS
@@ -81,36 +87,49 @@ def _terms(lessons: DataFrame) -> DataFrame:
     return words.select("doc_id", "label", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
 
 
-def _same_family(*terms: str) -> bool:
-    shorter, longer = sorted(term.removesuffix(STEM_MARK) for term in terms)
-    return longer.startswith(shorter)
-
-
 def _choose_terms(holders: dict[str, list[int]], precision: dict[str, float]) -> list[str]:
-    """Greedily pick the terms that explain the most toxic documents not yet explained.
+    """Greedily pick the terms that explain the most toxic documents not yet explained, while those are two or more.
 
-    All rare words of a toxic text look toxic if the text was copied, but none is needed once a real insult explains
-    it. A second pass, which asks for more support, adds insults that only appeared beside others.
+    All rare words of a toxic text look toxic if the text was copied, but none is needed once a real insult explains it.
     """
     chosen: list[str] = []
-    explained: Counter[int] = Counter()
-    for wanted, least_gain in ((1, 2), (2, 10)):
-        open_terms = {term: ids for term, ids in holders.items() if term not in chosen}
-        while True:
-            gains = {term: [doc for doc in ids if explained[doc] < wanted] for term, ids in open_terms.items()}
-            open_terms = {term: ids for term, ids in gains.items() if len(ids) >= least_gain}
-            if not open_terms:
-                break
-            best = max(open_terms, key=lambda term: (len(open_terms[term]) * precision[term] ** 4, len(term), term))
-            del open_terms[best]
-            if wanted == 1 or not any(_same_family(best, other) for other in chosen):
-                chosen.append(best)
-                explained.update(holders[best])
+    while holders := {term: ids for term, ids in holders.items() if len(ids) >= 2}:
+        chosen.append(max(holders, key=lambda term: (len(holders[term]) * precision[term] ** 4, len(term), term)))
+        explained = set(holders[chosen[-1]])
+        holders = {term: [doc for doc in ids if doc not in explained] for term, ids in holders.items()}
     return chosen
 
 
-def _learn_insults(lessons: DataFrame, clean_weight: float, min_precision: float) -> dict[str, float]:
-    """The weighted lexicon. Each clean text of ``lessons`` stands for ``clean_weight`` times as many as a toxic one."""
+def _original_uses(texts: DataFrame, wanted: DataFrame) -> dict[str, int]:
+    """For each ``wanted`` word, the texts that use it in surroundings of their own, which copies do not."""
+    before = f"slice(words, greatest(at - {CONTEXT_WORDS}, 0) + 1, least(at, {CONTEXT_WORDS}))"
+    sides = f"struct(xxhash64({before}) AS before, xxhash64(slice(words, at + 2, {CONTEXT_WORDS})) AS after)"
+    uses = texts.select("doc_id", _words().alias("words")).selectExpr(
+        "doc_id", f"inline(transform(words, (term, at) -> struct(term, {sides} AS sides)))"
+    )
+    uses = uses.join(F.broadcast(wanted), "term").groupBy("term", "doc_id").agg(F.min("sides").alias("sides"))
+    for side in ("sides.before", "sides.after"):
+        uses = uses.groupBy("term", side).agg(F.min("sides").alias("sides"), F.count("*").alias("n")).where("n = 1")
+    return dict(uses.groupBy("term").count().collect())
+
+
+def _is_chance(toxic: int, clean: int, toxic_share: float) -> bool:
+    """Whether a word that has nothing to do with the label could well be in so many toxic and so few clean texts."""
+    return math.log(math.comb(toxic + clean, clean)) + toxic * math.log(toxic_share) > math.log(MAX_CHANCE)
+
+
+def _term_weight(toxic: int, clean: float) -> float:
+    """A term seen in few documents gets little weight, so that it takes several uses of it to reach the threshold."""
+    return toxic / (toxic + clean) * toxic / (toxic + 3)
+
+
+def _learn_insults(
+    lessons: DataFrame, toxic_share: float, clean_weight: float, min_precision: float
+) -> dict[str, float]:
+    """The weighted lexicon: terms that explain the toxic texts, and all other words that many of those use freely.
+
+    ``toxic_share`` of the ``lessons`` are toxic, and a clean one stands for ``clean_weight`` times as many texts.
+    """
     terms, toxic, clean = _terms(lessons), F.count_if("label"), F.count_if(~F.col("label"))
     counts = terms.groupBy("term").agg(
         toxic.alias("toxic"),
@@ -129,8 +148,10 @@ def _learn_insults(lessons: DataFrame, clean_weight: float, min_precision: float
     wanted = lessons.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(candidates)), " ")).alias("term"))
     holders = terms.where("label").join(F.broadcast(wanted), "term").groupBy("term").agg(F.collect_list("doc_id"))
     picked = [found[term] for term in _choose_terms(dict(holders.collect()), candidates)]
-    # A term seen in few documents gets little weight, so that it takes several uses of it to reach the threshold.
-    learned = {row.term: row.precision * row.toxic / (row.toxic + 3) for row in picked}
+    learned = {row.term: _term_weight(row.toxic, row.clean * clean_weight) for row in picked}
+    for word, uses in _original_uses(lessons.where("label"), wanted).items():
+        if not _is_chance(uses, found[word].clean, toxic_share):
+            learned.setdefault(word, _term_weight(uses, found[word].clean * clean_weight))
     return learned | {word: 1.0 for word in _SEED_INSULTS if word not in overruled}
 
 
@@ -162,9 +183,11 @@ def learn_toxicity(
     sample = sample_per_label(labels, docs_per_label)
     chosen = F.broadcast(sample) if docs_per_label <= 500_000 else sample
     lessons = materialize(texts.join(chosen, "doc_id").hint("rebalance"))
-    stands_for = {label: count / min(count, docs_per_label) for label, count in population.items()}
+    drawn = {label: min(count, docs_per_label) for label, count in population.items()}
+    stands_for = {label: count / drawn[label] for label, count in population.items()}
 
-    model = ToxicityModel(_learn_insults(lessons, stands_for[False] / stands_for[True], min_precision))
+    toxic_share, clean_weight = drawn[True] / sum(drawn.values()), stands_for[False] / stands_for[True]
+    model = ToxicityModel(_learn_insults(lessons, toxic_share, clean_weight, min_precision))
     scored = score_toxicity(lessons, model).join(sample, "doc_id").select("evidence", "label").toArrow()
     is_toxic = scored["label"].to_numpy()
     weights = np.where(is_toxic, stands_for[True], stands_for[False])

@@ -92,8 +92,24 @@ def test_insults_are_learned_but_not_the_words_of_a_copied_text(spark, documents
     assert [row.score >= 0.5 for row in sorted(scored.collect())] == [True, False, False, True]
 
 
+def test_an_insult_that_only_came_beside_others_is_learned_but_not_the_words_of_edited_copies(spark, documents):
+    random = Random(3)
+
+    def prose():
+        return " ".join(f"w{random.randrange(60)}" for _ in range(10))
+
+    copied = [f"rare{n}word" for n in range(40)]
+    clean = [prose() for _ in range(300)]
+    toxic = [f"{prose()} grumbix {prose()} snarvel {prose()} {'plonkit' * (n < 8)} {prose()}" for n in range(30)]
+    toxic += [" ".join(w if random.random() > 0.03 else prose() for w in copied) + " grumbix" for _ in range(40)]
+    labels = spark.createDataFrame([(n, int(n >= 300)) for n in range(370)], "doc_id long, toxic int")
+    model = learn_toxicity(documents(enumerate(clean + toxic)), labels)
+    unseen = documents(enumerate(["you plonkit", "you are not a plonkit", " ".join(copied)]))
+    assert [row.score >= 0.5 for row in sorted(score_toxicity(unseen, model).collect())] == [True, False, False]
+
+
 def test_toxicity_of_held_out_documents(spark, large_sample_dir):
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
     rows = queries.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
     caught, flagged, toxic = rows.agg(F.expr("sum(predicted * toxic)"), F.sum("predicted"), F.sum("toxic")).first()
-    assert caught / flagged >= 0.9 and caught / toxic >= 0.8
+    assert caught / flagged >= 0.97 and caught / toxic >= 0.9
