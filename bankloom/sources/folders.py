@@ -8,23 +8,32 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Writer options for a folder that nobody reads before its own job says so, which makes a _SUCCESS file useless.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    """Kept, since following a dotted name asks the JVM to search its class path for every part of it."""
+    return getattr(jvm, name)
+
+
 class Folder:
     """The few file operations that the DataFrame API lacks."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = _java_class(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._own_children: dict[str, JavaObject] = {}
 
@@ -32,8 +41,8 @@ class Folder:
         """The sorted names inside the folder; none if it is absent."""
         if not self._files.exists(self._path):
             return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        paths = _java_class(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = _java_class(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def uri(self) -> str:
@@ -144,5 +153,5 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = (), path: str | Non
     """
     spark = df.sparkSession
     path = path or scratch_path(spark, "step")
-    df.write.options(**options).partitionBy(*partition_by).parquet(path)
+    df.write.options(**UNMARKED, **options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

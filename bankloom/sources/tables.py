@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from bankloom.operators.columns import SchemaError, named, require_columns
 from bankloom.operators.dedupe import last_row_by_key
 from bankloom.operators.merge import merge_upsert
-from bankloom.sources.folders import Folder
+from bankloom.sources.folders import UNMARKED, Folder
 
 REMOVED = "__removed"
 
@@ -126,13 +126,17 @@ class Table:
     def _scan(self, commits: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType([*schema, StructField(_COMMIT, StringType())]))
         rows = reader.option("basePath", self.path).parquet(*[self._folder(commit) for commit in commits])
-        return rows.select(*[named(name) for name in schema.names], _COMMIT)
+        # Spark moves partition columns to the end.
+        in_order = rows.columns == [*schema.names, _COMMIT]
+        return rows if in_order else rows.select(*[named(name) for name in schema.names], _COMMIT)
 
     def _fit(self, rows: DataFrame, schema: StructType) -> DataFrame:
         given = rows.columns
         unknown = [name for name in given if name not in schema.names]
         if unknown:
             raise SchemaError(f"{self.path} has no columns {', '.join(unknown)}")
+        if rows.schema.toNullable() == schema.toNullable():
+            return rows
         values = [named(name) if name in given else F.lit(None) for name in schema.names]
         return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])
 
@@ -142,7 +146,7 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = self._next_commit(kind, label)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
+        rows.write.options(**UNMARKED).partitionBy(*self.partition_by).parquet(self._folder(commit))
         self._publish(commit, rows.schema)
 
     def _publish(self, commit: str, schema: StructType) -> None:
