@@ -116,16 +116,18 @@ def following(value: Column | str) -> Running:
     return _neighbour(value, F.lead, F.min_by)
 
 
-def scan_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running) -> DataFrame:
+def scan_in_order(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_rows: int | None = None, **columns: Running
+) -> DataFrame:
     """Add window functions over each key's rows, sorted ascending by ``order`` with nulls first.
 
     With no ``keys`` the whole table is one sequence. ``order`` should tell a key's rows apart, because
-    rows that tie stay in one block.
+    rows that tie stay in one block. A caller who knows that ``df`` has at most ``max_rows`` spares it a count.
     """
     order = [as_column(term) for term in order]
     key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
     position = F.struct(key_hash.alias("key"), *[term.alias(f"term{i}") for i, term in enumerate(order)])
-    cuts = _find_cuts(df, position)
+    cuts = _find_cuts(df, position, df.count() if max_rows is None else max_rows)
     if not cuts:
         window = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns({name: run.combine(run.within(window), F.lit(None)) for name, run in columns.items()})
@@ -175,10 +177,9 @@ def _block_limits(df: DataFrame) -> tuple[int, int]:
     return min_rows, min(BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
 
 
-def _find_cuts(df: DataFrame, position: Column) -> list[Row]:
+def _find_cuts(df: DataFrame, position: Column, row_count: int) -> list[Row]:
     """Positions, as text and in ascending order, that cut the large keys into blocks of similar size."""
     min_rows, max_blocks = _block_limits(df)
-    row_count = df.count()
     blocks = min(row_count // min_rows, max_blocks)
     if blocks < 2:
         return []

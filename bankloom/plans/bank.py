@@ -60,8 +60,13 @@ class Bank(Dataset):
 
     def for_joining(self, *entities: Entity) -> list[DataFrame]:
         """Typed tables for a job that reads transactions and logins once, and looks the others up."""
-        parents_first(self.spark, self.stored, [entity for entity in entities if entity not in _EVENTS])
-        return [self.typed(entity) if entity in _EVENTS else self.stored(entity) for entity in entities]
+        tables = {}
+
+        def prepare(entity: Entity) -> None:
+            tables[entity.name] = self.typed(entity) if entity in _EVENTS else self.stored(entity)
+
+        parents_first(self.spark, prepare, entities)
+        return [tables[entity.name] for entity in entities]
 
 
 def is_given(code: str) -> Column:

@@ -79,7 +79,7 @@ def refresh_all(
             table.ensure(records.select(named_fields(FILE_COLUMNS.get(entity, []))).schema)
 
     in_parallel(spark, refresh, manifest)
-    return row_counts({entity: warehouse.staging(entity) for entity in manifest})
+    return row_counts(spark, {entity: warehouse.staging(entity) for entity in manifest})
 
 
 def as_named_values(table: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from bankloom.operators.dedupe import last_row_by_key
 from bankloom.operators.ordered import following, previous, row_number, scan_in_order
 from bankloom.operators.temporal import as_of_join
 from bankloom.plans.bank import successful, timed
+from bankloom.session import in_parallel
 from bankloom.sources.folders import materialize
 
 TRACKED_ACCOUNT_COLUMNS = ("customer_id", "balance", "status", "branch_id")
@@ -48,7 +49,8 @@ def with_latest_login(
         .join(geos.select("geo_id", "city"), "geo_id", "left")
         .select("customer_id", "ts", "login_id", "os", "city")
     )
-    matched = as_of_join(materialize(paid), materialize(visits), "customer_id", "ts", "ts", "login", ties=["login_id"])
+    paid, visits = in_parallel(paid.sparkSession, materialize, [paid, visits])
+    matched = as_of_join(paid, visits, "customer_id", "ts", "ts", "login", ties=["login_id"])
     return matched.select(
         "txn_id",
         "customer_id",
