@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Writer options for a folder that nobody reads before its own job says so, which makes a _SUCCESS file useless.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# How the name of a file begins while it is being written.
+UNFINISHED = "_unfinished-"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
@@ -38,12 +40,13 @@ class Folder:
         self._own_children: dict[str, JavaObject] = {}
 
     def names(self) -> list[str]:
-        """The sorted names inside the folder; none if it is absent."""
+        """The sorted names inside the folder, without unfinished files; none if it is absent."""
         if not self._files.exists(self._path):
             return []
         paths = _java_class(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
         listing = _java_class(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(name for name in names if not name.startswith(UNFINISHED))
 
     def uri(self) -> str:
         """The path with its file system's scheme, for readers and writers that lack Hadoop's settings."""
@@ -74,6 +77,15 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Like ``write_text``, but the file gets its name only when whole, so a stopped job leaves no part of it."""
+        draft, target = f"{UNFINISHED}{uuid.uuid4().hex}", self._path.suffix(f"/{name}")
+        if self._files.exists(target):
+            raise FileExistsError(target.toString())
+        self.write_text(draft, text)
+        if not self._files.rename(self._path.suffix(f"/{draft}"), target):
+            raise OSError(f"{target.toString()} could not be published")
+
     def child_until_exit(self) -> str:
         """Make a folder with a unique name in this one, and remove it when the application ends."""
         child = self._new_child()
@@ -155,3 +167,24 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = (), path: str | Non
     path = path or scratch_path(spark, "step")
     df.write.options(**UNMARKED, **options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Iterations:
+    """The scratch tables of a loop, freed as it goes, so that its disk space does not grow with its steps."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_path(spark, "iterations"))
+        self._tables: dict[str, DataFrame] = {}
+
+    def store(self, df: DataFrame, replacing: Sequence[DataFrame] = ()) -> DataFrame:
+        """``materialize``, and then free the tables that the new one is ``replacing``, which ``df`` may read."""
+        path = self._folder.own_child()
+        self._tables[path] = materialize(df, path=f"{path}/rows")
+        self.free(*replacing)
+        return self._tables[path]
+
+    def free(self, *tables: DataFrame) -> None:
+        """Free those of ``tables`` that ``store`` returned. Any other frame is left."""
+        paths = {path for path, stored in self._tables.items() if any(stored is table for table in tables)}
+        self._folder.free_own_children(paths)
+        self._tables = {path: stored for path, stored in self._tables.items() if path not in paths}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -20,7 +21,7 @@ from bankloom.plans.cleaning.in_database import clean_in_database, copy_to_datab
 from bankloom.session import in_parallel
 from bankloom.sources.database import Database, open_database
 from bankloom.sources.dataset import Dataset, scan_table
-from bankloom.sources.folders import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
+from bankloom.sources.folders import CHECKPOINT_SETTING, Folder, Iterations, materialize, scratch_path, scratch_scope
 from bankloom.sources.tables import REMOVED, KeyedTable
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -129,3 +130,28 @@ def test_a_warehouse_is_copied_to_a_database_that_guards_its_keys(spark, warehou
         assert_matches_sql(database.read("TYPED_ACCOUNTS"), sql.CLEAN_ACCOUNTS, odd_dir)
         with pytest.raises(Py4JJavaError, match="foreign key"):
             database.execute("DELETE FROM TYPED_CUSTOMERS")
+
+
+def test_a_published_file_is_whole_or_absent(spark, monkeypatch, tmp_path):
+    def stop_half_way(folder, name, content, write=Folder.write_bytes):
+        write(folder, name, content[:2])
+        raise InterruptedError
+
+    folder = Folder(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folder, "write_bytes", partial(stop_half_way, folder))
+        folder.publish_text("state", "first")
+    assert folder.names() == []
+    folder.publish_text("state", "second")
+    with pytest.raises(FileExistsError):
+        folder.publish_text("state", "third")
+    assert (folder.names(), folder.read_text("state")) == (["state"], "second")
+
+
+def test_a_loop_frees_its_own_earlier_tables_and_no_others(spark):
+    steps, given = Iterations(spark), materialize(spark.range(3))
+    first = steps.store(given.selectExpr("id + 1 AS id"), replacing=[given])
+    second = steps.store(first.selectExpr("id * 2 AS id"), replacing=[first])
+    assert sorted(row.id for row in second.collect()) == [2, 4, 6]
+    is_there = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (given, first, second)]
+    assert is_there == [True, False, True]
