@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregations over an edge table with the columns ``src`` and ``dst``.
 
 Every iteration is written to shared scratch space, so plans stay short, a lost executor costs one step,
-and Spark can split the joins in which a hub holds many of the edges.
+and Spark can split the joins in which a hub holds many of the edges. It is freed once no later step reads it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bankloom.operators.columns import union_all
-from bankloom.sources.folders import Folder, materialize, scratch_path
+from bankloom.sources.folders import Iterations, materialize
 
 MAX_EDGES_PER_PART = 20_000
 FRONTIERS_PER_MERGE = 8
@@ -56,15 +56,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     random order and merges two pointers along, so stars collapse at once and a chain of any length takes
     a logarithmic number of iterations.
     """
-    edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
-    levels = []
+    steps, levels = Iterations(edges.sparkSession), []
+    edges = steps.store(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
     while not edges.isEmpty():
         ranked = F.struct(F.xxhash64("dst", F.lit(len(levels))).alias("rank"), F.col("dst").alias("id"))
         pointers = materialize(_both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.min(ranked).alias("first")))
         twice = pointers.join(pointers.toDF("via", "second"), F.col("first.id") == F.col("via"))
         levels.append(twice.select("node", F.least("first", "second")["id"].alias("label")))
         merged = _relabel(edges, levels[-1]).where(F.col("src") != F.col("dst"))
-        edges = materialize(merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
+        undirected = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges = steps.store(undirected.distinct(), replacing=[edges])
     return _name_groups(_follow(levels) if levels else edges.toDF("node", "label"))
 
 
@@ -95,18 +96,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
         .persist()
     )
 
-    spark, node_count = edges.sparkSession, max(nodes.count(), 1)
-    vectors, path = Folder(spark, scratch_path(spark, "ranks")), None
+    steps, node_count = Iterations(edges.sparkSession), max(nodes.count(), 1)
     received, given = nodes.selectExpr("node", "parts", "0D AS value").limit(0), 1 / node_count
     for _ in range(iterations):
         copies = received.select("node", F.posexplode(F.array_repeat("value", "parts")).alias("part", "value"))
         sent = F.sum((F.coalesce("value", F.lit(0)) + given) * F.col("share"))
         pushed = links.join(copies, ["node", "part"], "left").groupBy("dst", "dst_parts").agg(sent)
-        mass, stale, path = Observation(), path, vectors.own_child()
+        mass = Observation()
         pushed = pushed.toDF("node", "parts", "value").observe(mass, F.sum("value").alias("sum"))
-        received = materialize(pushed, path=f"{path}/values")
+        received = steps.store(pushed, replacing=[received])
         given = (1 - (mass.get["sum"] or 0)) / node_count
-        vectors.free_own_children([stale])
     links.unpersist()
     return nodes.join(received, "node", "left").select("node", (F.coalesce("value", F.lit(0)) + given).alias("score"))
 
@@ -117,15 +116,16 @@ def least_labels(start: DataFrame, edges: DataFrame, extend: Callable[[Column],
     ``extend`` gives the label after an edge, from the label before it and the edge's columns, or null if
     the edge cannot be taken. Only nodes whose label just improved are expanded, until none does.
     """
-    frontier = materialize(start)
+    steps = Iterations(edges.sparkSession)
+    frontier = steps.store(start)
     known = [frontier]
     while not frontier.isEmpty():
-        if len(known) > FRONTIERS_PER_MERGE:
-            known = [materialize(_least_per_node(union_all(known)))]
         reached = edges.join(frontier.toDF("src", "label"), "src").select("dst", extend(F.col("label")))
         offers = _least_per_node(reached.toDF("node", "label").dropna())
         is_beaten = (F.col("node") == F.col("known_node")) & (F.col("known_label") <= F.col("label"))
-        frontier = materialize(offers.join(union_all(known).toDF("known_node", "known_label"), is_beaten, "left_anti"))
+        frontier = steps.store(offers.join(union_all(known).toDF("known_node", "known_label"), is_beaten, "left_anti"))
+        if len(known) >= FRONTIERS_PER_MERGE:
+            known = [steps.store(_least_per_node(union_all(known)), replacing=known)]
         known.append(frontier)
     return _least_per_node(union_all(known))
 
@@ -164,21 +164,22 @@ def communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     modularity most, and then each group becomes one node of the next level. Sweeps and levels go on until
     modularity rises by less than ``min_gain``. Direction is ignored.
     """
-    edges = _both_ways(edges.select("src", "dst", "weight"))
+    steps = Iterations(edges.sparkSession)
+    edges = steps.store(_added_up(_both_ways(edges.select("src", "dst", "weight"))))
     found: list[DataFrame] = []
     while True:
-        edges = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         nodes = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("volume"))
-        nodes = materialize(nodes.withColumn("label", F.col("node")))
+        nodes = steps.store(nodes.withColumn("label", F.col("node")))
         if not found:
             overall = float(edges.agg(F.sum("weight")).first()[0] or 1)
             reached = _modularity(edges, nodes, overall)
         before_level = reached
         for sweep in count():
-            moved = nodes
-            for half in range(2):
-                moved = materialize(_move_nodes(edges, moved, partial(_is_in_half, half, len(found), sweep), overall))
+            first, second = (partial(_is_in_half, half, len(found), sweep) for half in range(2))
+            half_moved = steps.store(_move_nodes(edges, nodes, first, overall))
+            moved = steps.store(_move_nodes(edges, half_moved, second, overall), replacing=[half_moved])
             gain = _modularity(edges, moved, overall) - reached
+            steps.free(nodes if gain > 0 else moved)
             if gain > 0:
                 nodes, reached = moved, reached + gain
             if gain < min_gain:
@@ -186,7 +187,11 @@ def communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
         found.append(nodes)
         if reached - before_level < min_gain:
             return _name_groups(_follow(found))
-        edges = _relabel(edges, nodes)
+        edges = steps.store(_added_up(_relabel(edges, nodes)), replacing=[edges])
+
+
+def _added_up(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def _is_in_half(half: int, level: int, sweep: int, node: str) -> Column:
