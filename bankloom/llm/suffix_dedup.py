@@ -246,7 +246,7 @@ class SuffixIndex:
 
     def _commit(self, levels: list[tuple[int, str]], batches: dict[str, str]) -> None:
         state = {"layout": asdict(self.layout), "buckets": self._buckets, "levels": levels, "batches": batches}
-        self._states.write_text(f"{len(self._states.names()):08d}.json", json.dumps(state))
+        self._states.publish_text(f"{len(self._states.names()):08d}.json", json.dumps(state))
         self.levels, self._batches = levels, batches
 
 

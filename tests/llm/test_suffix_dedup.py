@@ -126,3 +126,19 @@ def test_a_phrase_in_every_document_is_spread_over_the_shards(documents):
         return np.bincount(shards).max() / len(shards)
 
     assert largest_share(replace(planned, shards=50)) < 0.04 < 0.2 < largest_share(SuffixLayout(50, shards=50))
+
+
+def test_a_job_that_stops_while_recording_a_batch_leaves_the_index_usable(spark, monkeypatch, documents, tmp_path):
+    texts = dict.fromkeys([1, 2], "".join(Random(5).choices("ABCDEFGH", k=80)))
+    docs, layout = documents(texts.items()), SuffixLayout(50, shards=1)
+    stopped = SuffixIndex(spark, str(tmp_path), layout)
+
+    def stop_half_way(name, content, write=stopped._states.write_bytes):
+        write(name, content[:9])
+        raise InterruptedError
+
+    monkeypatch.setattr(stopped._states, "write_bytes", stop_half_way)
+    with pytest.raises(InterruptedError):
+        stopped.add("day 1", docs)
+    ranges = SuffixIndex(spark, str(tmp_path), layout).add("day 1", docs)
+    assert_same_rows(cut_ranges(document_texts(docs), ranges).collect(), expected_rows(texts))
