@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from bankloom.llm.arrays import mix
 from bankloom.llm.corpus import freeing_shuffles, map_batches, prepare_workers
 from bankloom.llm.packing import SEQUENCE_TOKENS
-from bankloom.sources.folders import Folder
+from bankloom.sources.folders import UNFINISHED, Folder
 from bankloom.sources.tables import Table
 
 FEISTEL_ROUNDS = 8
@@ -86,7 +86,7 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, layout: ShardL
     padding = layout.pad_id.to_bytes(layout.id_bytes, "little") * layout.sequence_tokens
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for shard, in_shard in groupby(pieces, itemgetter("shard")):
-        index, unfinished = [], f"{root}/_unfinished-{uuid.uuid4().hex}"
+        index, unfinished = [], f"{root}/{UNFINISHED}{uuid.uuid4().hex}"
         with files.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
             for slot, (*parts,) in groupby(in_shard, itemgetter("slot")):
                 ids = b"".join(part["ids"] for part in parts)
@@ -127,7 +127,7 @@ def write_training_shards(
     layout = ShardLayout(sequences or 0, sequence_tokens, id_bytes, sequences_per_shard, pad_id, key, content_hash or 0)
     target, plan = Folder(spark, folder), json.dumps(asdict(layout))
     if PLAN_FILE not in target.names():
-        target.write_text(PLAN_FILE, plan)
+        target.publish_text(PLAN_FILE, plan)
     if target.read_text(PLAN_FILE) != plan:
         raise ValueError(f"{folder} holds shards of other sequences or settings")
 
@@ -150,17 +150,24 @@ def write_training_shards(
         with freeing_shuffles(spark):
             index.append(map_batches(wave.sortWithinPartitions("slot", "offset"), write, INDEX), str(first + per_wave))
     if MANIFEST_FILE not in target.names():
-        target.write_text(MANIFEST_FILE, plan)
+        target.publish_text(MANIFEST_FILE, plan)
     return index.read()
 
 
-def read_sequences(folder: str, start_slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences from ``start_slot`` on, in training order. This is the trainer's side and starts no Spark job."""
+def read_sequences(folder: str, start_slot: int = 0, step: int = 1) -> Iterator[np.ndarray]:
+    """The sequences from ``start_slot`` on, in training order. This is the trainer's side and starts no Spark job.
+
+    Of ``n`` workers, number ``i`` gets its share from ``start_slot + i`` with a ``step`` of ``n``. A shard that was
+    cut short raises ``EOFError``, since skipping its rest would shift every later slot.
+    """
     files, root = FileSystem.from_uri(folder)
     with files.open_input_stream(f"{root}/{MANIFEST_FILE}") as stream:
         layout = ShardLayout(**json.loads(stream.read()))
-    for shard in range(start_slot // layout.sequences_per_shard, layout.shards):
+    places = (divmod(slot, layout.sequences_per_shard) for slot in range(start_slot, layout.sequences, step))
+    for shard, in_shard in groupby(places, itemgetter(0)):
         with files.open_input_file(f"{root}/{shard_name(shard)}") as stream:
-            stream.seek(max(start_slot - shard * layout.sequences_per_shard, 0) * layout.stride)
-            while record := stream.read(layout.stride):
+            for _, row in in_shard:
+                record = stream.read_at(layout.stride, row * layout.stride)
+                if len(record) != layout.stride:
+                    raise EOFError(f"{shard_name(shard)} ends before the end of its sequence {row}")
                 yield np.frombuffer(record, f"<u{layout.id_bytes}")

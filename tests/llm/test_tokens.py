@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from bankloom.llm.packing import best_fit_decreasing, cut_documents, pack_documents, place_pieces
 from bankloom.llm.token_counts import TokenRollup
-from bankloom.llm.token_shards import feistel_slots, read_sequences, write_training_shards
+from bankloom.llm.token_shards import feistel_slots, read_sequences, shard_name, write_training_shards
 from bankloom.llm.tokens import Encoder, Vocabulary
 from bankloom.sources.tables import Table
 from tests.comparison import assert_same_rows
@@ -100,6 +100,11 @@ def test_shards_read_back_in_slot_order_after_a_stopped_write(monkeypatch, odd_c
     assert np.array_equal(list(read_sequences(folder, start_slot=77)), stored[77:])
     with pytest.raises(ValueError, match="other sequences or settings"):
         write("another key")
+    for worker in range(3):
+        assert np.array_equal(list(read_sequences(folder, 40 + worker, step=3)), stored[40 + worker :: 3])
+    os.truncate(f"{folder}/{shard_name(1)}", 10 * 4096)
+    with pytest.raises(EOFError, match="sequence 10"):
+        list(read_sequences(folder))
 
 
 def test_totals_follow_inserts_revisions_and_deletes_exactly_once(spark, monkeypatch, documents, tmp_path):
