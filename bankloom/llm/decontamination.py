@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,15 @@ def _fingerprint_texts(
     return [ids, n_words, prints]
 
 
+def _fingerprint_items(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """The stored fingerprints of all items, with the item's id as ``doc_id``. Python sees only a row's number."""
+    items = benchmark.select("item_id", "text").dropna()
+    rows = materialize(items.withColumn("doc_id", F.monotonically_increasing_id()))
+    winnow = partial(_fingerprint_texts, widths=range(1, window_words + 1), gram_words=gram_words, wanted=None)
+    winnowed = map_texts(rows, winnow, _WINNOWED).join(rows.drop("text"), "doc_id")
+    return materialize(winnowed.select(F.col("item_id").alias("doc_id"), F.inline("prints")))
+
+
 def _bit_filter(prints: DataFrame) -> np.ndarray:
     """``FILTER_BITS`` bits in 64-bit cells, with one bit set for each fingerprint."""
     bits = prints.select(F.pmod("fingerprint", F.lit(FILTER_BITS)).cast("int").alias("bit"))
@@ -119,13 +129,11 @@ def find_benchmark_overlap(
     occurrence meets its window once, however many items have it, so an instruction that opens every item does
     not multiply the hits.
 
-    Null texts have no words. Items without an id or words are ignored, and every row of a repeated item id
-    counts for that id. Odd documents are read as the package describes.
+    Item ids may be numbers or text, and keep their type. Null texts have no words. Items without an id or words
+    are ignored, and every row of a repeated item id counts for that id. Odd documents are read as the package
+    describes.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), "text").dropna()
-    every_width = range(1, window_words + 1)
-    items = map_texts(items, lambda *batch: _fingerprint_texts(*batch, every_width, gram_words, None), _WINNOWED)
-    item_prints = materialize(items.select("doc_id", F.inline("prints")))
+    item_prints = _fingerprint_items(benchmark, window_words, gram_words)
     widths = item_prints.agg(F.collect_set("width")).first()[0]
     wanted = docs.sparkSession.sparkContext.broadcast(_bit_filter(item_prints))
 
@@ -146,9 +154,8 @@ def find_benchmark_overlap(
     # Both sides are stored, so that Spark can split the join where a passage is in many documents.
     found = materialize(found).join(materialize(windows.drop("window").distinct()), "holders").groupBy("doc_id")
     found = found.agg(*[_union(F.collect_list(name)).alias(name) for name in ("hit_words", "item_ids")])
-    nothing = F.array().cast("array<long>")
     report = winnowed.select("doc_id", "n_words").join(found, "doc_id", "left")
-    report = report.withColumns({name: F.coalesce(name, nothing) for name in ("hit_words", "item_ids")})
+    report = report.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
     n_hit = F.size("hit_words").cast("long")
     return report.select(
         "doc_id",

@@ -68,3 +68,11 @@ def test_an_instruction_in_every_item_is_not_paired_with_each_of_its_occurrences
     texts = {1: f"{instruction} and " * 1000, 2: " ".join(items[7][1].split()[-13:]), 3: "nothing of it"}
     found = find_benchmark_overlap(documents(texts.items()), spark.createDataFrame(items, "item_id long, text string"))
     assert_same_rows(found.collect(), overlap(texts, items))
+
+
+def test_items_may_be_named_by_text(spark, documents):
+    items = [("quiz/10", "red green blue"), ("quiz/2", "green blue"), ("quiz/2", "one two"), (None, "other")]
+    docs = documents(enumerate(["Red, green, blue!", "one two three", "other words"]))
+    found = find_benchmark_overlap(docs, spark.createDataFrame(items, "item_id string, text string"))
+    expected = [(0, 3, ["quiz/10", "quiz/2"]), (1, 2, ["quiz/2"]), (2, 0, [])]
+    assert sorted(found.select("doc_id", "n_hit", "item_ids").collect()) == expected
