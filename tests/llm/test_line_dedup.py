@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 from bankloom.llm.line_dedup import patience_alignment, remove_aligned_blocks
@@ -52,3 +52,29 @@ def test_copied_blocks_go_and_lone_common_lines_stay(odd_corpus):
         if partners:
             expected[doc_id] = (doc_id, "\n".join(kept), len(lines), len(lines) - len(kept), partners)
     assert_same_rows(remove_aligned_blocks(docs, rare_docs=5).collect(), expected.values())
+
+
+def without_copied_runs(corpus: list[list[str]], doc_id: int, rare_docs: int) -> list[str]:
+    """Brute force for documents whose lines are unique and sorted, in which all common lines align."""
+    lines, removed = corpus[doc_id], set()
+    holders = {line: [n for n, other in enumerate(corpus) if line in other] for line in lines}
+    for partner in range(doc_id):
+        borrowed = [line for line in lines if holders[line][0] == partner]
+        rare = [line for line in borrowed if len(holders[line]) <= rare_docs]
+        if len("".join(rare)) >= 20 or len("".join(borrowed)) >= 200:
+            for start, stop in combinations(range(len(lines) + 1), 2):
+                run = "".join(lines[start:stop])
+                if len(run) >= 50 and run in "".join(corpus[partner]):
+                    removed.update(lines[start:stop])
+    return [line for line in lines if line not in removed]
+
+
+def test_random_documents_lose_what_brute_force_takes(documents):
+    random = Random(2)
+    pool = [f"<{n:03}{'x' * random.randrange(60)}>" for n in range(150)]
+    starts = [random.choices(range(150), k=3) for _ in range(80)]
+    corpus = [sorted({line for at in some for line in pool[at : at + random.randint(1, 8)]}) for some in starts]
+    expected = {n: "\n".join(without_copied_runs(corpus, n, rare_docs=7)) for n in range(80)}
+    found = remove_aligned_blocks(documents(enumerate(map("\n".join, corpus))), rare_docs=7).collect()
+    assert {row.doc_id: row.text for row in found} == expected
+    assert 10 < sum(row.n_removed_lines > 0 for row in found) < 75
