@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from bankloom.llm import queries, sql
+from bankloom.llm.__main__ import parse_arguments, run_command
 from bankloom.session import in_parallel
 from bankloom.sources.folders import materialize
 from tests.comparison import assert_matches_sql
@@ -51,3 +52,23 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, documents, tmp_
         assert name == "packing" or docs.columns == columns
         survivors.append(sorted(row.doc_id for row in docs.collect() if row.start in ("extra", 0)))
     assert survivors == [[0, 5, 6, 7, 8, 9, 10], [0, 6, 7, 8, 9, 10], [0, 6, 7, 9, 10], [0, 6, 7, 10], [0, 6, 7, 10]]
+
+
+def test_a_stopped_pipeline_goes_on_with_the_stage_that_it_was_in(spark, monkeypatch, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": ["a", "b", "c"]}), tmp_path / "documents.parquet")
+
+    def run(**conditions):
+        stages = [(name, lambda _, docs, __, keep=keep: docs.where(keep)) for name, keep in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "stages"))
+
+    with pytest.raises(Exception, match="stopped in the write"):
+        run(first="doc_id > 1", second="assert_true(doc_id < 3, 'stopped in the write') IS NULL")
+    assert run(first="false", second="doc_id < 3").collect() == [(2, "b")]
+
+
+def test_a_command_writes_its_report(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": ["a b", "a  b", "c"]}), tmp_path / "documents.parquet")
+    run_command(spark, parse_arguments(["exact-copies", "--data", str(tmp_path), "--out", f"{tmp_path}/copies"]))
+    report = spark.read.parquet(f"{tmp_path}/copies")
+    assert dict(report.select("doc_id", "keep_id").collect()) == {1: 2, 2: 2, 3: 3}
