@@ -18,7 +18,6 @@ from bankloom.sources.folders import materialize
 
 # A term is a whole word, or a stem of one of these lengths followed by a mark that stands for any ending.
 STEM_LENGTHS, STEM_MARK = (7, 6, 5, 4, 3), "*"
-MAX_CANDIDATE_TERMS = 5000
 DEFAULT_THRESHOLD = 0.5
 # A word's surroundings are this many words on either side.
 CONTEXT_WORDS = 3
@@ -124,7 +123,7 @@ def _term_weight(toxic: int, clean: float) -> float:
 
 
 def _learn_insults(
-    lessons: DataFrame, toxic_share: float, clean_weight: float, min_precision: float
+    lessons: DataFrame, toxic_share: float, clean_weight: float, min_precision: float, lexicon_size: int
 ) -> dict[str, float]:
     """The weighted lexicon: terms that explain the toxic texts, and all other words that many of those use freely.
 
@@ -142,7 +141,7 @@ def _learn_insults(
     # Of terms in just the same documents one is enough, or a long copied text would crowd out all others.
     longest = F.max_by(F.struct("*"), F.struct(F.length("term"), "term")).alias("longest")
     likely = likely.groupBy("holders", F.when(is_seed, F.col("term"))).agg(longest).select("longest.*")
-    found = {row.term: row for row in likely.orderBy(~is_seed, F.desc("toxic"), "term").take(MAX_CANDIDATE_TERMS)}
+    found = {row.term: row for row in likely.orderBy(~is_seed, F.desc("toxic"), "term").take(lexicon_size)}
     overruled = {term for term, row in found.items() if row.clean >= 5 and row.precision < 0.5}
     candidates = {term: row.precision for term, row in found.items() if row.precision >= min_precision}
     wanted = lessons.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(candidates)), " ")).alias("term"))
@@ -166,13 +165,14 @@ def _best_threshold(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndar
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, docs_per_label: int = 5000, min_precision: float = 0.8
+    docs: DataFrame, labels: DataFrame, docs_per_label: int = 5000, min_precision: float = 0.8, lexicon_size: int = 5000
 ) -> ToxicityModel:
     """Learn the insult lexicon and the threshold from at most ``docs_per_label`` toxic and as many clean documents.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. A null label teaches nothing, and a document labelled both ways
     is toxic. A term is a candidate if ``min_precision`` of the documents that have it are toxic, and the labels can
-    overrule a built-in insult. Without labels of both kinds, the built-in model is returned.
+    overrule a built-in insult. The model goes to every task, so it is chosen from the ``lexicon_size`` candidates
+    that the most toxic documents have. Without labels of both kinds, the built-in model is returned.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("label"))
     texts = document_texts(docs)
@@ -187,7 +187,7 @@ def learn_toxicity(
     stands_for = {label: count / drawn[label] for label, count in population.items()}
 
     toxic_share, clean_weight = drawn[True] / sum(drawn.values()), stands_for[False] / stands_for[True]
-    model = ToxicityModel(_learn_insults(lessons, toxic_share, clean_weight, min_precision))
+    model = ToxicityModel(_learn_insults(lessons, toxic_share, clean_weight, min_precision, lexicon_size))
     scored = score_toxicity(lessons, model).join(sample, "doc_id").select("evidence", "label").toArrow()
     is_toxic = scored["label"].to_numpy()
     weights = np.where(is_toxic, stands_for[True], stands_for[False])
