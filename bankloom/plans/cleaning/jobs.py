@@ -105,16 +105,23 @@ def merge_increment(new_rows: DataFrame, entity: Entity, warehouse: Warehouse) -
 
 
 def history_of(new_rows: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:
-    """All raw rows of the keys that ``new_rows`` touch, which is all that their typed rows depend on."""
+    """All raw rows of the keys that ``new_rows`` touch, which is all that their typed rows depend on.
+
+    A missing key counts as a key here, so that new rows without one still reach the quarantine.
+    """
     touched = materialize(new_rows.select(normalize_code(entity.key).alias("touched")).distinct())
-    return raw.join(touched, normalize_code(entity.key) == F.col("touched"), "left_semi")
+    return raw.join(touched, normalize_code(entity.key).eqNullSafe(F.col("touched")), "left_semi")
+
+
+def named_parent(entity: Entity) -> Column:
+    """The cleaned key of the parent that a raw row of ``entity`` names."""
+    return code_or_none(F.nullif(ENTITIES[entity.parent].key, F.lit("")))
 
 
 def children_of(parents: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:
     """The raw rows of ``entity`` that name one of the cleaned ``parents``."""
-    link = ENTITIES[entity.parent].key
-    is_named = code_or_none(F.nullif(link, F.lit(""))) == F.col("parent")
-    return raw.join(parents.select(F.col(link).alias("parent")), is_named, "left_semi")
+    keys = parents.select(F.col(ENTITIES[entity.parent].key).alias("parent"))
+    return raw.join(keys, named_parent(entity) == F.col("parent"), "left_semi")
 
 
 def admit_waiting_rows(parent: Entity, warehouse: Warehouse) -> None:

@@ -213,10 +213,10 @@ def test_an_account_is_let_in_when_its_customer_comes_on_a_later_day(spark, ware
         landing.land_and_clean(delimited.read_manifest(spark, {entity.name: path}), entity, warehouse)
 
     load(1, CUSTOMERS, b"customer_id,zip", b"C-1,1")
-    load(2, ACCOUNTS, b"account_id,customer_id", b"A-1,C-1", b"A-1,c-2", b"A-2,C-2", b"A-2,C-1", b"A-3,C-3")
+    load(2, ACCOUNTS, b"account_id,customer_id", b"A-1,C-1", b"A-1,c-2", b"A-2,C-2", b"A-2,C-1", b"A-3,C-3", b",C-1")
     load(3, CUSTOMERS, b"customer_id,zip", b"C-2,2")
     typed = warehouse.typed(ACCOUNTS).read().collect()
     assert sorted(row[:2] for row in typed) == [("A-1", "C-2"), ("A-2", "C-1")]
-    assert [row.account_id for row in warehouse.rejected(ACCOUNTS).read().collect()] == ["A-3"]
+    assert_same_rows(warehouse.rejected(ACCOUNTS).read().select("account_id").collect(), [("A-3",), (None,)])
     at_once = Cleaning(warehouse.raw(ACCOUNTS).read(), ACCOUNTS, warehouse.typed(CUSTOMERS).read())
     assert_same_rows(typed, at_once.typed.collect())
