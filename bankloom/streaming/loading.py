@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankloom.entities import ENTITIES, LINEAGE, Entity
+from bankloom.functions.text import normalize_code
 from bankloom.operators.columns import union_all
 from bankloom.operators.dedupe import Policy, resolve
-from bankloom.plans.cleaning.jobs import children_of, history_of, rebuild_keys
+from bankloom.plans.cleaning.jobs import children_of, history_of, named_parent, rebuild_keys
 from bankloom.plans.cleaning.rows import Cleaning, breaks_a_rule, drop_lineage
 from bankloom.plans.loading.landing import RAW_STEMS, land_lines
+from bankloom.session import in_parallel
 from bankloom.sources.day_log import day_number, distinct_days
 from bankloom.sources.delimited import DELIVERY, file_stem, read_lines
 from bankloom.sources.folders import materialize, scratch_scope
@@ -116,31 +120,67 @@ def keep_typed_table(raw: DataFrame, entity: Entity, streams: Streams) -> Stream
     return StreamJob([upkeep, quarantine], table.read)
 
 
+def _family_days(raw_parents: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:
+    """State with one row per ``key`` of either entity: the ``parent_days`` and ``child_days`` of the rows naming it.
+
+    A child ``has_moved`` if its rows name more than one parent.
+    """
+    day, link = day_number("ingest_ts"), named_parent(entity)
+    parent_key, child_key = normalize_code(ENTITIES[entity.parent].key), normalize_code(entity.key)
+    mentions = [
+        raw_parents.select(F.lit(True), parent_key, day).toDF("is_parent", "key", "parent_day"),
+        raw.select(F.lit(True), link, day).toDF("is_parent", "key", "child_day"),
+        raw.select(F.lit(False), child_key, day, link).toDF("is_parent", "key", "child_day", "link"),
+    ]
+    return union_all(mentions).dropna(subset="key").groupBy("is_parent", "key").agg(
+        F.collect_set("parent_day").alias("parent_days"),
+        F.collect_set("child_day").alias("child_days"),
+        (F.min("link") != F.max("link")).alias("has_moved"),
+    )
+
+
 def keep_typed_family(raw_parents: DataFrame, raw: DataFrame, entity: Entity, streams: Streams) -> StreamJob:
     """Keep the typed tables of an entity and its parent current while the raw rows of both stream in.
 
     A row whose parent is absent waits in quarantine and counts once the parent is accepted; if the parent is
-    later put out, it waits again. Each batch cleans again the keys that it or its parents touch, which it finds
-    by a semi join with the rows seen so far.
+    later put out, it waits again. Each batch cleans again the keys that it or its parents touch.
+
+    The rows seen so far are logged by day, and the stream's state tells which days a batch has to read. A parent's
+    days hold all rows of its children, unless a child has moved between parents; a side table has the days of those.
     """
     warehouse, parent = streams.warehouse, ENTITIES[entity.parent]
-    seen = {member: warehouse.output(f"{member.name}_seen") for member in (parent, entity)}
-    for member in seen:
+    logs = {
+        member: warehouse.day_log(f"{member.name}_seen", member.raw_schema, "ingest_ts") for member in (parent, entity)
+    }
+    for member in logs:
         warehouse.typed(member).ensure(member.schema)
-    arrivals = union_all(
+    moved = warehouse.keyed_output(f"{entity.name}_moved", ["key"])
+    moved.ensure("key string, child_days array<int>")
+    arrivals = [
         rows.select(F.struct(*member.raw_schema.names).alias(member.name))
-        for member, rows in zip(seen, (raw_parents, raw))
-    )
+        for member, rows in zip(logs, (raw_parents, raw))
+    ]
 
     def write(batch: DataFrame, label: str) -> None:
-        new_parents, new_rows = (
-            table.append_once(batch.dropna(subset=member.name).select(f"{member.name}.*"), label)
-            for member, table in seen.items()
-        )
-        parent_history = history_of(new_parents, seen[parent].read(), parent).distinct()
-        parents = rebuild_keys(parent_history, parent, warehouse, label)
-        affected = new_rows.union(children_of(parents, seen[entity].read(), entity))
-        rebuild_keys(history_of(affected, seen[entity].read(), entity).distinct(), entity, warehouse, label)
-
-    upkeep = streams.each_batch(f"typed_{parent.name}_and_{entity.name}", arrivals, write, warehouse.rejected(entity))
+        batch = materialize(batch)
+        new = {member: batch.dropna(subset=member.name).select(f"{member.name}.*") for member in logs}
+        writes = [partial(log.append, new[member], label) for member, log in logs.items()]
+        writes.append(partial(moved.apply_changes, batch.where("has_moved").select("key", "child_days"), label))
+        in_parallel(warehouse.spark, call, writes)
+
+        def rebuild(member: Entity, touched: DataFrame, days: set[int]) -> DataFrame:
+            history = history_of(touched, logs[member].read(days).drop("batch"), member)
+            return rebuild_keys(history.union(new[member]).distinct(), member, warehouse, label)
+
+        # A parent that new rows merely name has not changed, so its days are not needed.
+        keys = batch.where("is_parent").join(new[parent], F.col("key") == normalize_code(parent.key), "left_semi")
+        parents = rebuild(parent, new[parent], distinct_days(keys, F.explode("parent_days")))
+        days = distinct_days(keys.union(batch.where("NOT is_parent")), F.explode("child_days"))
+        touched = materialize(new[entity].union(children_of(parents, logs[entity].read(days).drop("batch"), entity)))
+        movers = moved.read().join(touched, F.col("key") == normalize_code(entity.key), "left_semi")
+        rebuild(entity, touched, days | distinct_days(movers, F.explode("child_days")))
+
+    name = f"typed_{parent.name}_and_{entity.name}"
+    updates = union_all([*arrivals, _family_days(raw_parents, raw, entity)])
+    upkeep = streams.each_batch(name, updates, write, warehouse.rejected(entity), "update")
     return StreamJob([upkeep], warehouse.typed(entity).read)

@@ -180,13 +180,14 @@ def test_a_watched_folder_lands_each_file_once(warehouse, tmp_path):
 
 
 @pytest.fixture
-def rows_read(monkeypatch):
-    """The number of rows in the files that each read of a stream's history opens."""
+def rows_read(monkeypatch, warehouse):
+    """The number of rows in the files that each read of a stream's history in the warehouse opens."""
     counts, read = [], DayLog.read
 
     def counted(log, days):
         rows = read(log, days)
-        counts.append(sum(pq.read_metadata(path).num_rows for path in rows.inputFiles()))
+        if log._path.startswith(warehouse.root):
+            counts.append(sum(pq.read_metadata(path).num_rows for path in rows.inputFiles()))
         return rows
 
     monkeypatch.setattr(DayLog, "read", counted)
@@ -261,6 +262,24 @@ def test_account_rows_wait_for_their_customer_and_wait_again_if_it_is_put_out(wa
     assert after([(1, {**second, "city": "x" * 61})], []) == without_second
 
 
+def test_a_late_customer_reads_only_the_days_of_its_accounts_even_if_they_moved(warehouse, arrive, rows_read):
+    def after(customers, accounts):
+        customers = [(day, {"customer_id": key, "zip": "1"}) for day, key in customers]
+        accounts = [(day, {"account_id": key, "customer_id": owner}) for day, key, owner in accounts]
+        streams = arrive(CUSTOMERS, *customers), arrive(ACCOUNTS, *accounts)
+        typed = loading.keep_typed_family(*streams, ACCOUNTS, Streams(warehouse)).result()
+        return dict(typed.select("account_id", "customer_id").collect())
+
+    settled = [(day, f"A-{day}", f"C-{day}") for day in range(1, 21)]
+    owners = {key: owner for _, key, owner in settled} | {"A-MOVED": "C-1"}
+    others = [(3, "A-WAITS", "C-LATE"), (3, "A-MOVED", "C-LATE"), (9, "A-MOVED", "C-1"), (15, None, "C-1")]
+    assert after([(day, owner) for day, _, owner in settled], settled + others) == owners
+    rows_read.clear()
+    assert after([(25, "C-LATE")], [(26, " ", None)]) == owners | {"A-WAITS": "C-LATE"}
+    assert rows_read == [1, 3, 5]
+    assert sorted(row.ingest_ts.day for row in warehouse.rejected(ACCOUNTS).read().collect()) == [15, 26]
+
+
 def test_the_feed_of_a_warehouse_rebuilds_its_tables(spark, odd_dir):
     tables, offsets, partitions = defaultdict(dict), defaultdict(list), {}
     for row in sorted(queries.warehouse_to_feed(spark, odd_dir).collect(), key=lambda row: row.offset_no):
