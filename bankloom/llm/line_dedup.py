@@ -79,7 +79,7 @@ def _common_blocks(batches: Iterator[pa.RecordBatch], min_block_bytes: int) -> I
         yield [batch["doc_id"], batch["partner_id"], removed]
 
 
-def overlapping_pairs(hashed: DataFrame, rare_docs: int, min_rare_bytes: int, min_common_bytes: int) -> DataFrame:
+def overlapping_pairs(hashed: DataFrame, rare_docs: int, min_rare_bytes: int, min_block_bytes: int) -> DataFrame:
     """``doc_id, partner_id`` from a stored table of each document's line ``keys`` and ``sizes``.
 
     Each line points only to the first document that has it, so a document has no more partners than lines,
@@ -90,7 +90,7 @@ def overlapping_pairs(hashed: DataFrame, rare_docs: int, min_rare_bytes: int, mi
     holders = lines.groupBy("key").agg(F.min("doc_id").alias("partner_id"), F.count("*").alias("n_docs"))
     shared = lines.join(materialize(holders.where("n_docs > 1")), "key").where("partner_id < doc_id")
     rare_bytes = F.sum(F.when(F.col("n_docs") <= rare_docs, F.col("size")))
-    overlaps = (rare_bytes >= min_rare_bytes) | (F.sum("size") >= min_common_bytes)
+    overlaps = (rare_bytes >= min_rare_bytes) | (F.sum("size") >= min_block_bytes)
     return shared.groupBy("doc_id", "partner_id").agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
@@ -98,14 +98,13 @@ def remove_aligned_blocks(
     docs: DataFrame,
     rare_docs: int = 100,
     min_rare_bytes: int = 20,
-    min_common_bytes: int = 200,
     min_block_bytes: int = 50,
 ) -> DataFrame:
     """``doc_id, text, n_lines, n_removed_lines, partner_ids``: each text without the blocks copied from earlier ones.
 
     Lines end at line feeds and are compared without padding. A document is paired with the first holder of its
     rare lines, those in at most ``rare_docs`` documents, if they add up to ``min_rare_bytes``. Commoner lines pair
-    documents from ``min_common_bytes``, so a footer alone pairs nothing while a text copied a million times is
+    documents from ``min_block_bytes``, the size from which a block is deleted, so one copied a million times is
     still found. Each pair is aligned, and every run of aligned lines of ``min_block_bytes`` or more is deleted from
     the greater id. All alignments are made on the input, so the first holder of a line always keeps it.
 
@@ -125,7 +124,7 @@ def remove_aligned_blocks(
             )
         )
         pairs = (
-            overlapping_pairs(hashed, rare_docs, min_rare_bytes, min_common_bytes)
+            overlapping_pairs(hashed, rare_docs, min_rare_bytes, min_block_bytes)
             .join(hashed.drop("keys"), "doc_id")
             .join(hashed.selectExpr("doc_id AS partner_id", "checks AS partner_checks"), "partner_id")
         )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from itertools import combinations, pairwise
 from random import Random
 
+import pytest
+
 from bankloom.llm.line_dedup import patience_alignment, remove_aligned_blocks
 from tests.comparison import assert_same_rows
 
@@ -32,7 +34,7 @@ def test_repeated_lines_align_beside_a_unique_one():
     assert patience_alignment([1, 0, 5, 0, 2], [3, 0, 0, 5, 0, 4]) == [(1, 2), (2, 3), (3, 4)]
 
 
-def test_copied_blocks_go_and_lone_common_lines_stay(odd_corpus):
+def test_copied_blocks_go_and_lone_short_lines_stay(odd_corpus):
     a, b, c, d, e, footer = (f"{name}: " + "a line that is long enough to count " * 2 for name in "abcdef")
     page = [f"{n} {a}" for n in range(3)]
     cases = [
@@ -41,7 +43,7 @@ def test_copied_blocks_go_and_lone_common_lines_stay(odd_corpus):
         ([d, footer, e], None, []),
         ([b, "mine", d, footer], ["mine"], [0, 2]),
         (["Yes.", "no"], None, []),
-        *[([f"text {n}", footer], None, []) for n in range(8)],
+        *[([f"text {n}", footer], [f"text {n}"], [2]) for n in range(8)],
         (page, None, []),
         *[([*page, f"copy {n}"], [f"copy {n}"], [13]) for n in range(30)],
         (page, [], [13]),
@@ -54,6 +56,14 @@ def test_copied_blocks_go_and_lone_common_lines_stay(odd_corpus):
     assert_same_rows(remove_aligned_blocks(docs, rare_docs=5).collect(), expected.values())
 
 
+@pytest.mark.parametrize("copies", [50, 5000])
+def test_copies_go_however_many_there_are(documents, copies):
+    block, page = "b" * 60, "\n".join(letter * 30 for letter in "vwxyz")
+    texts = [text for n in range(copies) for text in (f"above {n}\n{block}\nbelow {n}", page)]
+    expected = texts[:2] + [text for n in range(1, copies) for text in (f"above {n}\nbelow {n}", "")]
+    assert [row.text for row in sorted(remove_aligned_blocks(documents(enumerate(texts))).collect())] == expected
+
+
 def without_copied_runs(corpus: list[list[str]], doc_id: int, rare_docs: int) -> list[str]:
     """Brute force for documents whose lines are unique and sorted, in which all common lines align."""
     lines, removed = corpus[doc_id], set()
@@ -61,7 +71,7 @@ def without_copied_runs(corpus: list[list[str]], doc_id: int, rare_docs: int) ->
     for partner in range(doc_id):
         borrowed = [line for line in lines if holders[line][0] == partner]
         rare = [line for line in borrowed if len(holders[line]) <= rare_docs]
-        if len("".join(rare)) >= 20 or len("".join(borrowed)) >= 200:
+        if len("".join(rare)) >= 20 or len("".join(borrowed)) >= 50:
             for start, stop in combinations(range(len(lines) + 1), 2):
                 run = "".join(lines[start:stop])
                 if len(run) >= 50 and run in "".join(corpus[partner]):
@@ -77,4 +87,5 @@ def test_random_documents_lose_what_brute_force_takes(documents):
     expected = {n: "\n".join(without_copied_runs(corpus, n, rare_docs=7)) for n in range(80)}
     found = remove_aligned_blocks(documents(enumerate(map("\n".join, corpus))), rare_docs=7).collect()
     assert {row.doc_id: row.text for row in found} == expected
-    assert 10 < sum(row.n_removed_lines > 0 for row in found) < 75
+    assert all(row.n_removed_lines == len(corpus[row.doc_id]) - len(expected[row.doc_id].split()) for row in found)
+    assert sum(row.n_removed_lines > 0 for row in found) == 77
