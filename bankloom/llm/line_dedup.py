@@ -7,10 +7,12 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.llm.arrays import mix, offsets_of
 from bankloom.llm.corpus import document_texts, freeing_shuffles, map_batches
 from bankloom.sources.folders import materialize
 
@@ -66,19 +68,76 @@ def patience_alignment(left: Sequence[int], right: Sequence[int]) -> list[tuple[
     return sorted(aligned)
 
 
+def _anchored_places(lines: list[int], partner_lines: list[int], anchors: list[list[int]]) -> Iterator[int]:
+    """The places in the runs ``start, stop, partner_start`` whose lines are equal on both sides."""
+    reached = 0
+    for start, stop, partner_start in sorted(anchors, key=lambda anchor: (anchor[0], -anchor[1])):
+        if stop > reached and lines[start:stop] == partner_lines[partner_start : partner_start + stop - start]:
+            yield from range(max(start, reached), stop)
+            reached = stop
+
+
 def _common_blocks(batches: Iterator[pa.RecordBatch], min_block_bytes: int) -> Iterator[list]:
     for batch in batches:
         removed = []
-        for lines, sizes, partner_lines in zip(batch["checks"], batch["sizes"], batch["partner_checks"]):
-            lines, sizes, partner_lines = (cell.values.to_numpy().tolist() for cell in (lines, sizes, partner_lines))
+        for *cells, anchors in zip(batch["checks"], batch["sizes"], batch["partner_checks"], batch["anchors"]):
+            lines, sizes, partner_lines = (cell.values.to_numpy().tolist() for cell in cells)
             aligned = enumerate(patience_alignment(lines, partner_lines))
             diagonals = groupby(aligned, lambda item: (item[1][0] - item[0], item[1][1] - item[0]))
             blocks = ([place for _, (place, _) in block] for _, block in diagonals)
             large = (block for block in blocks if sum(sizes[place] for place in block) >= min_block_bytes)
-            removed.append([place for block in large for place in block])
+            places = {place for block in large for place in block}
+            removed.append(list(places.union(_anchored_places(lines, partner_lines, anchors.as_py()))))
         yield [batch["doc_id"], batch["partner_id"], removed]
 
 
+def _run_keys(keys: np.ndarray, sizes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each run's length and of its filled lines with their places, so blank lines take no step."""
+    filled = np.append(np.flatnonzero(sizes), len(sizes))
+    hashes = mix((stops - starts).astype(np.uint64))
+    unfinished, nexts = np.arange(len(starts)), np.searchsorted(filled, starts)
+    while len(unfinished):
+        inside = filled[nexts] < stops[unfinished]
+        unfinished, nexts = unfinished[inside], nexts[inside]
+        places = (filled[nexts] - starts[unfinished]).astype(np.uint64)
+        hashes[unfinished] = mix(mix(hashes[unfinished] + places) ^ keys[filled[nexts]].view(np.uint64))
+        nexts += 1
+    return hashes.view(np.int64)
+
+
+def _shortest_runs(batches: Iterator[pa.RecordBatch], min_block_bytes: int) -> Iterator[list]:
+    """``doc_id, key, start, stop`` of the shortest runs of ``min_block_bytes`` that begin and that end at each line."""
+    for batch in batches:
+        keys, sizes = (batch[name].flatten().to_numpy() for name in ("keys", "sizes"))
+        counts = batch["sizes"].value_lengths().to_numpy()
+        firsts, offsets, places = offsets_of(counts), offsets_of(sizes), np.arange(len(sizes))
+        ahead = np.maximum(np.searchsorted(offsets, offsets[:-1] + min_block_bytes), places + 1)
+        behind = np.minimum(np.searchsorted(offsets, offsets[1:] - min_block_bytes, "right") - 1, places)
+        rows = np.repeat(np.arange(len(counts)), counts)
+        begins = ahead <= firsts[rows + 1]
+        ends = (behind >= firsts[rows]) & (ahead[behind] != places + 1)
+        starts, stops = np.append(places[begins], behind[ends]), np.append(ahead[begins], places[ends] + 1)
+        ids, first = batch["doc_id"].to_numpy()[rows[starts]], firsts[rows[starts]]
+        yield [ids, _run_keys(keys, sizes, starts, stops), starts - first, stops - first]
+
+
+def copied_runs(hashed: DataFrame, min_block_bytes: int) -> DataFrame:
+    """``doc_id, partner_id, anchor`` for each shortest run of ``min_block_bytes`` that an earlier document has.
+
+    The partner is the run's first holder, and the anchor is ``[start, stop, partner_start]``. Every line of a
+    copied block lies in such a run within that block, so two runs a line find all that comparing all pairs would.
+    """
+    shortest = partial(_shortest_runs, min_block_bytes=min_block_bytes)
+    runs = materialize(map_batches(hashed.drop("checks"), shortest, "doc_id long, key long, start int, stop int"))
+    holders = runs.groupBy("key").agg(
+        F.min("doc_id").alias("partner_id"),
+        F.min_by("start", "doc_id").alias("partner_start"),
+        F.max("doc_id").alias("last_id"),
+    )
+    shared = runs.join(materialize(holders.where("partner_id < last_id")), "key").where("partner_id < doc_id")
+    return shared.select("doc_id", "partner_id", F.array("start", "stop", "partner_start").alias("anchor"))
+
+
 def overlapping_pairs(hashed: DataFrame, rare_docs: int, min_rare_bytes: int, min_block_bytes: int) -> DataFrame:
     """``doc_id, partner_id`` from a stored table of each document's line ``keys`` and ``sizes``.
 
@@ -104,9 +163,12 @@ def remove_aligned_blocks(
 
     Lines end at line feeds and are compared without padding. A document is paired with the first holder of its
     rare lines, those in at most ``rare_docs`` documents, if they add up to ``min_rare_bytes``. Commoner lines pair
-    documents from ``min_block_bytes``, the size from which a block is deleted, so one copied a million times is
-    still found. Each pair is aligned, and every run of aligned lines of ``min_block_bytes`` or more is deleted from
-    the greater id. All alignments are made on the input, so the first holder of a line always keeps it.
+    documents from ``min_block_bytes``. Each pair is aligned, and every run of aligned lines of ``min_block_bytes``
+    or more is deleted from the greater id. One alignment misses moved and repeated blocks, so each shortest run of
+    that size is also aligned with its own first holder, at the place where that has it.
+
+    A line thus goes exactly if it is in a run of ``min_block_bytes`` or more that any earlier document has, however
+    many do. All alignments are made on the input, so the first holder of a line always keeps it.
 
     Pairing and aligning use two independent 64-bit hashes of a line, and only those reach Python. A null text
     becomes an empty one, which is one empty line. Odd rows are read as the package describes.
@@ -125,6 +187,9 @@ def remove_aligned_blocks(
         )
         pairs = (
             overlapping_pairs(hashed, rare_docs, min_rare_bytes, min_block_bytes)
+            .unionByName(copied_runs(hashed, min_block_bytes), allowMissingColumns=True)
+            .groupBy("doc_id", "partner_id")
+            .agg(F.collect_list("anchor").alias("anchors"))
             .join(hashed.drop("keys"), "doc_id")
             .join(hashed.selectExpr("doc_id AS partner_id", "checks AS partner_checks"), "partner_id")
         )

@@ -64,19 +64,15 @@ def test_copies_go_however_many_there_are(documents, copies):
     assert [row.text for row in sorted(remove_aligned_blocks(documents(enumerate(texts))).collect())] == expected
 
 
-def without_copied_runs(corpus: list[list[str]], doc_id: int, rare_docs: int) -> list[str]:
-    """Brute force for documents whose lines are unique and sorted, in which all common lines align."""
+def without_copied_runs(corpus: list[list[str]], doc_id: int) -> list[str]:
+    """Brute force: look for every run of lines of 50 bytes or more in every earlier document."""
     lines, removed = corpus[doc_id], set()
-    holders = {line: [n for n, other in enumerate(corpus) if line in other] for line in lines}
-    for partner in range(doc_id):
-        borrowed = [line for line in lines if holders[line][0] == partner]
-        rare = [line for line in borrowed if len(holders[line]) <= rare_docs]
-        if len("".join(rare)) >= 20 or len("".join(borrowed)) >= 50:
-            for start, stop in combinations(range(len(lines) + 1), 2):
-                run = "".join(lines[start:stop])
-                if len(run) >= 50 and run in "".join(corpus[partner]):
-                    removed.update(lines[start:stop])
-    return [line for line in lines if line not in removed]
+    earlier = ["\n".join(["", *other, ""]) for other in corpus[:doc_id]]
+    for start, stop in combinations(range(len(lines) + 1), 2):
+        run = "\n".join(["", *lines[start:stop], ""])
+        if len("".join(lines[start:stop])) >= 50 and any(run in other for other in earlier):
+            removed.update(range(start, stop))
+    return [line for place, line in enumerate(lines) if place not in removed]
 
 
 def test_random_documents_lose_what_brute_force_takes(documents):
@@ -84,8 +80,28 @@ def test_random_documents_lose_what_brute_force_takes(documents):
     pool = [f"<{n:03}{'x' * random.randrange(60)}>" for n in range(150)]
     starts = [random.choices(range(150), k=3) for _ in range(80)]
     corpus = [sorted({line for at in some for line in pool[at : at + random.randint(1, 8)]}) for some in starts]
-    expected = {n: "\n".join(without_copied_runs(corpus, n, rare_docs=7)) for n in range(80)}
+    expected = {n: "\n".join(without_copied_runs(corpus, n)) for n in range(80)}
     found = remove_aligned_blocks(documents(enumerate(map("\n".join, corpus))), rare_docs=7).collect()
     assert {row.doc_id: row.text for row in found} == expected
     assert all(row.n_removed_lines == len(corpus[row.doc_id]) - len(expected[row.doc_id].split()) for row in found)
     assert sum(row.n_removed_lines > 0 for row in found) == 77
+
+
+def test_blocks_go_that_do_not_align_with_the_first_holder_of_their_lines(documents):
+    a, b, passage = (letter * 60 for letter in "abp")
+    x, y = "x" * 30, "y" * 30
+    reordered = [[a, b], [b, a], [b, a]]
+    repeated = [["1", passage, "2", passage, "3"], ["4", passage, "5"], ["6", passage, "7", passage, "8"]]
+    scattered = [[x], [y], [x, y], ["9", x, y]]
+    found = remove_aligned_blocks(documents(enumerate(map("\n".join, reordered + repeated + scattered))))
+    changed = {row.doc_id: (row.text, row.partner_ids) for row in found.collect() if row.n_removed_lines}
+    assert changed == {1: ("", [0]), 2: ("", [0]), 4: ("4\n5", [3]), 5: ("6\n7\n8", [3]), 9: ("9", [8])}
+
+
+def test_reordered_repeated_and_blank_lines_go_as_brute_force_takes_them(documents):
+    random = Random(3)
+    pool = ["", "", *(letter * size for letter, size in zip("abcdefgh", (1, 5, 12, 20, 25, 30, 49, 50)))]
+    corpus = [random.choices(pool, k=random.randint(1, 20)) for _ in range(200)]
+    expected = {n: "\n".join(without_copied_runs(corpus, n)) for n in range(200)}
+    found = remove_aligned_blocks(documents(enumerate(map("\n".join, corpus)))).collect()
+    assert {row.doc_id: row.text for row in found} == expected
