@@ -148,6 +148,17 @@ def learn_profiles(
     return LanguageProfiles(grams, profile_size, max_n)
 
 
+def median_scores(docs: DataFrame, profiles: LanguageProfiles, docs_per_language: int = 200) -> dict[str, float]:
+    """The usual score of each language, from those of ``docs_per_language`` documents that are rightly identified."""
+    docs = one_row_per_id(docs.select("doc_id", "text", F.col("lang").alias("label"))).dropna()
+    sample = sample_per_label(docs.select("doc_id", "label"), docs_per_language).select("doc_id")
+    chosen = F.broadcast(sample) if sample.count() <= 1_000_000 else sample
+    guess = profiles.identify(docs.sparkSession, F.col("text"))
+    guesses = docs.join(chosen, "doc_id").select("label", guess.alias("guess"))
+    own_score = F.when(F.col("guess.lang_pred") == F.col("label"), F.col("guess.score"))
+    return dict(guesses.groupBy("label").agg(F.median(own_score).alias("score")).dropna().collect())
+
+
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """``doc_id, lang_pred, score`` for every document, without shuffling texts; see ``LanguageProfiles.identify``."""
     guess = profiles.identify(docs.sparkSession, F.col("text"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from base64 import b64encode
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -54,6 +56,21 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, documents, tmp_
     assert survivors == [[0, 5, 6, 7, 8, 9, 10], [0, 6, 7, 8, 9, 10], [0, 6, 7, 9, 10], [0, 6, 7, 10], [0, 6, 7, 10]]
 
 
+def test_gibberish_goes_and_clean_texts_stay_whatever_their_length_or_script(spark, documents, sample_dir):
+    random = Random(4)
+    clean = spark.read.parquet(f"{sample_dir}/documents.parquet").select("text", "lang").collect()
+    # The ideographic texts and the gibberish are made up for the test.
+    ideographs, weights = [chr(0x4E00 + n) for n in range(3000)], [1 / (n + 10) for n in range(3000)]
+    clean += [("".join(random.choices(ideographs, weights, k=size)), "zh") for size in range(100, 600, 10)]
+    junk = []
+    for size in (300, 1000, 5000):
+        noise = random.randbytes(size)
+        junk += ["".join(random.choices(f"{ascii_lowercase}    ", k=size)), b64encode(noise).decode(), noise.hex()]
+    docs = documents([(n, *row) for n, row in enumerate([*clean, *((text, "en") for text in junk)])])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_a_stopped_pipeline_goes_on_with_the_stage_that_it_was_in(spark, monkeypatch, tmp_path):
     pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": ["a", "b", "c"]}), tmp_path / "documents.parquet")
 
