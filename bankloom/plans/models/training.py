@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bankloom.operators.columns import union_all
 from bankloom.session import in_parallel
+from bankloom.sources.folders import scratch_path
 
 # Features are hashed, so the model keeps this size however many spellings a dirty column holds.
 FEATURE_SLOTS = 4096
@@ -30,7 +31,12 @@ def fit_risk_model(examples: DataFrame, features: Sequence[str], label: str) ->
         return None
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(examples.withColumn("label", F.col(label).cast("double")))
+    model = Pipeline(stages=[hasher, regression]).fit(examples.withColumn("label", F.col(label).cast("double")))
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once any job in it has
+    # used an Observation. The saved model has no summary.
+    path = scratch_path(examples.sparkSession, "model")
+    model.stages[-1].save(path)
+    return PipelineModel([hasher, LogisticRegressionModel.load(path)])
 
 
 def with_risk_score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

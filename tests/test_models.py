@@ -10,6 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from bankloom.entities import ACCOUNTS, LOGINS, MERCHANTS, TRANSACTIONS
@@ -17,7 +18,7 @@ from bankloom.operators.columns import literal_values
 from bankloom.plans.bank import Bank
 from bankloom.plans.cleaning.sql import CLEAN_ACCOUNTS, CLEAN_CUSTOMERS, PAYMENTS
 from bankloom.plans.models import behaviour, categories, queries, risk
-from bankloom.plans.models.training import with_risk_score
+from bankloom.plans.models.training import fit_risk_model, with_risk_score
 from bankloom.plans.monitoring.sql import CURRENT_ALERTS
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -47,6 +48,15 @@ def test_alert_scores_when_a_class_is_tiny_or_empty(spark, tmp_path, customers,
     assert all(scores[customer] == 0 for customer in alerted), "a customer's own label must not reach their score"
 
 
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    examples = spark.range(10).selectExpr("double(id) AS size", "id >= 5 AS alerted")
+    scored = with_risk_score(examples, fit_risk_model(examples, ["size"], "alerted")).collect()
+    assert [row.score > 0.5 for row in sorted(scored)] == [False] * 5 + [True] * 5
+
+
 def test_decline_scores_rank_later_transactions(spark, warehouse, large_sample_dir):
     rows = queries.predict_declined_transactions(spark, large_sample_dir, out=warehouse.root).collect()
     assert area_under_curve(rows) >= 0.7
