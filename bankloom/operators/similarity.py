@@ -12,6 +12,8 @@ from bankloom.sources.folders import materialize
 
 # Bounds are loosened by this much, so that rounding never rules out a pair right at the threshold.
 _SLACK = 1e-9
+# The 64-bit words of a text's bitmap.
+_WORDS = ("low", "high")
 
 
 def edit_distance_join(
@@ -59,29 +61,46 @@ def rarest_first(texts: DataFrame) -> DataFrame:
     return counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
 
 
-def _signatures(grams: DataFrame, share: float) -> DataFrame:
-    """``id, size, rest, signature`` for each two grams that can be a text's first shared ones, if it shares ``share``.
+def _bitmap_word(number: int) -> Column:
+    """One word of a bitmap in which each of a text's ``grams`` flips one bit."""
 
-    ``rest`` counts the grams after the second. Every text ends in one made-up gram, so that a single shared
-    gram makes a signature too.
+    def flip(word: Column, gram: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(gram, 64).cast("int"))
+        return F.when(F.pmod(F.shiftright(gram, 6), len(_WORDS)) == number, word.bitwiseXOR(bit)).otherwise(word)
+
+    return F.aggregate("grams", F.lit(0).cast("bigint"), flip)
+
+
+def _signatures(grams: DataFrame, share: float, side: str) -> DataFrame:
+    """A ``signature`` for each two grams that can be a text's first shared ones, if it shares ``share``.
+
+    With it come the text's ``id``, ``size`` and bitmap, and the ``rest`` of grams after the second, all with ``side``
+    added to their names. Every text ends in one made-up gram, so that a single shared gram makes a signature too.
     """
     size = F.size("grams")
     length = (size - F.ceil(size * share - _SLACK) + 2).cast("int")
-    prefixes = grams.select("id", size.alias("size"), F.slice(F.array_append("grams", 0), 1, length).alias("prefix"))
+    bitmap = {word: _bitmap_word(number) for number, word in enumerate(_WORDS)}
+    prefixes = compute_once(grams, size=size, prefix=F.slice(F.array_append("grams", 0), 1, length), **bitmap)
     seconds = prefixes.select("*", F.posexplode("prefix").alias("place", "second"))
     both = seconds.withColumn("first", F.explode(F.slice("prefix", 1, F.col("place"))))
-    return both.selectExpr("id", "size", "size - place - 1 AS rest", "xxhash64(first, second) AS signature")
+    described = [F.col(name).alias(f"{name}_{side}") for name in ("id", "size", *_WORDS)]
+    rest = (F.col("size") - F.col("place") - 1).alias(f"rest_{side}")
+    return both.select(*described, rest, F.xxhash64("first", "second").alias("signature"))
 
 
 def candidate_pairs(grams: DataFrame, threshold: float) -> DataFrame:
-    """``id_a, id_b`` wherever two texts of ``rarest_first`` meet on a signature and can still reach ``threshold``."""
+    """``id_a, id_b`` wherever two texts of ``rarest_first`` meet on a signature and can still reach ``threshold``.
+
+    An alphabet has only so many trigrams, so chance meetings grow with the square of the table. They end inside the
+    join: each bit in which two bitmaps differ stands for a gram that only one text has (Sandes et al., 2020).
+    """
     needed = threshold / (1 + threshold)
-    longer = _signatures(grams, threshold).toDF("id_a", "size_a", "rest_a", "signature")
-    shorter = _signatures(grams, 2 * needed).toDF("id_b", "size_b", "rest_b", "signature")
+    longer, shorter = _signatures(grams, threshold, "a"), _signatures(grams, 2 * needed, "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a > size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
-    most_shared = F.least(2 + F.least("rest_a", "rest_b"), size_b)
-    meetings = longer.join(shorter, "signature").where(in_order & (most_shared >= needed * (size_a + size_b) - _SLACK))
+    unshared = sum(F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in _WORDS)
+    most_shared = F.least((size_a + size_b - unshared) / 2, 2 + F.least("rest_a", "rest_b"), size_b)
+    meetings = longer.join(shorter, "signature").where((most_shared >= needed * (size_a + size_b) - _SLACK) & in_order)
     return meetings.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
 
 

@@ -66,3 +66,12 @@ def test_a_shared_address_does_not_pair_its_residents(spark):
     texts = [(n, "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=14)) + " 1 harbour road") for n in range(4000)]
     grams = rarest_first(spark.createDataFrame(texts, "id long, text string"))
     assert candidate_pairs(grams, 0.7).count() < len(texts) * 2
+
+
+def test_texts_without_rare_trigrams_are_not_paired_by_chance(spark):
+    random = Random(4)
+    texts = ["".join(random.choices("abcdef", k=35)) for _ in range(2000)]
+    texts.append(f"{texts[0]}a")
+    grams = rarest_first(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
+    candidates = candidate_pairs(grams, 0.7).distinct().collect()
+    assert (0, 2000) in candidates and len(candidates) < 20
