@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankloom.operators.key_filter import KeyFilter
+
 
 def merge_upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Overwrite matched rows whole, nulls included, insert new keys and delete nothing."""
@@ -20,6 +22,16 @@ def pair_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFra
     return before.join(after, list(key), "full")
 
 
+def differing_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of ``pair_versions`` whose rows differ, for frames with the same types that are cheap to read twice.
+
+    Of most equal rows, only a checksum is shuffled.
+    """
+    suspects = KeyFilter.of_differences(old, new, key)
+    pairs = pair_versions(suspects.split(old)[0], suspects.split(new)[0], key)
+    return pairs.where(~F.col("row_before").eqNullSafe(F.col("row_after")))
+
+
 def merge_with_actions(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The outcome of ``merge_upsert`` with an ``action``: inserted, updated, unchanged or untouched."""
     before, after = F.col("row_before"), F.col("row_after")

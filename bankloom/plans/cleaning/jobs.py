@@ -13,15 +13,17 @@ from bankloom.entities import ENTITIES, LINEAGE, Entity
 from bankloom.functions.text import code_or_none, normalize_code
 from bankloom.functions.times import epoch
 from bankloom.operators.columns import union_all
-from bankloom.operators.merge import merge_with_actions, pair_versions
+from bankloom.operators.merge import merge_with_actions
 from bankloom.operators.rules import check_primary_key
 from bankloom.plans.cleaning.rows import UNKNOWN_PARENT, Cleaning, StoredCleaning
 from bankloom.session import in_parallel
 from bankloom.sources.dataset import Dataset
 from bankloom.sources.folders import materialize
-from bankloom.sources.tables import REMOVED
+from bankloom.sources.tables import REMOVED, KeyedTable
 from bankloom.sources.warehouse import Warehouse
 
+Upsert = Callable[[KeyedTable, DataFrame, str], object]
+
 
 class RejectedRowsError(ValueError):
     """A strict run met a row that breaks a rule."""
@@ -58,13 +60,15 @@ def update_quarantine(cleaning: StoredCleaning, warehouse: Warehouse, label: str
     table.apply_changes(union_all([rejected.withColumn(REMOVED, F.lit(False)), released]), label)
 
 
-def _write_cleaning(cleaning: StoredCleaning, warehouse: Warehouse, strict: bool, run_id: str) -> DataFrame:
+def _write_cleaning(
+    cleaning: StoredCleaning, warehouse: Warehouse, strict: bool, run_id: str, upsert: Upsert | None = None
+) -> DataFrame:
     if strict:
         require_no_rejects(cleaning)
     table = warehouse.typed(cleaning.entity)
     table.ensure(cleaning.entity.schema)
     writes = {
-        table: partial(table.upsert, cleaning.typed),
+        table: partial(upsert or KeyedTable.upsert, table, cleaning.typed),
         warehouse.rejected(cleaning.entity): partial(update_quarantine, cleaning, warehouse),
     }
     pending = [write for output, write in writes.items() if not (run_id and output.has_label(run_id))]
@@ -164,12 +168,14 @@ def clean_all(
     run_id: str = "",
     names: Collection[str] = tuple(ENTITIES),
     time_formats: Sequence[str] = (),
+    upsert: Upsert | None = None,
 ) -> DataFrame:
     """Clean the named entities and report, for each, how many rows and keys went in and came out.
 
     Each table is committed on its own. A run that is started again under the same ``run_id`` skips the
     tables it had finished. A ``strict`` run goes entity by entity and stops at the first rejection.
     ``time_formats`` are Spark datetime patterns to try on times that are in none of the usual forms.
+    ``upsert(table, rows, run_id)`` writes the typed rows; by default, it rewrites the table.
     """
     data, warehouse = Dataset(spark, raw_dir), Warehouse(spark, typed_dir)
     entities = [entity.with_time_formats(time_formats) for name, entity in ENTITIES.items() if name in names]
@@ -177,7 +183,7 @@ def clean_all(
 
     def clean(entity: Entity) -> None:
         cleaning = _start_cleaning(data.raw(entity), entity, warehouse)
-        typed = _write_cleaning(cleaning, warehouse, strict, run_id)
+        typed = _write_cleaning(cleaning, warehouse, strict, run_id, upsert)
         reports[entity.name] = _count_keys(cleaning.all_rows, typed, entity)
 
     if strict:
@@ -223,17 +229,22 @@ def repair_times(spark: SparkSession, raw_dir: str, typed_dir: str, time_formats
     """
     warehouse, timed = Warehouse(spark, typed_dir), [entity for entity in ENTITIES.values() if entity.time_column]
     before = {entity.name: warehouse.typed(entity).read() for entity in timed}
-    clean_all(spark, raw_dir, typed_dir, names=before, time_formats=time_formats)
+    repaired: dict[str, DataFrame] = {}
+
+    def upsert(table: KeyedTable, rows: DataFrame, label: str) -> None:
+        repaired[table.path] = table.upsert_differences(rows, label)
+
+    clean_all(spark, raw_dir, typed_dir, names=before, time_formats=time_formats, upsert=upsert)
     warehouse.save("time_fallbacks", time_fallbacks({entity: warehouse.typed(entity).read() for entity in timed}))
 
     def compare(entity: Entity) -> DataFrame:
-        return pair_versions(before[entity.name], warehouse.typed(entity).read(), [entity.key]).select(
-            F.lit(entity.name).alias("entity"),
-            F.col(entity.key).alias("business_key"),
-            F.col("row_before")[entity.time_column].cast("timestamp_ntz").alias("old_time"),
-            F.col("row_after")[entity.time_column].cast("timestamp_ntz").alias("new_time"),
-            (~F.col("row_before").eqNullSafe(F.col("row_after"))).alias("changed"),
-        )
+        def time(prefix: str = "") -> Column:
+            return F.col(prefix + entity.time_column).cast("timestamp_ntz")
+
+        pairs, name = repaired[warehouse.typed(entity).path], F.lit(entity.name)
+        missing = before[entity.name].where(_is_fallback(time())).join(pairs, entity.key, "left_anti")
+        changed = pairs.select(name, entity.key, time("row_before."), time("row_after."), F.lit(True))
+        both = changed.union(missing.select(name, entity.key, time(), time(), F.lit(False)))
+        return both.toDF("entity", "business_key", "old_time", "new_time", "changed")
 
-    compared = union_all(map(compare, timed)).withColumn("still_missing", _is_fallback(F.col("new_time")))
-    return compared.where("changed OR still_missing")
+    return union_all(map(compare, timed)).withColumn("still_missing", _is_fallback(F.col("new_time")))

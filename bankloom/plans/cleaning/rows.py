@@ -12,11 +12,14 @@ from bankloom.entities import ENTITIES, LINEAGE, Entity, Field
 from bankloom.functions.text import normalize_code, null_if_empty
 from bankloom.operators.columns import compute_once, drop_null_keys, require_columns, union_all
 from bankloom.operators.dedupe import Policy, resolve
+from bankloom.operators.key_filter import KeyFilter
 from bankloom.operators.ordered import has_large_key
 from bankloom.operators.rules import check_foreign_key
-from bankloom.sources.folders import materialize
+from bankloom.sources.folders import COMPACT, Folder, materialize, scratch_path
 
 UNKNOWN_PARENT = "unknown_parent"
+# Below this stored size, shuffling all cleaned rows is cheaper than first finding the keys that repeat.
+MIN_BYTES_TO_SIFT = 4 << 20
 
 
 def drop_lineage(df: DataFrame) -> DataFrame:
@@ -115,11 +118,7 @@ class Cleaning:
     @cached_property
     def records(self) -> DataFrame:
         """One record per key with the lineage of the row that decided, before ``record_checks``."""
-        versions = self.versions if self.record_checks else self.versions.drop("raw")
-        # This policy aggregates twice. Unless a key needs reducing before it travels, one shuffle serves both.
-        if self.entity.policy is Policy.LAST_DISTINCT and not self._has_large_key():
-            versions = versions.repartition(self.entity.key)
-        return resolve(versions, [self.entity.key], LINEAGE, self.entity.policy)
+        return self._resolve(self.versions if self.record_checks else self.versions.drop("raw"))
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -149,6 +148,12 @@ class Cleaning:
         """Those of ``records`` that are refused, each shown by its first raw row."""
         return _with_reasons(offenders(records, self.record_checks), self.record_checks)
 
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        # This policy aggregates twice. Unless a key needs reducing before it travels, one shuffle serves both.
+        if self.entity.policy is Policy.LAST_DISTINCT and not self._has_large_key():
+            versions = versions.repartition(self.entity.key)
+        return resolve(versions, [self.entity.key], LINEAGE, self.entity.policy)
+
     def _has_large_key(self) -> bool:
         return has_large_key(self._raw, normalize_code(self.entity.key))
 
@@ -185,13 +190,22 @@ class StoredCleaning(Cleaning):
         rows = rows.withColumn("is_bad", breaks_a_rule(self.row_checks))
         if not (entity.parent or self.record_checks):
             rows = rows.withColumn("raw", F.when(F.col("is_bad"), F.col("raw")))
-        self.all_rows = materialize(rows)
+        self._path = scratch_path(raw.sparkSession, "cleaned")
+        self.all_rows = materialize(rows, path=self._path, **COMPACT)
         self.rows = drop_null_keys(self.all_rows, entity.key) if entity.keeps_first else self.all_rows
 
     @cached_property
     def records(self) -> DataFrame:
         return materialize(super().records) if self.record_checks else super().records
 
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        """A key's only row stands under every policy, so in a large table just the rows of repeated keys travel."""
+        is_joined_or_merged = self.entity.parent or self.record_checks
+        if is_joined_or_merged or Folder(versions.sparkSession, self._path).size() < MIN_BYTES_TO_SIFT:
+            return super()._resolve(versions)
+        repeated, single = KeyFilter.of_repeats(self.all_rows, [self.entity.key]).split(versions)
+        return single.unionByName(materialize(super()._resolve(repeated), **COMPACT))
+
     def _has_large_key(self) -> bool:
         return has_large_key(self.all_rows, F.col(self.entity.key))
 

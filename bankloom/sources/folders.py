@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Writer options for a folder that nobody reads before its own job says so, which makes a _SUCCESS file useless.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Writer options for large tables. Their text takes about half the space that it does with the default codec.
+COMPACT = {"compression": "zstd"}
 # How the name of a file begins while it is being written.
 UNFINISHED = "_unfinished-"
 

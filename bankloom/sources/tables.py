@@ -18,10 +18,12 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from bankloom.operators.columns import SchemaError, named, require_columns
 from bankloom.operators.dedupe import last_row_by_key
-from bankloom.operators.merge import merge_upsert
-from bankloom.sources.folders import UNMARKED, Folder
+from bankloom.operators.merge import differing_versions, merge_upsert
+from bankloom.sources.folders import COMPACT, UNMARKED, Folder, materialize
 
 REMOVED = "__removed"
+# Spark deals files out by their bytes, which say little about rows that compress well.
+MAX_ROWS_PER_FILE = 500_000
 
 _COMMIT = "__commit"
 _SCHEMA_FILE = "_schema.json"
@@ -146,7 +148,8 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = self._next_commit(kind, label)
-        rows.write.options(**UNMARKED).partitionBy(*self.partition_by).parquet(self._folder(commit))
+        writer = rows.write.options(**UNMARKED, **COMPACT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        writer.partitionBy(*self.partition_by).parquet(self._folder(commit))
         self._publish(commit, rows.schema)
 
     def _publish(self, commit: str, schema: StructType) -> None:
@@ -183,6 +186,18 @@ class KeyedTable(Table):
         rows = self._fit(require_columns(rows, schema.names, "The upsert"), schema)
         self.replace(rows if self.is_new() else merge_upsert(self.read(), rows, self.key), label)
 
+    def upsert_differences(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Like ``upsert``, for rows that the table mostly has already. Only the others are written.
+
+        Returns their keys with ``row_before`` and ``row_after``.
+        """
+        self.ensure(rows.schema)
+        schema = self.schema()
+        rows = self._fit(require_columns(rows, schema.names, "The upsert"), schema)
+        pairs = materialize(differing_versions(self.read(), rows, self.key).where(F.col("row_after").isNotNull()))
+        self.apply_changes(pairs.select("row_after.*"), label)
+        return pairs
+
     def apply_changes(self, changes: DataFrame, label: str = "") -> None:
         """Upsert rows, and delete those marked in the optional column ``REMOVED``, without a rewrite.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -15,6 +16,7 @@ from bankloom.plans.reporting import queries as reports
 from bankloom.plans.reporting.sql import CUSTOMER_OVERVIEW
 from bankloom.sources.tables import KeyedTable
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.shuffles import shuffled_bytes
 
 
 @pytest.fixture
@@ -158,3 +160,20 @@ def test_further_time_forms_repair_a_table_once(spark, warehouse, raw):
         report = jobs.repair_times(spark, warehouse.root, warehouse.root, ["yyMMdd", "M/d/yy h:mm a"])
         assert_same_rows(report.drop("entity").collect(), expected)
     assert ("transactions", 4, 1) in warehouse.output("time_fallbacks").read().collect()
+
+
+def test_a_repair_does_not_shuffle_the_rows_that_stay(spark, monkeypatch, warehouse, raw):
+    monkeypatch.setattr("bankloom.plans.cleaning.rows.MIN_BYTES_TO_SIFT", 100_000)
+    random = Random(1)
+    records = [{"txn_id": f"T-{n}", "ts": "2024-03-04", "status": random.randbytes(60).hex()} for n in range(5000)]
+    for entity in ENTITIES.values():
+        warehouse.raw(entity).ensure(entity.raw_schema)
+    warehouse.raw(TRANSACTIONS).append(raw(TRANSACTIONS, *records, {"txn_id": "T-1", "ts": "240310"}, records[1]))
+    jobs.clean_all(spark, warehouse.root, warehouse.root, names=sql.TIME_COLUMNS)
+
+    def repair():
+        report = jobs.repair_times(spark, warehouse.root, warehouse.root, ["yyMMdd"]).collect()
+        assert report == [("transactions", "T-1", datetime(1970, 1, 1), datetime(2024, 3, 10), True, False)]
+
+    assert 0 < shuffled_bytes(spark, repair) < 120 * len(records)
+    assert warehouse.typed(TRANSACTIONS).read().count() == len(records)

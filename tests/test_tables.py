@@ -155,3 +155,11 @@ def test_a_loop_frees_its_own_earlier_tables_and_no_others(spark):
     assert sorted(row.id for row in second.collect()) == [2, 4, 6]
     is_there = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (given, first, second)]
     assert is_there == [True, False, True]
+
+
+def test_an_upsert_of_differences_writes_changed_and_new_rows_and_deletes_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
+    table.upsert(spark.sql("VALUES (1, 'same'), (2, 'old'), (3, 'absent') t(id, name)"))
+    pairs = table.upsert_differences(spark.sql("VALUES (1, 'same'), (2, NULL), (4, 'new') t(id, name)"))
+    assert sorted(pairs.collect()) == [(2, (2, "old"), (2, None)), (4, None, (4, "new"))]
+    assert sorted(table.read().collect()) == [(1, "same"), (2, None), (3, "absent"), (4, "new")]
