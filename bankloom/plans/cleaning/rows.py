@@ -108,6 +108,17 @@ class Cleaning:
         rows = clean_values(self._raw, self.entity)
         return drop_null_keys(rows, self.entity.key) if self.entity.keeps_first else rows
 
+    @cached_property
+    def checked_rows(self) -> DataFrame:
+        """Every row, cleaned once, with ``is_bad``. The ``raw`` text is only kept for rows that may yet be refused."""
+        rows = _as_text(self._raw, self.entity)
+        for has_rules in (True, False):
+            rows = _clean_in_one_step(rows, [field for field in self.entity.fields if field.has_rules == has_rules])
+        rows = rows.withColumn("is_bad", breaks_a_rule(self.row_checks))
+        if self.entity.parent or self.record_checks:
+            return rows
+        return rows.withColumn("raw", F.when(F.col("is_bad"), F.col("raw")))
+
     @cached_property
     def versions(self) -> DataFrame:
         """The rows that compete for their key."""
@@ -175,24 +186,35 @@ class Cleaning:
         return self._parents.select(ENTITIES[self.entity.parent].key)
 
 
-class StoredCleaning(Cleaning):
-    """A cleaning for jobs that need both the typed and the rejected rows.
+class CheckedCleaning(Cleaning):
+    """A cleaning whose stages all read a stored copy of ``checked_rows``."""
+
+    def __init__(self, all_rows: DataFrame, entity: Entity, parents: DataFrame | None = None):
+        super().__init__(all_rows, entity, parents)
+        self.all_rows = self.checked_rows = all_rows
+        self.rows = drop_null_keys(all_rows, entity.key) if entity.keeps_first else all_rows
+
+    def _has_large_key(self) -> bool:
+        return has_large_key(self.all_rows, F.col(self.entity.key))
+
+    @cached_property
+    def _bad_rows(self) -> DataFrame:
+        return self.rows.where("is_bad")
+
+    @cached_property
+    def _valid_rows(self) -> DataFrame:
+        return drop_null_keys(self.all_rows, self.entity.key).where(~F.col("is_bad")).drop("is_bad")
 
-    The raw table is scanned and cleaned once, into scratch space, and every stage reads that copy. The raw text
-    is only kept there for rows that may yet be refused.
+
+class StoredCleaning(CheckedCleaning):
+    """A cleaning for jobs that need both the typed and the rejected rows, or that should shuffle little.
+
+    The raw table is scanned and cleaned once, into scratch space, and every stage reads that copy.
     """
 
     def __init__(self, raw: DataFrame, entity: Entity, parents: DataFrame | None = None):
-        super().__init__(raw, entity, parents)
-        rows = _as_text(raw, entity)
-        for has_rules in (True, False):
-            rows = _clean_in_one_step(rows, [field for field in entity.fields if field.has_rules == has_rules])
-        rows = rows.withColumn("is_bad", breaks_a_rule(self.row_checks))
-        if not (entity.parent or self.record_checks):
-            rows = rows.withColumn("raw", F.when(F.col("is_bad"), F.col("raw")))
         self._path = scratch_path(raw.sparkSession, "cleaned")
-        self.all_rows = materialize(rows, path=self._path, **COMPACT)
-        self.rows = drop_null_keys(self.all_rows, entity.key) if entity.keeps_first else self.all_rows
+        super().__init__(materialize(Cleaning(raw, entity).checked_rows, path=self._path, **COMPACT), entity, parents)
 
     @cached_property
     def records(self) -> DataFrame:
@@ -205,14 +227,3 @@ class StoredCleaning(Cleaning):
             return super()._resolve(versions)
         repeated, single = KeyFilter.of_repeats(self.all_rows, [self.entity.key]).split(versions)
         return single.unionByName(materialize(super()._resolve(repeated), **COMPACT))
-
-    def _has_large_key(self) -> bool:
-        return has_large_key(self.all_rows, F.col(self.entity.key))
-
-    @cached_property
-    def _bad_rows(self) -> DataFrame:
-        return self.rows.where("is_bad")
-
-    @cached_property
-    def _valid_rows(self) -> DataFrame:
-        return drop_null_keys(self.all_rows, self.entity.key).where(~F.col("is_bad")).drop("is_bad")

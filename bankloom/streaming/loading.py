@@ -13,8 +13,9 @@ from bankloom.entities import ENTITIES, LINEAGE, Entity
 from bankloom.functions.text import normalize_code
 from bankloom.operators.columns import union_all
 from bankloom.operators.dedupe import Policy, resolve
+from bankloom.operators.key_filter import KeyFilter
 from bankloom.plans.cleaning.jobs import children_of, history_of, named_parent, rebuild_keys
-from bankloom.plans.cleaning.rows import Cleaning, breaks_a_rule, drop_lineage
+from bankloom.plans.cleaning.rows import CheckedCleaning, Cleaning, breaks_a_rule, drop_lineage
 from bankloom.plans.loading.landing import RAW_STEMS, land_lines
 from bankloom.session import in_parallel
 from bankloom.sources.day_log import day_number, distinct_days
@@ -76,12 +77,25 @@ def land_new_files(
     return StreamJob([clock.start("ticks", ticks.writeStream.foreachBatch(land_all_new))], table.read)
 
 
-def _versions_and_days(versions: DataFrame, key: str) -> DataFrame:
-    """State with two kinds of row: each ``version`` with its ``first`` arrival, and each key with its ``days``."""
-    version = F.explode(F.array(F.struct(*drop_lineage(versions).drop(key).columns), F.lit(None)))
-    days = F.collect_set(F.when(F.col("version").isNull(), day_number("ingest_ts")))
-    both = versions.select(key, *LINEAGE, version.alias("version"))
-    return both.groupBy(key, "version").agg(F.min(F.struct(*LINEAGE)).alias("first"), days.alias("days"))
+def _key_arrivals(raw: DataFrame, key: str) -> DataFrame:
+    """State of a fixed size for each key: its number of ``arrivals``, and the days on which they were loaded.
+
+    Those lie from ``first_day`` to ``last_day``, and have the bit of their number modulo 64 set in ``day_bits``.
+    """
+    arrivals = raw.select(normalize_code(key).alias(key), day_number("ingest_ts").alias("day"))
+    return arrivals.groupBy(key).agg(
+        F.count("*").alias("arrivals"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.bit_or(F.expr("shiftleft(1L, pmod(day, 64))")).alias("day_bits"),
+    )
+
+
+def _arrival_days(keys: DataFrame) -> set[int]:
+    """The days on which these rows of ``_key_arrivals`` may have been loaded."""
+    spans = keys.select("first_day", "last_day", "day_bits").distinct()
+    days = spans.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    return distinct_days(days.where(F.getbit("day_bits", F.pmod("day", 64)) == 1), F.col("day"))
 
 
 def keep_typed_table(raw: DataFrame, entity: Entity, streams: Streams) -> StreamJob:
@@ -92,9 +106,9 @@ def keep_typed_table(raw: DataFrame, entity: Entity, streams: Streams) -> Stream
     """
     warehouse, table, name = streams.warehouse, streams.warehouse.typed(entity), f"typed_{entity.name}"
     table.ensure(entity.schema)
-    cleaning = Cleaning(raw, entity, warehouse.typed(ENTITIES[entity.parent]).read() if entity.parent else None)
-    versions = cleaning.versions.drop("raw")
-    seen = warehouse.day_log(f"{entity.name}_versions", versions.schema, "ingest_ts")
+    parents = warehouse.typed(ENTITIES[entity.parent]).read() if entity.parent else None
+    cleaning, rejected = Cleaning(raw, entity, parents), warehouse.rejected(entity)
+    rejected.ensure(cleaning.rejected_rows.schema)
 
     def write_records(records: DataFrame, label: str) -> None:
         if cleaning.record_checks:
@@ -104,19 +118,29 @@ def keep_typed_table(raw: DataFrame, entity: Entity, streams: Streams) -> Stream
         table.apply_changes(records.select(*entity.columns, is_rejected.alias(REMOVED)), label)
 
     def resolve_versions(updates: DataFrame, label: str) -> None:
-        updates = materialize(updates)
-        seen.append(updates.where("version IS NOT NULL").select(entity.key, "first.*", "version.*"), label)
-        touched = updates.where("version IS NULL")
-        history = seen.read(distinct_days(touched, F.explode("days"))).join(touched, entity.key, "left_semi")
-        table.apply_changes(drop_lineage(resolve(history.drop("batch"), [entity.key], LINEAGE, entity.policy)), label)
+        updates, key = materialize(updates), [entity.key]
+        batch = CheckedCleaning(updates.where(F.col("arrivals").isNull()), entity, parents)
+        new, touched = batch.versions.select(*LINEAGE, *entity.columns), updates.dropna(subset=[*key, "arrivals"])
+        seen = warehouse.day_log(f"{entity.name}_versions", new.schema, "ingest_ts")
+        steps = [
+            partial(KeyFilter.of, touched.where(F.col("arrivals") > 1), key),
+            partial(_arrival_days, touched),
+            partial(seen.append, new, label),
+        ]
+        if not rejected.has_label(label):
+            steps.append(partial(rejected.apply_changes, batch.rejected_rows, label))
+        repeats, days, *_ = in_parallel(warehouse.spark, call, steps)
+        contested, single = repeats.split(new)
+        history = repeats.split(seen.read(days).drop("batch"))[0].join(contested, key, "left_semi")
+        table.apply_changes(drop_lineage(single.unionByName(resolve(history, key, LINEAGE, entity.policy))), label)
 
     if entity.policy is Policy.LAST_DISTINCT:
         # The winner depends on every version a key has had. Those are unbounded, so they go in a log, and the
-        # state tells on which days of it a batch's keys are.
-        upkeep = streams.each_batch(name, _versions_and_days(versions, entity.key), resolve_versions, table, "update")
-    else:
-        upkeep = streams.each_batch(name, cleaning.records, write_records, table, mode="update")
-    quarantine = streams.upsert(f"rejected_{entity.name}", cleaning.rejected_rows, warehouse.rejected(entity))
+        # state tells which of a batch's keys have more than one row in it, and on which days.
+        updates = union_all([cleaning.checked_rows, _key_arrivals(raw, entity.key)])
+        return StreamJob([streams.each_batch(name, updates, resolve_versions, table, "update")], table.read)
+    upkeep = streams.each_batch(name, cleaning.records, write_records, table, mode="update")
+    quarantine = streams.upsert(f"rejected_{entity.name}", cleaning.rejected_rows, rejected)
     return StreamJob([upkeep, quarantine], table.read)
 
 

@@ -219,6 +219,22 @@ def test_a_batch_of_transactions_reads_only_the_days_of_its_keys(warehouse, arri
     assert rows_read == [61, 8]
 
 
+def test_a_transaction_has_one_row_of_state_however_many_versions_come_months_apart(spark, warehouse, tmp_path):
+    def statuses_after(*versions):
+        lineage = {"source_file": "in.csv", "rownum_in_file": 1}
+        rows = [{**lineage, "ingest_ts": datetime(2024, m, 1), "txn_id": key, "status": s} for m, key, s in versions]
+        spark.createDataFrame(rows, TRANSACTIONS.raw_schema).coalesce(1).write.parquet(f"{tmp_path}/raw", "append")
+        raw = feed.stream_table(spark, f"{tmp_path}/raw", TRANSACTIONS.raw_schema)
+        job = loading.keep_typed_table(raw, TRANSACTIONS, Streams(warehouse))
+        statuses = dict(job.result().select("txn_id", "status").collect())
+        assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == len(statuses)
+        return statuses
+
+    assert statuses_after((2, "T-1", "X"), (6, "t-1", "Y"), (7, "T-2", "X")) == {"T-1": "Y", "T-2": "X"}
+    later = (12, "T-1", "X"), (1, "T-2", "Z"), (9, "T-3", "X"), (10, "T-3", "X" * 121)
+    assert statuses_after(*later) == {"T-1": "Y", "T-2": "X", "T-3": "X"}
+
+
 def test_a_batch_of_logins_reads_only_the_days_that_its_sessions_span(spark, warehouse, send, rows_read):
     def longest_after(*times):
         source = send("LOGINS", *[{"CUSTOMER_ID": "C-1", "TS": f"2024-01-{time}"} for time in times])
