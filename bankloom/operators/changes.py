@@ -111,8 +111,13 @@ def flat_value() -> Column:
     return F.when(is_json_object("row"), spliced)
 
 
+def partition_number(partitions: int) -> Column:
+    """The partition of an event's ``row_key``."""
+    return F.pmod(F.hash("row_key"), partitions)
+
+
 def to_messages(events: DataFrame, prefix: str, partitions: int) -> DataFrame:
     """Add ``topic``, ``partition_no``, ``msg_key`` and ``msg_value``. A key always gets the same partition."""
     flat = add_change_metadata(rewrite_deletes(route_topics(events, prefix)))
-    addressed = flat.withColumns({"partition_no": F.pmod(F.hash("row_key"), partitions), "msg_key": F.col("row_key")})
+    addressed = flat.withColumns({"partition_no": partition_number(partitions), "msg_key": F.col("row_key")})
     return compute_once(addressed, msg_value=flat_value())

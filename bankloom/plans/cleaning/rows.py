@@ -186,6 +186,13 @@ class Cleaning:
         return self._parents.select(ENTITIES[self.entity.parent].key)
 
 
+def typed_rows(raw: DataFrame, entity: Entity, parents: DataFrame | None = None) -> DataFrame:
+    """``Cleaning.typed`` with less to shuffle, for two more scans of ``raw``: only repeated keys are resolved."""
+    keyed = raw.withColumn("_key", normalize_code(entity.key))
+    repeated, single = (Cleaning(part, entity, parents) for part in KeyFilter.of_repeats(keyed, ["_key"]).split(keyed))
+    return repeated.typed.union(single.versions.where(~breaks_a_rule(single.record_checks)).select(entity.columns))
+
+
 class CheckedCleaning(Cleaning):
     """A cleaning whose stages all read a stored copy of ``checked_rows``."""
 
@@ -207,7 +214,7 @@ class CheckedCleaning(Cleaning):
 
 
 class StoredCleaning(CheckedCleaning):
-    """A cleaning for jobs that need both the typed and the rejected rows, or that should shuffle little.
+    """A cleaning for jobs that need both the typed and the rejected rows.
 
     The raw table is scanned and cleaned once, into scratch space, and every stage reads that copy.
     """

@@ -78,9 +78,11 @@ def stream_table(
     return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def stream_appends(spark: SparkSession, table_path: str, schema: StructType | str) -> DataFrame:
+def stream_appends(
+    spark: SparkSession, table_path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream what is appended to one of our tables. It can include the rows of a write that was then repeated."""
-    return file_stream(spark).schema(schema).parquet(table_path, recursiveFileLookup=True)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(table_path, recursiveFileLookup=True)
 
 
 def kafka_options(address: str) -> dict[str, str]:

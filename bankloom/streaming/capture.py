@@ -5,29 +5,31 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankloom.entities import ENTITIES, Entity
 from bankloom.operators import changes
-from bankloom.operators.columns import union_all
-from bankloom.operators.ordered import row_number, scan_in_order
-from bankloom.sources.feed import MESSAGE_SCHEMA, PARTITION, FeedSettings, stream_appends
+from bankloom.operators.columns import compute_once, union_all
+from bankloom.operators.key_filter import KeyFilter
+from bankloom.session import in_parallel
+from bankloom.sources.feed import PARTITION, FeedSettings, stream_appends
 from bankloom.sources.folders import materialize, scratch_scope
 from bankloom.sources.tables import REMOVED
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming.change_feed import send_messages
 from bankloom.streaming.runner import Streams
 
-_OUTBOX = f"{MESSAGE_SCHEMA}, row_after string, capture string"
+# The events that one task sorted for one partition of a topic. Their places follow each other without gaps.
+_RUN = (*PARTITION, "task")
 
 
 class TableCapture:
     """Publishes a warehouse's typed tables to one feed. Give each further feed its own ``name``.
 
-    A capture compares the tables with the images last published, numbers the differences, and commits them to an
-    outbox. Sending them and noting them as published follow from that commit, and are finished by the next run if
-    this one stops. So no message is lost or repeated, and none changes its offset.
+    A capture compares the tables with the images last published, and commits the differences to an outbox in their
+    final order. Sending them and noting them as published follow from that commit, and are finished by the next run
+    if this one stops. So no message is lost or repeated, and none changes its offset.
     """
 
     def __init__(self, warehouse: Warehouse, sink: str, settings: FeedSettings = FeedSettings(), name: str = "feed"):
@@ -35,7 +37,6 @@ class TableCapture:
         self._outbox = warehouse.output(f"{name}_outbox")
         self._positions = warehouse.output(f"{name}_positions")
         self._published = warehouse.keyed_output(f"{name}_images", ["topic", "row_key"])
-        self._outbox.ensure(_OUTBOX)
         self._positions.ensure("topic string, partition_no int, offset_no bigint")
         self._published.ensure("topic string, row_key string, row_before string")
 
@@ -52,42 +53,70 @@ class TableCapture:
             return
         # A capture's label lists the tables that it snapshots.
         unseen = set(tables).difference(*[label.split("-") for label in self._outbox.labels()])
+        label = "-".join([uuid.uuid4().hex[:12], *sorted(unseen)])
         with scratch_scope(self._warehouse.spark):
-            events = union_all(self._events(entity, table in unseen, ts_ms) for table, entity in tables.items())
-            flat = changes.to_messages(events, self._settings.prefix, self._settings.partitions)
-            flat = materialize(flat.select(*PARTITION, "msg_key", "msg_value", "row_after"))
-            if unseen or not flat.isEmpty():
-                label = "-".join([uuid.uuid4().hex[:12], *sorted(unseen)])
-                self._outbox.append(self._numbered(flat).withColumn("capture", F.lit(label)), label)
+            images = in_parallel(
+                self._warehouse.spark, lambda table: self._images(tables[table], table in unseen, ts_ms), tables
+            )
+            stamps = {"capture": F.lit(label), "sent_at": F.localtimestamp()}
+            self._outbox.replace(self._differences(union_all(images)).withColumns(stamps), label)
         self._finish()
 
-    def _events(self, entity: Entity, is_first: bool, ts_ms: int) -> DataFrame:
+    def _images(self, entity: Entity, is_first: bool, ts_ms: int) -> DataFrame:
+        """A table's snapshot events or, after its first capture, the new and old images that may differ, without op."""
         table, key = entity.name.upper(), [entity.key]
         source = changes.change_source(self._settings.schema, table, ts_ms)
         rows = changes.with_json_images(changes.snapshot_events(self._warehouse.typed(entity).read(), key, source), key)
         if is_first:
             return rows
         before = self._published.read().where(F.col("topic") == self._settings.topic(table))
-        op = changes.change_op(F.col("row_before"), F.col("row_after")).alias("op")
-        pairs = rows.select("row_key", "row_after").join(before, "row_key", "full")
-        return pairs.select("row_key", op, source, "row_before", "row_after")
+        now = rows.selectExpr("row_key", "row_after AS row_before")
+        changed = KeyFilter.of_differences(before.select(now.columns), now, ["row_key"])
+        both = union_all([rows, before.select(source, *now.columns)])
+        return changed.split(both)[0].withColumn("op", F.lit(None).cast("string"))
 
-    def _numbered(self, messages: DataFrame) -> DataFrame:
-        placed = scan_in_order(messages, PARTITION, ["msg_key"], place=row_number())
-        placed = placed.join(self._positions.read(), list(PARTITION), "left")
-        offset = F.coalesce("offset_no", F.lit(-1)) + F.col("place")
-        return placed.withColumns({"offset_no": offset, "sent_at": F.localtimestamp()}).drop("place")
+    def _differences(self, images: DataFrame) -> DataFrame:
+        """The events to publish, each with its ``place``. One shuffle both pairs the images and orders them by key."""
+        order = [*PARTITION, "row_key"]
+        routed = changes.route_topics(images, self._settings.prefix)
+        partition = changes.partition_number(self._settings.partitions)
+        # Spark would drop a constant topic from the grouping, and then shuffle again.
+        routed = compute_once(routed, topic=F.col("topic"), partition_no=partition)
+        merged = [F.first(name, ignorenulls=True).alias(name) for name in ("op", "source", "row_before", "row_after")]
+        pairs = routed.repartitionByRange(*order).groupBy(*order).agg(*merged)
+        op = F.coalesce("op", changes.change_op(F.col("row_before"), F.col("row_after")))
+        events = pairs.withColumn("op", op).dropna(subset="op").sortWithinPartitions(*order)
+        return events.withColumns({"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+
+    def _runs(self) -> DataFrame:
+        """Each run of the outbox with its ``last_offset``, and the ``shift`` that turns its places into offsets."""
+        runs = self._outbox.read().groupBy(*_RUN).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+        reached = F.sum("size").over(Window.partitionBy(*PARTITION).orderBy("task"))
+        runs = runs.join(self._positions.read(), list(PARTITION), "left")
+        runs = runs.withColumn("last_offset", F.coalesce("offset_no", F.lit(-1)) + reached)
+        return runs.selectExpr(*_RUN, "last_offset", "last_offset - last_place AS shift")
+
+    def _send(self, label: str) -> None:
+        """Send the outbox as messages, and only then move the positions from which their offsets count."""
+        spark, runs = self._warehouse.spark, materialize(self._runs())
+        events = stream_appends(spark, self._outbox.path, self._outbox.schema(), spark.sparkContext.defaultParallelism)
+        unsent = events.where(F.col("capture") == label).join(F.broadcast(runs), list(_RUN))
+        address = F.struct(*PARTITION, (F.col("place") + F.col("shift")).alias("offset_no"))
+        unsent = unsent.withColumn("address", address)
+        flat = changes.to_messages(unsent, self._settings.prefix, self._settings.partitions)
+        messages = flat.select("address.*", "sent_at", *[F.col(n).cast("binary") for n in ("msg_key", "msg_value")])
+        streams = Streams(self._warehouse, feed=self._settings)
+        send_messages(f"{self._name}_outbox", messages, streams, self._sink, grouped=True).wait()
+        offsets = self._positions.read().union(runs.select(*PARTITION, "last_offset"))
+        self._positions.replace(offsets.groupBy(*PARTITION).agg(F.max("offset_no").alias("offset_no")), label)
 
     def _finish(self) -> None:
         """Send the latest capture and note it as published, unless that is done. Each step can run again."""
         for label in self._outbox.labels()[-1:]:
             if self._published.has_label(label):
                 return
-            unsent = stream_appends(self._warehouse.spark, self._outbox.path, _OUTBOX).where(F.col("capture") == label)
-            streams = Streams(self._warehouse, feed=self._settings)
-            send_messages(f"{self._name}_outbox", unsent.drop("row_after", "capture"), streams, self._sink).wait()
-            sent = self._outbox.read_labelled(label)
-            offsets = self._positions.read().union(sent.select(*PARTITION, "offset_no"))
-            self._positions.replace(offsets.groupBy(*PARTITION).agg(F.max("offset_no").alias("offset_no")))
-            images = sent.selectExpr("topic", "string(msg_key) AS row_key", "row_after AS row_before")
+            if not self._positions.has_label(label):
+                with scratch_scope(self._warehouse.spark):
+                    self._send(label)
+            images = self._outbox.read().selectExpr("topic", "row_key", "row_after AS row_before")
             self._published.apply_changes(images.withColumn(REMOVED, F.isnull("row_before")), label)

@@ -13,6 +13,7 @@ from bankloom.operators.changes import filter_captured_tables, to_messages
 from bankloom.operators.messages import feed_liveness, is_change_message, select_expected_topics, summarize_topics
 from bankloom.plans.changes.feed_archive import latest_account_states
 from bankloom.sources import feed
+from bankloom.sources.folders import COMPACT
 from bankloom.sources.tables import REMOVED
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming.runner import StreamJob, Streams
@@ -21,11 +22,12 @@ from bankloom.streaming.runner import StreamJob, Streams
 OFFSETS_PER_FILE = 2_000_000
 
 
-def send_messages(name: str, messages: DataFrame, streams: Streams, sink: str) -> StreamJob:
+def send_messages(name: str, messages: DataFrame, streams: Streams, sink: str, grouped: bool = False) -> StreamJob:
     """Write a stream of messages to a folder or to ``kafka://host:port``. The job's result is the feed's topics.
 
     A folder gets one subfolder per topic and partition, holds each message once, and can be subscribed to.
-    Kafka may see a batch twice after a failure.
+    Kafka may see a batch twice after a failure. Messages that come ``grouped`` by partition go to a folder
+    without a shuffle.
     """
 
     def send(batch: DataFrame, _: int) -> None:
@@ -39,7 +41,8 @@ def send_messages(name: str, messages: DataFrame, streams: Streams, sink: str) -
         writer = messages.writeStream.foreachBatch(send)
     else:
         by_file = messages.repartition(*feed.PARTITION, F.expr(f"offset_no DIV {OFFSETS_PER_FILE}"))
-        writer = by_file.writeStream.format("parquet").partitionBy(*feed.PARTITION).option("path", sink)
+        writer = (messages if grouped else by_file).writeStream.format("parquet")
+        writer = writer.partitionBy(*feed.PARTITION).options(path=sink, **COMPACT)
     return StreamJob([streams.start(name, writer)], read)
 
 

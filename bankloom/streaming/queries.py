@@ -14,7 +14,7 @@ from bankloom.plans.bank import Bank
 from bankloom.plans.changes.queries import THIRD_QUARTER, midnight_millis
 from bankloom.plans.cleaning.jobs import parents_first
 from bankloom.plans.cleaning.queries import SECOND_QUARTER, split_loads
-from bankloom.plans.cleaning.rows import Cleaning
+from bankloom.plans.cleaning.rows import typed_rows
 from bankloom.plans.monitoring.screening import listed_accounts
 from bankloom.sources import feed
 from bankloom.sources.dataset import Dataset
@@ -57,7 +57,7 @@ def feed_of_two_captures(data: Dataset, entities: Collection[Entity]) -> DataFra
         def rebuild(entity: Entity, is_early: bool = day == SECOND_QUARTER) -> None:
             raw = split_loads(data.raw(entity), SECOND_QUARTER)[0] if is_early else data.raw(entity)
             parents = warehouse.typed(ENTITIES[entity.parent]).read() if entity.parent else None
-            warehouse.typed(entity).replace(Cleaning(raw, entity, parents).typed)
+            warehouse.typed(entity).replace(typed_rows(raw, entity, parents))
 
         parents_first(data.spark, rebuild, entities)
         TableCapture(warehouse, sink).publish(midnight_millis(day))

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,6 +27,7 @@ from bankloom.streaming import activity, change_feed, loading, queries, sql
 from bankloom.streaming.capture import TableCapture
 from bankloom.streaming.runner import Streams
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.shuffles import shuffled_bytes
 
 
 def forget_last_batches(warehouse) -> None:
@@ -332,3 +334,18 @@ def test_a_stopped_capture_neither_loses_nor_repeats_a_message(spark, monkeypatc
     capture(B="y", C="x")
     messages = feed.read_feed(spark, f"{tmp_path}/feed").orderBy("offset_no").collect()
     assert [(row.offset_no, json.loads(row.msg_value)["__op"]) for row in messages] == list(enumerate("rrduc"))
+
+
+def test_a_capture_shuffles_new_rows_once_and_unchanged_rows_never(spark, warehouse, tmp_path):
+    random, capture = Random(1), TableCapture(warehouse, f"{tmp_path}/feed")
+    rows = [{"branch_id": f"B-{n}", "name": random.randbytes(500).hex()} for n in range(4000)]
+    size = sum(len(row["name"]) for row in rows)
+    warehouse.typed(BRANCHES).replace(spark.createDataFrame(rows, BRANCHES.schema))
+    assert 0 < shuffled_bytes(spark, capture.publish) < 1.5 * size
+    warehouse.typed(BRANCHES).replace(spark.createDataFrame(rows[1:], BRANCHES.schema))
+    assert shuffled_bytes(spark, capture.publish) < 0.2 * size
+    offsets = defaultdict(list)
+    for row in feed.read_feed(spark, f"{tmp_path}/feed").orderBy("sent_at", "msg_key").collect():
+        offsets[row.partition_no].append(row.offset_no)
+    assert sum(map(len, offsets.values())) == len(rows) + 1
+    assert all(numbers == list(range(len(numbers))) for numbers in offsets.values())
