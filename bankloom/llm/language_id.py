@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from bankloom.llm.arrays import LOW_HALF, ODD_MULTIPLIER, SPACE, ranges, runs, slices_by_size
 from bankloom.llm.corpus import document_texts, map_texts, one_row_per_id, prepare_workers, sample_per_label
+from bankloom.operators.ordered import key_total, running_sum, scan_in_order
+from bankloom.sources.folders import materialize
 
 UNDETERMINED = "und"
 # The profiles go to every task, so a label column with more values than any list of languages is refused.
@@ -123,21 +125,25 @@ def _gram_rows(ids: np.ndarray, texts: pa.Array, max_n: int) -> list[np.ndarray]
 
 
 def learn_profiles(
-    docs: DataFrame, docs_per_language: int = 2000, profile_size: int = 400, max_n: int = 4
+    docs: DataFrame, docs_per_language: int | None = 2000, profile_size: int = 400, max_n: int = 4
 ) -> LanguageProfiles:
     """Learn a profile for each value of ``lang`` from the whole texts of at most ``docs_per_language`` documents.
 
-    Documents whose ``lang`` is null or whose text is null teach nothing. Odd rows are read as the package
-    describes.
+    With ``None``, every document is learned from. Documents whose ``lang`` is null or whose text is null teach
+    nothing. Odd rows are read as the package describes.
     """
     docs = one_row_per_id(docs.select("doc_id", "text", F.col("lang").alias("label"))).dropna()
-    sample = sample_per_label(docs.select("doc_id", "label"), docs_per_language)
-    languages = [row.label for row in sample.select("label").distinct().limit(MAX_LANGUAGES + 1).collect()]
+    labels = docs.select("doc_id", "label")
+    if docs_per_language is not None:
+        labels = sample_per_label(labels, docs_per_language)
+    languages = [row.label for row in labels.select("label").distinct().limit(MAX_LANGUAGES + 1).collect()]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    chosen = F.broadcast(sample) if len(languages) * docs_per_language <= 1_000_000 else sample
+    if docs_per_language is not None:
+        chosen = F.broadcast(labels) if len(languages) * docs_per_language <= 1_000_000 else labels
+        docs = docs.drop("label").join(chosen, "doc_id")
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("label")) - 1
-    lessons = docs.drop("label").join(chosen, "doc_id").select(number.alias("doc_id"), "text")
+    lessons = docs.select(number.alias("doc_id"), "text")
     counts = map_texts(lessons, partial(_gram_rows, max_n=max_n), "language long, gram long, count long")
     counts = counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "gram"))
@@ -148,15 +154,19 @@ def learn_profiles(
     return LanguageProfiles(grams, profile_size, max_n)
 
 
-def median_scores(docs: DataFrame, profiles: LanguageProfiles, docs_per_language: int = 200) -> dict[str, float]:
-    """The usual score of each language, from those of ``docs_per_language`` documents that are rightly identified."""
-    docs = one_row_per_id(docs.select("doc_id", "text", F.col("lang").alias("label"))).dropna()
-    sample = sample_per_label(docs.select("doc_id", "label"), docs_per_language).select("doc_id")
-    chosen = F.broadcast(sample) if sample.count() <= 1_000_000 else sample
+def labelled_guesses(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """``doc_id, lang, lang_pred, score`` for every document, as a stored table."""
+    docs = one_row_per_id(docs.select("doc_id", "text", "lang"))
     guess = profiles.identify(docs.sparkSession, F.col("text"))
-    guesses = docs.join(chosen, "doc_id").select("label", guess.alias("guess"))
-    own_score = F.when(F.col("guess.lang_pred") == F.col("label"), F.col("guess.score"))
-    return dict(guesses.groupBy("label").agg(F.median(own_score).alias("score")).dropna().collect())
+    return materialize(docs.withColumn("guess", guess).select("doc_id", "lang", "guess.*"))
+
+
+def median_scores(guesses: DataFrame) -> DataFrame:
+    """``lang_pred, usual_score``: each language's exact median over all ``labelled_guesses`` that are right."""
+    counts = materialize(guesses.where(F.col("lang_pred") == F.col("lang")).groupBy("lang_pred", "score").count())
+    ranked = scan_in_order(counts, ["lang_pred"], ["score"], reached=running_sum("count"), overall=key_total("count"))
+    middle = ranked.where((F.col("overall") / 2).between(F.col("reached") - F.col("count"), F.col("reached")))
+    return middle.groupBy("lang_pred").agg(F.avg("score").alias("usual_score"))
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:

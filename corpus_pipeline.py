@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bankloom.llm.corpus import one_row_per_id, without_documents
 from bankloom.llm.decontamination import find_benchmark_overlap
 from bankloom.llm.exact_dedup import find_exact_duplicates, without_white_space
-from bankloom.llm.language_id import learn_profiles, median_scores
+from bankloom.llm.language_id import labelled_guesses, learn_profiles, median_scores
 from bankloom.llm.packing import pack_documents
 from bankloom.llm.simhash import find_near_duplicates
 from bankloom.llm.tokens import Vocabulary
@@ -29,14 +29,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Languages are learned from the ``lang`` of ``docs``. If none can be, every text with a letter stays. In a script
     with thousands of letters even clean texts score low, so half of a language's usual score is always enough.
+    Profiles and usual scores both come from every document that has a ``lang``.
     """
-    profiles = learn_profiles(docs)
+    profiles = learn_profiles(docs, docs_per_language=None)
     if not profiles.grams:
         return one_row_per_id(docs).where(F.col("text").rlike(r"\p{L}"))
-    usual, guess = median_scores(docs, profiles), profiles.identify(spark, F.col("text"))
-    languages, scores = F.lit(list(usual)).cast("array<string>"), F.lit(list(usual.values())).cast("array<double>")
-    usual_score = F.try_element_at(F.map_from_arrays(languages, scores), guess["lang_pred"])
-    return one_row_per_id(docs).where(guess["score"] >= F.least(usual_score / 2, F.lit(MIN_LANGUAGE_SCORE)))
+    guesses = labelled_guesses(docs, profiles)
+    judged = guesses.join(F.broadcast(median_scores(guesses)), "lang_pred", "left")
+    least_score = F.least(F.col("usual_score") / 2, F.lit(MIN_LANGUAGE_SCORE))
+    return without_documents(docs, judged.where(F.col("score") < least_score))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from base64 import b64encode
 from random import Random
+from statistics import median
 from string import ascii_lowercase
 
 import pyarrow as pa
@@ -11,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from bankloom.llm import queries, sql
+from bankloom.llm import language_id, queries, sql
 from bankloom.llm.__main__ import parse_arguments, run_command
+from bankloom.llm.corpus import sample_per_label
 from bankloom.session import in_parallel
 from bankloom.sources.folders import materialize
 from tests.comparison import assert_matches_sql
@@ -71,6 +73,21 @@ def test_gibberish_goes_and_clean_texts_stay_whatever_their_length_or_script(spa
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
+def test_every_labelled_document_teaches_its_language(spark, documents, tmp_path):
+    labels = spark.range(2100).selectExpr("id AS doc_id", "'sr' AS label")
+    latin = {row.doc_id for row in sample_per_label(labels, 2000).collect()}
+    docs = documents([(n, "dobar dan" if n in latin else "добар дан", "sr") for n in range(2100)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 2100
+
+
+def test_usual_scores_are_medians_of_all_right_guesses(spark):
+    random = Random(5)
+    scores = {"de": [random.random() for _ in range(900)], "en": random.choices([0.1, 0.4, 0.8], k=701), "fr": [0.3]}
+    rows = [(lang, lang, score) for lang in scores for score in scores[lang]] + [("de", "fr", 0.9), (None, "es", 0.9)]
+    guesses = spark.createDataFrame(rows, "lang string, lang_pred string, score double")
+    assert dict(language_id.median_scores(guesses).collect()) == {lang: median(scores[lang]) for lang in scores}
+
+
 def test_a_stopped_pipeline_goes_on_with_the_stage_that_it_was_in(spark, monkeypatch, tmp_path):
     pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": ["a", "b", "c"]}), tmp_path / "documents.parquet")
 
