@@ -6,6 +6,7 @@ and Spark can split the joins in which a hub holds many of the edges. It is free
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 from itertools import count
@@ -18,6 +19,7 @@ from bankloom.sources.folders import Iterations, materialize
 
 MAX_EDGES_PER_PART = 20_000
 FRONTIERS_PER_MERGE = 8
+MIN_LINKS_PER_TASK, MAX_LINKS_PER_TASK = 50_000, 1_000_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -166,24 +168,34 @@ def communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """
     steps = Iterations(edges.sparkSession)
     edges = steps.store(_added_up(_both_ways(edges.select("src", "dst", "weight"))))
+    overall = float(edges.agg(F.sum("weight")).first()[0] or 1)
     found: list[DataFrame] = []
     while True:
         nodes = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("volume"))
-        nodes = steps.store(nodes.withColumn("label", F.col("node")))
-        if not found:
-            overall = float(edges.agg(F.sum("weight")).first()[0] or 1)
-            reached = _modularity(edges, nodes, overall)
-        before_level = reached
+        moved = nodes = steps.store(nodes.withColumn("label", F.col("node")))
+        links = _cached_links(edges, nodes)
         for sweep in count():
             first, second = (partial(_is_in_half, half, len(found), sweep) for half in range(2))
-            half_moved = steps.store(_move_nodes(edges, nodes, first, overall))
-            moved = steps.store(_move_nodes(edges, half_moved, second, overall), replacing=[half_moved])
-            gain = _modularity(edges, moved, overall) - reached
-            steps.free(nodes if gain > 0 else moved)
-            if gain > 0:
-                nodes, reached = moved, reached + gain
-            if gain < min_gain:
-                break
+            volumes = steps.store(_group_volumes(moved))
+            # The first half also looks at every edge from one end, which measures what the sweep before achieved.
+            heard = links.where(first("node") | (F.col("node") <= F.col("dst")))
+            half_moved = steps.store(_move_nodes(_offers(heard, moved, volumes), moved, first, overall))
+            modularity = _modularity(half_moved, volumes, overall)
+            if sweep == 0:
+                before_level = reached = modularity
+            else:
+                gain = modularity - reached
+                steps.free(nodes if gain > 0 else moved)
+                if gain > 0:
+                    nodes, reached = moved, modularity
+                if gain < min_gain:
+                    break
+            volumes = steps.store(_group_volumes(half_moved), replacing=[volumes])
+            offers = _offers(links.where(second("node")), half_moved, volumes)
+            rest = _move_nodes(offers, half_moved.where(second("node")), second, overall)
+            moved = steps.store(half_moved.where(first("node")).union(rest), replacing=[half_moved, volumes])
+        links.unpersist()
+        steps.free(half_moved, volumes)
         found.append(nodes)
         if reached - before_level < min_gain:
             return _name_groups(_follow(found))
@@ -199,31 +211,55 @@ def _is_in_half(half: int, level: int, sweep: int, node: str) -> Column:
     return F.pmod(F.xxhash64(node, F.lit(level), F.lit(sweep)), 2) == half
 
 
-def _modularity(edges: DataFrame, nodes: DataFrame, overall: float) -> float:
-    inside = _relabel(edges, nodes).where("src = dst").select("weight")
-    squares = nodes.groupBy("label").agg(F.pow(F.sum("volume") / overall, 2).cast("decimal(20,18)").alias("square"))
-    weight, expected = union_all([inside, squares]).agg(F.sum("weight"), F.sum("square")).first()
+def _cached_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A level's edges, dealt out by ``dst`` once for all its sweeps. A loop on every node offers it its own group.
+
+    ``pull`` draws ``node`` to the group of ``dst``. ``tally`` has the weight of both directions on one of them.
+    """
+    pull = F.when(F.col("src") != F.col("dst"), F.col("weight"))
+    tally = F.when(F.col("src") < F.col("dst"), 2 * F.col("weight")).when(F.col("src") == F.col("dst"), F.col("weight"))
+    links = edges.select(F.col("src").alias("node"), "dst", pull.alias("pull"), tally.alias("tally"))
+    links = union_all([links, nodes.selectExpr("node", "node AS dst", "0 AS pull")])
+    size, cores = links.count(), edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(size // MIN_LINKS_PER_TASK + 1, cores), math.ceil(size / MAX_LINKS_PER_TASK))
+    links = links.repartition(tasks, "dst").persist()
+    # Spark only relies on the partitioning of a cache that is filled.
+    links.count()
+    return links
+
+
+def _group_volumes(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("label").agg(F.sum("volume").alias("group_volume"))
+
+
+def _modularity(moves: DataFrame, volumes: DataFrame, overall: float) -> float:
+    """The modularity of the groups, with these ``volumes``, from which ``moves`` started."""
+    squares = volumes.select(F.pow(F.col("group_volume") / overall, 2).cast("decimal(20,18)").alias("square"))
+    weight, expected = union_all([moves.select("inside"), squares]).agg(F.sum("inside"), F.sum("square")).first()
     return float(weight or 0) / overall - float(expected or 0)
 
 
-def _move_nodes(edges: DataFrame, nodes: DataFrame, may_move: Callable[[str], Column], overall: float) -> DataFrame:
-    """Give each node that may move the label, its own or a neighbour's, with the greatest modularity gain."""
-    volumes = nodes.groupBy("label").agg(F.sum("volume").alias("group_volume")).hint("rebalance")
-    placed = nodes.join(volumes, "label")
+def _offers(links: DataFrame, nodes: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Each link with the group at its far end, as ``choice`` and ``group_volume``."""
+    placed = nodes.join(volumes, "label").selectExpr("node AS dst", "label AS choice", "group_volume")
+    return links.join(placed.hint("shuffle_hash"), "dst").drop("dst")
+
+
+def _move_nodes(offers: DataFrame, nodes: DataFrame, may_move: Callable[[str], Column], overall: float) -> DataFrame:
+    """Give each node that may move the label, its own or a neighbour's, with the greatest modularity gain.
+
+    ``inside`` is the tally of its offers from the group that it was in.
+    """
+    stays = F.col("choice") == F.col("label")
+    # Of two nodes that could take each other's place, only the greater may.
+    yields = (F.col("label") == F.col("node")) & (F.col("choice") > F.col("node")) & may_move("choice")
     pulls = (
-        edges.where(F.col("src") != F.col("dst"))
-        .withColumnRenamed("src", "node")
-        .where(may_move("node"))
-        .join(placed.selectExpr("node AS dst", "label AS choice", "group_volume"), "dst")
-        .drop("dst")
-        .unionByName(placed.selectExpr("node", "label AS choice", "group_volume", "0 AS weight"))
-        .groupBy("node", "choice", "group_volume")
-        .agg(F.sum("weight").alias("pull"))
-        .join(nodes, "node")
-        # Of two nodes that could take each other's place, only the greater may.
-        .where(~((F.col("label") == F.col("node")) & (F.col("choice") > F.col("node")) & may_move("choice")))
+        offers.join(nodes.hint("shuffle_hash"), "node")
+        .where(stays | (may_move("node") & ~yields))
+        .groupBy("node", "volume", "label", "choice", "group_volume")
+        .agg(F.sum("pull").alias("pull"), F.sum(F.when(stays, F.col("tally"))).alias("inside"))
     )
-    stays = F.col("choice") == F.col("label")
     others = F.col("group_volume") - F.when(stays, F.col("volume")).otherwise(0)
     gain = F.col("pull") - others / overall * F.col("volume")
-    return pulls.groupBy("node", "volume").agg(F.max_by("choice", F.struct(gain, stays, "choice")).alias("label"))
+    best = F.max_by("choice", F.struct(gain, stays, "choice"))
+    return pulls.groupBy("node", "volume").agg(best.alias("label"), F.sum("inside").alias("inside"))

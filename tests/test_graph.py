@@ -15,6 +15,7 @@ from bankloom.operators import graph
 from bankloom.plans.network import money_flows
 from bankloom.sources.folders import materialize
 from tests.comparison import assert_same_rows
+from tests.shuffles import shuffled_bytes
 
 TRANSFER_SCHEMA = "txn_id string, src string, dst string, ts timestamp_ntz, amount decimal(10,2)"
 
@@ -113,3 +114,16 @@ def test_a_payroll_of_hundreds_does_not_merge_the_groups_that_it_pays(spark):
     found = money_flows.account_communities(spark.createDataFrame(rows, TRANSFER_SCHEMA))
     members = dict(found.select("account_id", "community_id").collect())
     assert all(members[account] == group[0] for group in groups for account in group)
+
+
+def test_sweeps_do_not_deal_the_edges_out_again(spark):
+    ties = [(a, b, 1) for first in range(0, 600, 100) for a, b in combinations(range(first, first + 100), 2)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    edges = materialize(session.createDataFrame(ties, "src int, dst int, weight bigint"))
+
+    def search():
+        groups = graph.communities(edges).select("node", "group").collect()
+        assert dict(groups) == {node: node // 100 * 100 for node in range(600)}
+
+    assert 0 < shuffled_bytes(spark, search) < 180 * len(ties)
