@@ -21,10 +21,10 @@ def _word(hashed: Column) -> Column:
 class KeyFilter:
     """A bitmap of the ``hashes`` of some keys. It never misses one of them, and passes more others as it fills up."""
 
-    def __init__(self, hashes: DataFrame, key: Sequence[str]):
+    def __init__(self, hashes: DataFrame, key: Sequence[str], *totals: Column):
         self._key = key
         bits = F.bit_or(F.expr("shiftleft(1L, pmod(hash, 64))")).alias("_bits")
-        self._words = materialize(hashes.groupBy(_word(F.col("hash")).alias("_word")).agg(bits))
+        self._words = materialize(hashes.groupBy(_word(F.col("hash")).alias("_word")).agg(bits, *totals))
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> KeyFilter:
@@ -34,7 +34,8 @@ class KeyFilter:
     @classmethod
     def of_repeats(cls, rows: DataFrame, key: Sequence[str]) -> KeyFilter:
         """Holds the keys that several of ``rows`` have."""
-        return cls(rows.groupBy(F.hash(*key).alias("hash")).count().where(F.col("count") > 1), key)
+        repeats = rows.groupBy(F.hash(*key).alias("hash")).count().where(F.col("count") > 1)
+        return cls(repeats, key, F.max("count").alias("_rows"))
 
     @classmethod
     def of_differences(cls, old: DataFrame, new: DataFrame, key: Sequence[str]) -> KeyFilter:
@@ -46,9 +47,13 @@ class KeyFilter:
         sums = both.repartition("hash").groupBy("hash").agg(F.bit_xor("checksum").alias("rest"))
         return cls(sums.where(F.col("rest") != 0), key)
 
+    def max_key_rows(self) -> int:
+        """For a filter ``of_repeats``, a number of rows that no key exceeds."""
+        return self._words.agg(F.max("_rows")).collect()[0][0] or 1
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key the filter may hold, and the others. All rows of a key are on the same side."""
         hashed = F.hash(*self._key)
-        marked = rows.join(F.broadcast(self._words), _word(hashed) == F.col("_word"), "left")
+        marked = rows.join(F.broadcast(self._words.select("_word", "_bits")), _word(hashed) == F.col("_word"), "left")
         passes = F.getbit("_bits", F.pmod(hashed, 64)).eqNullSafe(1)
         return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")

@@ -162,9 +162,14 @@ def weighted_median(counts: DataFrame, keys: Sequence[str], value: str, weight:
     return ranked.where(middle.between(F.col("reached") - F.col(weight) + 1, F.col("reached"))).drop("reached", weight)
 
 
-def has_large_key(df: DataFrame, key: Column) -> bool:
-    """Whether, judging by a sample, some key has too many rows to be left to a single task."""
+def has_large_key(df: DataFrame, key: Column, max_key_rows: int | None = None) -> bool:
+    """Whether, judging by a sample, some key has too many rows to be left to a single task.
+
+    A caller who knows that no key has more than ``max_key_rows`` spares ``df`` the scan if those are few.
+    """
     min_rows, max_blocks = _block_limits(df)
+    if max_key_rows is not None and max_key_rows <= min_rows:
+        return False
     counts = df.sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     largest, sampled = counts.agg(F.max("count"), F.sum("count")).collect()[0]
     return bool(sampled) and largest > max(min_rows * KEY_SAMPLE_FRACTION, sampled / max_blocks)

@@ -92,13 +92,17 @@ def _with_reasons(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 class Cleaning:
     """The stages of cleaning one raw table, as frames. Nothing is written.
 
-    ``parents`` is the typed table of the entity's parent, if it has one.
+    ``parents`` is the typed table of the entity's parent, if it has one. A caller who has found the ``repeats`` among
+    the keys spares the cleaning its search for large ones.
     """
 
-    def __init__(self, raw: DataFrame, entity: Entity, parents: DataFrame | None = None):
+    def __init__(
+        self, raw: DataFrame, entity: Entity, parents: DataFrame | None = None, repeats: KeyFilter | None = None
+    ):
         self.entity = entity
         self._raw = raw
         self._parents = parents
+        self._repeats = repeats
         self.row_checks = [f for f in entity.fields if not entity.keeps_first or f.name in entity.checked_per_row]
         self.record_checks = [field for field in entity.fields if field not in self.row_checks]
 
@@ -166,7 +170,10 @@ class Cleaning:
         return resolve(versions, [self.entity.key], LINEAGE, self.entity.policy)
 
     def _has_large_key(self) -> bool:
-        return has_large_key(self._raw, normalize_code(self.entity.key))
+        return has_large_key(self._raw, normalize_code(self.entity.key), self._max_key_rows())
+
+    def _max_key_rows(self) -> int | None:
+        return self._repeats.max_key_rows() if self._repeats else None
 
     @cached_property
     def _bad_rows(self) -> DataFrame:
@@ -189,7 +196,8 @@ class Cleaning:
 def typed_rows(raw: DataFrame, entity: Entity, parents: DataFrame | None = None) -> DataFrame:
     """``Cleaning.typed`` with less to shuffle, for two more scans of ``raw``: only repeated keys are resolved."""
     keyed = raw.withColumn("_key", normalize_code(entity.key))
-    repeated, single = (Cleaning(part, entity, parents) for part in KeyFilter.of_repeats(keyed, ["_key"]).split(keyed))
+    repeats = KeyFilter.of_repeats(keyed, ["_key"])
+    repeated, single = (Cleaning(part, entity, parents, repeats) for part in repeats.split(keyed))
     return repeated.typed.union(single.versions.where(~breaks_a_rule(single.record_checks)).select(entity.columns))
 
 

@@ -173,6 +173,9 @@ class KeyedTable(Table):
         rows = self._scan([commit for commit in commits if commit not in changes], schema).drop(_COMMIT)
         if not changes:
             return rows
+        if all(_kind(commit) in (_CREATE, _CHANGE) for commit in commits):
+            # Knowing that there is nothing to overwrite, Spark drops the join and its second scan of the changes.
+            rows = rows.limit(0)
         latest = self._scan(changes, self._with_removed(schema))
         if len(changes) > 1:
             latest = last_row_by_key(latest, self.key, [_COMMIT])

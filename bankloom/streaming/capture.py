@@ -14,8 +14,8 @@ from bankloom.operators.columns import compute_once, union_all
 from bankloom.operators.key_filter import KeyFilter
 from bankloom.session import in_parallel
 from bankloom.sources.feed import PARTITION, FeedSettings, stream_appends
-from bankloom.sources.folders import materialize, scratch_scope
-from bankloom.sources.tables import REMOVED
+from bankloom.sources.folders import COMPACT, materialize, scratch_scope
+from bankloom.sources.tables import MAX_ROWS_PER_FILE, REMOVED
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming.change_feed import send_messages
 from bankloom.streaming.runner import Streams
@@ -55,9 +55,10 @@ class TableCapture:
         unseen = set(tables).difference(*[label.split("-") for label in self._outbox.labels()])
         label = "-".join([uuid.uuid4().hex[:12], *sorted(unseen)])
         with scratch_scope(self._warehouse.spark):
-            images = in_parallel(
-                self._warehouse.spark, lambda table: self._images(tables[table], table in unseen, ts_ms), tables
-            )
+            images = [self._images(entity, True, ts_ms) for table, entity in tables.items() if table in unseen]
+            followed = [entity for table, entity in tables.items() if table not in unseen]
+            if followed:
+                images.append(self._stored_suspects(followed, ts_ms))
             stamps = {"capture": F.lit(label), "sent_at": F.localtimestamp()}
             self._outbox.replace(self._differences(union_all(images)).withColumns(stamps), label)
         self._finish()
@@ -75,6 +76,11 @@ class TableCapture:
         both = union_all([rows, before.select(source, *now.columns)])
         return changed.split(both)[0].withColumn("op", F.lit(None).cast("string"))
 
+    def _stored_suspects(self, entities: list[Entity], ts_ms: int) -> DataFrame:
+        """The images that may differ. Ordering them reads them twice, which would otherwise scan the tables again."""
+        images = in_parallel(self._warehouse.spark, lambda entity: self._images(entity, False, ts_ms), entities)
+        return materialize(union_all(images), **COMPACT, maxRecordsPerFile=str(MAX_ROWS_PER_FILE))
+
     def _differences(self, images: DataFrame) -> DataFrame:
         """The events to publish, each with its ``place``. One shuffle both pairs the images and orders them by key."""
         order = [*PARTITION, "row_key"]
