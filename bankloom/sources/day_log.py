stream_upsert_transactions: hold less in the sorts that follow a scan

Symptom: Tasks that read the streamed table or log a batch sort all rows of their files, and spill as the files grow.
Evidence: On ten times sf0.1, reading the table held 134 MB in a task for a sort ahead of the shuffle, although a commit has each key only once. Logging a batch held 59 MB. Both sorts carried a long label on every row.
Fix: Shuffle the changes first and sort them once, by commit number. Add the batch label after the log's sort, and feed that sort from files of bounded row count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2254 -> 2215 s, shuffle 3.10 -> 2.84 GB, spill 0.53 -> 0.00 GB, read 4.45 -> 4.36 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 1208 -> 705 MB; at 6 GB of input CPU 7811 -> 7712 s, shuffle 19.51 -> 17.83 GB, spill 9.45 -> 0.62 GB, read 26.97 -> 26.37 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 1309 -> 906 MB; with hot keys, at 1 GB of input CPU 2131 -> 2148 s, shuffle 3.24 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.28 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 1275 -> 671 MB.

@@ -29,8 +29,10 @@ class DayLog:
         self._spark, self._path, self._schema, self._time = spark, path, schema, time
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        dated = rows.select(*self._schema.names, F.lit(batch).alias("batch"), day_number(self._time).alias("day"))
-        dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self._path)
+        dated = rows.select(*self._schema.names, day_number(self._time).alias("day"))
+        # Writing by day needs this sort anyway. The label is added after it, so that it is not held once per row.
+        in_order = dated.hint("rebalance", "day").sortWithinPartitions("day")
+        in_order.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("day").parquet(self._path)
 
     def days(self) -> set[int]:
         names = Folder(self._spark, self._path).names()

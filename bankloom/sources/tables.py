@@ -178,7 +178,9 @@ class KeyedTable(Table):
             rows = rows.limit(0)
         latest = self._scan(changes, self._with_removed(schema))
         if len(changes) > 1:
-            latest = last_row_by_key(latest, self.key, [_COMMIT])
+            # A commit holds a key once, so sorting a task's files before the shuffle would save next to nothing.
+            numbered = latest.withColumn(_COMMIT, F.substring_index(_COMMIT, ".", 1).cast("bigint"))
+            latest = last_row_by_key(numbered.repartition(*self.key), self.key, [_COMMIT])
         merged = merge_upsert(rows.withColumn(REMOVED, F.lit(False)), latest.drop(_COMMIT), self.key)
         return merged.where(~F.col(REMOVED)).drop(REMOVED)
 

@@ -21,7 +21,7 @@ from bankloom.session import in_parallel
 from bankloom.sources.day_log import day_number, distinct_days
 from bankloom.sources.delimited import DELIVERY, file_stem, read_lines
 from bankloom.sources.folders import materialize, scratch_scope
-from bankloom.sources.tables import REMOVED
+from bankloom.sources.tables import MAX_ROWS_PER_FILE, REMOVED
 from bankloom.sources.warehouse import Warehouse
 from bankloom.streaming.runner import StreamJob, Streams
 
@@ -118,7 +118,8 @@ def keep_typed_table(raw: DataFrame, entity: Entity, streams: Streams) -> Stream
         table.apply_changes(records.select(*entity.columns, is_rejected.alias(REMOVED)), label)
 
     def resolve_versions(updates: DataFrame, label: str) -> None:
-        updates, key = materialize(updates), [entity.key]
+        # The tasks that log these rows sort all that they read, and cannot share a file's row group.
+        updates, key = materialize(updates, maxRecordsPerFile=str(MAX_ROWS_PER_FILE)), [entity.key]
         batch = CheckedCleaning(updates.where(F.col("arrivals").isNull()), entity, parents)
         new, touched = batch.versions.select(*LINEAGE, *entity.columns), updates.dropna(subset=[*key, "arrivals"])
         seen = warehouse.day_log(f"{entity.name}_versions", new.schema, "ingest_ts")
