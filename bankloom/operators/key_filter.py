@@ -51,9 +51,14 @@ class KeyFilter:
         """For a filter ``of_repeats``, a number of rows that no key exceeds."""
         return self._words.agg(F.max("_rows")).collect()[0][0] or 1
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key the filter may hold, and the others. All rows of a key are on the same side."""
+    def split(self, rows: DataFrame, also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key the filter may hold, and the others.
+
+        All rows of a key are on the same side, except that those for which ``also`` is true are always on the first.
+        """
         hashed = F.hash(*self._key)
         marked = rows.join(F.broadcast(self._words.select("_word", "_bits")), _word(hashed) == F.col("_word"), "left")
         passes = F.getbit("_bits", F.pmod(hashed, 64)).eqNullSafe(1)
+        if also is not None:
+            passes = passes | also.eqNullSafe(True)
         return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")

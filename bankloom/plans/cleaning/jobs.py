@@ -54,10 +54,13 @@ def update_quarantine(cleaning: StoredCleaning, warehouse: Warehouse, label: str
     if table.is_new():
         table.upsert(cleaning.rejected, label)
         return
-    rejected = materialize(cleaning.rejected)
-    judged = table.read().select(*LINEAGE).join(cleaning.all_rows, list(LINEAGE), "left_semi")
-    released = judged.join(rejected, list(LINEAGE), "left_anti").withColumn(REMOVED, F.lit(True))
-    table.apply_changes(union_all([rejected.withColumn(REMOVED, F.lit(False)), released]), label)
+    rejected, held = materialize(cleaning.rejected), table.read().select(*LINEAGE)
+    changes = [rejected.withColumn(REMOVED, F.lit(False))]
+    # If all held rows are refused again, a large table need not be searched for ones to release.
+    if not (cleaning.is_large and held.join(rejected, list(LINEAGE), "left_anti").isEmpty()):
+        judged = held.join(cleaning.all_rows, list(LINEAGE), "left_semi")
+        changes.append(judged.join(rejected, list(LINEAGE), "left_anti").withColumn(REMOVED, F.lit(True)))
+    table.apply_changes(union_all(changes), label)
 
 
 def _write_cleaning(
@@ -68,7 +71,7 @@ def _write_cleaning(
     table = warehouse.typed(cleaning.entity)
     table.ensure(cleaning.entity.schema)
     writes = {
-        table: partial(upsert or KeyedTable.upsert, table, cleaning.typed),
+        table: partial(upsert or KeyedTable.upsert, table, cleaning.stored_typed if upsert else cleaning.typed),
         warehouse.rejected(cleaning.entity): partial(update_quarantine, cleaning, warehouse),
     }
     pending = [write for output, write in writes.items() if not (run_id and output.has_label(run_id))]
@@ -175,7 +178,7 @@ def clean_all(
     Each table is committed on its own. A run that is started again under the same ``run_id`` skips the
     tables it had finished. A ``strict`` run goes entity by entity and stops at the first rejection.
     ``time_formats`` are Spark datetime patterns to try on times that are in none of the usual forms.
-    ``upsert(table, rows, run_id)`` writes the typed rows; by default, it rewrites the table.
+    ``upsert(table, rows, run_id)`` writes the typed rows, and may read them twice; by default, it rewrites the table.
     """
     data, warehouse = Dataset(spark, raw_dir), Warehouse(spark, typed_dir)
     entities = [entity.with_time_formats(time_formats) for name, entity in ENTITIES.items() if name in names]

@@ -204,13 +204,15 @@ def typed_rows(raw: DataFrame, entity: Entity, parents: DataFrame | None = None)
 class CheckedCleaning(Cleaning):
     """A cleaning whose stages all read a stored copy of ``checked_rows``."""
 
-    def __init__(self, all_rows: DataFrame, entity: Entity, parents: DataFrame | None = None):
-        super().__init__(all_rows, entity, parents)
+    def __init__(
+        self, all_rows: DataFrame, entity: Entity, parents: DataFrame | None = None, repeats: KeyFilter | None = None
+    ):
+        super().__init__(all_rows, entity, parents, repeats)
         self.all_rows = self.checked_rows = all_rows
         self.rows = drop_null_keys(all_rows, entity.key) if entity.keeps_first else all_rows
 
     def _has_large_key(self) -> bool:
-        return has_large_key(self.all_rows, F.col(self.entity.key))
+        return has_large_key(self.all_rows, F.col(self.entity.key), self._max_key_rows())
 
     @cached_property
     def _bad_rows(self) -> DataFrame:
@@ -231,14 +233,44 @@ class StoredCleaning(CheckedCleaning):
         self._path = scratch_path(raw.sparkSession, "cleaned")
         super().__init__(materialize(Cleaning(raw, entity).checked_rows, path=self._path, **COMPACT), entity, parents)
 
+    @cached_property
+    def is_large(self) -> bool:
+        """Whether sparing the copy a scan or a shuffle is worth a job of its own."""
+        return Folder(self.all_rows.sparkSession, self._path).size() >= MIN_BYTES_TO_SIFT
+
     @cached_property
     def records(self) -> DataFrame:
+        if self._sifted:
+            aside, single = self._sifted
+            return single.unionByName(aside.records)
         return materialize(super().records) if self.record_checks else super().records
 
-    def _resolve(self, versions: DataFrame) -> DataFrame:
-        """A key's only row stands under every policy, so in a large table just the rows of repeated keys travel."""
+    @cached_property
+    def stored_typed(self) -> DataFrame:
+        """``typed`` for a job that reads it twice, which then repeats no shuffle."""
+        if self._sifted:
+            aside, single = self._sifted
+            return single.select(self.entity.columns).union(materialize(aside.typed, **COMPACT))
+        return self.typed if self.record_checks else materialize(self.typed, **COMPACT)
+
+    @cached_property
+    def _bad_rows(self) -> DataFrame:
+        if self._sifted:
+            aside, _ = self._sifted
+            return aside._bad_rows
+        return super()._bad_rows
+
+    @cached_property
+    def _sifted(self) -> tuple[CheckedCleaning, DataFrame] | None:
+        """For a large table, a cleaning of the rows that are refused or share their key, and the remaining rows.
+
+        A key's only row stands under every policy, so it need not travel. One scan sets the others aside for all
+        the steps that look at them.
+        """
         is_joined_or_merged = self.entity.parent or self.record_checks
-        if is_joined_or_merged or Folder(versions.sparkSession, self._path).size() < MIN_BYTES_TO_SIFT:
-            return super()._resolve(versions)
-        repeated, single = KeyFilter.of_repeats(self.all_rows, [self.entity.key]).split(versions)
-        return single.unionByName(materialize(super()._resolve(repeated), **COMPACT))
+        if is_joined_or_merged or not self.is_large:
+            return None
+        repeats = KeyFilter.of_repeats(self.all_rows, [self.entity.key])
+        doubtful, others = repeats.split(self.all_rows, also=F.col("is_bad"))
+        aside = CheckedCleaning(materialize(doubtful, **COMPACT), self.entity, repeats=repeats)
+        return aside, CheckedCleaning(others, self.entity).versions.drop("raw")
